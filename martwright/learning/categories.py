@@ -40,8 +40,8 @@ def category_suggestion(star: Star) -> DataFrame:
     documents = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True).transform(products)
     training = documents.where(is_training)
     labels = StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc").fit(training)
-    # Smoothing applies to every hash slot, used or not, so it must be light or it would drown a small category.
-    model = NaiveBayes(smoothing=0.1).fit(labels.transform(training))
+    # The complement form (Rennie et al., 2003) does not favour the categories with the most products.
+    model = NaiveBayes(modelType="complement").fit(labels.transform(training))
     names = IndexToString(inputCol="prediction", outputCol="suggested_category", labels=labels.labels)
     return names.transform(model.transform(documents)).select("sku", "category", "split", "suggested_category")
 
