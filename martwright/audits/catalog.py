@@ -38,7 +38,8 @@ def product_margin_audit(star: Star) -> DataFrame:
         .when(margin < LOWEST_SOUND_MARGIN, "margin_low")
         .when(margin > HIGHEST_SOUND_MARGIN, "margin_high")
     )
-    judged = star["dim_product"].select("sku", "category", "msrp", "unit_cost", "gross_margin", problem.alias("problem"))
+    shown = ("sku", "category", "msrp", "unit_cost", "gross_margin")
+    judged = star["dim_product"].select(*shown, problem.alias("problem"))
     return judged.where(F.col("problem").isNotNull())
 
 

@@ -5,14 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.cleaning.rules import INVENTORY, ORDERS, PRODUCTS, CleaningRule
-from martwright.entities import SOURCE_COLUMNS
+from martwright.cleaning.rules import INVENTORY, ORDERS, PRODUCTS, RULES, CleaningRule
+from martwright.entities import LINEAGE, SOURCE_COLUMNS
 from martwright.functions.keys import distinct_sketch
 from martwright.models.star import Star
 from martwright.operators.frames import stacked
 from martwright.operators.profile import profile_columns
 
 
+def rejection_summary(star: Star) -> DataFrame:
+    """How many raw rows each connector loses for each reason, and since when. A row counts under all its reasons."""
+    rejected = stacked(
+        rule.quarantined(star.raw(entity)).select(F.lit(entity).alias("entity"), *LINEAGE, "reasons")
+        for entity, rule in RULES.items()
+    )
+    return (
+        rejected.withColumn("reason", F.explode(F.split("reasons", ",")))
+        .groupBy("entity", "_source", "reason")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("_extracted_at").alias("first_extracted_at"),
+            F.max("_extracted_at").alias("last_extracted_at"),
+        )
+    )
+
+
 def duplicate_key_conflicts(star: Star) -> DataFrame:
     """The keys whose valid copies disagree, so that deduplication has to choose, and the columns they disagree on."""
     return stacked(_conflicts(rule, star.raw(rule.entity)) for rule in (PRODUCTS, ORDERS, INVENTORY))
@@ -23,6 +40,7 @@ def _conflicts(rule: CleaningRule, raw: DataFrame) -> DataFrame:
         # Inside a struct, null is compared like any other value.
         return F.min(F.struct(column)) != F.max(F.struct(column))
 
+    differing_columns = F.concat_ws(",", *(F.when(differs(name), name) for name in sorted(rule.attributes)))
     return (
         rule.valid(raw)
         .groupBy(*rule.key, *rule.attributes)
@@ -31,7 +49,7 @@ def _conflicts(rule: CleaningRule, raw: DataFrame) -> DataFrame:
         .agg(
             F.sum("count").alias("copies"),
             F.count("*").alias("versions"),
-            F.concat_ws(",", *(F.when(differs(name), name) for name in sorted(rule.attributes))).alias("differing_columns"),
+            differing_columns.alias("differing_columns"),
         )
         .where(F.col("versions") > 1)
         .select(

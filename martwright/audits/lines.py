@@ -52,7 +52,11 @@ def revenue_reconciliation(star: Star) -> DataFrame:
         _with_gaps(keys, star)
         .select("quantity", "unit_price", F.explode(shares).alias("fate", "rows"))
         .groupBy("fate")
-        .agg(F.sum("rows").alias("rows"), F.sum(units).alias("units"), F.sum(units * F.col("unit_price")).alias("revenue"))
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.sum(units).alias("units"),
+            F.sum(units * F.col("unit_price")).alias("revenue"),
+        )
     )
     has_amounts = F.col("fate") != "invalid"
     return (
@@ -92,7 +96,11 @@ def _plain_form(sku: str) -> Column:
 def orphan_sku_matches(star: Star) -> DataFrame:
     """Each unknown SKU in the lines, its revenue, and the one product, if any, that differs only in case and marks."""
     products = star["products"]
-    sold = star["order_items"].groupBy("sku").agg(F.count("*").alias("lines"), F.sum("line_gross").alias("gross_revenue"))
+    sold = (
+        star["order_items"]
+        .groupBy("sku")
+        .agg(F.count("*").alias("lines"), F.sum("line_gross").alias("gross_revenue"))
+    )
     spellings = (
         products.groupBy(_plain_form("sku"))
         .agg(F.count("*").alias("candidates"), F.min("sku").alias("product"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.audits import catalog, landing_zone, lines
+from martwright.audits import catalog, feeds, landing_zone, lines
 from martwright.models.star import Star
 from martwright.operators.frames import published
 
@@ -34,6 +34,21 @@ def late_revenue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return published(lines.late_revenue_by_day(Star.over_extracts(spark, data_dir)))
 
 
+def feed_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which a marketplace or connector delivered next to nothing."""
+    return published(feeds.feed_stalls(Star.over_extracts(spark, data_dir)))
+
+
+def stock_count_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products are counted daily, which have stopped reporting, and which never did."""
+    return published(feeds.stock_count_coverage(Star.over_extracts(spark, data_dir)))
+
+
+def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected raw rows of all entities by connector and reason."""
+    return published(landing_zone.rejection_summary(Star.over_extracts(spark, data_dir)))
+
+
 def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys whose repeated raw rows disagree."""
     return published(landing_zone.duplicate_key_conflicts(Star.over_extracts(spark, data_dir)))

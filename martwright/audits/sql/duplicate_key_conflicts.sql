@@ -11,10 +11,13 @@ WITH records (entity, record_key, labels, cells) AS (
         [on_hand_units::VARCHAR, reorder_point::VARCHAR]
     FROM typed_snapshots WHERE valid
 ), conflicts AS (
-    SELECT entity, record_key, count(*) AS copies, count(DISTINCT cells) AS versions FROM records GROUP BY ALL HAVING versions > 1
+    SELECT entity, record_key, count(*) AS copies, count(DISTINCT cells) AS versions FROM records GROUP BY ALL
+    HAVING versions > 1
 ), differing AS (
     SELECT entity, record_key, copies, versions, label
-    FROM (SELECT conflicts.*, unnest(labels) AS label, unnest(cells) AS cell FROM records JOIN conflicts USING (entity, record_key))
+    FROM (SELECT conflicts.*, unnest(labels) AS label, unnest(cells) AS cell
+        FROM records JOIN conflicts USING (entity, record_key))
     GROUP BY ALL HAVING count(DISTINCT [cell]) > 1
 )
-SELECT entity, record_key, copies, versions, string_agg(label, ',' ORDER BY label) AS differing_columns FROM differing GROUP BY ALL
+SELECT entity, record_key, copies, versions, string_agg(label, ',' ORDER BY label) AS differing_columns FROM differing
+GROUP BY ALL

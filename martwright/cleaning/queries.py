@@ -1,4 +1,4 @@
-"""Clean the extracts in ``data_dir`` into the lake at ``lake_dir`` (a scratch lake by default) and return the result."""
+"""Clean the extracts in ``data_dir`` into the lake at ``lake_dir``, a scratch lake by default, and return the rows."""
 
 from __future__ import annotations
 
@@ -60,5 +60,8 @@ def inject_line_defects(
     lake = Lake.at(spark, lake_dir)
     orders = ORDERS.clean(read_raw(spark, data_dir, "orders"))
     lines = ORDER_ITEMS.clean(read_raw(spark, data_dir, "order_items"))
-    spoiled = {"orders": defects.spoil_orders(orders, rates, seed), "order_items": defects.spoil_lines(lines, rates, seed)}
+    spoiled = {
+        "orders": defects.spoil_orders(orders, rates, seed),
+        "order_items": defects.spoil_lines(lines, rates, seed),
+    }
     return published(lake.write_all(SPOILED, spoiled)["order_items"])

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-import argparse
 import logging
-from collections.abc import Sequence
+import os
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.business import LEAD_TIME_DAYS
-from martwright.menu import REPORTS, STREAMS
+from martwright.incremental.order_fact import FACT_INPUTS, OrderFact
+from martwright.menu import CHECKS, REPORTS, STREAMS
 from martwright.models.star import MODELS, Star
-from martwright.operators.frames import published
+from martwright.operators.frames import published, query_tables
 from martwright.plans.journal import Progress
 from martwright.plans.refresh import STAGES, Input, Refresh, RefreshStopped, StageNotReady, summary
+from martwright.plans.serving import GateClosed, served_star
+from martwright.quality.gate import QualityReport
 from martwright.session import get_session
 from martwright.sources.registry import SOURCES
+from martwright.sources.tables import entities_in, read_raw
 from martwright.storage.lake import Lake
 from martwright.storage.warehouse import Warehouse
 
@@ -24,6 +29,10 @@ OK = 0
 GATE_CLOSED = 3
 UNFINISHED = 4
 
+# Environment variables that stand in for --lake and --lead-time-days.
+LAKE_VARIABLE = "MARTWRIGHT_LAKE"
+LEAD_TIME_VARIABLE = "MARTWRIGHT_LEAD_TIME_DAYS"
+
 _SHOWN_ROWS = 50
 _log = logging.getLogger("martwright")
 
@@ -39,12 +48,50 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     _log.setLevel(logging.INFO)
     try:
         return options.action(spark or get_session(), options)
-    except (RefreshStopped, StageNotReady) as reason:
+    except (GateClosed, RefreshStopped, StageNotReady) as reason:
         _log.error("%s", reason)
-        return UNFINISHED
+        return GATE_CLOSED if isinstance(reason, GateClosed) else UNFINISHED
+
+
+def _refresh(spark: SparkSession, options: Namespace) -> int:
+    job = _refresh_job(spark, options)
+    return _concluded(spark, job.resume() if options.resume else job.run())
+
+
+def _stage(spark: SparkSession, options: Namespace) -> int:
+    return _concluded(spark, _refresh_job(spark, options).run_stage(options.command))
+
+
+def _report(spark: SparkSession, options: Namespace) -> int:
+    return _delivered(REPORTS[options.name](_star(spark, options, gated=not options.ignore_gate)), options.output)
+
+
+def _sql(spark: SparkSession, options: Namespace) -> int:
+    return _delivered(query_tables(_star(spark, options, gated=not options.ignore_gate), options.query), options.output)
+
+
+def _check(spark: SparkSession, options: Namespace) -> int:
+    report = QualityReport.of(CHECKS[options.name](_star(spark, options, gated=False)).collect())
+    _delivered(report.to_frame(spark), options.output)
+    return OK if report.passed else GATE_CLOSED
+
 
+def _merge(spark: SparkSession, options: Namespace) -> int:
+    arrived = [entity for entity in entities_in(spark, options.input) if entity in FACT_INPUTS]
+    if not arrived:
+        raise FileNotFoundError(f"{options.input} holds no extracts of {', '.join(FACT_INPUTS)}")
+    fact = OrderFact.in_lake(Lake.at(spark, options.lake))
+    version = fact.apply({entity: read_raw(spark, options.input, entity) for entity in arrived})
+    _log.info("merged %s into version %d of the fact", ", ".join(arrived), version)
+    return _delivered(fact.table.read(), options.output)
 
-def _job(spark: SparkSession, options: argparse.Namespace) -> Refresh:
+
+def _stream(spark: SparkSession, options: Namespace) -> int:
+    job = STREAMS[options.name](Lake.at(spark, options.lake), options.input, options.files_per_batch)
+    return _delivered(job.run(options.every), options.output)
+
+
+def _refresh_job(spark: SparkSession, options: Namespace) -> Refresh:
     return Refresh(
         Warehouse.at(spark, options.lake, options.schema),
         Input(options.source, options.input, options.categories) if options.input else None,
@@ -54,34 +101,18 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> Refresh:
     )
 
 
-def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
-    job = _job(spark, options)
-    return _concluded(spark, job.resume() if options.resume else job.run())
-
-
-def _stage(spark: SparkSession, options: argparse.Namespace) -> int:
-    return _concluded(spark, _job(spark, options).run_stage(options.command))
+def _star(spark: SparkSession, options: Namespace, gated: bool) -> Star:
+    if options.input:
+        return Star.over_extracts(spark, options.input, options.lead_time_days)
+    open_star = served_star if gated else Star.in_warehouse
+    return open_star(Warehouse.at(spark, options.lake, options.schema), options.lead_time_days)
 
 
 def _concluded(spark: SparkSession, progress: Progress) -> int:
     summary(spark, progress).show(_SHOWN_ROWS, truncate=False)
-    if progress.passed:
-        return OK
-    _log.error("the quality gate is closed; the reports are in the lake's quality folder")
-    return GATE_CLOSED
-
-
-def _report(spark: SparkSession, options: argparse.Namespace) -> int:
-    if options.lake:
-        star = Star.in_warehouse(Warehouse.at(spark, options.lake, options.schema), options.lead_time_days)
-    else:
-        star = Star.over_extracts(spark, options.input, options.lead_time_days)
-    return _delivered(REPORTS[options.name](star), options.output)
-
-
-def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
-    job = STREAMS[options.name](Lake.at(spark, options.lake), options.input, options.files_per_batch)
-    return _delivered(job.run(options.every), options.output)
+    if not progress.passed:
+        raise GateClosed("the quality gate is closed; the reports are in the lake's quality folder")
+    return OK
 
 
 def _delivered(rows: DataFrame, output: str | None) -> int:
@@ -92,43 +123,78 @@ def _delivered(rows: DataFrame, output: str | None) -> int:
     return OK
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="martwright", description="A commerce lakehouse on Spark.")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="martwright", description="A commerce lakehouse on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    modelling = argparse.ArgumentParser(add_help=False)
-    modelling.add_argument("--schema", help="catalog schema of the warehouse; by default derived from the lake's path")
-    modelling.add_argument("--lead-time-days", type=int, default=LEAD_TIME_DAYS, help="supplier lead time")
-
-    refreshing = argparse.ArgumentParser(add_help=False, parents=[modelling])
-    refreshing.add_argument("--lake", required=True, help="folder or URI under which everything is stored")
-    refreshing.add_argument("--source", type=str.lower, choices=sorted(SOURCES), default="extracts")
-    refreshing.add_argument("--input", help="location of the source")
-    refreshing.add_argument("--categories", help="folder with catalog_categories.parquet; by default the input")
-    refreshing.add_argument("--retry-delay", type=float, default=0, help="seconds to wait before retrying a stage")
-    refreshing.add_argument("--stop-before", choices=[*STAGES, *MODELS], metavar="STAGE_OR_MODEL")
-
-    delivering = argparse.ArgumentParser(add_help=False)
-    delivering.add_argument("--output", help="new folder for the whole result as Parquet; by default some rows are shown")
+    def command(name: str, action: Callable, purpose: str, *groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        subparser = commands.add_parser(name, help=purpose, description=purpose)
+        subparser.set_defaults(action=action)
+        for add_options in groups:
+            add_options(subparser)
+        return subparser
 
-    refresh = commands.add_parser("refresh", parents=[refreshing], help="run all stages")
+    refresh = command("refresh", _refresh, "run all stages", _refresh_options)
     refresh.add_argument("--resume", action="store_true", help="complete the last refresh instead of starting anew")
-    refresh.set_defaults(action=_refresh)
     for stage in STAGES:
-        commands.add_parser(stage, parents=[refreshing], help=f"run the {stage} stage alone").set_defaults(action=_stage)
+        command(stage, _stage, f"run the {stage} stage alone", _refresh_options)
 
-    report = commands.add_parser("report", parents=[modelling, delivering], help="compute a report")
-    report.add_argument("name", choices=sorted(REPORTS), metavar="NAME", help=", ".join(REPORTS))
-    basis = report.add_mutually_exclusive_group(required=True)
-    basis.add_argument("--lake", help="read the tables of a refreshed lake")
-    basis.add_argument("--input", help="compute straight from a folder of extracts")
-    report.set_defaults(action=_report)
+    _name_option(command("report", _report, "compute a report", _reading_options, _gate_option), REPORTS)
+    _name_option(command("check", _check, "evaluate a suite of expectations", _reading_options), CHECKS)
+    sql = command("sql", _sql, "run a read-only query", _reading_options, _gate_option)
+    sql.add_argument("query", help="Spark SQL with table names in braces: SELECT count(*) FROM {fct_orders}")
 
-    stream = commands.add_parser("stream", parents=[delivering], help="run a streaming job")
-    stream.add_argument("name", choices=sorted(STREAMS), metavar="NAME", help=", ".join(STREAMS))
-    stream.add_argument("--lake", required=True, help="folder or URI for the job's tables and checkpoints")
-    stream.add_argument("--input", required=True, help="data folder whose tables receive new files")
-    stream.add_argument("--every", help="keep running at an interval such as '1 minute'; by default stop when caught up")
+    command("merge", _merge, "apply new extracts to the incrementally kept order-line fact", _updating_options)
+    stream = command("stream", _stream, "run a streaming job", _updating_options)
+    _name_option(stream, STREAMS)
+    stream.add_argument("--every", help="keep running at an interval such as '1 minute'; else stop when caught up")
     stream.add_argument("--files-per-batch", type=int, help="most input files in one micro-batch")
-    stream.set_defaults(action=_stream)
     return parser
+
+
+def _refresh_options(parser: ArgumentParser) -> None:
+    _lake_option(parser)
+    _model_options(parser)
+    parser.add_argument("--source", type=str.lower, choices=sorted(SOURCES), default="extracts")
+    parser.add_argument("--input", help="location of the source")
+    parser.add_argument("--categories", help="folder with catalog_categories.parquet; by default the input")
+    parser.add_argument("--retry-delay", type=float, default=0, help="seconds to wait before retrying a stage")
+    parser.add_argument("--stop-before", choices=[*STAGES, *MODELS], metavar="STAGE_OR_MODEL", help="end early")
+
+
+def _reading_options(parser: ArgumentParser) -> None:
+    usual_lake = os.environ.get(LAKE_VARIABLE)
+    basis = parser.add_mutually_exclusive_group(required=not usual_lake)
+    basis.add_argument("--lake", default=usual_lake, help="read the tables of a refreshed lake")
+    basis.add_argument("--input", help="compute straight from a folder of extracts")
+    _model_options(parser)
+    _output_option(parser)
+
+
+def _updating_options(parser: ArgumentParser) -> None:
+    _lake_option(parser)
+    parser.add_argument("--input", required=True, help="data folder whose tables hold the new rows")
+    _output_option(parser)
+
+
+def _lake_option(parser: ArgumentParser) -> None:
+    usual_lake = os.environ.get(LAKE_VARIABLE)
+    parser.add_argument("--lake", default=usual_lake, required=not usual_lake, help="folder or URI to store under")
+
+
+def _model_options(parser: ArgumentParser) -> None:
+    usual_lead_time = os.environ.get(LEAD_TIME_VARIABLE, LEAD_TIME_DAYS)
+    parser.add_argument("--schema", help="catalog schema of the warehouse; by default derived from the lake's path")
+    parser.add_argument("--lead-time-days", type=int, default=usual_lead_time, help="supplier lead time")
+
+
+def _gate_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--ignore-gate", action="store_true", help="read a lake whose last refresh did not pass")
+
+
+def _output_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help="new folder for the whole result as Parquet; else some rows are shown")
+
+
+def _name_option(parser: ArgumentParser, menu: Mapping[str, object]) -> None:
+    parser.add_argument("name", choices=sorted(menu), metavar="NAME", help=", ".join(menu))

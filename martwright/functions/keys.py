@@ -13,12 +13,9 @@ _SKETCH_SIZE_BITS = 14
 
 def order_line_key() -> Column:
     """The MD5 of ``order_id|sku|quantity|unit_price``, with the price written like 12.0, 12.3 or 12.35."""
-    bar = F.lit("|")
-    text = F.concat(
-        "order_id", bar, "sku", bar, F.col("quantity").cast("string"), bar,
-        F.regexp_replace(F.col("unit_price").cast("string"), "0$", ""),
-    )
-    return F.md5(text)
+    bar, in_cents = F.lit("|"), F.col("unit_price").cast("string")
+    price = F.when(in_cents.endswith("0"), F.left(in_cents, F.length(in_cents) - 1)).otherwise(in_cents)
+    return F.md5(F.concat("order_id", bar, "sku", bar, F.col("quantity").cast("string"), bar, price))
 
 
 def stable_hash(text: Column | str) -> Column:

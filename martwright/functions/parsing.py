@@ -12,6 +12,9 @@ MONEY = "decimal(12,2)"
 # An optional sign and ASCII digits with at most one dot, below one billion in size.
 _NUMBER = r"\A *+[+-]?(?=\.?[0-9])0*+[0-9]{0,9}+(?:\.[0-9]*+)? *+\z"
 
+# Dollars and cents with nothing around them.
+_PLAIN_PRICE = r"\A[0-9]{1,9}+\.[0-9]{2}\z"
+
 # yyyy-MM-dd, then optionally a space or T, HH:mm:ss, a fraction, and Z or an offset. There is no year zero.
 _TIME = (
     r"\A *+(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -40,7 +43,9 @@ def parse_number(text: Column) -> Column:
 
 def repair_price(text: Column) -> Column:
     """A price read from its digits and dots alone: '$1,299.00' is 1299, and '-5.00' is 5."""
-    return parse_money(F.regexp_replace(text, "[^0-9.]", ""))
+    repaired = parse_money(F.regexp_replace(text, "[^0-9.]", ""))
+    # Nearly all prices need no repair, and finding that out takes half the time of repairing them.
+    return F.when(text.rlike(_PLAIN_PRICE), text.try_cast(MONEY)).otherwise(repaired)
 
 
 def parse_instant(text: Column) -> Column:

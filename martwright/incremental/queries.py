@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from martwright.cleaning.rules import ORDERS
 from martwright.incremental.clean_table import CleanTable
-from martwright.incremental.order_fact import OrderFact
+from martwright.incremental.order_fact import FACT_INPUTS, OrderFact
 from martwright.operators.changes import label_changes
 from martwright.operators.frames import published
 from martwright.sources.tables import read_raw
-from martwright.storage.lake import Lake
+from martwright.storage.lake import INCREMENTAL, Lake
 
 DEFAULT_SINCE = datetime(2026, 3, 1, tzinfo=timezone.utc)
 
@@ -23,7 +23,7 @@ def orders_upsert(
 ) -> DataFrame:
     """The clean orders, each marked as inserted, updated or unchanged by the extracts from ``since`` on."""
     raw, is_new = read_raw(spark, data_dir, "orders"), F.col("_extracted_at") >= since
-    orders = CleanTable(spark, Lake.at(spark, lake_dir).path("incremental", "orders"), ORDERS)
+    orders = CleanTable(spark, Lake.at(spark, lake_dir).path(INCREMENTAL, "orders"), ORDERS)
     start = orders.merge(raw.where(~is_new))
     orders.merge(raw.where(is_new))
     return label_changes(orders.read(start), orders.read(), ORDERS.key, ORDERS.attributes)
@@ -32,10 +32,10 @@ def orders_upsert(
 def fct_orders_incremental(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, since: datetime = DEFAULT_SINCE
 ) -> DataFrame:
-    """The order-line fact, each line marked as inserted, updated, deleted or unchanged by the extracts from ``since`` on."""
-    raw = {entity: read_raw(spark, data_dir, entity) for entity in ("products", "orders", "order_items")}
+    """The order-line fact, with what the extracts from ``since`` on did to each line, deleted lines included."""
+    raw = {entity: read_raw(spark, data_dir, entity) for entity in FACT_INPUTS}
     is_new = F.col("_extracted_at") >= since
-    fact = OrderFact(spark, Lake.at(spark, lake_dir).path("incremental", "order_fact"))
+    fact = OrderFact.in_lake(Lake.at(spark, lake_dir))
     start = fact.apply({entity: rows.where(~is_new) for entity, rows in raw.items()})
     fact.apply({entity: rows.where(is_new) for entity, rows in raw.items()})
     return published(label_changes(fact.table.read(start), fact.table.read(), fact.table.key))

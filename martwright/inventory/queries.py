@@ -35,6 +35,11 @@ def reorder_suggestions(spark: SparkSession, data_dir: str, lead_time_days: int
     return published(replenishment.reorder_suggestions(Star.over_extracts(spark, data_dir, lead_time_days)))
 
 
+def safety_stock(spark: SparkSession, data_dir: str, lead_time_days: int = LEAD_TIME_DAYS) -> DataFrame:
+    """Reorder points that allow for how much each product's sales vary, beside those that the warehouse uses."""
+    return published(replenishment.safety_stock(Star.over_extracts(spark, data_dir, lead_time_days)))
+
+
 def lead_time_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each category's stockout risk shifts if suppliers get faster or slower."""
     return published(replenishment.lead_time_sensitivity(Star.over_extracts(spark, data_dir)))

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.business import REORDER_NOW, RISK_CLASSES
 from martwright.functions.amounts import or_zero, ratio, total
-from martwright.models.marts import latest_stock, stockout_risk
+from martwright.inventory.timeline import daily_units
+from martwright.models.marts import last_sale_day, latest_stock, stockout_risk
 from martwright.models.star import Star
 from martwright.operators.frames import overall
 from martwright.storage.scratch import materialize
@@ -23,7 +25,9 @@ ORDER_UP_TO_FACTOR = 3
 def _with_policy(star: Star) -> DataFrame:
     sold = materialize(
         star["fct_orders"].groupBy("sku").agg(
-            F.sum("quantity").alias("units"), F.min("order_date").alias("first_day"), F.max("order_date").alias("last_day")
+            F.sum("quantity").alias("units"),
+            F.min("order_date").alias("first_day"),
+            F.max("order_date").alias("last_day"),
         )
     )
     horizon = overall(sold, or_zero(F.datediff(F.max("last_day"), F.min("first_day"))) + 1)
@@ -63,6 +67,39 @@ def reorder_suggestions(star: Star) -> DataFrame:
     )
 
 
+def safety_stock(star: Star, service_level: float = 0.95, history_days: int = 91) -> DataFrame:
+    """The reorder point at which each product lasts through a lead time with probability ``service_level``.
+
+    The plain policy covers only average demand, so about every second lead time outsells it. This adds the normal
+    approximation's allowance for how much daily sales varied in the last ``history_days``, days without sales included.
+    """
+    if not 0.5 <= service_level < 1:
+        raise ValueError(f"the service level must lie in [0.5, 1), not {service_level}")
+    sales = star.reusable("fct_orders", "sku", "order_date", "quantity")
+    recent = sales.where(F.col("order_date") > F.date_sub(last_sale_day(sales), history_days))
+    sums = (
+        daily_units(recent)
+        .groupBy("sku")
+        .agg(F.sum("units").alias("sum"), F.sum(F.pow("units", 2)).alias("squares"))
+    )
+    units = or_zero("sum")
+    deviation = F.sqrt(F.greatest(history_days * or_zero("squares") - F.pow(units, 2), F.lit(0))) / history_days
+    safety_units = F.ceil(NormalDist().inv_cdf(service_level) * deviation * star.lead_time_days**0.5)
+    return (
+        star["dim_product"]
+        .join(sums, "sku", "left")
+        .join(latest_stock(star["fct_inventory_snapshot"]), "sku", "left")
+        .select(
+            "sku",
+            (units / history_days).alias("avg_daily_units"),
+            deviation.alias("daily_deviation"),
+            safety_units.alias("safety_units"),
+            (F.ceil(units * star.lead_time_days / history_days) + safety_units).alias("reorder_point"),
+            F.col("reorder_point").alias("warehouse_reorder_point"),
+        )
+    )
+
+
 def lead_time_sensitivity(star: Star, lead_times: Sequence[int] = (7, 14, 21, 28, 42)) -> DataFrame:
     """How many products of each category would be in each risk class at other lead times."""
     risk = F.col("stockout_risk")

@@ -1,5 +1,6 @@
 WITH stocked AS (
-    SELECT sku, snapshot_date AS restocked_date, on_hand_units AS restocked_units FROM stock_counts WHERE on_hand_units > 0
+    SELECT sku, snapshot_date AS restocked_date, on_hand_units AS restocked_units FROM stock_counts
+    WHERE on_hand_units > 0
 ), episodes AS (
     SELECT c.sku, min(snapshot_date) AS start_date, max(snapshot_date) AS last_out_date, count(*) AS snapshots,
         restocked_date, restocked_units

@@ -29,7 +29,7 @@ def with_outcome(stock: DataFrame, horizon_days: int) -> DataFrame:
 
 
 def stockout_episodes(star: Star) -> DataFrame:
-    """Each unbroken run of counts at or below zero, with the count that ended it. Gaps in the counts do not break it."""
+    """Each unbroken run of counts at or below zero, with the count that ended it. Missing days do not break it."""
     is_out = F.col("on_hand_units") <= 0
     episodes = (
         counted(star["fct_inventory_snapshot"])

@@ -54,7 +54,8 @@ def with_units_sold(stock: DataFrame, sales: DataFrame, **days: int | None) -> D
 
 def velocity_by_day(stock: DataFrame, sales: DataFrame, lead_time_days: int) -> DataFrame:
     """The figures of the velocity mart as they stood on the day of each stock row."""
-    history = with_units_sold(stock.select(*COUNT_COLUMNS), sales, units_7d=SHORT_WINDOW_DAYS, units_28d=LONG_WINDOW_DAYS)
+    counts = stock.select(*COUNT_COLUMNS)
+    history = with_units_sold(counts, sales, units_7d=SHORT_WINDOW_DAYS, units_28d=LONG_WINDOW_DAYS)
     return history.withColumns({"days_of_cover": days_of_cover(), "stockout_risk": stockout_risk(lead_time_days)})
 
 

@@ -36,7 +36,8 @@ def inventory_turnover(star: Star) -> DataFrame:
             total("cogs").alias("cogs"),
             total("net_margin").alias("net_margin"),
         )
-        .withColumns({"turnover": ratio("cogs", "avg_stock_value"), "margin_return": ratio("net_margin", "avg_stock_value")})
+        .withColumn("turnover", ratio("cogs", "avg_stock_value"))
+        .withColumn("margin_return", ratio("net_margin", "avg_stock_value"))
     )
 
 

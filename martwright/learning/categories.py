@@ -37,7 +37,8 @@ def category_suggestion(star: Star) -> DataFrame:
     is_training = F.col("split") == "train"
     if products.where(is_training).isEmpty():
         return products.drop("terms").withColumn("suggested_category", F.lit(None).cast("string"))
-    documents = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True).transform(products)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True)
+    documents = hashing.transform(products)
     training = documents.where(is_training)
     labels = StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc").fit(training)
     # The complement form (Rennie et al., 2003) does not favour the categories with the most products.

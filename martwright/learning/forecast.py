@@ -20,7 +20,13 @@ _MIN_EXAMPLES = 50
 
 # Retail units are summed between these numbers of days before the forecast is made. Wholesale orders are rare and
 # large, so they form a single feature over the whole lookback.
-_RETAIL_LAGS = {"week_1": (0, 7), "week_2": (7, 14), "weeks_3_4": (14, 28), "weeks_5_8": (28, 56), "weeks_9_12": (56, 84)}
+_RETAIL_LAGS = {
+    "week_1": (0, 7),
+    "week_2": (7, 14),
+    "weeks_3_4": (14, 28),
+    "weeks_5_8": (28, 56),
+    "weeks_9_12": (56, 84),
+}
 _FEATURES = (*_RETAIL_LAGS, "wholesale")
 
 # An origin is the moment of a forecast, in periods before the last day with sales.

@@ -1,4 +1,4 @@
-"""The reports and streaming jobs that the command line offers, by name."""
+"""The reports, checks and streaming jobs that the command line offers, by name."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from martwright.audits import catalog, landing_zone, lines
+from martwright.audits import catalog, feeds, landing_zone, lines
 from martwright.baskets import affinity
 from martwright.inventory import replenishment, stockouts, timeline, valuation
 from martwright.learning.categories import category_suggestion
@@ -16,6 +16,7 @@ from martwright.learning.segments import sku_segments
 from martwright.learning.smoothing import demand_smoothing
 from martwright.learning.stockouts import stockout_prediction
 from martwright.models.star import Star
+from martwright.quality import suites
 from martwright.reports import assortment, dashboard, estimates, margins, trends
 from martwright.streaming.exports import CsvLanding
 from martwright.streaming.job import StreamJob
@@ -33,6 +34,7 @@ REPORTS: dict[str, Callable[[Star], DataFrame]] = {
         dashboard.velocity_at_risk,
         trends.daily_channel_sales,
         trends.category_seasonality,
+        trends.revenue_bridge,
         trends.order_volume_anomalies,
         margins.margin_subtotals,
         margins.discount_band_margin,
@@ -50,6 +52,7 @@ REPORTS: dict[str, Callable[[Star], DataFrame]] = {
         timeline.stock_movement_check,
         replenishment.replenishment_policy,
         replenishment.reorder_suggestions,
+        replenishment.safety_stock,
         replenishment.lead_time_sensitivity,
         stockouts.stockout_episodes,
         stockouts.stockout_lost_sales,
@@ -61,6 +64,9 @@ REPORTS: dict[str, Callable[[Star], DataFrame]] = {
         lines.price_repair_audit,
         lines.revenue_reconciliation,
         lines.late_revenue_by_day,
+        feeds.feed_stalls,
+        feeds.stock_count_coverage,
+        landing_zone.rejection_summary,
         landing_zone.duplicate_key_conflicts,
         landing_zone.approx_column_profile,
         catalog.product_margin_audit,
@@ -78,6 +84,14 @@ REPORTS: dict[str, Callable[[Star], DataFrame]] = {
     )
 }
 
+CHECKS: dict[str, Callable[[Star], DataFrame]] = {
+    "gate": lambda star: suites.check(star, suites.gate_suites()),
+    "model_tests": lambda star: suites.check(star, {suites.MODEL_TESTS: suites.model_tests()}),
+    "reconciliation": lambda star: suites.check(star, {"reconciliation": suites.reconciliation_suite()}),
+    "blind_spots": lambda star: suites.check(star, {"blind_spots": suites.blind_spot_suite()}),
+    "raw_lines": suites.check_raw_lines,
+}
+
 STREAMS: dict[str, type[StreamJob]] = {
     job.name: job
     for job in (

@@ -20,13 +20,19 @@ def sold_lines(lines: DataFrame, orders: DataFrame, products: DataFrame, channel
 
 
 def fct_orders(lines: DataFrame, orders: DataFrame, products: DataFrame, channels: DataFrame) -> DataFrame:
-    """One row per sold line with its revenue, marketplace fee, cost and net margin.
+    """One row per sold line with its revenue, marketplace fee, cost and net margin."""
+    return with_key_and_amounts(sold_lines(lines, orders, products, channels))
+
+
+def with_key_and_amounts(sold: DataFrame) -> DataFrame:
+    """The fact's columns for some ``sold_lines``. They triple the size of a row, so they are added after any shuffle.
 
     The margin is rounded from the unrounded fee, so the three amounts may miss the revenue by a cent.
     """
-    exact_fee = F.col("line_gross") * F.col("fee_rate")
+    gross = F.col("quantity") * F.col("unit_price")
+    exact_fee = gross * F.col("fee_rate")
     cost = F.col("quantity") * F.col("unit_cost")
-    return sold_lines(lines, orders, products, channels).select(
+    return sold.select(
         order_line_key().alias("order_line_key"),
         "order_id",
         "order_date",
@@ -38,10 +44,10 @@ def fct_orders(lines: DataFrame, orders: DataFrame, products: DataFrame, channel
         "quantity",
         "unit_price",
         "discount_pct",
-        "line_gross",
+        gross.alias("line_gross"),
         F.round(exact_fee, 2).alias("channel_fee"),
         cost.alias("line_cost"),
-        F.round(F.col("line_gross") - exact_fee - cost, 2).alias("line_net_margin"),
+        F.round(gross - exact_fee - cost, 2).alias("line_net_margin"),
     )
 
 
@@ -51,7 +57,7 @@ def below_reorder_point() -> Column:
 
 
 def fct_inventory_snapshot(snapshots: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per day and known product with its closing stock."""
+    """One row per day and known product with its closing stock. No product has more rows than there are days."""
     return snapshots.join(products, "sku").select(
         "snapshot_date",
         "sku",

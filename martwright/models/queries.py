@@ -1,6 +1,7 @@
 """Build one model from the extracts in ``data_dir``, store it as a table in place of the last, and return its rows.
 
-Tables go into the warehouse of the lake at ``lake_dir``, or of a scratch lake when none is given.
+Tables go into the warehouse of the lake at ``lake_dir``, or of a scratch lake when none is given. The staging
+models are views, so they store nothing.
 """
 
 from __future__ import annotations
@@ -63,3 +64,23 @@ def product_history(spark: SparkSession, data_dir: str, lake_dir: str | None = N
     """The dated versions of each product's category, list price and cost."""
     versions = product_versions(read_raw(spark, data_dir, "products"))
     return published(Warehouse.at(spark, lake_dir).save("product_history", versions))
+
+
+def stg_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean products with their gross margin."""
+    return published(Star.over_extracts(spark, data_dir)["stg_products"])
+
+
+def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean orders with the UTC date on which each was placed."""
+    return Star.over_extracts(spark, data_dir)["stg_orders"]
+
+
+def stg_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean order lines, with a missing discount taken as none."""
+    return published(Star.over_extracts(spark, data_dir)["stg_order_items"])
+
+
+def stg_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean stock counts, of known and unknown products alike."""
+    return Star.over_extracts(spark, data_dir)["stg_inventory"]

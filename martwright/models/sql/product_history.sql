@@ -9,7 +9,9 @@ WITH per_extract AS (
     QUALIFY msrp IS DISTINCT FROM lag(msrp) OVER w OR category IS DISTINCT FROM lag(category) OVER w
         OR unit_cost IS DISTINCT FROM lag(unit_cost) OVER w
 )
-SELECT sku, (row_number() OVER w)::INTEGER AS version_no, category, msrp::DOUBLE AS msrp, unit_cost::DOUBLE AS unit_cost,
-    _extracted_at AS valid_from, lead(_extracted_at) OVER w AS valid_to, lead(_extracted_at) OVER w IS NULL AS is_current
+SELECT sku, (row_number() OVER w)::INTEGER AS version_no, category, msrp::DOUBLE AS msrp,
+    unit_cost::DOUBLE AS unit_cost,
+    _extracted_at AS valid_from, lead(_extracted_at) OVER w AS valid_to,
+    lead(_extracted_at) OVER w IS NULL AS is_current
 FROM starts
 WINDOW w AS (PARTITION BY sku ORDER BY _extracted_at)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,24 +15,53 @@ from martwright.models import dimensions, facts, marts
 from martwright.models.staging import STAGING_MODELS
 from martwright.sources.tables import read_categories, read_raw
 from martwright.storage.scratch import materialize
-from martwright.storage.warehouse import Warehouse
-
-# How each model is made from the tables before it.
-MODELS: dict[str, Callable[[Star], DataFrame]] = {
-    "dim_product": lambda star: dimensions.dim_product(star["stg_products"]),
-    "dim_channel": lambda star: dimensions.dim_channel(star.spark),
-    "dim_date": lambda star: dimensions.dim_date(star["stg_orders"]),
-    "fct_orders": lambda star: facts.fct_orders(
-        star["stg_order_items"], star["stg_orders"], star["dim_product"], star["dim_channel"]
-    ),
-    "fct_inventory_snapshot": lambda star: facts.fct_inventory_snapshot(star["stg_inventory"], star["dim_product"]),
-    "mart_sku_velocity": lambda star: marts.mart_sku_velocity(
-        star["dim_product"],
-        star.reusable("fct_orders", *marts.VELOCITY_INPUTS),
-        star["fct_inventory_snapshot"],
-        star.lead_time_days,
+from martwright.storage.warehouse import Warehouse, grouped_by_month
+
+
+@dataclass(frozen=True)
+class Model:
+    """How a model is made from the tables before it, and how it is stored.
+
+    ``finish`` adds what each of the ``rows`` can work out by itself. It is a step of its own so that those columns
+    stay out of the shuffle that groups the rows by the month of ``by_month_of``.
+    """
+
+    rows: Callable[[Star], DataFrame]
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    by_month_of: str | None = None
+
+    def plan(self, star: Star) -> DataFrame:
+        """The model without storing it."""
+        return self.finish(self.rows(star))
+
+    def store(self, star: Star, warehouse: Warehouse, name: str) -> DataFrame:
+        """Store the model in place of the last, and return the table."""
+        rows = self.rows(star)
+        if self.by_month_of:
+            rows = grouped_by_month(rows, self.by_month_of)
+        return warehouse.save(name, self.finish(rows), self.by_month_of)
+
+
+def _sold_lines(star: Star) -> DataFrame:
+    return facts.sold_lines(star["stg_order_items"], star["stg_orders"], star["dim_product"], star["dim_channel"])
+
+
+def _sku_velocity(star: Star) -> DataFrame:
+    sales = star.reusable("fct_orders", *marts.VELOCITY_INPUTS)
+    return marts.mart_sku_velocity(star["dim_product"], sales, star["fct_inventory_snapshot"], star.lead_time_days)
+
+
+MODELS = {
+    "dim_product": Model(lambda star: dimensions.dim_product(star["stg_products"])),
+    "dim_channel": Model(lambda star: dimensions.dim_channel(star.spark)),
+    "dim_date": Model(lambda star: dimensions.dim_date(star["stg_orders"])),
+    "fct_orders": Model(_sold_lines, finish=facts.with_key_and_amounts, by_month_of="order_date"),
+    "fct_inventory_snapshot": Model(
+        lambda star: facts.fct_inventory_snapshot(star["stg_inventory"], star["dim_product"]),
+        by_month_of="snapshot_date",
     ),
-    "mart_channel_performance": lambda star: marts.mart_channel_performance(star["fct_orders"]),
+    "mart_sku_velocity": Model(_sku_velocity),
+    "mart_channel_performance": Model(lambda star: marts.mart_channel_performance(star["fct_orders"])),
 }
 
 # The models of a layer read only earlier layers, so they can be built at the same time.
@@ -41,7 +71,7 @@ LAYERS = (
     ("mart_sku_velocity", "mart_channel_performance"),
 )
 
-_PARTITIONED_BY_MONTH_OF = {"fct_orders": "order_date", "fct_inventory_snapshot": "snapshot_date"}
+TABLE_NAMES = (*ENTITIES, *STAGING_MODELS, *MODELS, CATEGORIES)
 
 
 class Star:
@@ -87,6 +117,8 @@ class Star:
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table, for a plan that reads it once."""
+        if name not in TABLE_NAMES:
+            raise LookupError(f"there is no table named {name!r}; choose from {', '.join(TABLE_NAMES)}")
         if name in self._stored_in:
             return self._stored_in[name].table(name)
         if name in STAGING_MODELS:
@@ -94,7 +126,7 @@ class Star:
         if name == CATEGORIES:
             return self._categories()
         if name not in self._plans:
-            self._plans[name] = RULES[name].clean(self.raw(name)) if name in RULES else MODELS[name](self)
+            self._plans[name] = RULES[name].clean(self.raw(name)) if name in RULES else MODELS[name].plan(self)
         return self._plans[name]
 
     def reusable(self, name: str, *columns: str) -> DataFrame:
@@ -105,16 +137,17 @@ class Star:
             self._copies[name] = materialize(self[name].select(*columns))
         return self._copies[name].select(*columns)
 
-    def store(self, warehouse: Warehouse, models: Iterable[str] = MODELS) -> dict[str, DataFrame]:
+    def store(self, warehouse: Warehouse, models: Collection[str] = MODELS) -> dict[str, DataFrame]:
         """Build models into the warehouse, each after those it reads, and from now on read them from there."""
-        builders = {name: MODELS[name] for name in models}
+        if unknown := sorted(set(models) - set(MODELS)):
+            raise ValueError(f"unknown models {unknown}; choose from {', '.join(MODELS)}")
 
         def build(name: str) -> DataFrame:
-            table = warehouse.save(name, builders[name](self), _PARTITIONED_BY_MONTH_OF.get(name))
+            table = MODELS[name].store(self, warehouse, name)
             self._stored_in[name] = warehouse
             return table
 
         tables: dict[str, DataFrame] = {}
         for layer in LAYERS:
-            tables |= for_each(self.spark, (name for name in layer if name in builders), build)
+            tables |= for_each(self.spark, (name for name in layer if name in models), build)
         return tables

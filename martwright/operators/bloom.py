@@ -1,0 +1,47 @@
+"""Narrow a very large table down to the keys of a batch, without shuffling the table."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The most 64-bit words in a filter, and so the most rows ever broadcast. It lets through about one row in fifty
+# when it holds 25 million keys. More keys make it less selective, but never wrong and never larger.
+MAX_WORDS = 2**22
+
+_BITS_PER_KEY = 3
+_POSITION_BITS = 6
+
+
+class Sifted(NamedTuple):
+    """The rows that may have one of the keys, and the ``others``, which certainly do not."""
+
+    candidates: DataFrame
+    others: DataFrame
+
+
+def sift(rows: DataFrame, keys: DataFrame, words: int = MAX_WORDS) -> Sifted:
+    """Split ``rows`` by a Bloom filter of ``keys``, whose columns they share with equal types; null matches null.
+
+    A day's batch is too large to broadcast but tiny beside the stored history, so a plain join would shuffle all of
+    the history to find a sliver of it. After sifting, only the candidates go into the join. All bits of a key lie in
+    one word (Putze, Sanders and Singler, 2007), which makes the filter an ordinary table and the test a hash join.
+    """
+    digest = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(digest, _BITS_PER_KEY * _POSITION_BITS), F.lit(words))
+    mask = _mask(digest)
+    bloom_filter = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    tested = rows.join(F.broadcast(bloom_filter), word == F.col("_word"), "left")
+    is_candidate = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+    return Sifted(tested.where(is_candidate).select(*rows.columns), tested.where(~is_candidate).select(*rows.columns))
+
+
+def _mask(digest: Column) -> Column:
+    """A word with the bits set that the lowest digits of a hash point to."""
+    one, mask = F.lit(1).cast("long"), F.lit(0).cast("long")
+    for digit in range(_BITS_PER_KEY):
+        position = F.pmod(F.shiftright(digest, digit * _POSITION_BITS), F.lit(2**_POSITION_BITS))
+        mask = mask.bitwiseOR(F.call_function("shiftleft", one, position.cast("int")))
+    return mask

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from string import Formatter
+from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +13,24 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
 
+class Tables(Protocol):
+    """Anything that gives a DataFrame for a name, such as a dictionary or a ``Star``."""
+
+    def __getitem__(self, name: str, /) -> DataFrame: ...
+
+
+def query_tables(tables: Tables, query: str) -> DataFrame:
+    """Run Spark SQL that names its tables in braces, as in ``SELECT sku FROM {dim_product}``.
+
+    The text is run as a subquery, so it can read but not change anything. A literal brace is written twice.
+    """
+    named = {name: tables[name] for _, name, _, _ in Formatter().parse(query) if name}
+    if not named:
+        raise ValueError("the query names no table; write table names in braces, like {fct_orders}")
+    spark = next(iter(named.values())).sparkSession
+    return spark.sql(f"SELECT * FROM (\n{query}\n)", **named)
+
+
 def published(rows: DataFrame) -> DataFrame:
     """The rows with their exact decimals as doubles, the type that dashboards and notebooks expect."""
     decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]

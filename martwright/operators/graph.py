@@ -75,7 +75,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
         return nodes.select(F.col("source").alias("node"), "neighbours", F.lit(0.0).alias("score"))
 
     # A loop without weight carries each node's own state through the aggregation, so a step reads the state once.
-    shares = lookup(arcs, nodes, "source").select("source", "target", (F.col("weight") / F.col("strength")).alias("share"))
+    share = F.col("weight") / F.col("strength")
+    shares = lookup(arcs, nodes, "source").select("source", "target", share.alias("share"))
     loops = nodes.select("source", F.col("source").alias("target"), F.lit(0.0).alias("share"))
     links = materialize(shares.unionByName(loops))
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from martwright.operators.frames import overall
 
-_ROUTE = "_route"
 _SECONDS_PER_DAY = 86400
 
 
@@ -20,13 +19,18 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     of a hot key into many tasks, but only if both sides come straight from a shuffle and no later step relies on the
     join's partitioning. A table that was just deduplicated on the key breaks the first condition, and a following
     ``groupBy`` on the key breaks the second; either silently puts the hot key into one task. Joining on the key
-    together with its hash matches the same rows and meets both conditions. The key must have the same type on both
-    sides.
+    together with its hash matches the same rows and meets both conditions. The hash is part of the condition only,
+    so it adds nothing to the shuffled rows. ``how`` is one of inner, left, left_semi and left_anti.
     """
     key = [on] if isinstance(on, str) else list(on)
-    route = F.xxhash64(*key)
-    joined = rows.withColumn(_ROUTE, route).join(table.withColumn(_ROUTE, route), [_ROUTE, *key], how)
-    return joined.drop(_ROUTE)
+    row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
+    for name in key:
+        if row_types[name] != table_types[name]:
+            raise TypeError(f"{name} is {row_types[name]} in the rows but {table_types[name]} in the table")
+    twins = {name: f"_table_{name}" for name in key}
+    same_hash = F.xxhash64(*twins) == F.xxhash64(*twins.values())
+    same_values = (F.col(name) == F.col(twin) for name, twin in twins.items())
+    return rows.join(table.withColumnsRenamed(twins), [same_hash, *same_values], how).drop(*twins.values())
 
 
 def join_version_at(

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from martwright.storage.scratch import materialize
 
 
-def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int, rank: str) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
+) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in the column ``rank``.
 
     For a limit of up to 1000, Spark applies it in every task before the shuffle, so a huge group sends few rows.
@@ -66,7 +68,8 @@ def exact_median(rows: DataFrame, group: Sequence[str], value: str, bucket_width
     middle_buckets = (
         counts.groupBy(*group, "_bucket")
         .agg(F.sum("count").alias("count"))
-        .withColumns({"values": F.sum("count").over(in_group), "_last": F.sum("count").over(in_group.orderBy("_bucket"))})
+        .withColumn("values", F.sum("count").over(in_group))
+        .withColumn("_last", F.sum("count").over(in_group.orderBy("_bucket")))
         .where(holds_a_middle_value)
         .select(*group, "_bucket", "values", (last - count).alias("_before"))
     )

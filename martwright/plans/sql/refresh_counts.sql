@@ -9,4 +9,5 @@ WITH stored (stage, dataset, row_count, failed) AS (
     UNION ALL SELECT 'gate', 'model_tests', count(*), count(*) FILTER (NOT success) FROM model_tests
     UNION ALL SELECT 'gate', 'quality_gate', count(*), count(*) FILTER (NOT success) FROM gate_results
 )
-SELECT *, (SELECT bool_and(success) FROM model_tests) AND (SELECT bool_and(passed) FROM gate_results) AS passed FROM stored
+SELECT *, (SELECT bool_and(success) FROM model_tests) AND (SELECT bool_and(passed) FROM gate_results) AS passed
+FROM stored

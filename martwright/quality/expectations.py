@@ -15,12 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.amounts import total
-from martwright.operators.frames import stacked
+from martwright.operators.frames import Tables, query_tables, stacked
 
 ERROR = "error"
 WARN = "warn"
 
-Tables = Mapping[str, DataFrame]
 View = Callable[[Tables], DataFrame]
 
 _OCCURRENCES = "_occurrences"
@@ -82,7 +81,8 @@ class Expectation:
 
 
 def _on_rows(table: str, column: str, claim: str, broken: Column, severity: str, detail: str) -> Expectation:
-    return Expectation(f"{table}.{column} {claim}", Rows(table), F.count_if(broken), severity, detail, [(table, column)])
+    name = f"{table}.{column} {claim}"
+    return Expectation(name, Rows(table), F.count_if(broken), severity, detail, [(table, column)])
 
 
 def row_count_at_least(table: str, minimum: int, severity: str = ERROR) -> Expectation:
@@ -155,6 +155,15 @@ def no_rows(name: str, violating_rows: View, severity: str = ERROR, detail: str
     return Expectation(name, violating_rows, F.count("*"), severity, detail)
 
 
+def counted_by_sql(name: str, query: str, severity: str = ERROR, detail: str = "") -> Expectation:
+    """A rule of the user's own: SQL with table names in braces, whose only column counts the violations."""
+
+    def counts(tables: Tables) -> DataFrame:
+        return query_tables(tables, query).toDF(_OCCURRENCES)
+
+    return Expectation(name, counts, total(_OCCURRENCES), severity, detail)
+
+
 def _is_unlisted(column: str, allowed: Iterable) -> Column:
     return F.col(column).isNotNull() & ~F.col(column).isin(list(allowed))
 

@@ -6,12 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.cleaning.rules import ORDER_ITEMS
 from martwright.models.star import Star
 from martwright.quality import suites
-from martwright.quality.expectations import Expectation, evaluate
+from martwright.quality.expectations import Expectation
 from martwright.quality.gate import QualityReport
-from martwright.storage.scratch import materialize
 from martwright.storage.warehouse import Warehouse
 
 _RESULT_COLUMNS = ("expectation", "severity", "violations", "success")
@@ -43,10 +41,14 @@ def quality_custom_suite(spark: SparkSession, data_dir: str, more: Sequence[Expe
 
 def quality_raw_lines_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every kind of expectation on the order lines, before cleaning hides their faults."""
+    return suites.check_raw_lines(Star.over_extracts(spark, data_dir)).select(*_RESULT_COLUMNS)
+
+
+def quality_reconciliation_suite(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Build all models and check that the marts and dimensions agree with the order-line fact."""
     star = Star.over_extracts(spark, data_dir)
-    lines = ORDER_ITEMS.typed(star.raw("order_items")).select(*ORDER_ITEMS.key, "discount_pct", "_source")
-    tables = {"lines": materialize(lines), "clean_products": star["products"], "clean_orders": star["orders"]}
-    return evaluate({"raw_lines": suites.raw_lines_suite()}, tables).select(*_RESULT_COLUMNS)
+    star.store(Warehouse.at(spark, lake_dir))
+    return suites.check(star, {"reconciliation": suites.reconciliation_suite()}).select(*_RESULT_COLUMNS)
 
 
 def model_tests(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

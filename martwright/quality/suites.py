@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import ChainMap, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
@@ -13,8 +13,10 @@ from martwright.business import CHANNELS, RISK_CLASSES
 from martwright.cleaning.rules import ORDER_ITEMS
 from martwright.entities import CATEGORIES
 from martwright.models.star import Star
+from martwright.operators.frames import Tables
 from martwright.quality import expectations as expect
-from martwright.quality.expectations import ERROR, WARN, Expectation, Rows, Tables, View
+from martwright.quality.expectations import ERROR, WARN, Expectation, Rows, View
+from martwright.storage.scratch import materialize
 
 MODEL_TESTS = "model_tests"
 GATED_MODELS = ("dim_product", "fct_orders", "fct_inventory_snapshot")
@@ -104,6 +106,36 @@ def blind_spot_suite() -> list[Expectation]:
     ]
 
 
+def reconciliation_suite() -> list[Expectation]:
+    """The stored models agree with each other. One that was left over from an earlier build does not."""
+    filled = ("dim_product", "fct_orders", "mart_sku_velocity", "mart_channel_performance")
+    return [
+        *(expect.row_count_at_least(model, 1) for model in filled),
+        expect.foreign_key("fct_orders", "sku", "mart_sku_velocity", "sku"),
+        expect.foreign_key("fct_orders", "order_date", "dim_date", "date_day"),
+        expect.counted_by_sql(
+            "lines_without_units",
+            "SELECT count_if(quantity <= 0) FROM {fct_orders}",
+            detail="returns or empty lines that reached the fact",
+        ),
+        expect.counted_by_sql(
+            "velocity_units_off",
+            """SELECT abs(sum(units)) FROM (
+                SELECT quantity AS units FROM {fct_orders}
+                UNION ALL SELECT -units_lifetime FROM {mart_sku_velocity})""",
+            detail="units by which the velocity mart differs from the fact",
+        ),
+        expect.counted_by_sql(
+            "channel_revenue_off",
+            """SELECT int(sum(revenue) <> 0) FROM (
+                SELECT channel, line_gross AS revenue FROM {fct_orders}
+                UNION ALL SELECT channel, -gross_revenue FROM {mart_channel_performance})
+            GROUP BY channel""",
+            detail="channels whose revenue in the mart differs from that in the fact",
+        ),
+    ]
+
+
 _PRIMARY_KEYS = {
     "dim_product": "sku",
     "dim_channel": "channel",
@@ -149,17 +181,6 @@ def model_test_results(star: Star) -> DataFrame:
     )
 
 
-class _StarTables(dict):
-    """Some tables given outright, and any other from a star."""
-
-    def __init__(self, star: Star, given: Tables) -> None:
-        super().__init__(given)
-        self._star = star
-
-    def __missing__(self, name: str) -> DataFrame:
-        return self._star[name]
-
-
 def check(star: Star, suites: Mapping[str, Sequence[Expectation]]) -> DataFrame:
     """Evaluate suites on the tables of a star, computing only once any table that several views read."""
     declared = [expectation for suite in suites.values() for expectation in suite]
@@ -175,4 +196,11 @@ def check(star: Star, suites: Mapping[str, Sequence[Expectation]]) -> DataFrame:
         for table in views
         if len(views[table]) > 1
     }
-    return expect.evaluate(suites, _StarTables(star, shared))
+    return expect.evaluate(suites, ChainMap(shared, star))
+
+
+def check_raw_lines(star: Star) -> DataFrame:
+    """Evaluate ``raw_lines_suite``. The lines are parsed once, for all the views that read them."""
+    lines = ORDER_ITEMS.typed(star.raw("order_items")).select(*ORDER_ITEMS.key, "discount_pct", "_source")
+    tables = {"lines": materialize(lines), "clean_products": star["products"], "clean_orders": star["orders"]}
+    return expect.evaluate({"raw_lines": raw_lines_suite()}, tables)

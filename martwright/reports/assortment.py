@@ -23,7 +23,8 @@ def top_skus_by_channel(star: Star, places: int = 10) -> DataFrame:
     monthly = star["fct_orders"].groupBy(month_start("order_date").alias("month"), "channel", "sku").agg(
         F.sum("quantity").alias("units"), F.sum("line_gross").alias("gross_revenue")
     )
-    ranked = with_running_total(monthly, ["month", "channel"], [F.desc("units"), F.desc("gross_revenue"), "sku"], "units")
+    best_first = [F.desc("units"), F.desc("gross_revenue"), "sku"]
+    ranked = with_running_total(monthly, ["month", "channel"], best_first, "units")
     rank = F.col("position").cast("int")
     month_before = ranked.select(F.add_months("month", 1).alias("month"), "channel", "sku", rank.alias("previous_rank"))
     return (
@@ -68,7 +69,8 @@ def state_sales(star: Star) -> DataFrame:
     """Sales, order value, share of revenue and leading category per destination state; unknown states form one row."""
     lines = star["fct_orders"].withColumn("customer_state", F.nullif("customer_state", F.lit("")))
     # The subtotal of a state comes in the same pass as its categories; both kinds of row may have a null category.
-    subtotals = lines.groupingSets([["customer_state", "category"], ["customer_state"]], "customer_state", "category").agg(
+    levels = [["customer_state", "category"], ["customer_state"]]
+    subtotals = lines.groupingSets(levels, *levels[0]).agg(
         (F.grouping("category") == 1).alias("is_total"),
         F.count_distinct("order_id").alias("orders"),
         F.sum("quantity").alias("units"),

@@ -31,7 +31,8 @@ def approx_active_assortment(star: Star) -> DataFrame:
         F.count("*").alias("lines"), distinct_sketch(F.col("sku")).alias("skus")
     )
     windows = (
-        daily.withColumn("date_day", F.explode(F.sequence("order_date", F.date_add("order_date", LONG_WINDOW_DAYS - 1))))
+        daily.withColumn("last_window", F.date_add("order_date", LONG_WINDOW_DAYS - 1))
+        .withColumn("date_day", F.explode(F.sequence("order_date", "last_window")))
         .withColumn("channel", F.explode(F.array("channel", F.lit(ALL_CHANNELS))))
         .groupBy("date_day", "channel")
         .agg(F.sum("lines").alias("lines"), F.hll_sketch_estimate(F.hll_union_agg("skus")).alias("skus"))
@@ -49,7 +50,8 @@ def approx_order_value_quantiles(star: Star, accuracy: int = 2000) -> DataFrame:
         F.sum("line_gross").cast("double").alias("value")
     )
     summaries = orders.groupBy("channel", "month").agg(
-        F.count("*").alias("orders"), F.percentile_approx("value", list(_QUANTILES.values()), accuracy).alias("quantiles")
+        F.count("*").alias("orders"),
+        F.percentile_approx("value", list(_QUANTILES.values()), accuracy).alias("quantiles"),
     )
     quantiles = (F.get("quantiles", position).alias(name) for position, name in enumerate(_QUANTILES))
     return summaries.select("channel", year_month("month").alias("year_month"), "orders", *quantiles)

@@ -16,6 +16,11 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return published(dashboard.dashboard_kpis(Star.over_extracts(spark, data_dir)))
 
 
+def channel_economics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each marketplace earns, the most profitable first."""
+    return published(dashboard.channel_economics(Star.over_extracts(spark, data_dir)))
+
+
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by product category, highest first."""
     return published(dashboard.category_revenue(Star.over_extracts(spark, data_dir)))
@@ -41,6 +46,11 @@ def order_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return published(trends.order_volume_anomalies(Star.over_extracts(spark, data_dir)))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each channel's revenue changed from one month to the next."""
+    return published(trends.revenue_bridge(Star.over_extracts(spark, data_dir)))
+
+
 def margin_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit and loss by month, channel and category, with all subtotals."""
     return published(margins.margin_subtotals(Star.over_extracts(spark, data_dir)))

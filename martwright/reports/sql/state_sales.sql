@@ -8,6 +8,7 @@ WITH states AS (
 )
 SELECT state AS customer_state, orders, units, gross_revenue, gross_revenue / orders AS avg_order_value,
     gross_revenue / (SELECT sum(line_gross)::DOUBLE FROM exact_sales) AS revenue_share,
-    (SELECT category FROM by_category c WHERE c.state IS NOT DISTINCT FROM s.state ORDER BY revenue DESC, category LIMIT 1)
+    (SELECT category FROM by_category c
+        WHERE c.state IS NOT DISTINCT FROM s.state ORDER BY revenue DESC, category LIMIT 1)
         AS top_category
 FROM states s

@@ -4,7 +4,8 @@ WITH monthly AS (
     FROM exact_sales GROUP BY ALL
 ), ranked AS (
     SELECT *, units / sum(units) OVER (PARTITION BY month_no, channel) AS unit_share,
-        (row_number() OVER (PARTITION BY month_no, channel ORDER BY units DESC, revenue DESC, sku))::INTEGER AS sales_rank
+        (row_number() OVER (PARTITION BY month_no, channel ORDER BY units DESC, revenue DESC, sku))::INTEGER
+            AS sales_rank
     FROM monthly
 )
 SELECT r.year_month, r.channel, r.sales_rank, r.sku, r.units, r.revenue::DOUBLE AS gross_revenue, r.unit_share,

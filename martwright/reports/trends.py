@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.business import CHANNELS, LONG_WINDOW_DAYS, SHORT_WINDOW_DAYS
-from martwright.functions.amounts import or_zero, ratio
+from martwright.functions.amounts import or_zero, ratio, rounded_ratio, total
+from martwright.functions.dates import month_start, year_month
 from martwright.models.dimensions import dim_date
 from martwright.models.star import Star
 from martwright.operators.frames import overall
@@ -50,7 +51,10 @@ def category_seasonality(star: Star) -> DataFrame:
         .groupBy("category", F.month("order_date").alias("month"))
         .agg(F.sum("quantity").alias("units"))
         .groupBy("category")
-        .agg(F.map_from_entries(F.collect_list(F.struct("month", "units"))).alias("by_month"), F.sum("units").alias("all"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("month", "units"))).alias("by_month"),
+            F.sum("units").alias("all_units"),
+        )
         .withColumn("months", months)
     )
     all_days = F.aggregate("months.calendar_days", F.lit(0).cast("long"), lambda days, more: days + more)
@@ -62,7 +66,44 @@ def category_seasonality(star: Star) -> DataFrame:
         "calendar_days",
         units.alias("units"),
         rate.alias("units_per_day"),
-        ratio(rate, ratio("all", all_days)).alias("seasonal_index"),
+        ratio(rate, ratio("all_units", all_days)).alias("seasonal_index"),
+    )
+
+
+def revenue_bridge(star: Star) -> DataFrame:
+    """Per channel and month with sales: the change in revenue since the month before, split into four causes.
+
+    Products that sold in only one of the two months are ``gained`` or ``lost``. For the others, ``volume_effect`` is
+    the change in units at the earlier average price, and ``price_effect`` is the rest. The four add up to the cent.
+    """
+    monthly = star["fct_orders"].groupBy("channel", "sku", month_start("order_date").alias("month")).agg(
+        F.sum("quantity").alias("units"), F.sum("line_gross").alias("revenue")
+    )
+    is_earlier = F.col("months_ago") == 1
+    side_by_side = (
+        monthly.withColumn("months_ago", F.explode(F.lit([0, 1])))
+        .groupBy("channel", "sku", F.add_months("month", "months_ago").alias("month"))
+        .agg(
+            total("units", where=is_earlier).alias("units_before"),
+            total("revenue", where=is_earlier).alias("revenue_before"),
+            total("units", where=~is_earlier).alias("units"),
+            total("revenue", where=~is_earlier).alias("revenue"),
+        )
+    )
+    revenue, before = F.col("revenue"), F.col("revenue_before")
+    volume = rounded_ratio((F.col("units") - F.col("units_before")) * before, "units_before", 2).cast("decimal(32,2)")
+    continued = (revenue > 0) & (before > 0)
+    return (
+        side_by_side.groupBy(year_month("month").alias("year_month"), "channel")
+        .agg(
+            F.sum(before).alias("previous_revenue"),
+            total(volume, where=continued).alias("volume_effect"),
+            total(revenue - before - volume, where=continued).alias("price_effect"),
+            total(revenue, where=~continued).alias("gained"),
+            total(-before, where=~continued).alias("lost"),
+            F.sum(revenue).alias("gross_revenue"),
+        )
+        .where(F.col("gross_revenue") > 0)
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.entities import ENTITIES
-from martwright.sources.csv_exports import check_folders, read_csv_exports, read_export_files
+from martwright.sources.csv_exports import check_folders, read_csv_exports, read_export_files, repeated_files
 from martwright.sources.landing import control_totals, land, landed_records
 from martwright.sources.registry import source_reader
 from martwright.storage.lake import Lake
@@ -32,3 +32,8 @@ def land_csv_exports(spark: SparkSession, data_dir: str, lake_dir: str | None =
 def export_folder_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing files, drifted headers and ragged records in each folder of CSV exports."""
     return check_folders(read_export_files(spark, data_dir))
+
+
+def repeated_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV exports that were dropped again unchanged, which often means that a newer report was forgotten."""
+    return repeated_files(read_export_files(spark, data_dir))

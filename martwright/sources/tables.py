@@ -29,16 +29,17 @@ def read_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(CATEGORIES_SCHEMA).parquet(table_path(data_dir, CATEGORIES))
 
 
-def _present(spark: SparkSession, data_dir: str) -> list[str]:
+def entities_in(spark: SparkSession, data_dir: str) -> list[str]:
+    """The entities of which a data folder has extracts."""
     return [entity for entity in ENTITIES if files.exists(spark, raw_path(data_dir, entity))]
 
 
 def read_extracts(spark: SparkSession, data_dir: str) -> Extract:
     """Source ``extracts``: a history of earlier extracts, whose lineage is kept."""
-    return Extract("extracts", {entity: read_raw(spark, data_dir, entity) for entity in _present(spark, data_dir)})
+    return Extract("extracts", {entity: read_raw(spark, data_dir, entity) for entity in entities_in(spark, data_dir)})
 
 
 def read_parquet_dump(spark: SparkSession, data_dir: str) -> Extract:
     """Source ``parquet``: one dump of the four tables, with columns of any type, which is given new lineage."""
-    dumped = {entity: spark.read.parquet(raw_path(data_dir, entity)) for entity in _present(spark, data_dir)}
+    dumped = {entity: spark.read.parquet(raw_path(data_dir, entity)) for entity in entities_in(spark, data_dir)}
     return Extract("parquet", {entity: rows.drop(*LINEAGE) for entity, rows in dumped.items()})

@@ -15,6 +15,8 @@ RAW = "raw"
 CLEAN = "clean"
 QUARANTINE = "quarantine"
 LISTS = "lists"
+QUALITY = "quality"
+INCREMENTAL = "incremental"
 
 
 @dataclass(frozen=True)

@@ -17,6 +17,12 @@ MONTH_PARTITION = "month_start"
 _DEFINITION = "_table.json"
 
 
+def grouped_by_month(rows: DataFrame, day: str) -> DataFrame:
+    """Lay rows out for monthly files of even size: a busy month is split over tasks and quiet months share one."""
+    rebalanced = rows.withColumn(MONTH_PARTITION, month_start(day)).hint("rebalance", MONTH_PARTITION)
+    return rebalanced.drop(MONTH_PARTITION).sortWithinPartitions(month_start(day))
+
+
 class Warehouse:
     """One catalog schema of external Parquet tables.
 
@@ -42,11 +48,13 @@ class Warehouse:
         return f"`{self.schema}`.`{name}`"
 
     def save(self, name: str, rows: DataFrame, by_month_of: str | None = None) -> DataFrame:
-        """Create or replace a table, optionally in one partition per month of a date column, and return it."""
+        """Create or replace a table and return it.
+
+        With ``by_month_of`` it has one partition per month of that date column; pass rows ``grouped_by_month``.
+        """
         partitions = [MONTH_PARTITION] if by_month_of else []
         if by_month_of:
-            # Rebalancing gives files of even size: a busy month is split over tasks and quiet months share one.
-            rows = rows.withColumn(MONTH_PARTITION, month_start(by_month_of)).hint("rebalance", MONTH_PARTITION)
+            rows = rows.withColumn(MONTH_PARTITION, month_start(by_month_of))
         writer = rows.write.format("parquet").mode("overwrite").partitionBy(*partitions)
         writer.options(path=self._folder(name), partitionOverwriteMode="static").saveAsTable(self.full_name(name))
         definition = {"schema": rows.schema.jsonValue(), "partitions": partitions}

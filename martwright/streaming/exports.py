@@ -31,7 +31,8 @@ class CsvLanding(StreamJob):
             files.make_folder(self.spark, self.lake.path(RAW, entity))
         exports = self.file_stream(table_path(self.data_dir, csv_exports.FILES_TABLE), csv_exports.FILES_SCHEMA)
         dated = exports.withColumnRenamed("dropped_at", "_extracted_at")
-        return {"raw": each_batch(csv_exports.export_records(dated, "file_id", "folder_id", "_extracted_at"), self._land)}
+        records = csv_exports.export_records(dated, "file_id", "folder_id", "_extracted_at")
+        return {"raw": each_batch(records, self._land)}
 
     def _land(self, batch: DataFrame, batch_id: int) -> None:
         with staged(batch, partition_by=["entity"]) as records:

@@ -37,7 +37,10 @@ class LineCleaning(StreamJob):
         raw = self.raw_stream("order_items")
         outputs = {CLEAN: first_copies(raw), QUARANTINE: ORDER_ITEMS.quarantined(raw)}
         files.make_folder(self.spark, self.path(CLEAN))
-        return {name: rows.writeStream.format("parquet").option("path", self.path(name)) for name, rows in outputs.items()}
+        return {
+            layer: rows.writeStream.format("parquet").option("path", self.path(layer))
+            for layer, rows in outputs.items()
+        }
 
     def result(self) -> DataFrame:
         """The clean lines."""
@@ -45,7 +48,7 @@ class LineCleaning(StreamJob):
 
 
 def extract_quality(raw_lines: DataFrame, max_invalid_share: Decimal = MAX_INVALID_SHARE) -> DataFrame:
-    """One row per extract with its faulty lines by kind, and whether few enough are invalid. Takes a table or a stream."""
+    """Per extract in a table or a stream: its faulty lines by kind, and whether few enough of them are invalid."""
     faults = {"null_sku": "sku", "bad_quantity": "quantity", "bad_price": "unit_price"}
     counts = ORDER_ITEMS.typed(raw_lines).groupBy(*LINEAGE).agg(
         F.count("*").alias("row_count"),

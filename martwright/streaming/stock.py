@@ -12,6 +12,7 @@ from martwright.cleaning.rules import INVENTORY
 from martwright.incremental.clean_table import CleanTable
 from martwright.models.facts import below_reorder_point
 from martwright.operators.dedup import keep_greatest
+from martwright.operators.frames import overall, stacked
 from martwright.storage.keyed import KeyedTable
 from martwright.storage.scratch import staged
 from martwright.streaming.job import StreamJob, each_batch, upserts_into
@@ -60,8 +61,8 @@ def reorder_alerts(snapshots: DataFrame) -> DataFrame:
 class ReorderAlerts(StreamJob):
     """Keeps ``reorder_alerts`` current. A late count can add, move or withdraw an alert.
 
-    A product's alerts are worked out again only from its earliest changed day, or from the start of the alert that
-    was open on that day. Whatever had been cleared before is final.
+    A product's alerts are worked out again only from its earliest changed day, so older counts are never shuffled.
+    Whatever had been cleared before that day is final.
     """
 
     name = "reorder_alerts"
@@ -82,14 +83,18 @@ class ReorderAlerts(StreamJob):
         if seen < 0:
             self._alerts.upsert(version, reorder_alerts(self._snapshots.read()))
             return
-        alerts = self._alerts.read()
-        changed = self._snapshots.changed_keys(seen).groupBy("sku").agg(F.min("snapshot_date").alias("changed_on"))
-        unsettled = F.when(F.coalesce("cleared_date", "changed_on") >= F.col("changed_on"), F.col("alert_date"))
-        restarts = changed.join(alerts, "sku", "left").groupBy("sku").agg(F.min(F.least("changed_on", unsettled)).alias("since"))
-        with staged(restarts) as restart:
-            open_to_change = alerts.join(restart, "sku").where(F.col("alert_date") >= F.col("since"))
-            recent = self._snapshots.read().join(restart, "sku").where(F.col("snapshot_date") >= F.col("since"))
-            self._alerts.replace(version, open_to_change, reorder_alerts(recent))
+        first_changes = self._snapshots.changed_keys(seen).groupBy("sku").agg(F.min("snapshot_date").alias("since"))
+        with staged(first_changes) as changed:
+            self._rework(version, changed)
+
+    def _rework(self, version: int, changed: DataFrame) -> None:
+        since, day = F.col("since"), F.col("snapshot_date")
+        unsettled = self._alerts.read().join(changed, "sku").where(F.coalesce("cleared_date", since) >= since)
+        # An alert that was open on the first changed day stands in for all the low counts before that day.
+        still_low = unsettled.withColumnRenamed("alert_date", "snapshot_date").where(day < since)
+        recent = self._snapshots.read().where(day >= overall(changed, F.min(since)))
+        counts = stacked([still_low, recent.join(changed, "sku").where(day >= since)])
+        self._alerts.replace(version, unsettled, reorder_alerts(counts))
 
     def result(self) -> DataFrame:
         """All alerts, open and cleared."""

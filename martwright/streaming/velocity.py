@@ -16,9 +16,10 @@ from martwright.models.dimensions import dim_channel
 from martwright.models.facts import fct_orders
 from martwright.models.staging import stg_order_items
 from martwright.models.star import Star
-from martwright.storage.keyed import Versions
+from martwright.operators.bloom import sift
 from martwright.storage.lake import Lake
 from martwright.storage.scratch import staged
+from martwright.storage.versions import Versions
 from martwright.streaming.job import StreamJob, each_batch
 from martwright.streaming.lines import first_copies
 
@@ -69,7 +70,8 @@ class SkuVelocity(StreamJob):
     def _apply(self, new_lines: DataFrame, batch_id: int) -> None:
         # Staging consumes the whole batch, which its state needs in order to commit, even if no order matches.
         with staged(new_lines) as lines:
-            sold = fct_orders(lines, self._fixed["orders"], self._fixed["products"], dim_channel(self.spark))
+            orders = sift(self._fixed["orders"], lines.select("order_id")).candidates
+            sold = fct_orders(lines, orders, self._fixed["products"], dim_channel(self.spark))
             self._totals.write(batch_id, _carried_forward(self._totals.latest(before=batch_id), sold))
         self._marts.write(batch_id, self._mart())
 

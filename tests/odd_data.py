@@ -1,4 +1,4 @@
-"""A small shop whose extracts hold every kind of odd row. All values, the corrupted ones too, are made up for the tests."""
+"""A small shop whose extracts hold every kind of odd row. All values, corrupted ones too, are made up for the tests."""
 
 import csv
 import io
@@ -13,14 +13,17 @@ SKUS = [f"P-{number:02d}" for number in range(45)] + ["", "\tP-01", "p-02", "\N{
 STRAY_SKUS = [None, " P-03 ", "P-04\N{NO-BREAK SPACE}", "p05", "p01", "--", "UNLISTED"]
 ODD_NUMBERS = [
     *(None, "", " ", "N/A", "NaN", "Infinity", "1e3", "0x10", "1d", ".", "-", "1.2.3", "1 2", "\t3", "3\n", "７"),
-    *("0", "-0", "0.004", "0.005", "-0.5", ".5", "5.", "+7", " 3 ", "3.0", "2.999", "-2", "12.345", "-12.345", "0000000000012"),
+    *("0", "-0", "0.004", "0.005", "-0.5", ".5", "5.", "+7", " 3 ", "3.0", "2.999", "-2", "12.345", "-12.345"),
+    "0000000000012",
     *("1000000000", "99999999999999999999999999999999999999999999"),
 ]
 ODD_PRICES = [*ODD_NUMBERS, "$12.30", "$1,012.30", "12.30 USD", "-12.30", "(12.30)", "12,30", "see invoice.", "1230.00"]
 ODD_DISCOUNTS = [None, "none", "10%", "15", "-0.1", "1", "1.01", "0.1", "0.100001", "0.25", "-0"]
 ODD_TIMES = [
-    *("{day}", " {day} ", "{day}T23:30:00-08:00", "{day} 01:00:00+05:30", "{day}T10:00:00.1234569Z", "{day} 23:59:59.9999999"),
-    *("{day} 24:00:00", "{day} 10:60:00", "{day} 10:00:60", "{day} 10:00", "{day}Z", "{day}T", "{day}t10:00:00", "\t{day}"),
+    *("{day}", " {day} ", "{day}T23:30:00-08:00", "{day} 01:00:00+05:30"),
+    *("{day}T10:00:00.1234569Z", "{day} 23:59:59.9999999"),
+    *("{day} 24:00:00", "{day} 10:60:00", "{day} 10:00:60"),
+    *("{day} 10:00", "{day}Z", "{day}T", "{day}t10:00:00", "\t{day}"),
     *("{day} 10:00:00.", "{day} 10:00:00 UTC", "{day} 10:00:00+0530", "{day} 10:00:00+25:00", "{day}\n"),
     *("2026-02-30", "2026-13-01", "2026-1-5", "0000-00-00", "02/26/2026", "pending", "today", ""),
 ]
@@ -50,7 +53,8 @@ def _products(chance):
     for _ in range(150):
         category = _mostly(chance, chance.choice(["Tents", "Tarps", "Pots, Pans"]), [None, "", "tents", " Tarps"], 0.25)
         title = _mostly(chance, f"Classic {category}", [None, "", 'Crème 12" Pan,\r\nwide \\', "x" * 20000], 0.25)
-        prices = _mostly(chance, "40.00", ODD_NUMBERS, 0.3), _mostly(chance, chance.choice(["6", "34", "8.01"]), ODD_NUMBERS, 0.3)
+        msrp = _mostly(chance, "40.00", ODD_NUMBERS, 0.3)
+        prices = msrp, _mostly(chance, chance.choice(["6", "34", "8.01"]), ODD_NUMBERS, 0.3)
         labels = chance.choice([None, "", "Line"]), title, chance.choice([None, "Moss"]), "Duo"
         run = run_at(chance.choice([0, 30, 31, 70])), chance.choice(["csv", "api"])
         rows.append((_mostly(chance, chance.choice(SKUS), STRAY_SKUS[:2]), category, *labels, *prices, *run))
@@ -63,10 +67,12 @@ def _sales(chance):
         order_id, day = _mostly(chance, f"O-{number}", [None, "", f" O-{number}"], 0.03), chance.randrange(DAYS)
         day = 60 if number % 10 == 0 else day
         for _ in range(_mostly(chance, 1, [0, 2, 3], 0.2)):
-            placed = _mostly(chance, "{day} 12:00:00", ODD_TIMES, 0.25).format(day=day_of(day + _mostly(chance, 0, [31])))
+            form = _mostly(chance, "{day} 12:00:00", ODD_TIMES, 0.25)
+            placed = form.format(day=day_of(day + _mostly(chance, 0, [31])))
             channel = _mostly(chance, chance.choice(CHANNELS), [None, "", " Amazon ", "ETSY", "market"])
             state = _mostly(chance, chance.choice(["CA", "NY"]), [None, "", " ", " CA", "ca"], 0.2)
-            headers.append((order_id, placed, channel, state, _mostly(chance, "US", [None, "CA"]), *_lineage(chance, day)))
+            country = _mostly(chance, "US", [None, "CA"])
+            headers.append((order_id, placed, channel, state, country, *_lineage(chance, day)))
         basket = chance.sample(SKUS[:40], chance.choice([0, 1, 1, 2, 3, 5]))
         basket += SKUS[-5:] if number % 15 == 0 else []
         basket += chance.sample(SKUS, 44) if number % 70 == 0 else []
@@ -75,7 +81,8 @@ def _sales(chance):
             price = _mostly(chance, chance.choice(["12", "12.3", "19.99", "25.05"]), ODD_PRICES)
             for _ in range(_mostly(chance, 1, [2, 3])):
                 discount = _mostly(chance, "0.0", ODD_DISCOUNTS, 0.4)
-                lines.append((order_id, _mostly(chance, sku, STRAY_SKUS, 0.04), quantity, price, discount, *_lineage(chance, day)))
+                spelling = _mostly(chance, sku, STRAY_SKUS, 0.04)
+                lines.append((order_id, spelling, quantity, price, discount, *_lineage(chance, day)))
     huge = [line("HUGE", "DEAR", "999999999", "999999999.99"), line("HUGE", "DEAR", "999999999", "999999999.995")]
     moved = [order("MOVED"), order("MOVED", channel="market", run=90)]
     return [*headers, order("HUGE", "2025-11-03", "walmart", "AK"), *moved], [*lines, *huge, line("MOVED", "P-00")]
@@ -88,7 +95,8 @@ def _snapshots(chance):
             for _ in range(_mostly(chance, 1, [0, 0, 2], 0.25)):
                 counted_on = _mostly(chance, "{day}", ODD_TIMES).format(day=day_of(day))
                 on_hand = _mostly(chance, str(max(chance.randint(-1, 25), 0)), [*ODD_NUMBERS, "999999999"])
-                rows.append((counted_on, sku, on_hand, _mostly(chance, "5", [None, "auto", "9.9"]), *_lineage(chance, day)))
+                reorder_point = _mostly(chance, "5", [None, "auto", "9.9"])
+                rows.append((counted_on, sku, on_hand, reorder_point, *_lineage(chance, day)))
     return rows
 
 
@@ -114,4 +122,5 @@ def _export_files(chance, tables):
                 writer.writerow(_mostly(chance, record, [record[:2], [*record, ""], [*record, "more"]], 0.05))
             files.append((folder, f"{entity}.csv", chance.choice(["", "\N{BOM}"]) + text.getvalue()))
         files.append((folder, "orders (1).csv", "order_id\nO-1\n"))
+    files += [(9, *files[0][1:]), (10, *files[0][1:]), (9, *files[6][1:]), (10, "products.csv", "")]
     return [(number, folder, name, run_at(number), content) for number, (folder, name, content) in enumerate(files)]

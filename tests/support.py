@@ -32,7 +32,7 @@ _SCHEMAS = {
         for entity, columns in SOURCE_COLUMNS.items()
     },
     "export_files": pa.schema(
-        {"file_id": pa.int64(), "folder_id": pa.int64(), "file_name": "string", "dropped_at": INSTANT, "content": "string"}
+        {"file_id": "int64", "folder_id": "int64", "file_name": "string", "dropped_at": INSTANT, "content": "string"}
     ),
     "catalog_categories": pa.schema(
         {
@@ -150,7 +150,8 @@ def _same(got, wanted, tolerance):
 def parse_export(content):
     """The header and records of a CSV file according to Python's own reader."""
     csv.field_size_limit(2**30)
-    header, *records = [row for row in csv.reader(io.StringIO(content.removeprefix("\N{BOM}"), newline="")) if row] or [None]
+    reader = csv.reader(io.StringIO(content.removeprefix("\N{BOM}"), newline=""))
+    header, *records = [row for row in reader if row] or [None]
     return header, records
 
 

@@ -19,12 +19,16 @@ def test_an_invalid_copy_never_displaces_a_valid_one(spark, tmp_path):
         products=[product("A", "10", run=0), product(" A ", "12", run=1), product("A", "N/A", run=2), product("\tA")],
         orders=[order("O", state="CA", run=0), order("O", state="NY", run=1), order("O", "pending", state="TX", run=2)],
     )
-    assert {sku: row["msrp"] for sku, row in by("sku", queries.clean_products(spark, data)).items()} == {"A": 12, "\tA": 20}
+    assert {row.sku: row.msrp for row in queries.clean_products(spark, data).collect()} == {"A": 12, "\tA": 20}
     assert [row.customer_state for row in queries.clean_orders(spark, data).collect()] == ["NY"]
 
 
 def test_a_line_is_one_line_however_it_is_spelled(spark, tmp_path):
-    copies = [line("O", "A", "3", "12.3", "0.1"), line("O", " A ", "3.0", "$12.30", "0.2"), line("O", "A", "3", "12.299", None)]
+    copies = [
+        line("O", "A", "3", "12.3", "0.1"),
+        line("O", " A ", "3.0", "$12.30", "0.2"),
+        line("O", "A", "3", "12.299", None),
+    ]
     (kept,) = rows_of(queries.clean_order_items(spark, write_tables(tmp_path, order_items=copies)))
     assert (kept["quantity"], kept["unit_price"], kept["discount_pct"], kept["line_gross"]) == (3, 12.3, 0.2, 36.9)
 
@@ -55,7 +59,8 @@ def test_cleaning_again_replaces_both_layers(spark, odd_dir, tmp_path):
 
 @pytest.mark.parametrize("entity", ENTITIES)
 def test_the_declared_clean_schema_is_what_the_rule_gives(spark, empty_dir, entity):
-    assert RULES[entity].clean(read_raw(spark, empty_dir, entity)).dtypes == small_frame(spark, [], clean_schema(entity)).dtypes
+    cleaned = RULES[entity].clean(read_raw(spark, empty_dir, entity))
+    assert cleaned.dtypes == small_frame(spark, [], clean_schema(entity)).dtypes
 
 
 def assert_near_rate(struck, rows, rate):

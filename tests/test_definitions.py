@@ -1,4 +1,4 @@
-"""Every exact query against its SQL definition: straight from extracts, and from a warehouse of odd rows and of none."""
+"""Every exact query against its SQL definition: straight from extracts, and from warehouses of odd rows and of none."""
 
 from importlib import import_module
 
@@ -6,10 +6,22 @@ import pytest
 
 from martwright.definitions import definitions, standalone_sql
 from martwright.menu import REPORTS
+from martwright.models.staging import STAGING_MODELS
 from martwright.models.star import MODELS
 from tests.support import assert_rows, defined, sql_rows
 
-PACKAGES = ("cleaning", "models", "quality", "plans", "reports", "inventory", "audits", "baskets", "learning")
+PACKAGES = (
+    "sources",
+    "cleaning",
+    "models",
+    "quality",
+    "plans",
+    "reports",
+    "inventory",
+    "audits",
+    "baskets",
+    "learning",
+)
 QUERIES = {
     name: query
     for package in PACKAGES
@@ -21,10 +33,11 @@ STORED_TABLES = {
     "orders": "clean_orders",
     "order_items": "clean_order_items",
     "inventory_snapshots": "clean_inventory",
-    **{model: model for model in MODELS},
+    **{model: model for model in (*STAGING_MODELS, *MODELS)},
 }
 EXACT_REPORTS = [name for name in REPORTS if name in definitions()]
 OTHER_QUERIES = (
+    "repeated_exports",
     "clean_layer",
     "quarantine_order_items",
     "dim_channel_usage",

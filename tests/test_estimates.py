@@ -42,7 +42,7 @@ def test_active_assortment(spark, data_dir):
 def test_order_value_quantiles(spark, data_dir):
     defined(data_dir, "exact_sales")
     groups = defaultdict(list)
-    orders = "SELECT channel, year_month, order_id, sum(line_gross) AS value FROM exact_sales GROUP BY ALL ORDER BY value"
+    orders = "SELECT channel, year_month, order_id, sum(line_gross) AS value FROM exact_sales GROUP BY ALL ORDER BY 4"
     for row in sql_rows(data_dir, orders):
         groups[row["channel"], row["year_month"]].append(row["value"])
     for row in rows_of(approx_order_value_quantiles(spark, data_dir)):
@@ -60,4 +60,5 @@ def test_anchor_scores_solve_the_co_purchase_graph(request, spark, data):
     edges = [(row["sku"], row["partner_sku"], row["shared_orders"]) for row in defined(data_dir, "partner_counts")]
     scores = anchor_product_rank(spark, data_dir)
     expected = solved_page_rank(edges) if edges else []
-    assert_rows(scores, [dict(zip(("sku", "neighbours", "score"), row, strict=True)) for row in expected], tolerance=1e-9)
+    columns = ("sku", "neighbours", "score")
+    assert_rows(scores, [dict(zip(columns, row, strict=True)) for row in expected], tolerance=1e-9)

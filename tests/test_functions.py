@@ -15,7 +15,8 @@ from tests import support
 
 UNREADABLE_NUMBERS = dict.fromkeys([None, "", ".", "-", "$5", "NaN", "1e3", "1.2.3", "\t3", "3\n", "７", "1000000000"])
 UNREADABLE_TIMES = dict.fromkeys(
-    [None, "", "today", "2026-02-30", "2026-1-5", "2026-01-05 24:00:00", "2026-01-05 10:00", "2026-01-05Z", "0000-01-01"]
+    [None, "", "today", "2026-02-30", "2026-1-5", "2026-01-05Z", "0000-01-01"]
+    + ["2026-01-05 24:00:00", "2026-01-05 10:00"]
 )
 
 
@@ -55,7 +56,10 @@ def applied(spark, function, texts):
             }
             | UNREADABLE_TIMES,
         ),
-        (parsing.parse_day, {"2026-01-05T23:30:00-08:00": date(2026, 1, 5), "2024-02-29": date(2024, 2, 29)} | UNREADABLE_TIMES),
+        (
+            parsing.parse_day,
+            {"2026-01-05T23:30:00-08:00": date(2026, 1, 5), "2024-02-29": date(2024, 2, 29)} | UNREADABLE_TIMES,
+        ),
         (parsing.normalize_code, {" Amazon ": "amazon", "\tEtsy": "\tetsy", "": "", None: None}),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
@@ -95,7 +99,8 @@ def test_order_line_key_writes_prices_without_padding_or_exponent(spark):
 
 
 def test_stable_hash_can_be_reproduced_elsewhere_and_picks_from_a_list(spark):
-    numbers = {text: int.from_bytes(hashlib.sha256(text.encode()).digest()[:4], "big") for text in ("P-1", "", "Crème")}
+    texts = ("P-1", "", "Crème")
+    numbers = {text: int.from_bytes(hashlib.sha256(text.encode()).digest()[:4], "big") for text in texts}
     assert applied(spark, keys.stable_hash, numbers) == numbers
     picked = applied(spark, lambda text: keys.pick("abc", keys.stable_hash(text)), numbers)
     assert picked == {text: "abc"[number % 3] for text, number in numbers.items()}

@@ -36,7 +36,9 @@ def velocity_dir(tmp_path_factory):
         products=[product(sku) for sku in VELOCITY_CASES],
         orders=[*(order(f"O-{age}", day_of(LAST_DAY - age)) for age in range(30)), order("no lines", day_of(99))],
         order_items=[
-            line(f"O-{age}", sku, str(units)) for sku, (sales, *_) in VELOCITY_CASES.items() for age, units in sales.items()
+            line(f"O-{age}", sku, str(units))
+            for sku, (sales, *_) in VELOCITY_CASES.items()
+            for age, units in sales.items()
         ],
         inventory_snapshots=[
             *(snapshot(day_of(LAST_DAY), sku, stock, run=61) for sku, stock in counted.items()),
@@ -51,7 +53,8 @@ def test_velocity_windows_cover_and_risk(spark, velocity_dir):
         sku: case[2:] for sku, case in VELOCITY_CASES.items()
     }
     edges = mart["window_edges"]
-    assert (edges["units_7d"], edges["units_28d"], edges["units_lifetime"], edges["avg_daily_velocity_28d"]) == (1, 7, 15, 0.25)
+    figures = ("units_7d", "units_28d", "units_lifetime", "avg_daily_velocity_28d")
+    assert [edges[name] for name in figures] == [1, 7, 15, 0.25]
 
 
 def test_the_lead_time_moves_both_risk_bounds(spark, velocity_dir):
@@ -66,7 +69,12 @@ def test_the_margin_is_rounded_from_the_unrounded_fee(spark, tmp_path):
         tmp_path,
         products=[product("A", cost="0.40"), product("B", cost="tbd")],
         orders=[order("O", "2026-01-31T23:30:00-08:00", " Etsy"), order("elsewhere", channel="market")],
-        order_items=[line("O", "A", price="1.00", discount=None), line("O", "B"), line("O", "C"), line("elsewhere", "A")],
+        order_items=[
+            line("O", "A", price="1.00", discount=None),
+            line("O", "B"),
+            line("O", "C"),
+            line("elsewhere", "A"),
+        ],
     )
     fact = by("sku", queries.fct_orders(spark, data))
     assert set(fact) == {"A", "B"}
@@ -91,7 +99,7 @@ def test_history_starts_a_version_only_when_a_tracked_value_changes(spark, tmp_p
         product("A", cost="8", run=4),
     ]
     history = by("version_no", queries.product_history(spark, write_tables(tmp_path, products=revisions)))
-    assert {number: (row["unit_cost"], row["valid_from"].day, row["is_current"]) for number, row in history.items()} == {
+    assert {no: (row["unit_cost"], row["valid_from"].day, row["is_current"]) for no, row in history.items()} == {
         1: (8, 1, False),
         2: (None, 3, False),
         3: (8, 5, True),

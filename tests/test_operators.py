@@ -7,11 +7,13 @@ from itertools import accumulate, combinations
 
 import numpy as np
 import pytest
+from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
+from martwright.operators.bloom import sift
 from martwright.operators.changes import label_changes
 from martwright.operators.dedup import keep_greatest
-from martwright.operators.frames import small_frame
+from martwright.operators.frames import query_tables, small_frame
 from martwright.operators.graph import NotConverged, connected_components, page_rank
 from martwright.operators.itemsets import Cooccurrence, frequent_itemsets
 from martwright.operators.joins import join_version_at, lookup, with_keys, without_keys
@@ -38,6 +40,30 @@ def test_lookup_matches_the_same_rows_as_a_plain_join(spark, how):
     assert tuples(lookup(rows, table, "key", how)) == tuples(rows.join(table, "key", how))
 
 
+def test_lookup_refuses_keys_that_would_hash_differently(spark):
+    with pytest.raises(TypeError, match="id is bigint in the rows but int in the table"):
+        lookup(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), "id")
+
+
+@pytest.mark.parametrize(("words", "most_candidates"), [(1, 20_000), (100, 800), (2**22, 400)])
+def test_sifting_keeps_every_wanted_row_and_few_others(spark, words, most_candidates):
+    rows = spark.range(20_000).selectExpr("id", "string(nullif(id, 0)) AS key", "id % 7 AS part")
+    sifted = sift(rows, rows.where("id % 50 = 0").select("key", "part"), words)
+    candidates, others = ([row.id for row in side.collect()] for side in sifted)
+    assert set(range(0, 20_000, 50)) <= set(candidates) and len(candidates) <= most_candidates
+    assert sorted(candidates + others) == list(range(20_000))
+
+
+def test_sql_reads_named_tables_and_cannot_change_anything(spark):
+    tables = {"few": spark.range(3), "many": spark.range(6)}
+    query = "SELECT id, '{{' AS brace FROM {many} ANTI JOIN {few} USING (id) ORDER BY id DESC -- the rest"
+    assert query_tables(tables, query).collect() == [(5, "{"), (4, "{"), (3, "{")]
+    with pytest.raises(ParseException):
+        query_tables(tables, "CREATE TABLE copy AS SELECT * FROM {few}")
+    with pytest.raises(ValueError, match="braces"):
+        query_tables(tables, "SELECT * FROM few")
+
+
 def test_key_filters_treat_null_as_a_value(spark):
     rows = small_frame(spark, [("a", 1), (None, 2), ("", 3)], "key string, n int")
     keys = small_frame(spark, [(None,), ("a",), ("a",)], "key string")
@@ -103,7 +129,8 @@ def test_exact_median(spark, bucket_width):
 
 
 def members_of(spark, baskets):
-    return small_frame(spark, [(name, item) for name, items in enumerate(baskets) for item in items], "basket int, item int")
+    members = [(name, item) for name, items in enumerate(baskets) for item in items]
+    return small_frame(spark, members, "basket int, item int")
 
 
 @pytest.mark.parametrize(("min_baskets", "block_size"), [(1, 4), (3, 2), (4, 5), (3, 100)])
@@ -126,7 +153,8 @@ def test_huge_baskets_are_counted_without_being_paired_up(spark):
 
 def test_connected_components_follow_long_chains_and_hubs(spark):
     chain = random.Random(5).sample(range(100, 300), 200)
-    edges = [*zip(chain, chain[1:], strict=False), *((50, leaf) for leaf in range(20, 80) if leaf != 50), (1, 2), (2, 3), (3, 1)]
+    hub = [(50, leaf) for leaf in range(20, 80) if leaf != 50]
+    edges = [*zip(chain, chain[1:], strict=False), *hub, (1, 2), (2, 3), (3, 1)]
     components = connected_components(small_frame(spark, edges, "source int, target int"))
     expected = [(node, nodes[0]) for nodes in (range(100, 300), range(20, 80), range(1, 4)) for node in nodes]
     assert tuples(components) == Counter(expected)
@@ -139,11 +167,12 @@ def solved_page_rank(edges, damping=0.85):
         weights[nodes.index(source), nodes.index(target)] = weights[nodes.index(target), nodes.index(source)] = weight
     walk = weights / weights.sum(axis=0)
     scores = np.linalg.solve(np.eye(len(nodes)) - damping * walk, np.full(len(nodes), (1 - damping) / len(nodes)))
-    return [(node, int(np.count_nonzero(row)), float(score)) for node, row, score in zip(nodes, weights, scores, strict=True)]
+    return list(zip(nodes, np.count_nonzero(weights, axis=1).tolist(), scores.tolist(), strict=True))
 
 
 def test_page_rank_solves_the_linear_system_on_chains_stars_and_separate_parts(spark):
-    edges = [*((node, node + 1, node % 3 + 1) for node in range(30)), *((100, leaf, leaf) for leaf in range(101, 140)), (200, 201, 5)]
+    chain = [(node, node + 1, node % 3 + 1) for node in range(30)]
+    edges = [*chain, *((100, leaf, leaf) for leaf in range(101, 140)), (200, 201, 5)]
     scores = page_rank(small_frame(spark, edges, "source int, target int, weight int"))
     expected = [dict(zip(scores.columns, row, strict=True)) for row in solved_page_rank(edges)]
     assert_rows(scores, expected, tolerance=1e-9)

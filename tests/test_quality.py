@@ -1,11 +1,12 @@
 """Expectations, suites and the gate."""
 
 import json
-from datetime import datetime, timezone
+from collections import ChainMap
+from datetime import date, datetime, timezone
 
 import pytest
 
-from martwright.operators.frames import small_frame
+from martwright.operators.frames import small_frame, stacked
 from martwright.quality import expectations as expect
 from martwright.quality import queries, suites
 from martwright.quality.gate import QualityReport
@@ -43,7 +44,9 @@ def test_each_kind_counts_its_violations(tables):
         expect.row_count_at_least("t", 4),
         expect.row_count_at_least("t", 5),
         expect.no_rows("big", lambda given: given["t"].where("val > 1")),
-    ) == [2, 1, 0, 1, 0, 1, 1, 0, 1, 2]
+        expect.counted_by_sql("stray", "SELECT count(*) FROM {t} ANTI JOIN {gaps} USING (cat)"),
+        expect.counted_by_sql("nothing", "SELECT 1 FROM {none}"),
+    ) == [2, 1, 0, 1, 0, 1, 1, 0, 1, 2, 2, 0]
 
 
 def test_how_each_kind_treats_null(tables):
@@ -110,3 +113,17 @@ def test_the_custom_suite_takes_further_rules(spark, odd_dir):
     results = queries.quality_custom_suite(spark, odd_dir, more=[own])
     added = {"expectation": "dear", "severity": "warn", "violations": 1, "success": False}
     assert_rows(results.drop("detail"), [*defined(odd_dir, "blind_spot_violations"), added])
+
+
+@pytest.mark.parametrize("data", ["odd", "empty"])
+def test_reconciliation_of_stored_tables(request, data):
+    results = suites.check(request.getfixturevalue(f"{data}_star"), {"reconciliation": suites.reconciliation_suite()})
+    expected = defined(request.getfixturevalue(f"{data}_dir"), "quality_reconciliation_suite")
+    assert_rows(results.drop("suite", "detail"), expected)
+
+
+def test_reconciliation_notices_a_fact_that_is_newer_than_its_marts(spark, odd_star):
+    schema = "sku string, order_date date, channel string, quantity int, line_gross int"
+    later = small_frame(spark, [("NEW", date(2030, 1, 1), "etsy", -3, -30)], schema)
+    tables = ChainMap({"fct_orders": stacked([odd_star["fct_orders"], later])}, odd_star)
+    assert violations(tables, *suites.reconciliation_suite()) == [0, 0, 0, 0, 1, 1, 1, 3, 1]

@@ -1,12 +1,15 @@
 """The shape of the plans: hot keys are split, nothing large is broadcast, and scans read only what they need."""
 
+import io
 import re
+from contextlib import redirect_stdout
 
 import pytest
 
 from martwright.cleaning.rules import ORDER_ITEMS
 from martwright.models.star import Star
 from martwright.reports.dashboard import category_revenue
+from martwright.storage import keyed
 from tests.support import settings
 
 # Thresholds at which a few megabytes behave as terabytes do under the defaults.
@@ -24,15 +27,29 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(collected):
+    """How many rows went through each shuffle of a frame that has been collected."""
+    with redirect_stdout(io.StringIO()) as plan:
+        collected.explain("formatted")
+    return [float(count) for count in re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)\)", plan.getvalue())]
+
+
 @pytest.fixture
 def lopsided_star(spark):
     """One order holds a third of all lines, and one product another third."""
     lineage = ("timestamp'2026-01-02' AS _extracted_at", "'csv' AS _source")
     labels = (f"'x' AS {name}" for name in ("category", "product_line", "title", "color", "size"))
     raw = {
-        "products": spark.range(5000).selectExpr("string(id) AS sku", *labels, "'9' AS msrp", "'4' AS unit_cost", *lineage),
+        "products": spark.range(5000).selectExpr(
+            "string(id) AS sku", *labels, "'9' AS msrp", "'4' AS unit_cost", *lineage
+        ),
         "orders": spark.range(30000).selectExpr(
-            "string(id) AS order_id", "'2026-01-01' AS order_ts", "'etsy' AS channel", "'CA' AS customer_state", "'US' AS ship_country", *lineage
+            "string(id) AS order_id",
+            "'2026-01-01' AS order_ts",
+            "'etsy' AS channel",
+            "'CA' AS customer_state",
+            "'US' AS ship_country",
+            *lineage,
         ),
         "order_items": spark.range(90000).selectExpr(
             "string(if(id % 3 = 0, 0, id div 3)) AS order_id",
@@ -75,3 +92,15 @@ def test_a_report_on_the_warehouse_reads_only_its_columns(odd_star):
 def test_a_month_of_a_fact_is_read_without_the_others(spark, odd_warehouse):
     month = spark.table(odd_warehouse.full_name("fct_orders")).where("month_start = DATE '2026-02-01'")
     assert re.search(r"PartitionFilters: \[[^]]*month_start#\d+ = 2026-02-01", final_plan(month))
+
+
+@pytest.mark.parametrize("whole", [False, True])
+def test_a_large_keyed_table_is_filtered_before_it_is_shuffled(spark, tmp_path, monkeypatch, whole):
+    monkeypatch.setattr(keyed, "SIFT_FROM_BYTES", 0)
+    table = keyed.KeyedTable(spark, str(tmp_path), ["id"], "id bigint")
+    table.upsert(0, spark.range(50_000))
+    table.upsert(1, spark.range(49_990, 50_010))
+    with settings(spark, AS_IF_HUGE):
+        rows = table.read(keys=None if whole else spark.range(49_900, 50_100))
+        assert len(rows.collect()) == (50_010 if whole else 110)
+    assert 0 < max(shuffled_rows(rows)) <= 200

@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 import pytest
 
 from martwright.operators.frames import small_frame
-from martwright.storage import files, scratch
+from martwright.storage import files, keyed, scratch
 from martwright.storage.keyed import KeyedTable
 from martwright.storage.warehouse import Warehouse
 
@@ -55,7 +55,11 @@ def test_a_table_that_was_never_finished_cannot_be_read(spark, tmp_path):
         Warehouse.at(spark, str(tmp_path)).table("orders")
 
 
-def test_a_keyed_table_follows_a_dictionary_through_updates_and_snapshots(spark, tmp_path):
+@pytest.mark.parametrize("sift_from_bytes", [keyed.SIFT_FROM_BYTES, 0])
+def test_a_keyed_table_follows_a_dictionary_through_updates_and_snapshots(
+    spark, tmp_path, monkeypatch, sift_from_bytes
+):
+    monkeypatch.setattr(keyed, "SIFT_FROM_BYTES", sift_from_bytes)
     chance, keys = random.Random(6), [None, "", *"abcdef"]
     table = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA, snapshot_every=3)
     assert (table.version(), content(table.read())) == (-1, {})
@@ -65,10 +69,21 @@ def test_a_keyed_table_follows_a_dictionary_through_updates_and_snapshots(spark,
     assert [content(table.read(version)) for version in range(8)] == states
     wanted = small_frame(spark, [(None,), ("a",), ("a",)], "key string")
     assert content(table.read(5, wanted)) == {key: value for key, value in states[5].items() if key in (None, "a")}
-    assert {row.key for row in table.changed_keys(6).collect()} == {key for key, _ in states[6].items() ^ states[7].items()}
+    last_changed = {key for key, _ in states[6].items() ^ states[7].items()}
+    assert {row.key for row in table.changed_keys(6).collect()} == last_changed
     assert [Path(folder).name for folder in table.superseded_folders()] == [f"table_version={n}" for n in range(4)]
 
 
+def test_small_updates_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA, snapshot_every=1)
+    rows = spark.range(20_000).selectExpr("md5(string(id)) AS key", "int(id) AS value")
+    table.upsert(0, rows)
+    table.upsert(1, small_frame(spark, [("a", 1)], SCHEMA))
+    assert not (tmp_path / "snapshots").exists()
+    table.upsert(2, rows.where("value < 5000"))
+    assert (tmp_path / "snapshots").exists() and table.read().count() == 20_001
+
+
 def test_an_update_without_its_marker_does_not_exist(spark, tmp_path, monkeypatch):
     table = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA)
     table.upsert(0, small_frame(spark, [("a", 1)], SCHEMA))

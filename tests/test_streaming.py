@@ -39,7 +39,9 @@ def deliveries(folder, streamed):
     ],
     ids=lambda value: getattr(value, "name", ""),
 )
-def test_the_stored_result_is_right_after_every_batch(spark, tmp_path, stop_before_commit, job, streamed, last_table, definition):
+def test_the_stored_result_is_right_after_every_batch(
+    spark, tmp_path, stop_before_commit, job, streamed, last_table, definition
+):
     lake = Lake.at(spark)
     for part, data_dir in enumerate(deliveries(tmp_path, streamed)):
         if part == 1:
@@ -99,7 +101,8 @@ def test_each_file_lands_once_even_if_its_batch_is_repeated(spark, tmp_path, mon
 
 def test_old_sales_leave_the_windows_of_products_without_new_lines(spark, tmp_path):
     days = (0, 20, 40, 90, 70)
-    write_tables(tmp_path, products=[product("old"), product("new")], orders=[order(str(day), day_of(day)) for day in days])
+    orders = [order(str(day), day_of(day)) for day in days]
+    write_tables(tmp_path, products=[product("old"), product("new")], orders=orders)
     for day in days:
         write_tables(tmp_path, f"day-{day}", order_items=[line(str(day), "old" if day < 50 else "new")])
     mart = SkuVelocity(Lake.at(spark), str(tmp_path), files_per_batch=1).run()
