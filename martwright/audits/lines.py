@@ -44,6 +44,7 @@ def revenue_reconciliation(star: Star) -> DataFrame:
     keys = typed.groupBy(*ORDER_ITEMS.key).count()
     is_valid, copies = ORDER_ITEMS.is_valid(), F.col("count")
     first_gap = F.coalesce(*(F.when(F.col(gap), gap) for gap in _GAPS), F.lit("in_fact"))
+    # The copies of a key are shared out among fates: one of a valid key's goes on, and the others are duplicates.
     shares = F.when(is_valid, F.create_map(first_gap, F.lit(1), F.lit("duplicate"), copies - 1)).otherwise(
         F.create_map(F.lit("invalid"), copies)
     )
@@ -78,9 +79,11 @@ def late_revenue_by_day(star: Star) -> DataFrame:
     orders = ORDERS.clean(star.raw("orders"), order_seen=first_seen).select(
         "order_id", "channel", utc_date("order_ts").alias("order_date"), "order_seen"
     )
-    lag = F.datediff(utc_date("greatest(line_seen, order_seen)"), "order_date")
+    sold = sold_lines(lines, orders, star["dim_product"], star["dim_channel"])
+    arrivals = sold.withColumn("arrived_at", F.greatest("line_seen", "order_seen"))
+    lag = F.datediff(utc_date("arrived_at"), "order_date")
     is_late = lag > ON_TIME_LAG_DAYS
-    return sold_lines(lines, orders, star["dim_product"], star["dim_channel"]).groupBy("order_date", "channel").agg(
+    return arrivals.groupBy("order_date", "channel").agg(
         F.count("*").alias("lines"),
         F.sum("line_gross").alias("gross_revenue"),
         F.count_if(is_late).alias("late_lines"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.amounts import ratio
@@ -21,34 +21,30 @@ MIN_SHARED_ORDERS = 3
 
 
 def _members(star: Star) -> DataFrame:
-    return materialize(star["fct_orders"].select("order_id", "sku").distinct().toDF("basket", "item"))
+    return star.reusable("fct_orders", "order_id", "sku").toDF("basket", "item")
 
 
-def _basket_count(members: DataFrame) -> Column:
-    return overall(members, F.count_distinct("basket"))
-
-
-def _with_popularity(pairs: DataFrame, members: DataFrame) -> DataFrame:
+def _with_popularity(pairs: DataFrame, together: Cooccurrence) -> DataFrame:
     """Add ``orders_a`` and ``orders_b``: how many baskets hold each item of a pair."""
-    popularity = members.groupBy("item").count()
+    popularity = together.item_counts()
     with_first = lookup(pairs, popularity.toDF("item_a", "orders_a"), "item_a")
     return lookup(with_first, popularity.toDF("item_b", "orders_b"), "item_b")
 
 
 def skus_bought_together(star: Star, partners: int = 5, min_shared_orders: int = MIN_SHARED_ORDERS) -> DataFrame:
     """Each product's most frequent partners, with the confidence and lift of the pairing."""
-    members = _members(star)
-    pairs = Cooccurrence(members, min_shared_orders).pairs()
+    together = Cooccurrence(_members(star), min_shared_orders)
+    pairs = together.pairs()
     both_ways = pairs.unionByName(pairs.toDF("item_b", "item_a", "baskets"))
     best = top_per_group(both_ways, ["item_a"], [F.desc("baskets"), "item_b"], partners, "partner_rank")
     confidence = ratio("baskets", "orders_a")
-    return _with_popularity(best, members).select(
+    return _with_popularity(best, together).select(
         F.col("item_a").alias("sku"),
         "partner_rank",
         F.col("item_b").alias("partner_sku"),
         F.col("baskets").alias("shared_orders"),
         confidence.alias("confidence"),
-        ratio(confidence, ratio("orders_b", _basket_count(members))).alias("lift"),
+        ratio(confidence, ratio("orders_b", together.basket_count())).alias("lift"),
     )
 
 
@@ -60,8 +56,8 @@ def co_purchase_groups(
     Two products are linked when their joint orders make up ``min_share`` of the orders of each, so a bestseller does
     not tie the whole catalog together. A range is whatever chains of links connect.
     """
-    members = _members(star)
-    pairs = _with_popularity(Cooccurrence(members, min_shared_orders).pairs(), members)
+    together = Cooccurrence(_members(star), min_shared_orders)
+    pairs = _with_popularity(together.pairs(), together)
     links = pairs.where(F.col("baskets") >= F.greatest("orders_a", "orders_b") * F.lit(min_share))
     ranges = connected_components(materialize(links.select("item_a", "item_b").toDF("source", "target")))
     sized = lookup(ranges, ranges.groupBy("component").count(), "component").withColumnRenamed("node", "sku")
@@ -83,5 +79,5 @@ def frequent_bundles(star: Star, min_orders: int = 10, max_size: int = 4) -> Dat
         *(F.get("items", position).alias(f"sku_{position + 1}") for position in range(max_size)),
         F.size("items").alias("bundle_size"),
         F.col("baskets").alias("orders"),
-        ratio("baskets", _basket_count(members)).alias("support"),
+        ratio("baskets", overall(members, F.count_distinct("basket"))).alias("support"),
     )

@@ -84,9 +84,9 @@ class CleaningRule:
 
     def quarantined(self, raw: DataFrame) -> DataFrame:
         """Every invalid row exactly as it arrived, with all its ``reasons`` separated by commas."""
-        reasons = (need.reason(F.col(f"_required.{name}")) for name, need in self.requirements.items())
-        judged = self._with_required(raw).withColumn("reasons", F.concat_ws(",", *reasons))
-        return judged.where(F.col("reasons") != "").select(*SOURCE_COLUMNS[self.entity], *LINEAGE, "reasons")
+        reasons = [need.reason(F.col(f"_required.{name}")) for name, need in self.requirements.items()]
+        invalid = self._with_required(raw).where(F.coalesce(*reasons).isNotNull())
+        return invalid.select(*SOURCE_COLUMNS[self.entity], *LINEAGE, F.concat_ws(",", *reasons).alias("reasons"))
 
     def _parsed(self, column: str) -> Column:
         return self.parsers[column](F.col(column)).alias(column) if column in self.parsers else F.col(column)

@@ -10,7 +10,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.business import LEAD_TIME_DAYS
-from martwright.incremental.order_fact import FACT_INPUTS, OrderFact
+from martwright.entities import CATEGORIES
+from martwright.incremental.merged import MergedTables
 from martwright.menu import CHECKS, REPORTS, STREAMS
 from martwright.models.star import MODELS, Star
 from martwright.operators.frames import published, query_tables
@@ -19,9 +20,9 @@ from martwright.plans.refresh import STAGES, Input, Refresh, RefreshStopped, Sta
 from martwright.plans.serving import GateClosed, served_star
 from martwright.quality.gate import QualityReport
 from martwright.session import get_session
+from martwright.sources.landing import stamped
 from martwright.sources.registry import SOURCES
-from martwright.sources.tables import entities_in, read_raw
-from martwright.storage.lake import Lake
+from martwright.storage.lake import LISTS, Lake
 from martwright.storage.warehouse import Warehouse
 
 # Exit codes. Python uses 1 for a crash and argparse 2 for wrong usage, so a scheduler can tell all cases apart.
@@ -41,9 +42,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command and return its exit code."""
     parser = _parser()
     options = parser.parse_args(argv)
-    lands = options.command == "land" or (options.command == "refresh" and not options.resume)
+    lands = options.command in ("land", "merge") or (options.command == "refresh" and not options.resume)
     if lands and not options.input:
-        parser.error("--input is required to land a source")
+        parser.error("--input is required to read a source")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     _log.setLevel(logging.INFO)
     try:
@@ -77,13 +78,11 @@ def _check(spark: SparkSession, options: Namespace) -> int:
 
 
 def _merge(spark: SparkSession, options: Namespace) -> int:
-    arrived = [entity for entity in entities_in(spark, options.input) if entity in FACT_INPUTS]
-    if not arrived:
-        raise FileNotFoundError(f"{options.input} holds no extracts of {', '.join(FACT_INPUTS)}")
-    fact = OrderFact.in_lake(Lake.at(spark, options.lake))
-    version = fact.apply({entity: read_raw(spark, options.input, entity) for entity in arrived})
-    _log.info("merged %s into version %d of the fact", ", ".join(arrived), version)
-    return _delivered(fact.table.read(), options.output)
+    lake, delivery = Lake.at(spark, options.lake), Input(options.source, options.input, options.categories)
+    lake.write(LISTS, CATEGORIES, delivery.categories(spark))
+    MergedTables(lake).merge(stamped(delivery.extract(spark)))
+    _log.info("merged %s into %s", options.input, lake.root)
+    return OK
 
 
 def _stream(spark: SparkSession, options: Namespace) -> int:
@@ -104,6 +103,8 @@ def _refresh_job(spark: SparkSession, options: Namespace) -> Refresh:
 def _star(spark: SparkSession, options: Namespace, gated: bool) -> Star:
     if options.input:
         return Star.over_extracts(spark, options.input, options.lead_time_days)
+    if options.merged:
+        return MergedTables(Lake.at(spark, options.lake)).star(options.lead_time_days)
     open_star = served_star if gated else Star.in_warehouse
     return open_star(Warehouse.at(spark, options.lake, options.schema), options.lead_time_days)
 
@@ -144,9 +145,10 @@ def _parser() -> ArgumentParser:
     sql = command("sql", _sql, "run a read-only query", _reading_options, _gate_option)
     sql.add_argument("query", help="Spark SQL with table names in braces: SELECT count(*) FROM {fct_orders}")
 
-    command("merge", _merge, "apply new extracts to the incrementally kept order-line fact", _updating_options)
-    stream = command("stream", _stream, "run a streaming job", _updating_options)
+    command("merge", _merge, "add one delivery to the merged tables", _lake_option, _source_options)
+    stream = command("stream", _stream, "run a streaming job", _lake_option, _output_option)
     _name_option(stream, STREAMS)
+    stream.add_argument("--input", required=True, help="data folder whose tables receive new files")
     stream.add_argument("--every", help="keep running at an interval such as '1 minute'; else stop when caught up")
     stream.add_argument("--files-per-batch", type=int, help="most input files in one micro-batch")
     return parser
@@ -154,10 +156,8 @@ def _parser() -> ArgumentParser:
 
 def _refresh_options(parser: ArgumentParser) -> None:
     _lake_option(parser)
+    _source_options(parser)
     _model_options(parser)
-    parser.add_argument("--source", type=str.lower, choices=sorted(SOURCES), default="extracts")
-    parser.add_argument("--input", help="location of the source")
-    parser.add_argument("--categories", help="folder with catalog_categories.parquet; by default the input")
     parser.add_argument("--retry-delay", type=float, default=0, help="seconds to wait before retrying a stage")
     parser.add_argument("--stop-before", choices=[*STAGES, *MODELS], metavar="STAGE_OR_MODEL", help="end early")
 
@@ -167,14 +167,15 @@ def _reading_options(parser: ArgumentParser) -> None:
     basis = parser.add_mutually_exclusive_group(required=not usual_lake)
     basis.add_argument("--lake", default=usual_lake, help="read the tables of a refreshed lake")
     basis.add_argument("--input", help="compute straight from a folder of extracts")
+    parser.add_argument("--merged", action="store_true", help="read the lake's merged tables, which have no gate")
     _model_options(parser)
     _output_option(parser)
 
 
-def _updating_options(parser: ArgumentParser) -> None:
-    _lake_option(parser)
-    parser.add_argument("--input", required=True, help="data folder whose tables hold the new rows")
-    _output_option(parser)
+def _source_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--source", type=str.lower, choices=sorted(SOURCES), default="extracts")
+    parser.add_argument("--input", help="location of the source")
+    parser.add_argument("--categories", help="folder with catalog_categories.parquet; by default the input")
 
 
 def _lake_option(parser: ArgumentParser) -> None:

@@ -1,4 +1,4 @@
-"""Store a table as it stood before an instant, bring it up to date from the later extracts, and show what changed."""
+"""Store a table as it stood before an instant, and bring it up to date from the later extracts."""
 
 from __future__ import annotations
 
@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.cleaning.rules import ORDERS
+from martwright.entities import ENTITIES
 from martwright.incremental.clean_table import CleanTable
+from martwright.incremental.merged import MergedTables
 from martwright.incremental.order_fact import FACT_INPUTS, OrderFact
-from martwright.operators.changes import label_changes
 from martwright.operators.frames import published
 from martwright.sources.tables import read_raw
 from martwright.storage.lake import INCREMENTAL, Lake
@@ -26,7 +27,7 @@ def orders_upsert(
     orders = CleanTable(spark, Lake.at(spark, lake_dir).path(INCREMENTAL, "orders"), ORDERS)
     start = orders.merge(raw.where(~is_new))
     orders.merge(raw.where(is_new))
-    return label_changes(orders.read(start), orders.read(), ORDERS.key, ORDERS.attributes)
+    return orders.compared_with(start, ORDERS.attributes)
 
 
 def fct_orders_incremental(
@@ -38,4 +39,14 @@ def fct_orders_incremental(
     fact = OrderFact.in_lake(Lake.at(spark, lake_dir))
     start = fact.apply({entity: rows.where(~is_new) for entity, rows in raw.items()})
     fact.apply({entity: rows.where(is_new) for entity, rows in raw.items()})
-    return published(label_changes(fact.table.read(start), fact.table.read(), fact.table.key))
+    return published(fact.table.compared_with(start))
+
+
+def mart_sku_velocity_incremental(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, since: datetime = DEFAULT_SINCE
+) -> DataFrame:
+    """The velocity mart, after the extracts from ``since`` on were applied to its stored daily sales as differences."""
+    is_new, tables = F.col("_extracted_at") >= since, MergedTables(Lake.at(spark, lake_dir))
+    for delivery in (~is_new, is_new):
+        tables.merge({entity: read_raw(spark, data_dir, entity).where(delivery) for entity in ENTITIES})
+    return published(tables.star()["mart_sku_velocity"])

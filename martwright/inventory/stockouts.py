@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.amounts import ratio, total
@@ -11,7 +11,6 @@ from martwright.inventory.timeline import (
     by_day,
     counted,
     daily_units,
-    days_around,
     last_snapshot_day,
     velocity_by_day,
 )
@@ -21,10 +20,18 @@ from martwright.models.star import Star
 
 def with_outcome(stock: DataFrame, horizon_days: int) -> DataFrame:
     """Add what the counts of the following days show: ``ran_out`` (null without a count) and ``days_to_stockout``."""
-    ahead, is_out = days_around(1, horizon_days), F.col("on_hand_units") <= 0
-    first_day_out = F.min(F.when(is_out, F.col("snapshot_date"))).over(ahead)
-    return stock.withColumns(
-        {"ran_out": F.max(is_out).over(ahead), "days_to_stockout": F.datediff(first_day_out, "snapshot_date")}
+    day, units = F.col("snapshot_date"), F.col("on_hand_units")
+    later_rows = Window.partitionBy("sku").orderBy(day.desc()).rowsBetween(Window.unboundedPreceding, -1)
+
+    def days_until(condition: Column) -> Column:
+        return F.datediff(F.min(F.when(condition, day)).over(later_rows), day)
+
+    runs_out = F.coalesce(F.col("next_out") <= horizon_days, F.lit(False))
+    return (
+        stock.withColumns({"next_out": days_until(units <= 0), "next_count": days_until(units.isNotNull())})
+        .withColumn("ran_out", F.when(F.col("next_count") <= horizon_days, runs_out))
+        .withColumn("days_to_stockout", F.when(runs_out, F.col("next_out")))
+        .drop("next_out", "next_count")
     )
 
 

@@ -19,11 +19,6 @@ def by_day() -> WindowSpec:
     return Window.partitionBy("sku").orderBy("snapshot_date")
 
 
-def days_around(first: int, last: int) -> WindowSpec:
-    """A product's rows from ``first`` to ``last`` calendar days after the current one."""
-    return Window.partitionBy("sku").orderBy(F.unix_date("snapshot_date")).rangeBetween(first, last)
-
-
 def counted(stock: DataFrame) -> DataFrame:
     """The rows of the stock fact whose count is known."""
     return stock.where(F.col("on_hand_units").isNotNull())
@@ -42,13 +37,16 @@ def daily_units(sales: DataFrame) -> DataFrame:
 def with_units_sold(stock: DataFrame, sales: DataFrame, **days: int | None) -> DataFrame:
     """Add to each stock row, per keyword, the units sold in that many days ending on its date; None means ever.
 
-    Daily sales are slotted between the stock rows and summed by a window, so the cost does not grow with the span.
+    Daily sales are slotted between the stock rows, and each sum is the difference of two running totals. A sliding
+    window would add up its whole span again for every row.
     """
+
+    def sold_until(days_ago: int) -> Column:
+        calendar = Window.partitionBy("sku").orderBy(F.unix_date("snapshot_date"))
+        return or_zero(F.sum("units").over(calendar.rangeBetween(Window.unboundedPreceding, -days_ago)))
+
     sold = daily_units(sales).withColumnRenamed("order_date", "snapshot_date")
-    sums = {
-        name: or_zero(F.sum("units").over(days_around(1 - span if span else Window.unboundedPreceding, 0)))
-        for name, span in days.items()
-    }
+    sums = {name: sold_until(0) - sold_until(span) if span else sold_until(0) for name, span in days.items()}
     return stacked([stock, sold]).withColumns(sums).where(F.col("units").isNull()).drop("units")
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,7 +79,8 @@ class Star:
     """``star[name]`` is a clean entity (``orders``), a staging model, a model or the accepted categories.
 
     Reports and checks take a ``Star``, so the same code runs on a built warehouse, where it only scans tables, and
-    straight on extracts, where it computes just the tables and columns that it uses.
+    straight on extracts, where it computes just the tables and columns that it uses. ``stored`` has a reader for each
+    table that need not be computed.
     """
 
     def __init__(
@@ -87,14 +89,14 @@ class Star:
         raw: Callable[[str], DataFrame],
         categories: Callable[[], DataFrame],
         lead_time_days: int = LEAD_TIME_DAYS,
+        stored: Mapping[str, Callable[[], DataFrame]] | None = None,
     ) -> None:
         if lead_time_days < 1:
             raise ValueError(f"the lead time must be at least one day, not {lead_time_days}")
         self.spark = spark
         self.raw = raw
         self.lead_time_days = lead_time_days
-        self._categories = categories
-        self._stored_in: dict[str, Warehouse] = {}
+        self._stored = {CATEGORIES: categories, **(stored or {})}
         self._plans: dict[str, DataFrame] = {}
         self._copies: dict[str, DataFrame] = {}
 
@@ -111,27 +113,24 @@ class Star:
     @classmethod
     def in_warehouse(cls, warehouse: Warehouse, lead_time_days: int = LEAD_TIME_DAYS) -> Star:
         """The star schema as the daily refresh stores it."""
-        star = cls(warehouse.spark, warehouse.lake.raw, warehouse.lake.categories, lead_time_days)
-        star._stored_in = dict.fromkeys([*ENTITIES, *MODELS], warehouse)
-        return star
+        stored = {name: partial(warehouse.table, name) for name in (*ENTITIES, *MODELS)}
+        return cls(warehouse.spark, warehouse.lake.raw, warehouse.lake.categories, lead_time_days, stored)
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table, for a plan that reads it once."""
         if name not in TABLE_NAMES:
             raise LookupError(f"there is no table named {name!r}; choose from {', '.join(TABLE_NAMES)}")
-        if name in self._stored_in:
-            return self._stored_in[name].table(name)
+        if name in self._stored:
+            return self._stored[name]()
         if name in STAGING_MODELS:
             return STAGING_MODELS[name](self[STAGING_MODELS[name].entity])
-        if name == CATEGORIES:
-            return self._categories()
         if name not in self._plans:
             self._plans[name] = RULES[name].clean(self.raw(name)) if name in RULES else MODELS[name].plan(self)
         return self._plans[name]
 
     def reusable(self, name: str, *columns: str) -> DataFrame:
         """Some columns of a table, for a plan that reads them several times; if need be they are computed now, once."""
-        if name in self._stored_in or name == CATEGORIES:
+        if name in self._stored:
             return self[name].select(*columns)
         if name not in self._copies or not set(columns) <= set(self._copies[name].columns):
             self._copies[name] = materialize(self[name].select(*columns))
@@ -144,7 +143,7 @@ class Star:
 
         def build(name: str) -> DataFrame:
             table = MODELS[name].store(self, warehouse, name)
-            self._stored_in[name] = warehouse
+            self._stored[name] = partial(warehouse.table, name)
             return table
 
         tables: dict[str, DataFrame] = {}

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.frames import stacked
+from martwright.operators.frames import overall, stacked
 from martwright.operators.joins import lookup
 from martwright.operators.ranking import top_per_group
 from martwright.storage.scratch import materialize
@@ -17,13 +17,14 @@ _PAIR = ("item_a", "item_b")
 class Cooccurrence:
     """The pairs of items, ``item_a`` below ``item_b``, that share at least ``min_baskets`` baskets.
 
-    ``members`` is a stored table of distinct (``basket``, ``item``) rows. Pairing up a basket costs the square of its
-    size, so that is done outright only for baskets of up to ``block_size`` items. Larger ones go through a prefix
-    filter (Chaudhuri, Ganti and Kaushik, 2006): each item *withholds* its ``min_baskets - 1`` largest large baskets.
-    A qualifying pair still shows up, because neither of its items can withhold the smallest basket that they share.
-    Withheld baskets are then only probed for the pairs that showed up. So a basket with the whole catalog in it
-    yields no pairs by itself, and every count is exact. What remains of a large basket is paired block by block, in
-    as many tasks as it needs.
+    ``members`` is a stored table of (``basket``, ``item``) rows, which may repeat. Pairing up a basket costs the
+    square of its size, so that is done outright only for *small* baskets, of up to ``block_size`` rows.
+
+    Larger ones go through a prefix filter (Chaudhuri, Ganti and Kaushik, 2006): each item *withholds* its
+    ``min_baskets - 1`` largest large baskets. A qualifying pair still shows up, because neither of its items can
+    withhold the smallest basket that they share. Withheld baskets are then only probed for the pairs that showed up.
+    So a basket with the whole catalog in it yields no pairs by itself, and every count is exact. What remains of a
+    large basket is paired block by block, in as many tasks as it needs.
     """
 
     def __init__(self, members: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE) -> None:
@@ -31,19 +32,26 @@ class Cooccurrence:
             raise ValueError(f"a pair must share at least one basket, not {min_baskets}")
         self._min_baskets = min_baskets
         self._block_size = block_size
-        sizes = materialize(members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > block_size))
-        self._has_large = not sizes.isEmpty()
-        self._small = members
-        if self._has_large:
-            self._small = lookup(members, sizes, "basket", "left_anti")
-            self._large = lookup(members, sizes, "basket")
-            largest = top_per_group(self._large, ["item"], [F.desc("size"), "basket"], min_baskets - 1, "rank")
-            self._withheld = materialize(largest.select("basket", "item"))
+        large_baskets = materialize(self._blocks_needed(members).where(F.col("blocks") > 1))
+        self._large_count = large_baskets.count()
+        blocks = _cut_into_blocks(members, large_baskets).withColumn("is_large", F.col("blocks") > 1)
+        self._blocks = materialize(blocks.select("basket", "items", "is_large"), partition_by=["is_large"])
+        self._small = self._blocks.where(~F.col("is_large"))
+        self._large = self._blocks.where("is_large").select("basket", F.explode("items").alias("item"))
+        self._withheld = materialize(self._largest_per_item()) if self._large_count else None
+
+    def basket_count(self) -> Column:
+        """The number of baskets, for use in any plan."""
+        return overall(self._small, F.count("*")) + self._large_count
+
+    def item_counts(self) -> DataFrame:
+        """Each ``item`` with the number of ``baskets`` that hold it."""
+        return self._blocks.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("baskets"))
 
     def pairs(self) -> DataFrame:
         """The qualifying pairs with the number of ``baskets`` that they share, as a stored table."""
         counts = self._listed().groupBy(*_PAIR).agg(F.count("*").alias("baskets"))
-        if self._has_large:
+        if self._large_count:
             counts = materialize(counts)
             probed = self._probed(counts).select(*_PAIR, F.lit(1).alias("baskets"))
             counts = counts.unionByName(probed).groupBy(*_PAIR).agg(F.sum("baskets").alias("baskets"))
@@ -52,13 +60,20 @@ class Cooccurrence:
     def occurrences(self, pairs: DataFrame) -> DataFrame:
         """Each ``basket`` that holds both items, for every row of ``pairs()``."""
         listed = lookup(self._listed(), pairs, _PAIR, "left_semi")
-        return listed.unionByName(self._probed(pairs)) if self._has_large else listed
+        return listed.unionByName(self._probed(pairs)) if self._large_count else listed
+
+    def _blocks_needed(self, members: DataFrame) -> DataFrame:
+        return members.groupBy("basket").agg(F.ceil(F.count("*") / self._block_size).alias("blocks"))
+
+    def _largest_per_item(self) -> DataFrame:
+        sized = lookup(self._large, self._large.groupBy("basket").count(), "basket")
+        largest = top_per_group(sized, ["item"], [F.desc("count"), "basket"], self._min_baskets - 1, "rank")
+        return largest.select("basket", "item")
 
     def _listed(self) -> DataFrame:
         """The occurrences of pairs in baskets that neither item withholds."""
-        blocks = self._small.groupBy("basket").agg(F.collect_list("item").alias("left"))
-        meetings = blocks.where(F.size("left") > 1).withColumn("right", F.col("left"))
-        if self._has_large:
+        meetings = self._small.select("basket", F.col("items").alias("left"), F.col("items").alias("right"))
+        if self._large_count:
             meetings = meetings.unionByName(self._large_meetings())
         return (
             meetings.select("basket", F.explode("left").alias("item_a"), "right")
@@ -69,14 +84,9 @@ class Cooccurrence:
     def _large_meetings(self) -> DataFrame:
         """What is not withheld of each large basket, cut into blocks, with each block meeting each other block."""
         rest = lookup(self._large, self._withheld, ["basket", "item"], "left_anti")
-        block_counts = rest.groupBy("basket").agg(F.ceil(F.count("*") / self._block_size).alias("blocks"))
-        blocks = (
-            lookup(rest, block_counts, "basket")
-            .groupBy("basket", "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("own"))
-            .agg(F.collect_list("item").alias("items"))
-            .select("basket", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"), "items")
-        )
-        left, right = blocks.toDF("basket", "row", "column", "left"), blocks.toDF("basket", "column", "row", "right")
+        blocks = _cut_into_blocks(rest, self._blocks_needed(rest))
+        copies = blocks.select("basket", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "items")
+        left, right = copies.toDF("basket", "row", "column", "left"), copies.toDF("basket", "column", "row", "right")
         return left.join(right.hint("merge"), ["basket", "row", "column"]).select("basket", "left", "right")
 
     def _probed(self, pairs: DataFrame) -> DataFrame:
@@ -94,6 +104,16 @@ class Cooccurrence:
         return lookup(probes, self._large, ["basket", "item"], "left_semi").drop("item")
 
 
+def _cut_into_blocks(members: DataFrame, blocks_needed: DataFrame) -> DataFrame:
+    """Each basket's different ``items``, dealt by hash into its number of ``blocks``, or into one if it has none."""
+    return (
+        lookup(members, blocks_needed, "basket", "left")
+        .fillna(1, ["blocks"])
+        .groupBy("basket", "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("block"))
+        .agg(F.collect_set("item").alias("items"))
+    )
+
+
 def frequent_itemsets(members: DataFrame, min_baskets: int, max_size: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Every set of 2 to ``max_size`` ``items``, sorted, with the number of ``baskets`` that hold it, if enough do.
 
@@ -102,12 +122,11 @@ def frequent_itemsets(members: DataFrame, min_baskets: int, max_size: int, block
     """
     if max_size < 2:
         raise ValueError(f"a set has at least two items, not {max_size}")
-    members = members.select("basket", F.array("item").alias("item"))
-    joined = F.array_append("item_a", F.element_at("item_b", -1))
     found = []
     for size in range(2, max_size + 1):
         cooccurrence = Cooccurrence(members, min_baskets, block_size)
         pairs = cooccurrence.pairs()
+        joined = F.array(*_PAIR) if size == 2 else F.array_append("item_a", F.element_at("item_b", -1))
         found.append(pairs.select(joined.alias("items"), "baskets"))
         if size == max_size or pairs.isEmpty():
             break

@@ -20,7 +20,10 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     join's partitioning. A table that was just deduplicated on the key breaks the first condition, and a following
     ``groupBy`` on the key breaks the second; either silently puts the hot key into one task. Joining on the key
     together with its hash matches the same rows and meets both conditions. The hash is part of the condition only,
-    so it adds nothing to the shuffled rows. ``how`` is one of inner, left, left_semi and left_anti.
+    so it adds nothing to the shuffled rows.
+
+    ``how`` is one of inner, left, left_semi and left_anti. Do not chain two lookups on the same key: the second
+    would rely on the partitioning of the first.
     """
     key = [on] if isinstance(on, str) else list(on)
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)

@@ -10,7 +10,7 @@ from martwright.functions.dates import month_start, year_month
 from martwright.models.history import product_versions
 from martwright.models.marts import PROFIT_AND_LOSS
 from martwright.models.star import Star
-from martwright.operators.joins import join_version_at, lookup
+from martwright.operators.joins import join_version_at
 from martwright.storage.scratch import materialize
 
 # Discount bands, each with the largest discount that it includes.
@@ -50,16 +50,27 @@ def _discount_band(discount: Column) -> Column:
 
 def discount_band_margin(star: Star) -> DataFrame:
     """Per channel and discount band: the share of the list price that was realized, and the margin that was left."""
-    lines = lookup(star["fct_orders"], star["dim_product"].select("sku", "msrp"), "sku")
-    revenue, list_value = F.sum("line_gross"), F.sum(F.col("quantity") * F.col("msrp"))
-    return lines.groupBy("channel", _discount_band(F.col("discount_pct")).alias("band")).agg(
-        F.count("*").alias("lines"),
-        F.sum("quantity").alias("units"),
-        revenue.alias("gross_revenue"),
-        list_value.alias("list_value"),
-        ratio(revenue, list_value).alias("price_realization"),
-        F.sum("line_net_margin").alias("net_margin"),
-        F.count_if(F.col("line_net_margin") < 0).alias("loss_lines"),
+    per_product = (
+        star["fct_orders"]
+        .groupBy("sku", "channel", _discount_band(F.col("discount_pct")).alias("band"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum("quantity").alias("units"),
+            F.sum("line_gross").alias("gross_revenue"),
+            F.sum("line_net_margin").alias("net_margin"),
+            F.count_if(F.col("line_net_margin") < 0).alias("loss_lines"),
+        )
+    )
+    list_value = F.sum(F.col("units") * F.col("msrp"))
+    return (
+        per_product.join(star["dim_product"], "sku")
+        .groupBy("channel", "band")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("lines", "units", "gross_revenue")),
+            list_value.alias("list_value"),
+            ratio(F.sum("gross_revenue"), list_value).alias("price_realization"),
+            *(F.sum(name).alias(name) for name in ("net_margin", "loss_lines")),
+        )
     )
 
 

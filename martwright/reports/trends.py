@@ -12,7 +12,6 @@ from martwright.functions.amounts import or_zero, ratio, rounded_ratio, total
 from martwright.functions.dates import month_start, year_month
 from martwright.models.dimensions import dim_date
 from martwright.models.star import Star
-from martwright.operators.frames import overall
 from martwright.storage.scratch import materialize
 
 
@@ -44,29 +43,25 @@ def daily_channel_sales(star: Star) -> DataFrame:
 
 def category_seasonality(star: Star) -> DataFrame:
     """Each category's units per day in each month of the year, and that rate as an index of its average rate."""
-    month_lengths = star["dim_date"].groupBy(F.col("month").cast("int").alias("month_of_year")).count()
-    months = overall(month_lengths, F.collect_list(F.struct("month_of_year", F.col("count").alias("calendar_days"))))
-    per_category = (
+    month_lengths = star["dim_date"].groupBy("month").agg(F.count("*").alias("calendar_days"))
+    every_month = (
         star["fct_orders"]
-        .groupBy("category", F.month("order_date").alias("month"))
+        .groupBy("category", F.month("order_date").alias("sold_in"))
         .agg(F.sum("quantity").alias("units"))
-        .groupBy("category")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("month", "units"))).alias("by_month"),
-            F.sum("units").alias("all_units"),
-        )
-        .withColumn("months", months)
+        .withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+        .groupBy("category", "month")
+        .agg(total("units", where=F.col("sold_in") == F.col("month")).alias("units"))
     )
-    all_days = F.aggregate("months.calendar_days", F.lit(0).cast("long"), lambda days, more: days + more)
-    units = or_zero(F.try_element_at("by_month", F.col("month_of_year")))
-    rate = ratio(units, "calendar_days")
-    return per_category.select("*", F.inline("months")).select(
+    whole_year = Window.partitionBy("category")
+    rate = ratio("units", "calendar_days")
+    average_rate = ratio(F.sum("units").over(whole_year), F.sum("calendar_days").over(whole_year))
+    return every_month.join(month_lengths, "month").select(
         "category",
-        "month_of_year",
+        F.col("month").alias("month_of_year"),
         "calendar_days",
-        units.alias("units"),
+        "units",
         rate.alias("units_per_day"),
-        ratio(rate, ratio("all_units", all_days)).alias("seasonal_index"),
+        ratio(rate, average_rate).alias("seasonal_index"),
     )
 
 

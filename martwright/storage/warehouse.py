@@ -27,12 +27,14 @@ class Warehouse:
     """One catalog schema of external Parquet tables.
 
     Each table's folder receives its definition after its rows. So a later session can register the table again even
-    without a lasting metastore, and a half-written table is never registered.
+    without a lasting metastore, and a half-written table is never registered. Each ``Warehouse`` object looks at a
+    table's folder once, so a long-lived reader takes a new one to see what another process has stored since.
     """
 
     def __init__(self, lake: Lake, schema: str | None = None) -> None:
         self.lake = lake
         self.spark = lake.spark
+        self._registered: set[str] = set()
         self.schema = schema or f"martwright_{hashlib.sha256(lake.root.encode()).hexdigest()[:12]}"
         if not re.fullmatch(r"\w+", self.schema, re.ASCII):
             raise ValueError(f"a schema name may hold only letters, digits and underscores, not {self.schema!r}")
@@ -55,11 +57,13 @@ class Warehouse:
         partitions = [MONTH_PARTITION] if by_month_of else []
         if by_month_of:
             rows = rows.withColumn(MONTH_PARTITION, month_start(by_month_of))
+        self._registered.discard(name)
         writer = rows.write.format("parquet").mode("overwrite").partitionBy(*partitions)
         writer.options(path=self._folder(name), partitionOverwriteMode="static").saveAsTable(self.full_name(name))
         definition = {"schema": rows.schema.jsonValue(), "partitions": partitions}
         files.write_json(self.spark, self._folder(name, _DEFINITION), definition)
-        return self.spark.table(self.full_name(name)).drop(MONTH_PARTITION)
+        self._registered.add(name)
+        return self.table(name)
 
     def create_view(self, name: str, table: str, expressions: Sequence[str]) -> DataFrame:
         """Create or replace a view that selects SQL expressions from one table, and return it."""
@@ -77,7 +81,7 @@ class Warehouse:
         return self.lake.path("warehouse", *parts)
 
     def _register(self, name: str) -> None:
-        if self.spark.catalog.tableExists(self.full_name(name)):
+        if name in self._registered:
             return
         if not files.exists(self.spark, self._folder(name, _DEFINITION)):
             raise LookupError(f"table {name} has not been built in {self.lake.root}")
@@ -89,7 +93,9 @@ class Warehouse:
             f"LOCATION {_quoted(self._folder(name))}"
         )
         if partitioning:
-            self.spark.catalog.recoverPartitions(self.full_name(name))
+            self.spark.sql(f"REPAIR TABLE {self.full_name(name)} SYNC PARTITIONS")
+        self.spark.catalog.refreshTable(self.full_name(name))
+        self._registered.add(name)
 
 
 def _quoted(text: str) -> str:

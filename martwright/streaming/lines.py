@@ -10,41 +10,67 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from martwright.cleaning.rules import ORDER_ITEMS
-from martwright.entities import LINEAGE, clean_schema
+from martwright.entities import LINEAGE
 from martwright.functions.amounts import ratio
-from martwright.storage import files
 from martwright.storage.keyed import KeyedTable
 from martwright.storage.lake import CLEAN, QUARANTINE
-from martwright.streaming.job import StreamJob, upserts_into
+from martwright.storage.versions import VERSION, Versions
+from martwright.streaming.job import StreamJob, each_batch, upserts_into
 
 MAX_INVALID_SHARE = Decimal("0.05")
 
 
 def first_copies(raw_lines: DataFrame) -> DataFrame:
-    """The valid lines of a stream that have not come before. The state remembers every key, for ever."""
-    return ORDER_ITEMS.valid(raw_lines).dropDuplicates(list(ORDER_ITEMS.key))
+    """The valid lines of a stream that have not come before, for output mode ``update``. No key is ever forgotten.
 
+    On a stream ``dropDuplicates`` shuffles every copy, so a line that is resent endlessly would swamp one task. An
+    aggregate merges the copies first. It tells a new line by the fact that all its copies have the same batch time.
+    """
+    return (
+        ORDER_ITEMS.valid(raw_lines)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*ORDER_ITEMS.key)
+        .agg(
+            F.max("discount_pct").alias("discount_pct"),
+            *(F.expr(sql).alias(name) for name, sql in ORDER_ITEMS.derived.items()),
+            F.min("_extracted_at").alias("_extracted_at"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        )
+        .where("is_new")
+        .drop("is_new")
+    )
 
-class LineCleaning(StreamJob):
-    """Appends each new valid line to a clean table and each invalid row to a quarantine.
 
-    Both are file sinks, whose own logs make every batch visible exactly once.
-    """
+class LineCleaning(StreamJob):
+    """Appends each new valid line to a clean table and each invalid row to a quarantine, both exactly once."""
 
     name = "clean_order_items"
 
+    @cached_property
+    def _new_lines(self) -> DataFrame:
+        return first_copies(self.raw_stream("order_items"))
+
+    @cached_property
+    def _batches(self) -> Versions:
+        return Versions(self.spark, self.path(CLEAN), self._new_lines.schema)
+
     def writers(self) -> dict[str, DataStreamWriter]:
-        raw = self.raw_stream("order_items")
-        outputs = {CLEAN: first_copies(raw), QUARANTINE: ORDER_ITEMS.quarantined(raw)}
-        files.make_folder(self.spark, self.path(CLEAN))
+        invalid = ORDER_ITEMS.quarantined(self.raw_stream("order_items"))
         return {
-            layer: rows.writeStream.format("parquet").option("path", self.path(layer))
-            for layer, rows in outputs.items()
+            CLEAN: each_batch(self._new_lines, self._append).outputMode("update"),
+            QUARANTINE: invalid.writeStream.format("parquet").option("path", self.path(QUARANTINE)),
         }
 
+    def _append(self, new_lines: DataFrame, batch_id: int) -> None:
+        if batch_id in self._batches.numbers():
+            # The batch was stored before a stop. Its state still has to be committed, which takes reading it.
+            new_lines.write.format("noop").mode("append").save()
+        else:
+            self._batches.write(batch_id, new_lines)
+
     def result(self) -> DataFrame:
         """The clean lines."""
-        return self.spark.read.schema(clean_schema("order_items")).parquet(self.path(CLEAN)).drop(*LINEAGE)
+        return self._batches.read(self._batches.numbers()).drop(VERSION, "_extracted_at")
 
 
 def extract_quality(raw_lines: DataFrame, max_invalid_share: Decimal = MAX_INVALID_SHARE) -> DataFrame:

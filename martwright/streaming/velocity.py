@@ -65,7 +65,7 @@ class SkuVelocity(StreamJob):
 
     def writers(self) -> dict[str, DataStreamWriter]:
         lines = stg_order_items(first_copies(self.raw_stream("order_items")))
-        return {"mart": each_batch(lines, self._apply)}
+        return {"mart": each_batch(lines, self._apply).outputMode("update")}
 
     def _apply(self, new_lines: DataFrame, batch_id: int) -> None:
         # Staging consumes the whole batch, which its state needs in order to commit, even if no order matches.

@@ -48,12 +48,17 @@ def test_a_check_tells_its_outcome_by_its_exit_code(spark, odd_warehouse, suite)
     assert code == (cli.OK if suite == "reconciliation" else cli.GATE_CLOSED)
 
 
-def test_merged_lines_wait_for_their_header(run, tmp_path):
-    merge = ["merge", "--lake", str(tmp_path / "lake"), "--input"]
+def test_merged_lines_wait_for_their_header(spark, run, tmp_path):
+    lake = ["--lake", str(tmp_path / "lake")]
+    margins = ["sql", "SELECT order_id, line_net_margin FROM {fct_orders}", "--merged", *lake]
     monday = write_tables(tmp_path / "monday", products=[product("A")], order_items=[line("O", "A")])
-    assert run(*merge, monday, output="first").isEmpty()
+    assert cli.main(["merge", "--input", monday, *lake], spark) == cli.OK
+    assert run(*margins, output="first").isEmpty()
     tuesday = write_tables(tmp_path / "tuesday", orders=[order("O")])
-    assert run(*merge, tuesday, output="second").select("order_id", "line_net_margin").collect() == [("O", 9.0)]
+    assert cli.main(["merge", "--input", tuesday, *lake], spark) == cli.OK
+    assert run(*margins, output="second").collect() == [("O", 9.0)]
+    with pytest.raises(LookupError, match="no raw order_items"):
+        run("report", "price_repair_audit", "--merged", *lake)
 
 
 @pytest.mark.parametrize("arguments", [["refresh", "--lake", "lake"], ["gate"], ["report", "dead_stock"]])

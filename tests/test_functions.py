@@ -1,7 +1,9 @@
-"""Column expressions against hand-worked values and exact Python arithmetic."""
+"""Column expressions against hand-worked values and plain Python. The garbled text is made up for the tests."""
 
 import hashlib
-from datetime import date, datetime
+import random
+import re
+from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
@@ -69,6 +71,64 @@ def test_text_is_read_or_null(spark, ansi, function, cases):
         assert applied(spark, function, cases) == cases
 
 
+def garbled(sound_texts, count=4000):
+    """Sound texts with up to two characters inserted, replaced or dropped."""
+    chance = random.Random(9)
+    for _ in range(count):
+        text = chance.choice(sound_texts)
+        for _ in range(chance.randrange(3)):
+            at = chance.randrange(len(text) + 1)
+            text = text[:at] + chance.choice(["", *"00123456789.+-: TZe$,\t\n"]) + text[at + chance.randrange(2) :]
+        yield text
+
+
+def number_in(text):
+    is_number = re.fullmatch(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *", text)
+    return Decimal(text) if is_number and Decimal(text).copy_abs() < 10**9 else None
+
+
+def in_cents(number):
+    return float(number.quantize(Decimal("0.01"), ROUND_HALF_UP))
+
+
+@pytest.mark.parametrize(
+    ("function", "ignored", "convert"),
+    [
+        (parsing.parse_money, "", in_cents),
+        (parsing.parse_count, "", int),
+        (parsing.parse_number, "", float),
+        (parsing.repair_price, "[^0-9.]", in_cents),
+    ],
+)
+def test_garbled_numbers_are_read_as_python_reads_them(spark, function, ignored, convert):
+    texts = garbled(["7", "12.30", "-0.995", " +.5 ", "999999999.99", "0" * 45 + "1." + "4" * 45])
+    numbers = {text: number_in(re.sub(ignored, "", text)) for text in texts}
+    expected = {text: None if number is None else convert(number) for text, number in numbers.items()}
+    assert applied(spark, function, numbers) == expected
+
+
+def day_and_instant_in(text):
+    form = r" *(\d{4})-(\d\d)-(\d\d)(?:[ T](\d\d):(\d\d):(\d\d)(?:\.(\d+))?(?:Z|([+-])(\d\d):([0-5]\d))?)? *"
+    if not (match := re.fullmatch(form, text)):
+        return None, None
+    *clock, fraction, sign, hours, minutes = match.groups("0")
+    offset = timedelta(hours=int(hours), minutes=int(minutes))
+    try:
+        written = datetime(*map(int, clock), int(fraction.ljust(6, "0")[:6]))
+    except ValueError:
+        return None, None
+    if offset > timedelta(hours=18):
+        return None, None
+    return written.date(), written + offset if sign == "-" else written - offset
+
+
+def test_garbled_times_are_read_as_python_reads_them(spark):
+    sound = ["2024-02-29", " 2026-03-31 23:59:59", "2026-01-05T10:00:00.123456789012Z", "2026-12-31T23:30:00-08:00"]
+    expected = {text: day_and_instant_in(text) for text in garbled(sound)}
+    days, instants = applied(spark, parsing.parse_day, expected), applied(spark, parsing.parse_instant, expected)
+    assert {text: (days[text], instants[text]) for text in expected} == expected
+
+
 def test_utc_date_ignores_the_session_zone_and_rounds_down_before_1970(spark):
     cases = {"2026-01-05 23:59:59.999999": date(2026, 1, 5), "1969-12-31 23:59:59.5": date(1969, 12, 31)}
     assert applied(spark, lambda _: dates.utc_date("cast(text || 'Z' AS timestamp)"), cases) == cases

@@ -144,6 +144,12 @@ def test_frequent_itemsets_are_exact_for_baskets_of_any_size(spark, min_baskets,
     )
 
 
+def test_repeated_members_count_once_even_if_they_make_a_basket_look_large(spark):
+    together = Cooccurrence(members_of(spark, [[1, 2] * 20, [1, 2, 2], [1]]), min_baskets=2, block_size=4)
+    assert tuples(together.pairs()) == Counter([(1, 2, 2)])
+    assert tuples(together.item_counts().withColumn("of", together.basket_count())) == Counter([(1, 3, 3), (2, 2, 3)])
+
+
 def test_huge_baskets_are_counted_without_being_paired_up(spark):
     # Pairing up these two baskets would give forty billion rows.
     huge = spark.range(400_000).selectExpr("int(-1 - id % 2) AS basket", "int(id div 2) AS item")

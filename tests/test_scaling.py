@@ -9,6 +9,7 @@ import pytest
 from martwright.cleaning.rules import ORDER_ITEMS
 from martwright.models.star import Star
 from martwright.reports.dashboard import category_revenue
+from martwright.reports.margins import discount_band_margin
 from martwright.storage import keyed
 from tests.support import settings
 
@@ -71,6 +72,11 @@ def test_both_joins_of_the_fact_split_their_hot_key(spark, lopsided_star):
     assert sum(row[1] for row in revenue.collect()) == 90000
 
 
+def test_a_further_join_to_the_products_does_not_undo_the_split(spark, lopsided_star):
+    with settings(spark, AS_IF_HUGE):
+        assert len(re.findall(r"Join\(skew=true\)", final_plan(discount_band_margin(lopsided_star)))) == 2
+
+
 def test_lines_and_orders_are_never_broadcast(spark, small_dir):
     plan = final_plan(Star.over_extracts(spark, small_dir)["fct_orders"])
     assert re.search(r"SortMergeJoin \[[^]]*order_id", plan)

@@ -1,6 +1,7 @@
 """Scratch folders and keyed tables."""
 
 import random
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -55,6 +56,14 @@ def test_a_table_that_was_never_finished_cannot_be_read(spark, tmp_path):
         Warehouse.at(spark, str(tmp_path)).table("orders")
 
 
+def test_a_reader_sees_a_table_that_was_replaced_through_another_catalog(spark, tmp_path):
+    writer = Warehouse.at(spark.newSession(), str(tmp_path), "of_the_writer")
+    for days in ([date(2026, 1, 5), date(2026, 2, 5)], [date(2026, 2, 6), date(2026, 3, 6)]):
+        writer.save("counts", small_frame(writer.spark, zip(days), "day date"), by_month_of="day")
+        reader = Warehouse.at(spark, str(tmp_path), "of_the_reader")
+        assert sorted(row.day for row in reader.table("counts").collect()) == days
+
+
 @pytest.mark.parametrize("sift_from_bytes", [keyed.SIFT_FROM_BYTES, 0])
 def test_a_keyed_table_follows_a_dictionary_through_updates_and_snapshots(
     spark, tmp_path, monkeypatch, sift_from_bytes

@@ -7,6 +7,7 @@ import pytest
 
 from martwright import cli
 from martwright.storage.lake import Lake
+from martwright.storage.versions import Versions
 from martwright.streaming import queries
 from martwright.streaming.exports import CsvLanding
 from martwright.streaming.lines import ExtractQuality, LineCleaning
@@ -72,10 +73,24 @@ def test_an_empty_stream_stores_nothing(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
 
 
-def test_lines_are_cleaned_once_across_restarts(spark, tmp_path):
-    lake = Lake.at(spark)
-    for data_dir in deliveries(tmp_path, ["order_items"]):
+def test_lines_are_cleaned_once_across_stops_before_and_after_a_commit(
+    spark, tmp_path, monkeypatch, stop_before_commit
+):
+    lake, write = Lake.at(spark), Versions.write
+
+    def write_and_stop(*args):
+        write(*args)
+        raise OSError("stopped")
+
+    for part, data_dir in enumerate(deliveries(tmp_path, ["order_items"])):
         job = LineCleaning(lake, data_dir)
+        if part == 0:
+            with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+                patch.setattr(Versions, "write", write_and_stop)
+                job.run()
+        if part == 1:
+            with stop_before_commit("clean"):
+                job.run()
         assert_rows(job.run().drop("discount_pct"), defined(data_dir, "distinct_lines"))
     assert_rows(spark.read.parquet(job.path("quarantine")), defined(data_dir, "quarantine_order_items"))
 
