@@ -1,3 +1,3 @@
-"""A commerce lakehouse on Spark: land marketplace extracts, clean them, model a star schema, check it and report."""
+"""Marketplace analytics on Spark: land extracts, clean them, model a star schema, check it and report."""
 
 __version__ = "0.1.0"

@@ -52,10 +52,9 @@ def feed_stalls(star: Star, shortfall_factor: int = 5) -> DataFrame:
 
 def _deliveries(star: Star) -> DataFrame:
     """The number of raw rows per feed and day of delivery."""
+    channel = normalize_code(F.col("channel"))
     feeds = {
-        "orders": star.raw("orders").withColumn("feed", normalize_code(F.col("channel"))).where(
-            F.col("feed").isin(*CHANNELS)
-        ),
+        "orders": star.raw("orders").where(channel.isin(*CHANNELS)).withColumn("feed", channel),
         "order_items": star.raw("order_items").withColumn("feed", F.col("_source")),
         "inventory_snapshots": star.raw("inventory_snapshots").withColumn("feed", F.col("_source")),
     }
@@ -74,7 +73,9 @@ def stock_count_coverage(star: Star, stale_after_days: int = SHORT_WINDOW_DAYS)
     """
     first, last, silent_days = F.col("first_count"), F.col("last_count"), F.col("silent_days")
     spans = materialize(
-        counted(star["fct_inventory_snapshot"]).groupBy("sku").agg(
+        counted(star["fct_inventory_snapshot"])
+        .groupBy("sku")
+        .agg(
             F.min("snapshot_date").alias("first_count"),
             F.max("snapshot_date").alias("last_count"),
             F.count("*").alias("counted_days"),

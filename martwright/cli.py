@@ -6,13 +6,14 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.business import LEAD_TIME_DAYS
 from martwright.entities import CATEGORIES
 from martwright.incremental.merged import MergedTables
-from martwright.menu import CHECKS, REPORTS, STREAMS
+from martwright.menu import CHECKS, REPORTS, STREAMS, configured_report
 from martwright.models.star import MODELS, Star
 from martwright.operators.frames import published, query_tables
 from martwright.plans.journal import Progress
@@ -24,6 +25,7 @@ from martwright.sources.landing import stamped
 from martwright.sources.registry import SOURCES
 from martwright.storage.lake import LISTS, Lake
 from martwright.storage.warehouse import Warehouse
+from martwright.streaming.velocity import SkuVelocity
 
 # Exit codes. Python uses 1 for a crash and argparse 2 for wrong usage, so a scheduler can tell all cases apart.
 OK = 0
@@ -64,7 +66,8 @@ def _stage(spark: SparkSession, options: Namespace) -> int:
 
 
 def _report(spark: SparkSession, options: Namespace) -> int:
-    return _delivered(REPORTS[options.name](_star(spark, options, gated=not options.ignore_gate)), options.output)
+    report = configured_report(options.name, options.set)
+    return _delivered(report(_star(spark, options, gated=not options.ignore_gate)), options.output)
 
 
 def _sql(spark: SparkSession, options: Namespace) -> int:
@@ -86,7 +89,8 @@ def _merge(spark: SparkSession, options: Namespace) -> int:
 
 
 def _stream(spark: SparkSession, options: Namespace) -> int:
-    job = STREAMS[options.name](Lake.at(spark, options.lake), options.input, options.files_per_batch)
+    settings = {"lead_time_days": options.lead_time_days} if options.name == SkuVelocity.name else {}
+    job = STREAMS[options.name](Lake.at(spark, options.lake), options.input, options.files_per_batch, **settings)
     return _delivered(job.run(options.every), options.output)
 
 
@@ -101,6 +105,11 @@ def _refresh_job(spark: SparkSession, options: Namespace) -> Refresh:
 
 
 def _star(spark: SparkSession, options: Namespace, gated: bool) -> Star:
+    star = _current_star(spark, options, gated)
+    return star.as_of(datetime.combine(options.as_of, time.max, timezone.utc)) if options.as_of else star
+
+
+def _current_star(spark: SparkSession, options: Namespace, gated: bool) -> Star:
     if options.input:
         return Star.over_extracts(spark, options.input, options.lead_time_days)
     if options.merged:
@@ -125,7 +134,7 @@ def _delivered(rows: DataFrame, output: str | None) -> int:
 
 
 def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="martwright", description="A commerce lakehouse on Spark.")
+    parser = ArgumentParser(prog="martwright", description="Marketplace sales and stock analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, action: Callable, purpose: str, *groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
@@ -140,13 +149,15 @@ def _parser() -> ArgumentParser:
     for stage in STAGES:
         command(stage, _stage, f"run the {stage} stage alone", _refresh_options)
 
-    _name_option(command("report", _report, "compute a report", _reading_options, _gate_option), REPORTS)
+    report = command("report", _report, "compute a report", _reading_options, _gate_option)
+    _name_option(report, REPORTS)
+    report.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the report")
     _name_option(command("check", _check, "evaluate a suite of expectations", _reading_options), CHECKS)
     sql = command("sql", _sql, "run a read-only query", _reading_options, _gate_option)
     sql.add_argument("query", help="Spark SQL with table names in braces: SELECT count(*) FROM {fct_orders}")
 
     command("merge", _merge, "add one delivery to the merged tables", _lake_option, _source_options)
-    stream = command("stream", _stream, "run a streaming job", _lake_option, _output_option)
+    stream = command("stream", _stream, "run a streaming job", _lake_option, _lead_time_option, _output_option)
     _name_option(stream, STREAMS)
     stream.add_argument("--input", required=True, help="data folder whose tables receive new files")
     stream.add_argument("--every", help="keep running at an interval such as '1 minute'; else stop when caught up")
@@ -168,6 +179,7 @@ def _reading_options(parser: ArgumentParser) -> None:
     basis.add_argument("--lake", default=usual_lake, help="read the tables of a refreshed lake")
     basis.add_argument("--input", help="compute straight from a folder of extracts")
     parser.add_argument("--merged", action="store_true", help="read the lake's merged tables, which have no gate")
+    parser.add_argument("--as-of", type=date.fromisoformat, metavar="DATE", help="use only rows extracted by that day")
     _model_options(parser)
     _output_option(parser)
 
@@ -184,8 +196,12 @@ def _lake_option(parser: ArgumentParser) -> None:
 
 
 def _model_options(parser: ArgumentParser) -> None:
-    usual_lead_time = os.environ.get(LEAD_TIME_VARIABLE, LEAD_TIME_DAYS)
     parser.add_argument("--schema", help="catalog schema of the warehouse; by default derived from the lake's path")
+    _lead_time_option(parser)
+
+
+def _lead_time_option(parser: ArgumentParser) -> None:
+    usual_lead_time = os.environ.get(LEAD_TIME_VARIABLE, LEAD_TIME_DAYS)
     parser.add_argument("--lead-time-days", type=int, default=usual_lead_time, help="supplier lead time")
 
 

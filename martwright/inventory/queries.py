@@ -35,6 +35,11 @@ def reorder_suggestions(spark: SparkSession, data_dir: str, lead_time_days: int
     return published(replenishment.reorder_suggestions(Star.over_extracts(spark, data_dir, lead_time_days)))
 
 
+def purchase_priorities(spark: SparkSession, data_dir: str, lead_time_days: int = LEAD_TIME_DAYS) -> DataFrame:
+    """The purchase list by urgency, with its running cost."""
+    return published(replenishment.purchase_priorities(Star.over_extracts(spark, data_dir, lead_time_days)))
+
+
 def safety_stock(spark: SparkSession, data_dir: str, lead_time_days: int = LEAD_TIME_DAYS) -> DataFrame:
     """Reorder points that allow for how much each product's sales vary, beside those that the warehouse uses."""
     return published(replenishment.safety_stock(Star.over_extracts(spark, data_dir, lead_time_days)))
@@ -68,3 +73,8 @@ def inventory_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 def dead_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that hold stock but have stopped selling."""
     return published(valuation.dead_stock(Star.over_extracts(spark, data_dir)))
+
+
+def stock_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each product's stock has been lying in the warehouse."""
+    return published(valuation.stock_aging(Star.over_extracts(spark, data_dir)))

@@ -14,6 +14,7 @@ from martwright.inventory.timeline import daily_units
 from martwright.models.marts import last_sale_day, latest_stock, stockout_risk
 from martwright.models.star import Star
 from martwright.operators.frames import overall
+from martwright.operators.ranking import with_running_total
 from martwright.storage.scratch import materialize
 
 # The policy's floors in units, and its order-up-to level as a multiple of the reorder point.
@@ -24,7 +25,9 @@ ORDER_UP_TO_FACTOR = 3
 
 def _with_policy(star: Star) -> DataFrame:
     sold = materialize(
-        star["fct_orders"].groupBy("sku").agg(
+        star["fct_orders"]
+        .groupBy("sku")
+        .agg(
             F.sum("quantity").alias("units"),
             F.min("order_date").alias("first_day"),
             F.max("order_date").alias("last_day"),
@@ -47,23 +50,46 @@ def replenishment_policy(star: Star) -> DataFrame:
     return _with_policy(star).select("sku", "units", "horizon_days", "avg_daily_units", "reorder_point", "order_up_to")
 
 
-def reorder_suggestions(star: Star) -> DataFrame:
-    """The purchase list: products whose latest stock is at or below the policy's reorder point, and what to order."""
+def _due_for_reorder(star: Star) -> DataFrame:
     stock = latest_stock(star["fct_inventory_snapshot"]).drop("reorder_point")
-    shortfall = F.col("order_up_to") - F.col("on_hand_units")
     return (
         _with_policy(star)
         .join(stock, "sku")
         .where(F.col("on_hand_units") <= F.col("reorder_point"))
-        .select(
-            "sku",
-            "snapshot_date",
-            "on_hand_units",
-            "reorder_point",
-            "order_up_to",
-            shortfall.alias("order_units"),
-            (shortfall * F.col("unit_cost")).alias("order_cost"),
-        )
+        .withColumn("order_units", F.col("order_up_to") - F.col("on_hand_units"))
+        .withColumn("order_cost", F.col("order_units") * F.col("unit_cost"))
+    )
+
+
+def reorder_suggestions(star: Star) -> DataFrame:
+    """The purchase list: products whose latest stock is at or below the policy's reorder point, and what to order."""
+    return _due_for_reorder(star).select(
+        "sku", "snapshot_date", "on_hand_units", "reorder_point", "order_up_to", "order_units", "order_cost"
+    )
+
+
+def purchase_priorities(star: Star) -> DataFrame:
+    """The purchase list in the order in which its products run out, with a running cost to cut it off at any budget.
+
+    ``days_left`` is the stock over the average daily sales. Products that never sold come last, and those of unknown
+    cost add nothing to the running cost.
+    """
+    purchases = _due_for_reorder(star).select(
+        "sku",
+        ratio(F.greatest("on_hand_units", F.lit(0)), "avg_daily_units").alias("days_left"),
+        "units",
+        "order_units",
+        "order_cost",
+        or_zero("order_cost").alias("known_cost"),
+    )
+    most_urgent_first = [F.asc_nulls_last("days_left"), F.desc("units"), "sku"]
+    return with_running_total(purchases, [], most_urgent_first, "known_cost").select(
+        F.col("position").alias("priority"),
+        "sku",
+        "days_left",
+        "order_units",
+        "order_cost",
+        F.col("running_total").alias("running_cost"),
     )
 
 

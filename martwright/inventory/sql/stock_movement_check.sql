@@ -1,14 +1,6 @@
-WITH spans AS (
-    SELECT sku, lag(snapshot_date) OVER w AS opened, snapshot_date AS closed, lag(on_hand_units) OVER w AS opening,
-        on_hand_units AS closing
-    FROM stock_counts WINDOW w AS (PARTITION BY sku ORDER BY snapshot_date) QUALIFY opened IS NOT NULL
-), moved AS (
-    SELECT s.*, coalesce(sum(units), 0) AS sold
-    FROM spans s LEFT JOIN daily_units d ON d.sku = s.sku AND order_date > opened AND order_date <= closed GROUP BY ALL
-)
 SELECT sku, arg_min(opening, closed) AS opening_units, arg_max(closing, closed) AS closing_units,
     sum(sold)::BIGINT AS sold_units,
     sum(greatest(sold + closing - opening, 0))::BIGINT AS received_units,
     sum(greatest(opening - sold - closing, 0))::BIGINT AS missing_units,
     count(*) FILTER (sold + closing < opening) AS missing_intervals
-FROM moved GROUP BY ALL
+FROM count_intervals GROUP BY ALL

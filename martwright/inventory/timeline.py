@@ -75,13 +75,13 @@ def inventory_daily_filled(star: Star) -> DataFrame:
     )
 
 
-def stock_movement_check(star: Star) -> DataFrame:
-    """Each product's change in stock, split into sales, receipts and unexplained losses.
+def count_intervals(star: Star) -> DataFrame:
+    """Each count but a product's first, with the ``opening`` count before it, the units ``sold`` since, and the rest.
 
-    Between two counts, stock above what the sales would leave is taken as received, and stock below it as missing.
+    That ``residual`` is how far the stock lies above what the sales would have left.
     """
     counts = counted(star["fct_inventory_snapshot"]).select(*COUNT_COLUMNS)
-    intervals = (
+    return (
         with_units_sold(counts, star["fct_orders"], sold_so_far=None)
         .withColumns(
             {
@@ -90,13 +90,25 @@ def stock_movement_check(star: Star) -> DataFrame:
             }
         )
         .where(F.col("opening").isNotNull())
+        .withColumn("residual", F.col("sold") + F.col("on_hand_units") - F.col("opening"))
     )
-    residual = F.col("sold") + F.col("on_hand_units") - F.col("opening")
-    return intervals.groupBy("sku").agg(
-        F.min_by("opening", "snapshot_date").alias("opening_units"),
-        F.max_by("on_hand_units", "snapshot_date").alias("closing_units"),
-        F.sum("sold").alias("sold_units"),
-        total(residual, where=residual > 0).alias("received_units"),
-        total(-residual, where=residual < 0).alias("missing_units"),
-        F.count_if(residual < 0).alias("missing_intervals"),
+
+
+def stock_movement_check(star: Star) -> DataFrame:
+    """Each product's change in stock, split into sales, receipts and unexplained losses.
+
+    Between two counts, stock above what the sales would leave is taken as received, and stock below it as missing.
+    """
+    residual = F.col("residual")
+    return (
+        count_intervals(star)
+        .groupBy("sku")
+        .agg(
+            F.min_by("opening", "snapshot_date").alias("opening_units"),
+            F.max_by("on_hand_units", "snapshot_date").alias("closing_units"),
+            F.sum("sold").alias("sold_units"),
+            total(residual, where=residual > 0).alias("received_units"),
+            total(-residual, where=residual < 0).alias("missing_units"),
+            F.count_if(residual < 0).alias("missing_intervals"),
+        )
     )

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.business import LONG_WINDOW_DAYS
 from martwright.functions.amounts import ratio, total
 from martwright.functions.dates import month_start, year_month
-from martwright.inventory.timeline import counted
+from martwright.inventory.timeline import count_intervals, counted
 from martwright.models.marts import last_sale_day, latest_stock
 from martwright.models.star import Star
 from martwright.storage.scratch import materialize
@@ -60,3 +60,38 @@ def dead_stock(star: Star) -> DataFrame:
         )
         .where(idle_days.isNull() | (idle_days >= LONG_WINDOW_DAYS))
     )
+
+
+def stock_aging(star: Star, period_days: int = LONG_WINDOW_DAYS) -> DataFrame:
+    """Each product's last counted stock by age: ``fresh`` under one period, ``aging`` under two, and ``old``.
+
+    Goods leave first in, first out, so what remains is what was received last. Receipts are inferred from successive
+    counts, so a product needs two of those, and what it already had at its first is taken as old.
+    """
+    age, receipt = F.col("age_days"), F.greatest("residual", F.lit(0))
+    products = (
+        count_intervals(star)
+        .withColumn("age_days", F.datediff(F.max("snapshot_date").over(Window.partitionBy("sku")), "snapshot_date"))
+        .groupBy("sku")
+        .agg(
+            F.max("snapshot_date").alias("snapshot_date"),
+            F.max_by("on_hand_units", "snapshot_date").alias("on_hand_units"),
+            total(receipt, where=age < period_days).alias("in_one_period"),
+            total(receipt, where=age < 2 * period_days).alias("in_two_periods"),
+        )
+    )
+    on_hand = F.col("on_hand_units")
+    fresh, not_old = F.least(on_hand, "in_one_period"), F.least(on_hand, "in_two_periods")
+    return (
+        products.where(on_hand > 0)
+        .join(star["dim_product"], "sku")
+        .select(
+            "sku",
+            "snapshot_date",
+            on_hand,
+            fresh.alias("fresh_units"),
+            (not_old - fresh).alias("aging_units"),
+            (on_hand - not_old).alias("old_units"),
+            ((on_hand - not_old) * F.col("unit_cost")).alias("old_stock_value"),
+        )
+    )

@@ -28,7 +28,9 @@ def sku_segments(star: Star, segments: int = 5) -> DataFrame:
     """
     units = F.sum("quantity")
     products = materialize(
-        star["fct_orders"].groupBy("sku").agg(
+        star["fct_orders"]
+        .groupBy("sku")
+        .agg(
             F.log(units).alias("log_units"),
             F.log(ratio(F.sum("line_gross"), units)).alias("log_price"),
             ratio(total("quantity", where=F.col("channel") == WHOLESALE_CHANNEL), units).alias("wholesale_share"),

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import inspect
+from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -52,6 +54,7 @@ REPORTS: dict[str, Callable[[Star], DataFrame]] = {
         timeline.stock_movement_check,
         replenishment.replenishment_policy,
         replenishment.reorder_suggestions,
+        replenishment.purchase_priorities,
         replenishment.safety_stock,
         replenishment.lead_time_sensitivity,
         stockouts.stockout_episodes,
@@ -59,6 +62,7 @@ REPORTS: dict[str, Callable[[Star], DataFrame]] = {
         stockouts.stockout_risk_backtest,
         valuation.inventory_turnover,
         valuation.dead_stock,
+        valuation.stock_aging,
         lines.orphan_order_lines,
         lines.orphan_sku_matches,
         lines.price_repair_audit,
@@ -105,3 +109,22 @@ STREAMS: dict[str, type[StreamJob]] = {
         SkuVelocity,
     )
 }
+
+
+def configured_report(name: str, settings: Iterable[str]) -> Callable[[Star], DataFrame]:
+    """A report with some parameters set from ``NAME=VALUE`` texts. Each value takes the type of its default."""
+    _star, *parameters = inspect.signature(REPORTS[name]).parameters.values()
+    defaults = {parameter.name: parameter.default for parameter in parameters}
+    values = {}
+    for setting in settings:
+        parameter, _, text = setting.partition("=")
+        if parameter not in defaults:
+            raise ValueError(f"{name} has no parameter {parameter!r}; it has {', '.join(defaults) or 'none'}")
+        values[parameter] = _read_like(defaults[parameter], text)
+    return partial(REPORTS[name], **values)
+
+
+def _read_like(default: object, text: str) -> object:
+    if isinstance(default, tuple):
+        return tuple(_read_like(default[0], part) for part in text.split(",") if part)
+    return type(default)(text)

@@ -1,12 +1,14 @@
-"""Every table of the lakehouse by name, read from the warehouse where it is stored and computed where it is not."""
+"""Every table by name, read from the warehouse where it is stored and computed where it is not."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martwright.business import LEAD_TIME_DAYS
 from martwright.cleaning.rules import RULES
@@ -67,8 +69,8 @@ MODELS = {
 
 # The models of a layer read only earlier layers, so they can be built at the same time.
 LAYERS = (
-    ("dim_product", "dim_channel", "dim_date"),
-    ("fct_orders", "fct_inventory_snapshot"),
+    ("dim_product", "dim_channel"),
+    ("dim_date", "fct_orders", "fct_inventory_snapshot"),
     ("mart_sku_velocity", "mart_channel_performance"),
 )
 
@@ -116,6 +118,16 @@ class Star:
         stored = {name: partial(warehouse.table, name) for name in (*ENTITIES, *MODELS)}
         return cls(warehouse.spark, warehouse.lake.raw, warehouse.lake.categories, lead_time_days, stored)
 
+    def as_of(self, instant: datetime) -> Star:
+        """The star schema as it was known at an instant, computed from the raw rows extracted by then."""
+        if instant.tzinfo is None:
+            raise ValueError(f"{instant} is not an instant, because it has no time zone")
+
+        def known_then(entity: str) -> DataFrame:
+            return self.raw(entity).where(F.col("_extracted_at") <= instant)
+
+        return Star(self.spark, known_then, self._stored[CATEGORIES], self.lead_time_days)
+
     def __getitem__(self, name: str) -> DataFrame:
         """A table, for a plan that reads it once."""
         if name not in TABLE_NAMES:

@@ -28,7 +28,7 @@ def query_tables(tables: Tables, query: str) -> DataFrame:
     if not named:
         raise ValueError("the query names no table; write table names in braces, like {fct_orders}")
     spark = next(iter(named.values())).sparkSession
-    return spark.sql(f"SELECT * FROM (\n{query}\n)", **named)
+    return spark.sql(f"SELECT * FROM (\n{query.rstrip().removesuffix(';')}\n)", **named)
 
 
 def published(rows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The expectations that this lakehouse declares."""
+"""The declared expectations, and their evaluation on a star schema."""
 
 from __future__ import annotations
 

@@ -20,8 +20,10 @@ from martwright.storage.scratch import materialize
 
 def top_skus_by_channel(star: Star, places: int = 10) -> DataFrame:
     """Each channel's bestsellers per month by units, with their share and their rank the month before, however low."""
-    monthly = star["fct_orders"].groupBy(month_start("order_date").alias("month"), "channel", "sku").agg(
-        F.sum("quantity").alias("units"), F.sum("line_gross").alias("gross_revenue")
+    monthly = (
+        star["fct_orders"]
+        .groupBy(month_start("order_date").alias("month"), "channel", "sku")
+        .agg(F.sum("quantity").alias("units"), F.sum("line_gross").alias("gross_revenue"))
     )
     best_first = [F.desc("units"), F.desc("gross_revenue"), "sku"]
     ranked = with_running_total(monthly, ["month", "channel"], best_first, "units")

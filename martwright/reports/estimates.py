@@ -27,8 +27,10 @@ def approx_active_assortment(star: Star) -> DataFrame:
     The lines are summarized once, as one sketch per day and channel. It is the sketches, not the lines, that are
     handed to each of the windows that they fall into.
     """
-    daily = star["fct_orders"].groupBy("order_date", "channel").agg(
-        F.count("*").alias("lines"), distinct_sketch(F.col("sku")).alias("skus")
+    daily = (
+        star["fct_orders"]
+        .groupBy("order_date", "channel")
+        .agg(F.count("*").alias("lines"), distinct_sketch(F.col("sku")).alias("skus"))
     )
     windows = (
         daily.withColumn("last_window", F.date_add("order_date", LONG_WINDOW_DAYS - 1))
@@ -46,8 +48,10 @@ def approx_active_assortment(star: Star) -> DataFrame:
 
 def approx_order_value_quantiles(star: Star, accuracy: int = 2000) -> DataFrame:
     """The median and upper percentiles of order value per channel and month, off by at most 1/``accuracy`` in rank."""
-    orders = star["fct_orders"].groupBy("channel", month_start("order_date").alias("month"), "order_id").agg(
-        F.sum("line_gross").cast("double").alias("value")
+    orders = (
+        star["fct_orders"]
+        .groupBy("channel", month_start("order_date").alias("month"), "order_id")
+        .agg(F.sum("line_gross").cast("double").alias("value"))
     )
     summaries = orders.groupBy("channel", "month").agg(
         F.count("*").alias("orders"),

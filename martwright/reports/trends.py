@@ -22,11 +22,15 @@ def channel_calendar(calendar: DataFrame, channels: Sequence[str] = CHANNELS) ->
 
 def daily_channel_sales(star: Star) -> DataFrame:
     """Each channel's sales on every calendar day, with its trailing 7-day and 28-day revenue."""
-    daily = star["fct_orders"].groupBy(F.col("order_date").alias("date_day"), "channel").agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.sum("quantity").alias("units"),
-        F.sum("line_gross").alias("gross_revenue"),
-        F.sum("line_net_margin").alias("net_margin"),
+    daily = (
+        star["fct_orders"]
+        .groupBy(F.col("order_date").alias("date_day"), "channel")
+        .agg(
+            F.count_distinct("order_id").alias("orders"),
+            F.sum("quantity").alias("units"),
+            F.sum("line_gross").alias("gross_revenue"),
+            F.sum("line_net_margin").alias("net_margin"),
+        )
     )
     timeline = Window.partitionBy("channel").orderBy("date_day")
     trailing = {
@@ -71,8 +75,10 @@ def revenue_bridge(star: Star) -> DataFrame:
     Products that sold in only one of the two months are ``gained`` or ``lost``. For the others, ``volume_effect`` is
     the change in units at the earlier average price, and ``price_effect`` is the rest. The four add up to the cent.
     """
-    monthly = star["fct_orders"].groupBy("channel", "sku", month_start("order_date").alias("month")).agg(
-        F.sum("quantity").alias("units"), F.sum("line_gross").alias("revenue")
+    monthly = (
+        star["fct_orders"]
+        .groupBy("channel", "sku", month_start("order_date").alias("month"))
+        .agg(F.sum("quantity").alias("units"), F.sum("line_gross").alias("revenue"))
     )
     is_earlier = F.col("months_ago") == 1
     side_by_side = (

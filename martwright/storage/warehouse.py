@@ -14,7 +14,7 @@ from martwright.storage import files
 from martwright.storage.lake import Lake
 
 MONTH_PARTITION = "month_start"
-_DEFINITION = "_table.json"
+_DEFINITION = ".table.json"
 
 
 def grouped_by_month(rows: DataFrame, day: str) -> DataFrame:

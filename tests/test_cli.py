@@ -4,7 +4,7 @@ import pytest
 
 from martwright import cli
 from martwright.menu import CHECKS
-from tests.support import assert_rows, defined, line, order, product, write_tables
+from tests.support import assert_rows, day_of, defined, line, order, product, write_tables
 
 
 @pytest.fixture
@@ -30,7 +30,7 @@ def test_a_lake_that_was_never_refreshed_is_not_served(spark, tmp_path):
 
 def test_sql_takes_its_lake_from_the_environment(run, monkeypatch, odd_warehouse, odd_dir):
     monkeypatch.setenv(cli.LAKE_VARIABLE, odd_warehouse.lake.root)
-    query = "SELECT category, round(sum(line_gross)) AS revenue FROM {fct_orders} GROUP BY category"
+    query = "SELECT category, round(sum(line_gross)) AS revenue FROM {fct_orders} GROUP BY category;"
     assert_rows(run("sql", query, "--ignore-gate"), defined(odd_dir, "category_revenue"))
     with pytest.raises(LookupError, match="no table named 'sales'"):
         run("sql", "SELECT * FROM {sales}", "--ignore-gate")
@@ -42,6 +42,20 @@ def test_the_lead_time_may_come_from_the_environment(run, monkeypatch, tmp_path)
     assert run("report", "replenishment_policy", "--input", data).first().reorder_point == 60
 
 
+def test_report_parameters_can_be_set(run, odd_warehouse):
+    lake = ["--lake", odd_warehouse.lake.root, "--ignore-gate"]
+    result = run("report", "lead_time_sensitivity", "--set", "lead_times=5,50", *lake)
+    assert {row.lead_time_days for row in result.collect()} == {5, 50}
+    with pytest.raises(ValueError, match="no parameter 'top'; it has places"):
+        run("report", "top_skus_by_channel", "--set", "top=3", *lake)
+
+
+def test_an_earlier_day_is_reported_without_later_corrections(run, tmp_path):
+    data = write_tables(tmp_path, orders=[order("O", state=state, run=day) for day, state in enumerate("ABC")])
+    query = ["sql", "SELECT customer_state FROM {orders}", "--input", data]
+    assert run(*query, "--as-of", str(day_of(1))).collect() == [("B",)]
+
+
 @pytest.mark.parametrize("suite", CHECKS)
 def test_a_check_tells_its_outcome_by_its_exit_code(spark, odd_warehouse, suite):
     code = cli.main(["check", suite, "--lake", odd_warehouse.lake.root], spark)
