@@ -29,3 +29,10 @@ WATCH = "watch"
 HEALTHY = "healthy"
 NO_RECENT_SALES = "no_recent_sales"
 RISK_CLASSES = (REORDER_NOW, WATCH, HEALTHY, NO_RECENT_SALES)
+
+
+def checked_lead_time(days: int) -> int:
+    """The lead time, if it is one."""
+    if days < 1:
+        raise ValueError(f"the lead time must be at least one day, not {days}")
+    return days

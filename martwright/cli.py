@@ -10,7 +10,6 @@ from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.business import LEAD_TIME_DAYS
 from martwright.entities import CATEGORIES
 from martwright.incremental.merged import MergedTables
 from martwright.menu import CHECKS, REPORTS, STREAMS, configured_report
@@ -47,6 +46,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     lands = options.command in ("land", "merge") or (options.command == "refresh" and not options.resume)
     if lands and not options.input:
         parser.error("--input is required to read a source")
+    if getattr(options, "merged", False) and options.input:
+        parser.error("--merged reads a lake, not an --input")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     _log.setLevel(logging.INFO)
     try:
@@ -67,15 +68,15 @@ def _stage(spark: SparkSession, options: Namespace) -> int:
 
 def _report(spark: SparkSession, options: Namespace) -> int:
     report = configured_report(options.name, options.set)
-    return _delivered(report(_star(spark, options, gated=not options.ignore_gate)), options.output)
+    return _delivered(report(_star(spark, options, options.ignore_gate)), options.output)
 
 
 def _sql(spark: SparkSession, options: Namespace) -> int:
-    return _delivered(query_tables(_star(spark, options, gated=not options.ignore_gate), options.query), options.output)
+    return _delivered(query_tables(_star(spark, options, options.ignore_gate), options.query), options.output)
 
 
 def _check(spark: SparkSession, options: Namespace) -> int:
-    report = QualityReport.of(CHECKS[options.name](_star(spark, options, gated=False)).collect())
+    report = QualityReport.of(CHECKS[options.name](_star(spark, options, ignore_gate=True)).collect())
     _delivered(report.to_frame(spark), options.output)
     return OK if report.passed else GATE_CLOSED
 
@@ -89,7 +90,8 @@ def _merge(spark: SparkSession, options: Namespace) -> int:
 
 
 def _stream(spark: SparkSession, options: Namespace) -> int:
-    settings = {"lead_time_days": options.lead_time_days} if options.name == SkuVelocity.name else {}
+    sets_lead_time = options.name == SkuVelocity.name and options.lead_time_days is not None
+    settings = {"lead_time_days": options.lead_time_days} if sets_lead_time else {}
     job = STREAMS[options.name](Lake.at(spark, options.lake), options.input, options.files_per_batch, **settings)
     return _delivered(job.run(options.every), options.output)
 
@@ -104,18 +106,16 @@ def _refresh_job(spark: SparkSession, options: Namespace) -> Refresh:
     )
 
 
-def _star(spark: SparkSession, options: Namespace, gated: bool) -> Star:
-    star = _current_star(spark, options, gated)
-    return star.as_of(datetime.combine(options.as_of, time.max, timezone.utc)) if options.as_of else star
-
-
-def _current_star(spark: SparkSession, options: Namespace, gated: bool) -> Star:
+def _star(spark: SparkSession, options: Namespace, ignore_gate: bool) -> Star:
     if options.input:
-        return Star.over_extracts(spark, options.input, options.lead_time_days)
-    if options.merged:
-        return MergedTables(Lake.at(spark, options.lake)).star(options.lead_time_days)
-    open_star = served_star if gated else Star.in_warehouse
-    return open_star(Warehouse.at(spark, options.lake, options.schema), options.lead_time_days)
+        star = Star.over_extracts(spark, options.input)
+    elif options.merged:
+        star = MergedTables(Lake.at(spark, options.lake)).star()
+    else:
+        star = served_star(Warehouse.at(spark, options.lake, options.schema), ignore_gate)
+    if options.lead_time_days is not None:
+        star = star.with_lead_time(options.lead_time_days)
+    return star.as_of(datetime.combine(options.as_of, time.max, timezone.utc)) if options.as_of else star
 
 
 def _concluded(spark: SparkSession, progress: Progress) -> int:
@@ -201,7 +201,7 @@ def _model_options(parser: ArgumentParser) -> None:
 
 
 def _lead_time_option(parser: ArgumentParser) -> None:
-    usual_lead_time = os.environ.get(LEAD_TIME_VARIABLE, LEAD_TIME_DAYS)
+    usual_lead_time = os.environ.get(LEAD_TIME_VARIABLE)
     parser.add_argument("--lead-time-days", type=int, default=usual_lead_time, help="supplier lead time")
 
 

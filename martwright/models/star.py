@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.business import LEAD_TIME_DAYS
+from martwright.business import LEAD_TIME_DAYS, checked_lead_time
 from martwright.cleaning.rules import RULES
 from martwright.concurrency import for_each
 from martwright.entities import CATEGORIES, ENTITIES
@@ -93,11 +93,9 @@ class Star:
         lead_time_days: int = LEAD_TIME_DAYS,
         stored: Mapping[str, Callable[[], DataFrame]] | None = None,
     ) -> None:
-        if lead_time_days < 1:
-            raise ValueError(f"the lead time must be at least one day, not {lead_time_days}")
         self.spark = spark
         self.raw = raw
-        self.lead_time_days = lead_time_days
+        self.lead_time_days = checked_lead_time(lead_time_days)
         self._stored = {CATEGORIES: categories, **(stored or {})}
         self._plans: dict[str, DataFrame] = {}
         self._copies: dict[str, DataFrame] = {}
@@ -118,6 +116,13 @@ class Star:
         stored = {name: partial(warehouse.table, name) for name in (*ENTITIES, *MODELS)}
         return cls(warehouse.spark, warehouse.lake.raw, warehouse.lake.categories, lead_time_days, stored)
 
+    def with_lead_time(self, days: int) -> Star:
+        """The same tables under another lead time, for which the velocity mart is computed anew."""
+        if days == self.lead_time_days:
+            return self
+        unaffected = {name: read for name, read in self._stored.items() if name != "mart_sku_velocity"}
+        return Star(self.spark, self.raw, self._stored[CATEGORIES], days, unaffected)
+
     def as_of(self, instant: datetime) -> Star:
         """The star schema as it was known at an instant, computed from the raw rows extracted by then."""
         if instant.tzinfo is None:

@@ -33,6 +33,7 @@ def sift(rows: DataFrame, keys: DataFrame, words: int = MAX_WORDS) -> Sifted:
     word = F.pmod(F.shiftright(digest, _BITS_PER_KEY * _POSITION_BITS), F.lit(words))
     mask = _mask(digest)
     bloom_filter = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    # Were this an inner join, Spark would move a following semi join below it and shuffle all the rows after all.
     tested = rows.join(F.broadcast(bloom_filter), word == F.col("_word"), "left")
     is_candidate = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
     return Sifted(tested.where(is_candidate).select(*rows.columns), tested.where(~is_candidate).select(*rows.columns))

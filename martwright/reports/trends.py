@@ -108,7 +108,7 @@ def revenue_bridge(star: Star) -> DataFrame:
     )
 
 
-def order_volume_anomalies(star: Star, baseline_days: int = 28, threshold: float = 5) -> DataFrame:
+def order_volume_anomalies(star: Star, baseline_days: int = 28, threshold: float = 5.0) -> DataFrame:
     """The days on which a channel's order count lies far from the median of the days before.
 
     The distance is measured in median absolute deviations, which earlier spikes do not inflate.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from martwright.business import LEAD_TIME_DAYS, LONG_WINDOW_DAYS
+from martwright.business import LEAD_TIME_DAYS, LONG_WINDOW_DAYS, checked_lead_time
 from martwright.concurrency import for_each
 from martwright.models import marts
 from martwright.models.dimensions import dim_channel
@@ -40,7 +40,7 @@ class SkuVelocity(StreamJob):
         self, lake: Lake, data_dir: str, files_per_batch: int | None = None, lead_time_days: int = LEAD_TIME_DAYS
     ) -> None:
         super().__init__(lake, data_dir, files_per_batch)
-        self._lead_time_days = lead_time_days
+        self._lead_time_days = checked_lead_time(lead_time_days)
         self._totals = Versions(self.spark, self.path("totals"), StructType.fromDDL(_TOTALS_SCHEMA))
 
     @cached_property

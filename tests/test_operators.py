@@ -64,11 +64,12 @@ def test_sql_reads_named_tables_and_cannot_change_anything(spark):
         query_tables(tables, "SELECT * FROM few")
 
 
-def test_key_filters_treat_null_as_a_value(spark):
+@pytest.mark.parametrize("sift_first", [False, True])
+def test_key_filters_treat_null_as_a_value(spark, sift_first):
     rows = small_frame(spark, [("a", 1), (None, 2), ("", 3)], "key string, n int")
     keys = small_frame(spark, [(None,), ("a",), ("a",)], "key string")
-    assert tuples(with_keys(rows, keys)) == Counter([("a", 1), (None, 2)])
-    assert tuples(without_keys(rows, keys)) == Counter([("", 3)])
+    assert tuples(with_keys(rows, keys, sift_first)) == Counter([("a", 1), (None, 2)])
+    assert tuples(without_keys(rows, keys, sift_first)) == Counter([("", 3)])
 
 
 def test_version_join_finds_the_version_in_force(spark):

@@ -10,6 +10,7 @@ from martwright.models.staging import STAGING_MODELS
 from martwright.plans import queries, stages
 from martwright.plans.journal import Dataset, Journal
 from martwright.plans.refresh import STAGES, Input, Refresh, RefreshStopped, StageNotReady, summary
+from martwright.plans.serving import served_star
 from martwright.storage.warehouse import Warehouse
 from tests import support
 from tests.support import assert_rows, defined, line, order, product, snapshot, write_tables
@@ -81,6 +82,24 @@ def test_a_refresh_that_broke_inside_a_stage_resumes_without_the_source(spark, o
     assert_rows(counts(spark, warehouse), defined(odd_dir, "refresh_counts"))
 
 
+def test_the_lead_time_outlasts_a_stop_and_reaches_the_reports(spark, tmp_path):
+    # One unit a day is sold, so the stock covers 25 days.
+    data = write_tables(
+        tmp_path,
+        products=[product("A")],
+        orders=[order("O")],
+        order_items=[line("O", "A", "28")],
+        inventory_snapshots=[snapshot("2026-01-01", "A", "25")],
+    )
+    warehouse = Warehouse.at(spark)
+    with pytest.raises(RefreshStopped):
+        Refresh(warehouse, Input("extracts", data), lead_time_days=30, stop_before="clean").run()
+    Refresh(warehouse).resume()
+    star = served_star(warehouse, ignore_gate=True)
+    assert (star.lead_time_days, star["mart_sku_velocity"].first().stockout_risk) == (30, "reorder_now")
+    assert star.with_lead_time(21)["mart_sku_velocity"].first().stockout_risk == "watch"
+
+
 def test_the_csv_source_gives_the_mart_of_its_records(spark, odd_dir, tmp_path):
     files = support.read_table(odd_dir, "export_files")
     raw = {entity: [] for entity in ENTITIES}
