@@ -62,7 +62,7 @@ class LineCleaning(StreamJob):
         }
 
     def _append(self, new_lines: DataFrame, batch_id: int) -> None:
-        if batch_id in self._batches.numbers():
+        if self._batches.is_committed(batch_id):
             # The batch was stored before a stop. Its state still has to be committed, which takes reading it.
             new_lines.write.format("noop").mode("append").save()
         else:

@@ -3,7 +3,7 @@
 import pytest
 
 from martwright.audits.queries import feed_stalls, stock_count_coverage
-from martwright.inventory.queries import safety_stock
+from martwright.inventory.queries import purchase_priorities, safety_stock, stock_aging
 from martwright.reports.queries import revenue_bridge
 from tests.support import by, day_of, line, order, product, snapshot, write_tables
 
@@ -66,3 +66,31 @@ def test_a_product_is_stale_after_a_week_without_a_readable_count(spark, tmp_pat
         "stopped": ("stale", 0),
         "never": ("never_counted", None),
     }
+
+
+def test_the_oldest_stock_is_sold_first(spark, tmp_path):
+    # Of 30 opening units, 25 are sold; 20 more arrive by day 10 and 8 more by day 50.
+    data = write_tables(
+        tmp_path,
+        products=[product("A", cost="2.00")],
+        orders=[order("O", day_of(30))],
+        order_items=[line("O", "A", "25")],
+        inventory_snapshots=[snapshot(day_of(day), "A", units) for day, units in {0: "30", 10: "50", 50: "33"}.items()],
+    )
+    assert stock_aging(spark, data).collect() == [("A", day_of(50), 33, 8, 20, 5, 10.0)]
+
+
+def test_what_runs_out_first_is_bought_first(spark, tmp_path):
+    stock = {"unsold": "0", "low": "2", "out": "-1", "plenty": "500"}
+    data = write_tables(
+        tmp_path,
+        products=[product(sku, cost=None if sku == "low" else "1.00") for sku in stock],
+        orders=[order("O")],
+        order_items=[line("O", sku) for sku in ("low", "out", "plenty")],
+        inventory_snapshots=[snapshot(day_of(0), sku, units) for sku, units in stock.items()],
+    )
+    assert sorted(purchase_priorities(spark, data).collect()) == [
+        (1, "out", 0.0, 64, 64.0, 64.0),
+        (2, "low", 2.0, 61, None, 64.0),
+        (3, "unsold", None, 20, 20.0, 84.0),
+    ]

@@ -8,6 +8,7 @@ import pytest
 
 from martwright.cleaning.rules import ORDER_ITEMS
 from martwright.models.star import Star
+from martwright.reports.assortment import sku_abc_classes
 from martwright.reports.dashboard import category_revenue
 from martwright.reports.margins import discount_band_margin
 from martwright.storage import keyed
@@ -110,3 +111,11 @@ def test_a_large_keyed_table_is_filtered_before_it_is_shuffled(spark, tmp_path,
         rows = table.read(keys=None if whole else spark.range(49_900, 50_100))
         assert len(rows.collect()) == (50_010 if whole else 110)
     assert 0 < max(shuffled_rows(rows)) <= 200
+
+
+def test_a_ranking_comes_out_the_same_after_its_executor_is_lost(spark, odd_star, uncoalesced):
+    classes = sku_abc_classes(odd_star)
+    before = sorted(classes.collect())
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(classes.collect()) == before
