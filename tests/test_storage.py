@@ -1,6 +1,7 @@
 """Scratch folders and keyed tables."""
 
 import random
+import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -66,7 +67,7 @@ def test_a_reader_sees_a_table_that_was_replaced_through_another_catalog(spark,
 
 @pytest.mark.parametrize("sift_from_bytes", [keyed.SIFT_FROM_BYTES, 0])
 def test_a_keyed_table_follows_a_dictionary_through_updates_and_snapshots(
-    spark, tmp_path, monkeypatch, sift_from_bytes
+    spark, tmp_path, tmp_path_factory, monkeypatch, sift_from_bytes
 ):
     monkeypatch.setattr(keyed, "SIFT_FROM_BYTES", sift_from_bytes)
     chance, keys = random.Random(6), [None, "", *"abcdef"]
@@ -82,6 +83,15 @@ def test_a_keyed_table_follows_a_dictionary_through_updates_and_snapshots(
     assert {row.key for row in table.changed_keys(6).collect()} == last_changed
     assert [Path(folder).name for folder in table.superseded_folders()] == [f"table_version={n}" for n in range(4)]
 
+    superseded = {urlparse(folder).path for folder in table.superseded_folders()}
+    retained = tmp_path_factory.mktemp("retained")
+    for folder in tmp_path.glob("*/table_version=*"):
+        if str(folder) not in superseded:
+            shutil.copytree(folder, retained / folder.relative_to(tmp_path))
+    pruned = KeyedTable(spark, str(retained), ["key"], SCHEMA)
+    assert not (retained / "updates" / "table_version=0").exists()
+    assert [content(pruned.read(version)) for version in (5, 7)] == [states[5], states[7]]
+
 
 def test_small_updates_do_not_rewrite_a_large_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA, snapshot_every=1)

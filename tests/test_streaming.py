@@ -95,6 +95,29 @@ def test_lines_are_cleaned_once_across_stops_before_and_after_a_commit(
     assert_rows(spark.read.parquet(job.path("quarantine")), defined(data_dir, "quarantine_order_items"))
 
 
+def test_a_running_stream_takes_up_new_files_and_drops_their_repeats(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", order_items=[line("first", "A")])
+    job = LineCleaning(Lake.at(spark), data_dir)
+    running = job.start(every="100 milliseconds")
+
+    def caught_up():
+        for query in running:
+            query.processAllAvailable()
+        return sorted(row.order_id for row in job.result().collect())
+
+    try:
+        assert caught_up() == ["first"]
+        write_tables(tmp_path / "outbox", "late", order_items=[line("first", "A"), line("second", "A")])
+        delivery = "raw_order_items.parquet/late.parquet"
+        (tmp_path / "data" / delivery).hardlink_to(tmp_path / "outbox" / delivery)
+        # The first wait may end with a listing that began before the file appeared.
+        caught_up()
+        assert caught_up() == ["first", "second"]
+    finally:
+        for query in running:
+            query.stop()
+
+
 def test_each_file_lands_once_even_if_its_batch_is_repeated(spark, tmp_path, monkeypatch):
     lake, write_all = Lake.at(spark), Lake.write_all
 
