@@ -65,16 +65,21 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a small JSON file, replacing an earlier one."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, replacing an earlier one."""
     system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(json.dumps(content, indent=2).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a small JSON file, replacing an earlier one."""
+    write_bytes(spark, path, json.dumps(content, indent=2).encode())
+
+
 def publish_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a JSON file that appears whole or not at all. The name must be new."""
     system, location = locate(spark, path)

@@ -21,8 +21,7 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master.split("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="martwright-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -34,6 +33,18 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A fresh folder that goes when the block ends."""
+    folder = new_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        system, location = files.locate(spark, folder)
+        system.cancelDeleteOnExit(location)
+        system.delete(location, True)
+
+
 def _store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     path = files.join(folder, "rows")
     rows.write.partitionBy(*partition_by).parquet(path)
@@ -52,10 +63,5 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 @contextmanager
 def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Like ``materialize``, but the copy goes when the block ends, so a long-lived stream leaves nothing behind."""
-    folder = new_folder(rows.sparkSession, "batch")
-    try:
+    with temporary_folder(rows.sparkSession, "batch") as folder:
         yield _store(rows, folder, partition_by)
-    finally:
-        system, location = files.locate(rows.sparkSession, folder)
-        system.cancelDeleteOnExit(location)
-        system.delete(location, True)
