@@ -67,7 +67,7 @@ def stockout_lost_sales(star: Star) -> DataFrame:
 
     A closing count describes the following day.
     """
-    sales = star.reusable("fct_orders", "sku", "order_date", "quantity")
+    sales = star.daily_sales("quantity")
     stocked = F.col("on_hand_units") > 0
     per_product = (
         counted(star["fct_inventory_snapshot"])

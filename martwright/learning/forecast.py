@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.business import WHOLESALE_CHANNEL
 from martwright.concurrency import for_each
 from martwright.functions.amounts import or_zero, total
-from martwright.learning.linear import feature_vector, linear_score
+from martwright.learning.linear import linear_score
 from martwright.models.marts import last_sale_day
 from martwright.models.star import Star
 from martwright.storage.scratch import materialize
 
 PERIOD_DAYS = 28
 _LOOKBACK_PERIODS = 3
-_MIN_EXAMPLES = 50
+_REWEIGHTINGS = 4
+_RIDGE = 0.01
 
 # Retail units are summed between these numbers of days before the forecast is made. Wholesale orders are rare and
 # large, so they form a single feature over the whole lookback.
@@ -29,6 +30,9 @@ _RETAIL_LAGS = {
 }
 _FEATURES = (*_RETAIL_LAGS, "wholesale")
 
+# The coefficients that say "as in the last period". Whatever the examples leave open stays at these.
+_UNCHANGED = np.array([*(end <= PERIOD_DAYS for _, end in _RETAIL_LAGS.values()), 1 / _LOOKBACK_PERIODS])
+
 # An origin is the moment of a forecast, in periods before the last day with sales.
 _NEXT_ORIGIN = 0
 _TEST_ORIGIN = 1
@@ -40,7 +44,7 @@ def demand_forecast(star: Star) -> DataFrame:
     One regression is learned from all products at all earlier origins. ``actual_units`` and ``baseline_units``, the
     sales of the last period and of the one before, show whether it beats assuming that nothing changes.
     """
-    examples = materialize(_examples(star.reusable("fct_orders", "sku", "order_date", "channel", "quantity")))
+    examples = materialize(_examples(star.daily_sales("quantity", by=["channel"])))
     forecasts = for_each(star.spark, (_TEST_ORIGIN, _NEXT_ORIGIN), lambda origin: _learned_before(examples, origin))
     is_test, is_next = F.col("origin") == _TEST_ORIGIN, F.col("origin") == _NEXT_ORIGIN
     per_product = examples.where(is_test | is_next).groupBy("sku").agg(
@@ -75,17 +79,19 @@ def _examples(sales: DataFrame) -> DataFrame:
 
 
 def _learned_before(examples: DataFrame, origin: int) -> Column:
-    """The forecast learned from the outcomes known at an origin; with too few of those, the last period's units."""
-    features = [F.col(name) for name in _FEATURES]
+    """The forecast learned from the outcomes known at an origin, however few: a Huber regression with a small ridge.
+
+    The spread of a count grows with the root of its level. An outcome further off than that pulls no harder for being
+    so, which keeps one freak order from bending the model of all products.
+    """
+    features = [F.col(name).cast("double") for name in _FEATURES]
     level = sum(features) / _LOOKBACK_PERIODS
-    # The variance of a count grows with its level, hence the weights. An outcome counts up to a few times the
-    # product's level, so that one freak order cannot bend the model for all products.
-    training = examples.where((F.col("origin") > origin) & (level > 0)).select(
-        feature_vector(features),
-        F.least("outcome", 4 * level + 10).alias("label"),
-        (1 / (level + 1)).alias("weight"),
-    )
-    if training.count() < _MIN_EXAMPLES:
-        return F.col("last_period").cast("double")
-    model = LinearRegression(weightCol="weight", fitIntercept=False, solver="normal").fit(training)
-    return F.greatest(linear_score(features, model.coefficients), F.lit(0.0))
+    training = examples.where((F.col("origin") > origin) & (level > 0))
+    products = (f"coalesce(sum(weight * {one} * {other}), 0)" for one in _FEATURES for other in (*_FEATURES, "outcome"))
+    moments, spread, coefficients = F.expr(f"array({', '.join(products)})"), F.sqrt(level + 1), _UNCHANGED
+    for _ in range(_REWEIGHTINGS):
+        error = F.abs(F.col("outcome") - linear_score(features, coefficients))
+        weighted = training.withColumn("weight", 1 / (spread * F.greatest(spread, error)))
+        sums = np.reshape(weighted.agg(moments).first()[0], (len(features), -1))
+        coefficients = np.linalg.solve(sums[:, :-1] + _RIDGE * np.eye(len(features)), sums[:, -1] + _RIDGE * _UNCHANGED)
+    return F.greatest(linear_score(features, coefficients), F.lit(0.0))

@@ -22,7 +22,7 @@ def demand_smoothing(star: Star, alphas: Sequence[float] = ALPHAS) -> DataFrame:
     Weeks are counted back from the last day with sales. A product's series is an array of its weeks with sales, so
     it is no longer than the calendar; the weeks between them are skipped in closed form.
     """
-    sales = star.reusable("fct_orders", "sku", "order_date", "quantity")
+    sales = star.daily_sales("quantity")
     series = (
         sales.withColumn("weeks_ago", F.floor(F.datediff(last_sale_day(sales), "order_date") / 7))
         .groupBy("sku", "weeks_ago")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+import operator
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from martwright.models import dimensions, facts, marts
 from martwright.models.staging import STAGING_MODELS
 from martwright.sources.tables import read_categories, read_raw
 from martwright.storage.scratch import materialize
-from martwright.storage.warehouse import Warehouse, grouped_by_month
+from martwright.storage.warehouse import MONTH_PARTITION, Warehouse, grouped_by_month
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,7 @@ def _sold_lines(star: Star) -> DataFrame:
 
 
 def _sku_velocity(star: Star) -> DataFrame:
-    sales = star.reusable("fct_orders", *marts.VELOCITY_INPUTS)
+    sales = star.daily_sales("quantity", "line_net_margin")
     return marts.mart_sku_velocity(star["dim_product"], sales, star["fct_inventory_snapshot"], star.lead_time_days)
 
 
@@ -113,7 +114,7 @@ class Star:
     @classmethod
     def in_warehouse(cls, warehouse: Warehouse, lead_time_days: int = LEAD_TIME_DAYS) -> Star:
         """The star schema as the daily refresh stores it."""
-        stored = {name: partial(warehouse.table, name) for name in (*ENTITIES, *MODELS)}
+        stored = {name: partial(warehouse.partitioned_table, name) for name in (*ENTITIES, *MODELS)}
         return cls(warehouse.spark, warehouse.lake.raw, warehouse.lake.categories, lead_time_days, stored)
 
     def with_lead_time(self, days: int) -> Star:
@@ -133,12 +134,28 @@ class Star:
 
         return Star(self.spark, known_then, self._stored[CATEGORIES], self.lead_time_days)
 
+    def during(self, first_day: date | None = None, last_day: date | None = None) -> Star:
+        """The facts of some days only, with marts computed from those. Stored facts skip their other months."""
+
+        def restricted(name: str) -> DataFrame:
+            rows = self._stored[name]() if name in self._stored else self[name]
+            for bound, within in ((first_day, operator.ge), (last_day, operator.le)):
+                if bound:
+                    rows = rows.where(within(F.col(MODELS[name].by_month_of), bound))
+                if bound and MONTH_PARTITION in rows.columns:
+                    rows = rows.where(within(F.col(MONTH_PARTITION), bound.replace(day=1)))
+            return rows
+
+        stored = {name: read for name, read in self._stored.items() if name not in LAYERS[-1]}
+        stored |= {name: partial(restricted, name) for name, model in MODELS.items() if model.by_month_of}
+        return Star(self.spark, self.raw, self._stored[CATEGORIES], self.lead_time_days, stored)
+
     def __getitem__(self, name: str) -> DataFrame:
         """A table, for a plan that reads it once."""
         if name not in TABLE_NAMES:
             raise LookupError(f"there is no table named {name!r}; choose from {', '.join(TABLE_NAMES)}")
         if name in self._stored:
-            return self._stored[name]()
+            return self._stored[name]().drop(MONTH_PARTITION)
         if name in STAGING_MODELS:
             return STAGING_MODELS[name](self[STAGING_MODELS[name].entity])
         if name not in self._plans:
@@ -149,10 +166,23 @@ class Star:
         """Some columns of a table, for a plan that reads them several times; if need be they are computed now, once."""
         if name in self._stored:
             return self[name].select(*columns)
-        if name not in self._copies or not set(columns) <= set(self._copies[name].columns):
+        if not self._is_copied(name, columns):
             self._copies[name] = materialize(self[name].select(*columns))
         return self._copies[name].select(*columns)
 
+    def daily_sales(self, *sums: str, by: Sequence[str] = ()) -> DataFrame:
+        """Like ``reusable``, for a plan that only adds up ``sums`` by ``sku``, ``order_date`` and ``by``.
+
+        Sales that have to be computed are summed that far before they are stored.
+        """
+        group = ("sku", "order_date", *by)
+        if "fct_orders" in self._stored or self._is_copied("fct_orders", (*group, *sums)):
+            return self.reusable("fct_orders", *group, *sums)
+        return materialize(self["fct_orders"].groupBy(*group).agg(*(F.sum(name).alias(name) for name in sums)))
+
+    def _is_copied(self, name: str, columns: Sequence[str]) -> bool:
+        return name in self._copies and set(columns) <= set(self._copies[name].columns)
+
     def store(self, warehouse: Warehouse, models: Collection[str] = MODELS) -> dict[str, DataFrame]:
         """Build models into the warehouse, each after those it reads, and from now on read them from there."""
         if unknown := sorted(set(models) - set(MODELS)):
@@ -160,7 +190,7 @@ class Star:
 
         def build(name: str) -> DataFrame:
             table = MODELS[name].store(self, warehouse, name)
-            self._stored[name] = partial(warehouse.table, name)
+            self._stored[name] = partial(warehouse.partitioned_table, name)
             return table
 
         tables: dict[str, DataFrame] = {}

@@ -24,30 +24,47 @@ def grouped_by_month(rows: DataFrame, day: str) -> DataFrame:
 
 
 class Warehouse:
-    """One catalog schema of external Parquet tables.
+    """One catalog schema of external tables, in a file format that Spark can partition, such as Parquet or ORC.
 
     Each table's folder receives its definition after its rows. So a later session can register the table again even
     without a lasting metastore, and a half-written table is never registered. Each ``Warehouse`` object looks at a
     table's folder once, so a long-lived reader takes a new one to see what another process has stored since.
     """
 
-    def __init__(self, lake: Lake, schema: str | None = None) -> None:
+    def __init__(
+        self,
+        lake: Lake,
+        schema: str | None = None,
+        catalog: str | None = None,
+        table_format: str = "parquet",
+        run: int | None = None,
+    ) -> None:
         self.lake = lake
         self.spark = lake.spark
-        self._registered: set[str] = set()
         self.schema = schema or f"martwright_{hashlib.sha256(lake.root.encode()).hexdigest()[:12]}"
-        if not re.fullmatch(r"\w+", self.schema, re.ASCII):
-            raise ValueError(f"a schema name may hold only letters, digits and underscores, not {self.schema!r}")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self.schema}` LOCATION {_quoted(self._folder())}")
+        self.run = run
+        self._catalog = catalog
+        self._format = table_format
+        self._registered: set[str] = set()
+        for name in filter(None, (self.schema, catalog, table_format)):
+            if not re.fullmatch(r"\w+", name, re.ASCII):
+                raise ValueError(f"a name may hold only letters, digits and underscores, not {name!r}")
+        own_schema = self.schema if run is None else f"{self.schema}_run{run}"
+        self._namespace = ".".join(f"`{name}`" for name in (catalog, own_schema) if name)
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._namespace} LOCATION {_quoted(self._folder())}")
 
     @classmethod
     def at(cls, spark: SparkSession, lake_dir: str | None = None, schema: str | None = None) -> Warehouse:
         """The warehouse of ``Lake.at(spark, lake_dir)``. By default each lake has a schema name of its own."""
         return cls(Lake.at(spark, lake_dir), schema)
 
+    def of_run(self, run: int) -> Warehouse:
+        """The schema and folder that one refresh builds in, so that it never touches the tables being served."""
+        return Warehouse(self.lake, self.schema, self._catalog, self._format, run)
+
     def full_name(self, name: str) -> str:
         """The name by which SQL reaches a table or view."""
-        return f"`{self.schema}`.`{name}`"
+        return f"{self._namespace}.`{name}`"
 
     def save(self, name: str, rows: DataFrame, by_month_of: str | None = None) -> DataFrame:
         """Create or replace a table and return it.
@@ -58,27 +75,33 @@ class Warehouse:
         if by_month_of:
             rows = rows.withColumn(MONTH_PARTITION, month_start(by_month_of))
         self._registered.discard(name)
-        writer = rows.write.format("parquet").mode("overwrite").partitionBy(*partitions)
+        writer = rows.write.format(self._format).mode("overwrite").partitionBy(*partitions)
         writer.options(path=self._folder(name), partitionOverwriteMode="static").saveAsTable(self.full_name(name))
-        definition = {"schema": rows.schema.jsonValue(), "partitions": partitions}
+        definition = {"schema": rows.schema.jsonValue(), "partitions": partitions, "format": self._format}
         files.write_json(self.spark, self._folder(name, _DEFINITION), definition)
         self._registered.add(name)
         return self.table(name)
 
-    def create_view(self, name: str, table: str, expressions: Sequence[str]) -> DataFrame:
-        """Create or replace a view that selects SQL expressions from one table, and return it."""
-        self._register(table)
-        select = f"SELECT {', '.join(expressions)} FROM {self.full_name(table)}"
+    def create_view(self, name: str, table: str, expressions: Sequence[str], home: Warehouse | None = None) -> None:
+        """Create or replace a view that selects SQL expressions from one table of this or another schema."""
+        select = f"SELECT {', '.join(expressions)} FROM {(home or self).registered_name(table)}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(name)} AS {select}")
-        return self.spark.table(self.full_name(name))
 
     def table(self, name: str) -> DataFrame:
         """A stored table, without its partition column."""
+        return self.partitioned_table(name).drop(MONTH_PARTITION)
+
+    def partitioned_table(self, name: str) -> DataFrame:
+        """A stored table with its partition column, if it has one."""
+        return self.spark.table(self.registered_name(name))
+
+    def registered_name(self, name: str) -> str:
+        """The ``full_name`` of a stored table, which the catalog knows from now on."""
         self._register(name)
-        return self.spark.table(self.full_name(name)).drop(MONTH_PARTITION)
+        return self.full_name(name)
 
     def _folder(self, *parts: str) -> str:
-        return self.lake.path("warehouse", *parts)
+        return self.lake.path("warehouse", *(() if self.run is None else (f"run-{self.run}",)), *parts)
 
     def _register(self, name: str) -> None:
         if name in self._registered:
@@ -89,8 +112,8 @@ class Warehouse:
         columns = StructType.fromJson(definition["schema"]).toNullable().toDDL()
         partitioning = f"PARTITIONED BY ({', '.join(definition['partitions'])})" if definition["partitions"] else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.full_name(name)} ({columns}) USING parquet {partitioning} "
-            f"LOCATION {_quoted(self._folder(name))}"
+            f"CREATE TABLE IF NOT EXISTS {self.full_name(name)} ({columns}) "
+            f"USING {definition.get('format', 'parquet')} {partitioning} LOCATION {_quoted(self._folder(name))}"
         )
         if partitioning:
             self.spark.sql(f"REPAIR TABLE {self.full_name(name)} SYNC PARTITIONS")

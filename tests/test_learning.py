@@ -15,7 +15,19 @@ from martwright.learning.forecast import demand_forecast
 from martwright.learning.segments import sku_segments
 from martwright.learning.smoothing import ALPHAS, demand_smoothing
 from martwright.learning.stockouts import stockout_prediction
-from tests.support import assert_rows, by, defined, line, order, product, read_table, rows_of, snapshot, write_tables
+from tests.support import (
+    assert_rows,
+    by,
+    day_of,
+    defined,
+    line,
+    order,
+    product,
+    read_table,
+    rows_of,
+    snapshot,
+    write_tables,
+)
 
 MODELS = [demand_smoothing, demand_forecast, stockout_prediction, sku_segments, category_suggestion]
 
@@ -166,3 +178,15 @@ def test_models_cope_with_odd_rows_a_single_row_and_none(spark, odd_star, one_sa
     assert_sound(rows_of(on_odd_rows))
     assert_sound(rows_of(getattr(queries, model.__name__)(spark, one_sale_dir)))
     assert on_nothing.isEmpty() and on_nothing.dtypes == on_odd_rows.dtypes
+
+
+def test_three_growing_products_are_enough_to_beat_the_baseline(spark, tmp_path):
+    weeks = range(40)
+    data = write_tables(
+        tmp_path,
+        products=map(product, "123"),
+        orders=[order(str(week), day_of(7 * week)) for week in weeks],
+        order_items=[line(str(week), sku, str(10 + int(sku) * week)) for week in weeks for sku in "123"],
+    )
+    for row in queries.demand_forecast(spark, data).collect():
+        assert abs(row.test_forecast - row.actual_units) < abs(row.baseline_units - row.actual_units) / 2
