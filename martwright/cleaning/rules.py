@@ -37,13 +37,18 @@ class Requirement:
 
 @dataclass(frozen=True)
 class CleaningRule:
-    """The cleaning of one entity. Columns without a parser pass unchanged."""
+    """The cleaning of one entity. Columns without a parser pass unchanged.
+
+    An attribute in ``read_alone`` is settled by an aggregate of its own, so that a plan which needs no later
+    attribute does not read those.
+    """
 
     entity: str
     key: tuple[str, ...]
     parsers: Mapping[str, Callable[[Column], Column]]
     requirements: Mapping[str, Requirement]
     derived: Mapping[str, str] = field(default_factory=dict)
+    read_alone: tuple[str, ...] = ()
 
     @property
     def attributes(self) -> tuple[str, ...]:
@@ -78,7 +83,10 @@ class CleaningRule:
 
     def clean(self, raw: DataFrame, **measures: Column) -> DataFrame:
         """The winning valid row of each key. Invalid rows go first, so they never displace a valid one."""
-        winners = keep_greatest(self.valid(raw).drop(*self.derived), self.key, self.precedence, **measures)
+        leading = {name: self.precedence[: self.precedence.index(name) + 1] for name in self.read_alone}
+        alone = {f"_{name}": F.max(F.struct(*columns))[name] for name, columns in leading.items()}
+        winners = keep_greatest(self.valid(raw).drop(*self.derived), self.key, self.precedence, **alone, **measures)
+        winners = winners.drop(*leading).withColumnsRenamed(dict(zip(alone, leading, strict=True)))
         derived = (F.expr(sql).alias(name) for name, sql in self.derived.items())
         return winners.select(*SOURCE_COLUMNS[self.entity], *derived, *LINEAGE, *measures)
 
@@ -102,6 +110,7 @@ PRODUCTS = CleaningRule(
     key=("sku",),
     parsers={"sku": F.trim, "msrp": parsing.parse_money, "unit_cost": parsing.parse_money},
     requirements={"sku": Requirement("sku_missing"), "msrp": Requirement("msrp_unreadable", "msrp_not_positive")},
+    read_alone=("category",),
 )
 
 ORDERS = CleaningRule(

@@ -31,7 +31,7 @@ class MergedTables:
             lake.spark,
             lake.path(INCREMENTAL, "daily_sales"),
             source=self._fact.table,
-            group=["sku", "order_date"],
+            group=["order_date", "sku"],
             sums={"quantity": "bigint", "line_net_margin": "decimal(38,2)"},
         )
 

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.operators.bloom import sift
 from martwright.operators.frames import overall
 
 _SECONDS_PER_DAY = 86400
@@ -63,20 +62,14 @@ def join_version_at(
     return lookup(placed, listed, [on, "_period"]).where(has_begun & still_holds).drop("_period", "_from", "_until")
 
 
-def with_keys(rows: DataFrame, keys: DataFrame, sift_first: bool = False) -> DataFrame:
-    """The rows that agree with some row of ``keys`` in all of its columns; null matches null.
-
-    ``sift_first`` keeps most other rows out of the shuffle, which pays off when the rows far outnumber the keys.
-    """
-    return _filter_by_keys(sift(rows, keys).candidates if sift_first else rows, keys, "left_semi")
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``keys`` in all of its columns; null matches null."""
+    return _filter_by_keys(rows, keys, "left_semi")
 
 
-def without_keys(rows: DataFrame, keys: DataFrame, sift_first: bool = False) -> DataFrame:
-    """The rows that ``with_keys`` leaves out. With ``sift_first`` they are read twice rather than shuffled."""
-    if not sift_first:
-        return _filter_by_keys(rows, keys, "left_anti")
-    sifted = sift(rows, keys)
-    return sifted.others.unionByName(_filter_by_keys(sifted.candidates, keys, "left_anti"))
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``with_keys`` leaves out."""
+    return _filter_by_keys(rows, keys, "left_anti")
 
 
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

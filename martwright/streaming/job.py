@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from martwright.entities import raw_schema
+from martwright.session import overridden
 from martwright.sources.tables import raw_path
 from martwright.storage import files
 from martwright.storage.keyed import KeyedTable
 from martwright.storage.lake import Lake
+from martwright.storage.scratch import staged
 
 # State grows with the number of keys, so it is kept on disk, and each batch uploads only its changes.
 _STATE_SETTINGS = {
@@ -51,7 +52,9 @@ class StreamJob(ABC):
         """Start the queries, to look for files at an interval such as '1 minute' or, by default, until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writers = self.writers()
-        with _unless_configured(self.spark, _STATE_SETTINGS):
+        left_open = {name: value for name, value in _STATE_SETTINGS.items() if self.spark.conf.get(name, None) is None}
+        # A query keeps the settings that it was started under.
+        with overridden(self.spark, left_open):
             return [
                 writer.option("checkpointLocation", self.path("checkpoints", name)).trigger(**trigger).start()
                 for name, writer in writers.items()
@@ -67,6 +70,10 @@ class StreamJob(ABC):
         finally:
             for query in queries:
                 query.stop()
+        return self.conclude()
+
+    def conclude(self) -> DataFrame:
+        """Do whatever has waited for the job to catch up, and return the result."""
         return self.result()
 
     def path(self, *parts: str) -> str:
@@ -98,21 +105,9 @@ def upserts_into(table: KeyedTable, aggregate: DataFrame, then: Callable[[], Non
     def store(changed: DataFrame, _batch_id: int) -> None:
         # A repeated batch is stored again rather than skipped: it has the same rows, and its state commits only
         # when they are read.
-        table.upsert(table.version() + 1, changed)
+        with staged(changed) as rows:
+            table.upsert(table.version() + 1, rows)
         if then:
             then()
 
     return each_batch(aggregate, store).outputMode("update")
-
-
-@contextmanager
-def _unless_configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open. A query keeps the settings that it was started under."""
-    applied = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in applied:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in applied:
-            spark.conf.unset(name)

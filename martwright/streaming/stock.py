@@ -12,7 +12,7 @@ from martwright.cleaning.rules import INVENTORY
 from martwright.incremental.clean_table import CleanTable
 from martwright.models.facts import below_reorder_point
 from martwright.operators.dedup import keep_greatest
-from martwright.operators.frames import overall, stacked
+from martwright.operators.frames import stacked
 from martwright.storage.keyed import KeyedTable
 from martwright.storage.scratch import staged
 from martwright.streaming.job import StreamJob, each_batch, upserts_into
@@ -61,7 +61,7 @@ def reorder_alerts(snapshots: DataFrame) -> DataFrame:
 class ReorderAlerts(StreamJob):
     """Keeps ``reorder_alerts`` current. A late count can add, move or withdraw an alert.
 
-    A product's alerts are worked out again only from its earliest changed day, so older counts are never shuffled.
+    A product's alerts are worked out again only from its earliest changed day, so older counts are never read.
     Whatever had been cleared before that day is final.
     """
 
@@ -73,7 +73,8 @@ class ReorderAlerts(StreamJob):
 
     @cached_property
     def _alerts(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.path("alerts"), ["sku", "alert_date"], _ALERT_SCHEMA)
+        key = ["sku", "alert_date"]
+        return KeyedTable(self.spark, self.path("alerts"), key, _ALERT_SCHEMA, sorted_by="cleared_date")
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"alerts": each_batch(self.raw_stream("inventory_snapshots"), self._apply)}
@@ -88,11 +89,14 @@ class ReorderAlerts(StreamJob):
             self._rework(version, changed)
 
     def _rework(self, version: int, changed: DataFrame) -> None:
-        since, day = F.col("since"), F.col("snapshot_date")
-        unsettled = self._alerts.read().join(changed, "sku").where(F.coalesce("cleared_date", since) >= since)
+        since, day, cleared = F.col("since"), F.col("snapshot_date"), F.col("cleared_date")
+        # As a constant, unlike a subquery, the day lets both scans skip what is older.
+        earliest = F.lit(changed.agg(F.min(since)).first()[0])
+        lately = self._alerts.read().where(cleared.isNull() | (cleared >= earliest))
+        unsettled = lately.join(changed, "sku").where(F.coalesce(cleared, since) >= since)
         # An alert that was open on the first changed day stands in for all the low counts before that day.
         still_low = unsettled.withColumnRenamed("alert_date", "snapshot_date").where(day < since)
-        recent = self._snapshots.read().where(day >= overall(changed, F.min(since)))
+        recent = self._snapshots.read().where(day >= earliest)
         counts = stacked([still_low, recent.join(changed, "sku").where(day >= since)])
         self._alerts.replace(version, unsettled, reorder_alerts(counts))
 

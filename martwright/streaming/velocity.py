@@ -16,7 +16,7 @@ from martwright.models.dimensions import dim_channel
 from martwright.models.facts import fct_orders
 from martwright.models.staging import stg_order_items
 from martwright.models.star import Star
-from martwright.operators.bloom import sift
+from martwright.operators.key_ranges import near_keys
 from martwright.storage.lake import Lake
 from martwright.storage.scratch import staged
 from martwright.storage.versions import Versions
@@ -48,7 +48,7 @@ class SkuVelocity(StreamJob):
         star = Star.over_extracts(self.spark, self.data_dir)
         plans = {
             "products": star["dim_product"],
-            "orders": star["stg_orders"],
+            "orders": star["stg_orders"].orderBy("order_id"),
             "stock": marts.latest_stock(star["stg_inventory"]),
         }
 
@@ -70,7 +70,7 @@ class SkuVelocity(StreamJob):
     def _apply(self, new_lines: DataFrame, batch_id: int) -> None:
         # Staging consumes the whole batch, which its state needs in order to commit, even if no order matches.
         with staged(new_lines) as lines:
-            orders = sift(self._fixed["orders"], lines.select("order_id")).candidates
+            orders = self._fixed["orders"].where(near_keys(lines, "order_id"))
             sold = fct_orders(lines, orders, self._fixed["products"], dim_channel(self.spark))
             self._totals.write(batch_id, _carried_forward(self._totals.latest(before=batch_id), sold))
         self._marts.write(batch_id, self._mart())

@@ -10,13 +10,13 @@ import pytest
 from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
-from martwright.operators.bloom import sift
 from martwright.operators.changes import label_changes
 from martwright.operators.dedup import keep_greatest
 from martwright.operators.frames import query_tables, small_frame
 from martwright.operators.graph import NotConverged, connected_components, page_rank
 from martwright.operators.itemsets import Cooccurrence, frequent_itemsets
 from martwright.operators.joins import join_version_at, lookup, with_keys, without_keys
+from martwright.operators.key_ranges import near_keys
 from martwright.operators.ranking import exact_median, top_per_group, with_running_total
 from tests.support import assert_rows, run_at
 
@@ -45,13 +45,12 @@ def test_lookup_refuses_keys_that_would_hash_differently(spark):
         lookup(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), "id")
 
 
-@pytest.mark.parametrize(("words", "most_candidates"), [(1, 20_000), (100, 800), (2**22, 400)])
-def test_sifting_keeps_every_wanted_row_and_few_others(spark, words, most_candidates):
-    rows = spark.range(20_000).selectExpr("id", "string(nullif(id, 0)) AS key", "id % 7 AS part")
-    sifted = sift(rows, rows.where("id % 50 = 0").select("key", "part"), words)
-    candidates, others = ([row.id for row in side.collect()] for side in sifted)
-    assert set(range(0, 20_000, 50)) <= set(candidates) and len(candidates) <= most_candidates
-    assert sorted(candidates + others) == list(range(20_000))
+@pytest.mark.parametrize("key", ["md5(string(id))", "id - 500", "date_from_unix_date(int(id))", "nullif(id, 0)"])
+def test_key_ranges_cover_every_key(spark, key):
+    rows = spark.range(5000).selectExpr("id", f"{key} AS key")
+    near = near_keys(rows.where("id % 3 = 0"), "key")
+    assert rows.where(near.isNull() | ~near).where("id % 3 = 0").isEmpty()
+    assert rows.where(near_keys(rows.limit(0), "key")).isEmpty()
 
 
 def test_sql_reads_named_tables_and_cannot_change_anything(spark):
@@ -64,12 +63,11 @@ def test_sql_reads_named_tables_and_cannot_change_anything(spark):
         query_tables(tables, "SELECT * FROM few")
 
 
-@pytest.mark.parametrize("sift_first", [False, True])
-def test_key_filters_treat_null_as_a_value(spark, sift_first):
+def test_key_filters_treat_null_as_a_value(spark):
     rows = small_frame(spark, [("a", 1), (None, 2), ("", 3)], "key string, n int")
     keys = small_frame(spark, [(None,), ("a",), ("a",)], "key string")
-    assert tuples(with_keys(rows, keys, sift_first)) == Counter([("a", 1), (None, 2)])
-    assert tuples(without_keys(rows, keys, sift_first)) == Counter([("", 3)])
+    assert tuples(with_keys(rows, keys)) == Counter([("a", 1), (None, 2)])
+    assert tuples(without_keys(rows, keys)) == Counter([("", 3)])
 
 
 def test_version_join_finds_the_version_in_force(spark):

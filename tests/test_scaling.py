@@ -3,16 +3,18 @@
 import io
 import re
 from contextlib import redirect_stdout
+from datetime import date
 
 import pytest
 
 from martwright.cleaning.rules import ORDER_ITEMS
+from martwright.incremental.order_fact import FACT_INPUTS, OrderFact
 from martwright.models.star import Star
 from martwright.reports.assortment import sku_abc_classes
 from martwright.reports.dashboard import category_revenue
 from martwright.reports.margins import discount_band_margin
+from martwright.session import overridden
 from martwright.storage import keyed
-from tests.support import settings
 
 # Thresholds at which a few megabytes behave as terabytes do under the defaults.
 AS_IF_HUGE = {
@@ -66,7 +68,7 @@ def lopsided_star(spark):
 
 
 def test_both_joins_of_the_fact_split_their_hot_key(spark, lopsided_star):
-    with settings(spark, AS_IF_HUGE):
+    with overridden(spark, AS_IF_HUGE):
         revenue = lopsided_star["fct_orders"].groupBy("sku").sum("quantity", "line_gross")
         plan = final_plan(revenue)
     assert len(re.findall(r"Join\(skew=true\)", plan)) == 2
@@ -74,7 +76,7 @@ def test_both_joins_of_the_fact_split_their_hot_key(spark, lopsided_star):
 
 
 def test_a_further_join_to_the_products_does_not_undo_the_split(spark, lopsided_star):
-    with settings(spark, AS_IF_HUGE):
+    with overridden(spark, AS_IF_HUGE):
         assert len(re.findall(r"Join\(skew=true\)", final_plan(discount_band_margin(lopsided_star)))) == 2
 
 
@@ -96,18 +98,54 @@ def test_a_report_on_the_warehouse_reads_only_its_columns(odd_star):
     assert re.findall(r"ReadSchema: (\S+)", plan) == ["struct<category:string,line_gross:decimal(23,2)>"]
 
 
-def test_a_month_of_a_fact_is_read_without_the_others(spark, odd_warehouse):
-    month = spark.table(odd_warehouse.full_name("fct_orders")).where("month_start = DATE '2026-02-01'")
-    assert re.search(r"PartitionFilters: \[[^]]*month_start#\d+ = 2026-02-01", final_plan(month))
+def test_a_report_on_extracts_skips_the_titles(spark, small_dir):
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "title" not in final_plan(category_revenue(Star.over_extracts(spark, small_dir)))
+
+
+def test_sales_are_summed_by_day_before_they_are_copied(lopsided_star):
+    assert lopsided_star.daily_sales("quantity").count() == 5000
+
+
+def test_some_days_of_a_fact_are_read_without_the_other_months(spark, odd_star):
+    days = odd_star.during(date(2026, 2, 10), date(2026, 2, 20))["fct_orders"]
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert re.search(r"PartitionFilters: \[[^]]*>= 2026-02-01[^]]*<= 2026-02-01", final_plan(days))
+    assert 0 < days.count() == odd_star["fct_orders"].where("order_date BETWEEN '2026-02-10' AND '2026-02-20'").count()
+
+
+def test_a_lookup_scans_no_more_in_a_history_ten_times_as_long(spark, tmp_path):
+    def ids(first, last):
+        return spark.range(first, last).selectExpr("format_string('%s-%09d', chr(65 + id % 5), id) AS order_id")
+
+    def scanned_rows(history):
+        table = keyed.KeyedTable(spark, str(tmp_path / str(history)), ["order_id"], "order_id string")
+        table.upsert(0, ids(0, history))
+        found = table.read(keys=ids(history - 500, history + 500))
+        assert len(found.collect()) == 500
+        leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
+        return leaves.head().metrics().apply("numOutputRows").value()
+
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false", "parquet.page.row.count.limit": "200"}):
+        assert max(scanned_rows(30_000), scanned_rows(300_000)) <= 3000
+
+
+def test_a_new_cost_of_a_bestseller_is_restated_by_many_tasks(spark, tmp_path, lopsided_star):
+    fact = OrderFact(spark, str(tmp_path))
+    revised = lopsided_star.raw("products").where("sku = '0'").replace("4", "5", "unit_cost")
+    with overridden(spark, AS_IF_HUGE):
+        start = fact.apply({entity: lopsided_star.raw(entity) for entity in FACT_INPUTS})
+        assert "Join(skew=true)" in final_plan(fact.lines.read(keys=revised.select("sku")))
+    fact.apply({"products": revised})
+    assert fact.table.upserted(start).groupBy("sku", "line_cost").count().collect() == [("0", 5, 30012)]
 
 
 @pytest.mark.parametrize("whole", [False, True])
-def test_a_large_keyed_table_is_filtered_before_it_is_shuffled(spark, tmp_path, monkeypatch, whole):
-    monkeypatch.setattr(keyed, "SIFT_FROM_BYTES", 0)
+def test_a_large_keyed_table_is_filtered_before_it_is_shuffled(spark, tmp_path, whole):
     table = keyed.KeyedTable(spark, str(tmp_path), ["id"], "id bigint")
     table.upsert(0, spark.range(50_000))
     table.upsert(1, spark.range(49_990, 50_010))
-    with settings(spark, AS_IF_HUGE):
+    with overridden(spark, AS_IF_HUGE):
         rows = table.read(keys=None if whole else spark.range(49_900, 50_100))
         assert len(rows.collect()) == (50_010 if whole else 110)
     assert 0 < max(shuffled_rows(rows)) <= 200

@@ -10,7 +10,7 @@ from urllib.parse import urlparse
 import pytest
 
 from martwright.operators.frames import small_frame
-from martwright.storage import files, keyed, scratch
+from martwright.storage import files, scratch
 from martwright.storage.keyed import KeyedTable
 from martwright.storage.warehouse import Warehouse
 
@@ -65,11 +65,7 @@ def test_a_reader_sees_a_table_that_was_replaced_through_another_catalog(spark,
         assert sorted(row.day for row in reader.table("counts").collect()) == days
 
 
-@pytest.mark.parametrize("sift_from_bytes", [keyed.SIFT_FROM_BYTES, 0])
-def test_a_keyed_table_follows_a_dictionary_through_updates_and_snapshots(
-    spark, tmp_path, tmp_path_factory, monkeypatch, sift_from_bytes
-):
-    monkeypatch.setattr(keyed, "SIFT_FROM_BYTES", sift_from_bytes)
+def test_a_keyed_table_follows_a_dictionary_through_updates_and_snapshots(spark, tmp_path, tmp_path_factory):
     chance, keys = random.Random(6), [None, "", *"abcdef"]
     table = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA, snapshot_every=3)
     assert (table.version(), content(table.read())) == (-1, {})
