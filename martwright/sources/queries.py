@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.entities import ENTITIES
+from martwright.operators.frames import stacked
+from martwright.sources.api_pages import read_api_pages
 from martwright.sources.csv_exports import check_folders, read_csv_exports, read_export_files, repeated_files
-from martwright.sources.landing import control_totals, land, landed_records
+from martwright.sources.landing import SET_ASIDE, control_totals, land, landed_records
 from martwright.sources.registry import source_reader
 from martwright.storage.lake import Lake
 
@@ -29,6 +31,13 @@ def land_csv_exports(spark: SparkSession, data_dir: str, lake_dir: str | None =
     return landed_records(land(Lake.at(spark, lake_dir), read_csv_exports(spark, data_dir)), ENTITIES, "file_id")
 
 
+def land_api_extracts(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Land the saved API pages. Returns every header and line, and as entity ``set_aside`` what could not be read."""
+    landed = land(Lake.at(spark, lake_dir), read_api_pages(spark, data_dir))
+    unread = landed[SET_ASIDE].withColumn("entity", F.lit(SET_ASIDE))
+    return stacked([landed_records(landed, ("orders", "order_items"), "page_id"), unread])
+
+
 def export_folder_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing files, drifted headers and ragged records in each folder of CSV exports."""
     return check_folders(read_export_files(spark, data_dir))

@@ -18,6 +18,9 @@ LISTS = "lists"
 QUALITY = "quality"
 INCREMENTAL = "incremental"
 
+# The batch of the raw layer that a refresh lands. Those of a stream have numbers.
+FULL_LANDING = "full"
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -44,8 +47,13 @@ class Lake:
         """``write`` several folders of a layer side by side."""
         return for_each(self.spark, tables, lambda name: self.write(layer, name, tables[name]))
 
+    def write_raw(self, tables: Mapping[str, DataFrame], batch: int | str = FULL_LANDING) -> dict[str, DataFrame]:
+        """Replace one batch of the raw layer. Each has its own subfolders, so none hides or erases another."""
+        stored = self.write_all(RAW, {f"{name}/batch={batch}": rows for name, rows in tables.items()})
+        return dict(zip(tables, stored.values(), strict=True))
+
     def raw(self, entity: str) -> DataFrame:
-        """An entity as it was landed, whether by one run or by the batches of a stream."""
+        """An entity as it was landed: the last full landing together with all batches of a stream."""
         landed = self.spark.read.schema(raw_schema(entity)).parquet(self.path(RAW, entity))
         return landed.select(*SOURCE_COLUMNS[entity], *LINEAGE)
 
