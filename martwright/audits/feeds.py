@@ -18,7 +18,9 @@ _FEED = ("entity", "feed")
 
 
 def feed_stalls(star: Star, shortfall_factor: int = 5) -> DataFrame:
-    """Each run of days on which a feed delivered under one ``shortfall_factor``-th of its median daily rows.
+    """Each run of days on which a feed delivered under one ``shortfall_factor``-th of its usual daily rows.
+
+    Usual is the median of the days with any delivery, so a feed is reported however long it has been dead.
 
     Orders have one feed per marketplace; lines and stock counts have one per connector. Products are sent only when
     they change, so they have none. A stall ``is_open`` if it lasts until the latest run of any feed.
@@ -31,7 +33,7 @@ def feed_stalls(star: Star, shortfall_factor: int = 5) -> DataFrame:
         .withColumn("quiet_until", F.coalesce(F.date_sub("next_delivery", 1), last_run))
         .withColumn("day", F.explode(F.sequence("delivered_on", "quiet_until")))
         .withColumn("rows", F.when(day == F.col("delivered_on"), F.col("count")).otherwise(0))
-        .withColumn("usual_rows", F.median("rows").over(feed))
+        .withColumn("usual_rows", F.median(F.nullif("rows", F.lit(0))).over(feed))
     )
     return (
         every_day.where(F.col("rows") * shortfall_factor < F.col("usual_rows"))

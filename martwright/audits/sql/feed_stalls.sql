@@ -7,7 +7,7 @@ WITH arrivals (entity, feed, day) AS (
     FROM arrivals GROUP BY entity, feed
 ), daily AS (
     SELECT entity, feed, c.day, count(a.day) AS delivered,
-        median(count(a.day)::DOUBLE) OVER (PARTITION BY entity, feed) AS usual
+        median(nullif(count(a.day), 0)::DOUBLE) OVER (PARTITION BY entity, feed) AS usual
     FROM calendar c LEFT JOIN arrivals a USING (entity, feed, day) GROUP BY entity, feed, c.day
 ), numbered AS (
     SELECT *, count(*) FILTER (delivered * 5 >= usual) OVER (PARTITION BY entity, feed ORDER BY day) AS good_days

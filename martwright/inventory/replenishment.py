@@ -98,30 +98,44 @@ def safety_stock(star: Star, service_level: float = 0.95, history_days: int = 91
 
     The plain policy covers only average demand, so about every second lead time outsells it. This adds the normal
     approximation's allowance for how much daily sales varied in the last ``history_days``, days without sales included.
+    Only ``days_on_sale`` count: none before a product's first sale or stock count, or before the shop's first sale.
     """
     if not 0.5 <= service_level < 1:
         raise ValueError(f"the service level must lie in [0.5, 1), not {service_level}")
-    sales = star.reusable("fct_orders", "sku", "order_date", "quantity")
-    recent = sales.where(F.col("order_date") > F.date_sub(last_sale_day(sales), history_days))
+    sales = star.daily_sales("quantity")
+    is_recent = F.col("age_days") < history_days
     sums = (
-        daily_units(recent)
+        daily_units(sales)
+        .withColumn("age_days", F.datediff(last_sale_day(sales), "order_date"))
         .groupBy("sku")
-        .agg(F.sum("units").alias("sum"), F.sum(F.pow("units", 2)).alias("squares"))
+        .agg(
+            F.min("order_date").alias("first_sale"),
+            total("units", where=is_recent).alias("sum"),
+            total(F.pow("units", 2), where=is_recent).alias("squares"),
+        )
+    )
+    stock = star["fct_inventory_snapshot"].groupBy("sku").agg(
+        F.min("snapshot_date").alias("first_count"),
+        F.max_by("reorder_point", "snapshot_date").alias("warehouse_reorder_point"),
     )
-    units = or_zero("sum")
-    deviation = F.sqrt(F.greatest(history_days * or_zero("squares") - F.pow(units, 2), F.lit(0))) / history_days
+    launch = F.greatest(F.least("first_sale", "first_count"), overall(sales, F.min("order_date")))
+    days_on_sale = F.least(F.greatest(F.datediff(last_sale_day(sales), launch) + 1, F.lit(1)), F.lit(history_days))
+    units, days = or_zero("sum"), F.col("days_on_sale")
+    deviation = F.sqrt(F.greatest(days * or_zero("squares") - F.pow(units, 2), F.lit(0))) / days
     safety_units = F.ceil(NormalDist().inv_cdf(service_level) * deviation * star.lead_time_days**0.5)
     return (
         star["dim_product"]
         .join(sums, "sku", "left")
-        .join(latest_stock(star["fct_inventory_snapshot"]), "sku", "left")
+        .join(stock, "sku", "left")
+        .withColumn("days_on_sale", days_on_sale)
         .select(
             "sku",
-            (units / history_days).alias("avg_daily_units"),
+            days,
+            (units / days).alias("avg_daily_units"),
             deviation.alias("daily_deviation"),
             safety_units.alias("safety_units"),
-            (F.ceil(units * star.lead_time_days / history_days) + safety_units).alias("reorder_point"),
-            F.col("reorder_point").alias("warehouse_reorder_point"),
+            (F.ceil(units * star.lead_time_days / days) + safety_units).alias("reorder_point"),
+            "warehouse_reorder_point",
         )
     )
 

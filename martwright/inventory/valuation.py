@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from martwright.business import LONG_WINDOW_DAYS
 from martwright.functions.amounts import ratio, total
 from martwright.functions.dates import month_start, year_month
-from martwright.inventory.timeline import count_intervals, counted
+from martwright.inventory.timeline import COUNT_COLUMNS, by_day, counted, with_units_sold
 from martwright.models.marts import last_sale_day, latest_stock
 from martwright.models.star import Star
+from martwright.operators.frames import overall
 from martwright.storage.scratch import materialize
 
 
@@ -63,35 +64,44 @@ def dead_stock(star: Star) -> DataFrame:
 
 
 def stock_aging(star: Star, period_days: int = LONG_WINDOW_DAYS) -> DataFrame:
-    """Each product's last counted stock by age: ``fresh`` under one period, ``aging`` under two, and ``old``.
+    """Each product's last counted stock by age: ``fresh`` under one period, ``aging`` under two, ``old`` or unknown.
 
     Goods leave first in, first out, so what remains is what was received last. Receipts are inferred from successive
-    counts, so a product needs two of those, and what it already had at its first is taken as old.
+    counts. A product that was neither counted nor sold at the start received its opening stock at its first count. Any
+    other opening stock is old once that count is, and until then of unknown age.
     """
-    age, receipt = F.col("age_days"), F.greatest("residual", F.lit(0))
+    stock = counted(star.reusable("fct_inventory_snapshot", *COUNT_COLUMNS))
+    age, on_hand, day = F.col("age_days"), F.col("on_hand_units"), F.col("snapshot_date")
+    is_launch = (day > overall(stock, F.min(day))) & (F.col("sold") == F.col("sold_that_day"))
+    supplied = on_hand + F.col("sold")
+    supplied_before = F.coalesce(F.lag(supplied).over(by_day()), F.when(F.col("is_launch"), 0), supplied)
     products = (
-        count_intervals(star)
-        .withColumn("age_days", F.datediff(F.max("snapshot_date").over(Window.partitionBy("sku")), "snapshot_date"))
+        with_units_sold(stock, star["fct_orders"], sold=None, sold_that_day=1)
+        .withColumn("is_launch", is_launch)
+        .withColumn("receipt", F.greatest(supplied - supplied_before, F.lit(0)))
+        .withColumn("age_days", F.datediff(F.max(day).over(Window.partitionBy("sku")), day))
         .groupBy("sku")
         .agg(
-            F.max("snapshot_date").alias("snapshot_date"),
-            F.max_by("on_hand_units", "snapshot_date").alias("on_hand_units"),
-            total(receipt, where=age < period_days).alias("in_one_period"),
-            total(receipt, where=age < 2 * period_days).alias("in_two_periods"),
+            F.max(day).alias("snapshot_date"),
+            F.max_by(on_hand, day).alias("on_hand_units"),
+            total("receipt", where=age < period_days).alias("in_one_period"),
+            total("receipt", where=age < 2 * period_days).alias("in_two_periods"),
+            (F.max(age) >= 2 * period_days).alias("is_long_counted"),
         )
     )
-    on_hand = F.col("on_hand_units")
     fresh, not_old = F.least(on_hand, "in_one_period"), F.least(on_hand, "in_two_periods")
+    old = F.when(F.col("is_long_counted"), on_hand - not_old).otherwise(0)
     return (
         products.where(on_hand > 0)
         .join(star["dim_product"], "sku")
         .select(
             "sku",
-            "snapshot_date",
+            day,
             on_hand,
             fresh.alias("fresh_units"),
             (not_old - fresh).alias("aging_units"),
-            (on_hand - not_old).alias("old_units"),
-            ((on_hand - not_old) * F.col("unit_cost")).alias("old_stock_value"),
+            old.alias("old_units"),
+            (on_hand - not_old - old).alias("undated_units"),
+            (old * F.col("unit_cost")).alias("old_stock_value"),
         )
     )

@@ -24,7 +24,7 @@ def fct_orders(lines: DataFrame, orders: DataFrame, products: DataFrame, channel
     return with_key_and_amounts(sold_lines(lines, orders, products, channels))
 
 
-def with_key_and_amounts(sold: DataFrame) -> DataFrame:
+def with_key_and_amounts(sold: DataFrame, *carried: str) -> DataFrame:
     """The fact's columns for some ``sold_lines``. They triple the size of a row, so they are added after any shuffle.
 
     The margin is rounded from the unrounded fee, so the three amounts may miss the revenue by a cent.
@@ -48,6 +48,7 @@ def with_key_and_amounts(sold: DataFrame) -> DataFrame:
         F.round(exact_fee, 2).alias("channel_fee"),
         cost.alias("line_cost"),
         F.round(gross - exact_fee - cost, 2).alias("line_net_margin"),
+        *carried,
     )
 
 

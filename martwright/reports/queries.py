@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.models.star import Star
 from martwright.operators.frames import published
-from martwright.reports import assortment, dashboard, estimates, margins, trends
+from martwright.reports import assortment, dashboard, estimates, margins, restatements, trends
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,3 +104,8 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def approx_bestsellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products with a large share of all units in the raw lines."""
     return published(estimates.approx_bestsellers(Star.over_extracts(spark, data_dir)))
+
+
+def replay_month_end_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's monthly results as they were known at every month's end, to audit later restatements."""
+    return published(restatements.replay_month_end_reports(Star.over_extracts(spark, data_dir)))

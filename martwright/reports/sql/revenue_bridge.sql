@@ -16,5 +16,5 @@ SELECT left(month::VARCHAR, 7) AS year_month, channel,
     coalesce(sum(cents - old_cents - volume), 0) / 100 AS price_effect,
     coalesce(sum(cents) FILTER (old_cents IS NULL), 0) / 100 AS gained,
     coalesce(-sum(old_cents) FILTER (cents IS NULL), 0) / 100 AS lost,
-    sum(cents) / 100 AS gross_revenue
-FROM compared GROUP BY ALL HAVING count(cents) > 0
+    coalesce(sum(cents), 0) / 100 AS gross_revenue
+FROM compared WHERE month <= (SELECT max(month) FROM monthly) GROUP BY ALL

@@ -12,6 +12,7 @@ from martwright.functions.amounts import or_zero, ratio, rounded_ratio, total
 from martwright.functions.dates import month_start, year_month
 from martwright.models.dimensions import dim_date
 from martwright.models.star import Star
+from martwright.operators.frames import overall
 from martwright.storage.scratch import materialize
 
 
@@ -70,12 +71,14 @@ def category_seasonality(star: Star) -> DataFrame:
 
 
 def revenue_bridge(star: Star) -> DataFrame:
-    """Per channel and month with sales: the change in revenue since the month before, split into four causes.
+    """Per channel and month: the change in revenue since the month before, split into four causes.
+
+    A month in which a channel falls to nothing has its row too, so the rows of a channel add up to its latest month.
 
     Products that sold in only one of the two months are ``gained`` or ``lost``. For the others, ``volume_effect`` is
     the change in units at the earlier average price, and ``price_effect`` is the rest. The four add up to the cent.
     """
-    monthly = (
+    monthly = materialize(
         star["fct_orders"]
         .groupBy("channel", "sku", month_start("order_date").alias("month"))
         .agg(F.sum("quantity").alias("units"), F.sum("line_gross").alias("revenue"))
@@ -95,7 +98,8 @@ def revenue_bridge(star: Star) -> DataFrame:
     volume = rounded_ratio((F.col("units") - F.col("units_before")) * before, "units_before", 2).cast("decimal(32,2)")
     continued = (revenue > 0) & (before > 0)
     return (
-        side_by_side.groupBy(year_month("month").alias("year_month"), "channel")
+        side_by_side.where(F.col("month") <= overall(monthly, F.max("month")))
+        .groupBy(year_month("month").alias("year_month"), "channel")
         .agg(
             F.sum(before).alias("previous_revenue"),
             total(volume, where=continued).alias("volume_effect"),
@@ -104,7 +108,6 @@ def revenue_bridge(star: Star) -> DataFrame:
             total(-before, where=~continued).alias("lost"),
             F.sum(revenue).alias("gross_revenue"),
         )
-        .where(F.col("gross_revenue") > 0)
     )
 
 

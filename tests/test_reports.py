@@ -77,7 +77,7 @@ def test_the_oldest_stock_is_sold_first(spark, tmp_path):
         order_items=[line("O", "A", "25")],
         inventory_snapshots=[snapshot(day_of(day), "A", units) for day, units in {0: "30", 10: "50", 50: "33"}.items()],
     )
-    assert stock_aging(spark, data).collect() == [("A", day_of(50), 33, 8, 20, 5, 10.0)]
+    assert stock_aging(spark, data).collect() == [("A", day_of(50), 33, 8, 20, 0, 5, 0.0)]
 
 
 def test_what_runs_out_first_is_bought_first(spark, tmp_path):
@@ -94,3 +94,50 @@ def test_what_runs_out_first_is_bought_first(spark, tmp_path):
         (2, "low", 2.0, 61, None, 64.0),
         (3, "unsold", None, 20, 20.0, 84.0),
     ]
+
+
+def test_the_bridge_shows_the_month_in_which_a_channel_sold_nothing(spark, tmp_path):
+    data = write_tables(
+        tmp_path,
+        products=[product("A")],
+        orders=[order("jan", "2026-01-31"), order("mar", "2026-03-01")],
+        order_items=[line("jan", "A", "1", "1000"), line("mar", "A", "1", "100")],
+    )
+    months = sorted(revenue_bridge(spark, data).collect())
+    assert [(row.gained, row.lost, row.gross_revenue) for row in months] == [(1000, 0, 1000), (0, -1000, 0), (100, 0, 100)]
+    assert sum(row.volume_effect + row.price_effect + row.gained + row.lost for row in months) == 100
+
+
+def test_days_before_a_launch_are_not_days_without_demand(spark, tmp_path):
+    data = write_tables(
+        tmp_path,
+        products=[product("new"), product("slow")],
+        orders=[order(str(day), day_of(day)) for day in (0, *range(186, 200))],
+        order_items=[line("0", "slow"), *(line(str(day), "new", "10") for day in range(186, 200))],
+    )
+    rows = safety_stock(spark, data).select("sku", "days_on_sale", "avg_daily_units", "reorder_point").collect()
+    assert sorted(rows) == [("new", 14, 10, 210), ("slow", 91, 0, 0)]
+
+
+def test_a_feed_that_has_been_dead_for_most_of_its_life_is_reported(spark, tmp_path):
+    orders = [order("O", channel="ebay", run=day) for day in range(4)] * 9 + [order("O", run=9)]
+    stalls = feed_stalls(spark, write_tables(tmp_path, orders=orders)).collect()
+    assert stalls == [("orders", "ebay", day_of(4), day_of(9), 6, 0, 54, True)]
+
+
+def test_opening_stock_is_fresh_after_a_launch_and_old_only_when_that_is_known(spark, tmp_path):
+    days = {"old": [0, 56], "undated": [0, 55], "launched": [55, 56], "counted once": [20], "sold earlier": [56]}
+    data = write_tables(
+        tmp_path,
+        products=map(product, days),
+        orders=[order("O", day_of(3))],
+        order_items=[line("O", "sold earlier")],
+        inventory_snapshots=[snapshot(day_of(day), sku, "100") for sku in days for day in days[sku]],
+    )
+    assert {row.sku: row[3:7] for row in stock_aging(spark, data).collect()} == {
+        "old": (0, 0, 100, 0),
+        "undated": (0, 0, 0, 100),
+        "launched": (100, 0, 0, 0),
+        "counted once": (100, 0, 0, 0),
+        "sold earlier": (0, 0, 0, 100),
+    }
