@@ -16,13 +16,16 @@ from martwright.menu import CHECKS, REPORTS, STREAMS, configured_report
 from martwright.models.star import MODELS, Star
 from martwright.operators.frames import published, query_tables
 from martwright.plans.journal import Progress
-from martwright.plans.refresh import STAGES, Input, Refresh, RefreshStopped, StageNotReady, summary
+from martwright.plans.refresh import LANDED, STAGES, Input, Refresh, RefreshStopped, StageNotReady, summary
 from martwright.plans.serving import GateClosed, served_star
+from martwright.plans.stages import CLEANING_REPORT, VIOLATIONS
 from martwright.quality.gate import QualityReport
+from martwright.quality.suites import MODEL_TESTS
 from martwright.session import get_session
 from martwright.sources.landing import stamped
 from martwright.sources.registry import SOURCES
-from martwright.storage.lake import LISTS, Lake
+from martwright.storage import files
+from martwright.storage.lake import LISTS, QUALITY, Lake
 from martwright.storage.warehouse import Warehouse
 from martwright.streaming.velocity import SkuVelocity
 
@@ -36,6 +39,8 @@ LAKE_VARIABLE = "MARTWRIGHT_LAKE"
 LEAD_TIME_VARIABLE = "MARTWRIGHT_LEAD_TIME_DAYS"
 
 _SHOWN_ROWS = 50
+_CLEANING_LINE = "{entity}: {rows_in} rows in, {rows_out} out, {rejected} rejected ({invalid} of them invalid)"
+_CHECK_LINE = "{outcome:<14} {suite}: {expectation}, {violations} violations"
 _log = logging.getLogger("martwright")
 
 
@@ -59,11 +64,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _refresh(spark: SparkSession, options: Namespace) -> int:
     job = _refresh_job(spark, options)
-    return _concluded(spark, job.resume() if options.resume else job.run())
+    return _concluded(job.warehouse.lake, job.resume() if options.resume else job.run())
 
 
 def _stage(spark: SparkSession, options: Namespace) -> int:
-    return _concluded(spark, _refresh_job(spark, options).run_stage(options.command))
+    job = _refresh_job(spark, options)
+    return _concluded(job.warehouse.lake, job.run_stage(options.command))
 
 
 def _report(spark: SparkSession, options: Namespace) -> int:
@@ -98,7 +104,7 @@ def _stream(spark: SparkSession, options: Namespace) -> int:
 
 def _refresh_job(spark: SparkSession, options: Namespace) -> Refresh:
     return Refresh(
-        Warehouse.at(spark, options.lake, options.schema),
+        Warehouse(Lake.at(spark, options.lake), options.schema, options.catalog, options.table_format),
         Input(options.source, options.input, options.categories) if options.input else None,
         lead_time_days=options.lead_time_days,
         retry_delay_seconds=options.retry_delay,
@@ -112,16 +118,26 @@ def _star(spark: SparkSession, options: Namespace, ignore_gate: bool) -> Star:
     elif options.merged:
         star = MergedTables(Lake.at(spark, options.lake)).star()
     else:
-        star = served_star(Warehouse.at(spark, options.lake, options.schema), ignore_gate)
+        star = served_star(Warehouse(Lake.at(spark, options.lake), options.schema, options.catalog), ignore_gate)
     if options.lead_time_days is not None:
         star = star.with_lead_time(options.lead_time_days)
-    return star.as_of(datetime.combine(options.as_of, time.max, timezone.utc)) if options.as_of else star
-
-
-def _concluded(spark: SparkSession, progress: Progress) -> int:
-    summary(spark, progress).show(_SHOWN_ROWS, truncate=False)
+    if options.as_of:
+        star = star.as_of(datetime.combine(options.as_of, time.max, timezone.utc))
+    return star.during(options.since, options.until) if options.since or options.until else star
+
+
+def _concluded(lake: Lake, progress: Progress) -> int:
+    """Print what each finished stage stored, what cleaning rejected and how every check came out."""
+    summary(lake.spark, progress).show(_SHOWN_ROWS, truncate=False)
+    finished = [stage.name for stage in progress.stages]
+    if "clean" in finished:
+        for counts in files.read_json(lake.spark, lake.path(QUALITY, CLEANING_REPORT)):
+            print(_CLEANING_LINE.format(**counts))
+    if "gate" in finished:
+        for result in [*QualityReport.read(lake, MODEL_TESTS).results, *QualityReport.read(lake).results]:
+            print(_CHECK_LINE.format(**result, outcome="ok" if result["success"] else f"FAILED ({result['severity']})"))
     if not progress.passed:
-        raise GateClosed("the quality gate is closed; the reports are in the lake's quality folder")
+        raise GateClosed(f"the quality gate is closed; the offending records are in {lake.path(QUALITY, VIOLATIONS)}")
     return OK
 
 
@@ -169,6 +185,7 @@ def _refresh_options(parser: ArgumentParser) -> None:
     _lake_option(parser)
     _source_options(parser)
     _model_options(parser)
+    parser.add_argument("--table-format", default="parquet", help="format of the warehouse tables, such as orc")
     parser.add_argument("--retry-delay", type=float, default=0, help="seconds to wait before retrying a stage")
     parser.add_argument("--stop-before", choices=[*STAGES, *MODELS], metavar="STAGE_OR_MODEL", help="end early")
 
@@ -180,12 +197,14 @@ def _reading_options(parser: ArgumentParser) -> None:
     basis.add_argument("--input", help="compute straight from a folder of extracts")
     parser.add_argument("--merged", action="store_true", help="read the lake's merged tables, which have no gate")
     parser.add_argument("--as-of", type=date.fromisoformat, metavar="DATE", help="use only rows extracted by that day")
+    parser.add_argument("--since", type=date.fromisoformat, metavar="DATE", help="first day of sales and stock to use")
+    parser.add_argument("--until", type=date.fromisoformat, metavar="DATE", help="last day of sales and stock to use")
     _model_options(parser)
     _output_option(parser)
 
 
 def _source_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--source", type=str.lower, choices=sorted(SOURCES), default="extracts")
+    parser.add_argument("--source", type=str.lower, choices=[*sorted(SOURCES), LANDED], default="extracts")
     parser.add_argument("--input", help="location of the source")
     parser.add_argument("--categories", help="folder with catalog_categories.parquet; by default the input")
 
@@ -196,6 +215,7 @@ def _lake_option(parser: ArgumentParser) -> None:
 
 
 def _model_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--catalog", help="catalog of the warehouse; by default the session's current one")
     parser.add_argument("--schema", help="catalog schema of the warehouse; by default derived from the lake's path")
     _lead_time_option(parser)
 
@@ -206,7 +226,7 @@ def _lead_time_option(parser: ArgumentParser) -> None:
 
 
 def _gate_option(parser: ArgumentParser) -> None:
-    parser.add_argument("--ignore-gate", action="store_true", help="read a lake whose last refresh did not pass")
+    parser.add_argument("--ignore-gate", action="store_true", help="read the latest run even if it did not pass")
 
 
 def _output_option(parser: ArgumentParser) -> None:

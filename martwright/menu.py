@@ -19,8 +19,8 @@ from martwright.learning.smoothing import demand_smoothing
 from martwright.learning.stockouts import stockout_prediction
 from martwright.models.star import Star
 from martwright.quality import suites
-from martwright.reports import assortment, dashboard, estimates, margins, trends
-from martwright.streaming.exports import CsvLanding
+from martwright.reports import assortment, dashboard, estimates, margins, restatements, trends
+from martwright.streaming.exports import CsvLanding, ExportsToMarts
 from martwright.streaming.job import StreamJob
 from martwright.streaming.lines import ExtractQuality, LineCleaning
 from martwright.streaming.orders import DailyChannelOrders, OrderFactStream
@@ -42,6 +42,7 @@ REPORTS: dict[str, Callable[[Star], DataFrame]] = {
         margins.discount_band_margin,
         margins.loss_making_listings,
         margins.margin_at_historical_cost,
+        restatements.replay_month_end_reports,
         assortment.top_skus_by_channel,
         assortment.sku_abc_classes,
         assortment.state_sales,
@@ -100,6 +101,7 @@ STREAMS: dict[str, type[StreamJob]] = {
     job.name: job
     for job in (
         CsvLanding,
+        ExportsToMarts,
         LineCleaning,
         ExtractQuality,
         OrderFactStream,

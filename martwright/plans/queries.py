@@ -16,7 +16,7 @@ from martwright.operators.frames import published, small_frame, stacked
 from martwright.plans import stages
 from martwright.plans.refresh import Input, Refresh, RefreshStopped, summary
 from martwright.quality.suites import model_test_results
-from martwright.storage.lake import CLEAN, LISTS
+from martwright.storage.lake import CLEAN, LISTS, QUALITY
 from martwright.storage.warehouse import Warehouse
 
 
@@ -47,8 +47,15 @@ def csv_source_refresh(
 ) -> DataFrame:
     """Refresh from the dropped CSV exports and return the stored velocity mart."""
     warehouse = Warehouse.at(spark, lake_dir)
-    Refresh(warehouse, Input("csv", data_dir), lead_time_days).run()
-    return published(warehouse.table("mart_sku_velocity"))
+    progress = Refresh(warehouse, Input("csv", data_dir), lead_time_days).run()
+    return published(warehouse.of_run(progress.run).table("mart_sku_velocity"))
+
+
+def refresh_failure_report(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Refresh, and return what was stored beside the quality report: each record or value behind a failed check."""
+    warehouse = Warehouse.at(spark, lake_dir)
+    Refresh(warehouse, Input("extracts", data_dir)).run()
+    return spark.read.parquet(warehouse.lake.path(QUALITY, stages.VIOLATIONS))
 
 
 def warehouse_load(spark: SparkSession, data_dir: str, lake_dir: str | None = None, loads: int = 2) -> DataFrame:

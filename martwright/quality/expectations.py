@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.amounts import total
 from martwright.operators.frames import Tables, query_tables, stacked
+from martwright.operators.joins import with_keys
 
 ERROR = "error"
 WARN = "warn"
@@ -60,6 +61,15 @@ class Orphans:
         return Frequencies(self.table, (self.column,))(tables).join(parents, self.column, "left_anti")
 
 
+@dataclass(frozen=True)
+class Offenders:
+    """A view with one row per violation, its ``column`` at fault, and the ``table`` if the rows are its records."""
+
+    view: View
+    column: str | None
+    table: str | None = None
+
+
 @dataclass(frozen=True, eq=False)
 class Expectation:
     """A named rule: it holds when the aggregate ``violations`` over ``view`` is 0.
@@ -74,21 +84,38 @@ class Expectation:
     severity: str = ERROR
     detail: str = ""
     reads: Sequence[tuple[str, str]] | None = None
+    offenders: Offenders | None = None
 
     def __post_init__(self) -> None:
         if self.severity not in (ERROR, WARN):
             raise ValueError(f"the severity of {self.name!r} must be {ERROR!r} or {WARN!r}, not {self.severity!r}")
 
 
+def _where(view: View, broken: Column) -> View:
+    return lambda tables: view(tables).where(broken)
+
+
 def _on_rows(table: str, column: str, claim: str, broken: Column, severity: str, detail: str) -> Expectation:
-    name = f"{table}.{column} {claim}"
-    return Expectation(name, Rows(table), F.count_if(broken), severity, detail, [(table, column)])
+    name, offenders = f"{table}.{column} {claim}", Offenders(_where(Rows(table), broken), column, table)
+    return Expectation(name, Rows(table), F.count_if(broken), severity, detail, [(table, column)], offenders)
+
+
+def _on_orphans(name: str, view: Orphans, skip_null: bool, severity: str, detail: str) -> Expectation:
+    counts = F.col(view.column).isNotNull() if skip_null else F.lit(True)
+
+    def records(tables: Tables) -> DataFrame:
+        return with_keys(tables[view.table], view(tables).where(counts).select(view.column))
+
+    reads = [(view.table, view.column), (view.parent, view.parent_column)]
+    offenders = Offenders(records, view.column, view.table)
+    return Expectation(name, view, total(_OCCURRENCES, where=counts), severity, detail, reads, offenders)
 
 
 def row_count_at_least(table: str, minimum: int, severity: str = ERROR) -> Expectation:
     """One violation if the table has fewer rows, which usually means that an extract was cut short."""
-    too_few = (F.count("*") < minimum).cast("long")
-    return Expectation(f"{table} row count >= {minimum}", Rows(table), too_few, severity, "1 if rows are lacking", [])
+    name, too_few = f"{table} row count >= {minimum}", (F.count("*") < minimum).cast("long")
+    offenders = Offenders(_where(Frequencies(table, ()), F.col(_OCCURRENCES) < minimum), _OCCURRENCES)
+    return Expectation(name, Rows(table), too_few, severity, "1 if rows are lacking", [], offenders)
 
 
 def not_null(table: str, column: str, severity: str = ERROR) -> Expectation:
@@ -115,9 +142,8 @@ def in_set(table: str, column: str, allowed: Iterable, severity: str = ERROR) ->
 
 def in_table(table: str, column: str, listing: str, listed_column: str, severity: str = ERROR) -> Expectation:
     """Like ``in_set``, for allowed values that are kept in another table."""
-    rows = total(_OCCURRENCES, where=F.col(column).isNotNull())
-    view, reads = Orphans(table, column, listing, listed_column), [(table, column), (listing, listed_column)]
-    return Expectation(f"{table}.{column} in set", view, rows, severity, "rows with an unlisted value", reads)
+    view = Orphans(table, column, listing, listed_column)
+    return _on_orphans(f"{table}.{column} in set", view, True, severity, "rows with an unlisted value")
 
 
 def unique(table: str, columns: Sequence[str], severity: str = ERROR, skip_null: bool = False) -> Expectation:
@@ -128,26 +154,27 @@ def unique(table: str, columns: Sequence[str], severity: str = ERROR, skip_null:
             repeated &= F.col(column).isNotNull()
     name, view = f"{table} unique on ({', '.join(columns)})", Frequencies(table, tuple(columns))
     reads = [(table, column) for column in columns]
-    return Expectation(name, view, F.count_if(repeated), severity, "keys that occur more than once", reads)
+    offenders = Offenders(_where(view, repeated), columns[0] if len(columns) == 1 else None)
+    return Expectation(name, view, F.count_if(repeated), severity, "keys that occur more than once", reads, offenders)
 
 
 def foreign_key(
     table: str, column: str, parent: str, parent_column: str, severity: str = ERROR, skip_null: bool = False
 ) -> Expectation:
     """Counts the rows whose value is not in the parent column. Null has no parent, unless it is skipped."""
-    rows = total(_OCCURRENCES, where=F.col(column).isNotNull() if skip_null else None)
     name, view = f"{table}.{column} -> {parent}.{parent_column}", Orphans(table, column, parent, parent_column)
-    return Expectation(name, view, rows, severity, "rows without a parent", [(table, column), (parent, parent_column)])
+    return _on_orphans(name, view, skip_null, severity, "rows without a parent")
 
 
 def accepted_values(table: str, column: str, allowed: Iterable | str, severity: str = ERROR) -> Expectation:
     """Counts the different non-null values that are not allowed by a list, or by the same column of a named table."""
     if isinstance(allowed, str):
-        view, values = Orphans(table, column, allowed, column), F.count(column)
+        view, broken = Orphans(table, column, allowed, column), F.col(column).isNotNull()
     else:
-        view, values = Frequencies(table, (column,)), F.count_if(_is_unlisted(column, allowed))
-    name = f"{table}.{column} accepted values"
-    return Expectation(name, view, values, severity, "different values that are not listed", [(table, column)])
+        view, broken = Frequencies(table, (column,)), _is_unlisted(column, allowed)
+    name, detail = f"{table}.{column} accepted values", "different values that are not listed"
+    offenders = Offenders(_where(view, broken), column)
+    return Expectation(name, view, F.count_if(broken), severity, detail, [(table, column)], offenders)
 
 
 def no_rows(name: str, violating_rows: View, severity: str = ERROR, detail: str = "") -> Expectation:

@@ -8,12 +8,13 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from martwright.business import CHANNELS, RISK_CLASSES
 from martwright.cleaning.rules import ORDER_ITEMS
 from martwright.entities import CATEGORIES
 from martwright.models.star import Star
-from martwright.operators.frames import Tables
+from martwright.operators.frames import Tables, small_frame, stacked
 from martwright.quality import expectations as expect
 from martwright.quality.expectations import ERROR, WARN, Expectation, Rows, View
 from martwright.storage.scratch import materialize
@@ -21,6 +22,10 @@ from martwright.storage.scratch import materialize
 MODEL_TESTS = "model_tests"
 GATED_MODELS = ("dim_product", "fct_orders", "fct_inventory_snapshot")
 
+_VIOLATIONS_SCHEMA = (
+    "suite string, check_name string, severity string, record_key string, text_value string, number_value double"
+)
+
 
 def catalog_suite() -> list[Expectation]:
     """The product dimension is complete, keyed, priced and categorized. An odd margin is only a warning."""
@@ -120,10 +125,19 @@ def reconciliation_suite() -> list[Expectation]:
         ),
         expect.counted_by_sql(
             "velocity_units_off",
-            """SELECT abs(sum(units)) FROM (
-                SELECT quantity AS units FROM {fct_orders}
-                UNION ALL SELECT -units_lifetime FROM {mart_sku_velocity})""",
-            detail="units by which the velocity mart differs from the fact",
+            """SELECT int(sum(units) <> 0) FROM (
+                SELECT sku, quantity AS units FROM {fct_orders}
+                UNION ALL SELECT sku, -units_lifetime FROM {mart_sku_velocity})
+            GROUP BY sku""",
+            detail="products whose units in the velocity mart differ from those in the fact",
+        ),
+        expect.counted_by_sql(
+            "velocity_margin_off",
+            """SELECT int(sum(margin) <> 0) FROM (
+                SELECT sku, line_net_margin AS margin FROM {fct_orders}
+                UNION ALL SELECT sku, -net_margin_lifetime FROM {mart_sku_velocity})
+            GROUP BY sku""",
+            detail="products whose margin in the velocity mart differs from that in the fact",
         ),
         expect.counted_by_sql(
             "channel_revenue_off",
@@ -144,6 +158,7 @@ _PRIMARY_KEYS = {
     "mart_sku_velocity": "sku",
     "mart_channel_performance": "channel",
 }
+_RECORD_KEYS = _PRIMARY_KEYS | {"fct_inventory_snapshot": "concat(string(snapshot_date), '|', sku)"}
 _OTHER_REQUIRED_COLUMNS = {
     "dim_product": ("category", "msrp", "gross_margin"),
     "fct_orders": ("sku", "quantity", "unit_price"),
@@ -199,6 +214,25 @@ def check(star: Star, suites: Mapping[str, Sequence[Expectation]]) -> DataFrame:
     return expect.evaluate(suites, ChainMap(shared, star))
 
 
+def violations(star: Star, suites: Mapping[str, Sequence[Expectation]]) -> DataFrame:
+    """One row per violation, with the key of its record if the check counts records, and the offending value."""
+    listed = (_listed(star, suite, rule) for suite, rules in suites.items() for rule in rules if rule.offenders)
+    return stacked([small_frame(star.spark, [], _VIOLATIONS_SCHEMA), *listed])
+
+
+def _listed(star: Star, suite: str, rule: Expectation) -> DataFrame:
+    rows, column, table = rule.offenders.view(star), rule.offenders.column, rule.offenders.table
+    name = " ".join(rule.name.rsplit(".", 1)) if suite == MODEL_TESTS else rule.name
+    shown = {"suite": F.lit(suite), "check_name": F.lit(name), "severity": F.lit(rule.severity)}
+    if table in _RECORD_KEYS:
+        shown["record_key"] = F.expr(_RECORD_KEYS[table]).cast("string")
+    if column and isinstance(rows.schema[column].dataType, NumericType):
+        shown["number_value"] = F.col(column).cast("double")
+    elif column:
+        shown["text_value"] = F.col(column).cast("string")
+    return rows.select(*(value.alias(label) for label, value in shown.items()))
+
+
 def check_raw_lines(star: Star) -> DataFrame:
     """Evaluate ``raw_lines_suite``. The lines are parsed once, for all the views that read them."""
     lines = ORDER_ITEMS.typed(star.raw("order_items")).select(*ORDER_ITEMS.key, "discount_pct", "_source")

@@ -1,19 +1,22 @@
-"""Land CSV exports as they are dropped."""
+"""Land CSV exports as they are dropped, and carry them on to the marts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from martwright.entities import SOURCE_COLUMNS, raw_schema
 from martwright.operators.frames import stacked
+from martwright.plans.refresh import LANDED, Input, Refresh
+from martwright.plans.serving import served_star
 from martwright.sources import csv_exports
 from martwright.sources.landing import stamped
 from martwright.sources.tables import table_path
 from martwright.storage import files
-from martwright.storage.lake import RAW
+from martwright.storage.lake import FULL_LANDING, RAW
 from martwright.storage.scratch import staged
+from martwright.storage.warehouse import Warehouse
 from martwright.streaming.job import StreamJob, each_batch
 
 
@@ -36,8 +39,7 @@ class CsvLanding(StreamJob):
 
     def _land(self, batch: DataFrame, batch_id: int) -> None:
         with staged(batch, partition_by=["entity"]) as records:
-            folders = stamped(csv_exports.as_extract(records))
-            self.lake.write_all(RAW, {f"{name}/batch={batch_id}": rows for name, rows in folders.items()})
+            self.lake.write_raw(stamped(csv_exports.as_extract(records)), batch_id)
 
     def result(self) -> DataFrame:
         """Control totals of each landed file: its records, and the nulls and characters in their fields."""
@@ -48,11 +50,46 @@ class CsvLanding(StreamJob):
 
     def _record_sizes(self, entity: str) -> DataFrame:
         columns = SOURCE_COLUMNS[entity]
-        reader = self.spark.read.schema(f"{raw_schema(entity)}, file_id bigint, folder_id bigint")
-        return reader.parquet(self.lake.path(RAW, entity)).select(
+        reader = self.spark.read.schema(f"{raw_schema(entity)}, file_id bigint, folder_id bigint, batch string")
+        streamed = reader.parquet(self.lake.path(RAW, entity)).where(F.col("batch") != FULL_LANDING)
+        return streamed.select(
             "file_id",
             "folder_id",
             F.lit(entity).alias("entity"),
             sum(F.col(name).isNull().cast("int") for name in columns).alias("nulls"),
             F.length(F.concat_ws("", *columns)).alias("chars"),
         )
+
+
+class ExportsToMarts(CsvLanding):
+    """Lands dropped files like ``CsvLanding``, whose checkpoint it shares, and refreshes the warehouse from them.
+
+    A backlog is landed in any number of batches and refreshed once; a job that keeps running refreshes after every
+    batch. The gate checks whole tables, so a refresh costs what the daily one does: choose the interval to match.
+    """
+
+    name = "exports_to_marts"
+    _keeps_running = False
+
+    def path(self, *parts: str) -> str:
+        return self.lake.path("streams", CsvLanding.name, *parts)
+
+    def start(self, every: str | None = None) -> list[StreamingQuery]:
+        self._keeps_running = every is not None
+        return super().start(every)
+
+    def conclude(self) -> DataFrame:
+        self._refresh()
+        return self.result()
+
+    def result(self) -> DataFrame:
+        """The velocity mart of the last refresh, whether or not that passed the gate."""
+        return served_star(Warehouse(self.lake), ignore_gate=True)["mart_sku_velocity"]
+
+    def _land(self, batch: DataFrame, batch_id: int) -> None:
+        super()._land(batch, batch_id)
+        if self._keeps_running:
+            self._refresh()
+
+    def _refresh(self) -> None:
+        Refresh(Warehouse(self.lake), Input(LANDED, self.data_dir)).catch_up()

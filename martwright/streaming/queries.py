@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.frames import published
 from martwright.storage.lake import Lake
-from martwright.streaming.exports import CsvLanding
+from martwright.streaming.exports import CsvLanding, ExportsToMarts
 from martwright.streaming.job import StreamJob
 from martwright.streaming.lines import ExtractQuality, LineCleaning
 from martwright.streaming.orders import DailyChannelOrders, OrderFactStream
@@ -26,6 +26,11 @@ def stream_csv_exports(spark: SparkSession, data_dir: str, lake_dir: str | None
     return _caught_up(CsvLanding, spark, data_dir, lake_dir)
 
 
+def stream_exports_to_marts(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Land the newly dropped CSV files, refresh and check the warehouse, and return its velocity mart."""
+    return _caught_up(ExportsToMarts, spark, data_dir, lake_dir)
+
+
 def stream_clean_order_items(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The clean order lines, without repeats across batches; invalid rows go to a quarantine."""
     return _caught_up(LineCleaning, spark, data_dir, lake_dir)

@@ -8,16 +8,17 @@ import pytest
 
 from martwright.models.star import Star
 from martwright.plans.refresh import Input, Refresh
-from martwright.session import get_session
+from martwright.session import get_session, overridden
 from martwright.storage import files
 from martwright.storage.warehouse import Warehouse
 from tests.odd_data import odd_tables
-from tests.support import settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     options = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         # No result may depend on the time zone, so the tests run in one far from UTC.
@@ -31,14 +32,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample_dir(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -53,8 +60,7 @@ def empty_dir(tmp_path_factory):
 
 def _refreshed(spark, data_dir):
     warehouse = Warehouse.at(spark)
-    Refresh(warehouse, Input("extracts", data_dir), retries=0).run()
-    return warehouse
+    return warehouse.of_run(Refresh(warehouse, Input("extracts", data_dir), retries=0).run().run)
 
 
 @pytest.fixture(scope="session")
@@ -90,7 +96,7 @@ def medium_star(medium_warehouse):
 @pytest.fixture
 def uncoalesced(spark):
     """Keep shuffle partitions apart, as they would be with large data."""
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 

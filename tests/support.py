@@ -3,7 +3,6 @@
 import csv
 import io
 import math
-from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from functools import cache
@@ -165,19 +164,3 @@ def landed_exports(export_files):
                 if len(record) <= len(header):
                     fields = dict(zip(header, record, strict=False))
                     yield entity, file, tuple(fields.get(name) or None for name in SOURCE_COLUMNS[entity])
-
-
-@contextmanager
-def settings(spark, values):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -5,6 +5,7 @@ from collections import ChainMap
 from datetime import date, datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from martwright.operators.frames import small_frame, stacked
 from martwright.quality import expectations as expect
@@ -15,12 +16,13 @@ from tests.support import assert_rows, by, defined
 
 @pytest.fixture
 def tables(spark):
-    rows = [(1, 10.0, "a"), (2, -1.0, "a"), (2, 5.0, "b"), (3, None, "x")]
-    keys = [(None,), (None,), ("a",), ("it's",), ("it's",)]
+    rows = [(70, 0.0, "tarp"), (70, 2.5, "tent"), (70, 2.5, "stove")]
+    rows += [(81, 40.0, "tent"), (81, 40.01, "tent"), (95, None, "tent")]
+    keys = [(None,), (None,), ("tent",), ("it's",), ("it's",)]
     return {
-        "t": small_frame(spark, rows, "id int, val double, cat string"),
-        "gaps": small_frame(spark, keys, "cat string"),
-        "none": small_frame(spark, [], "cat string"),
+        "parcels": small_frame(spark, rows, "crate int, kilos double, goods string"),
+        "gaps": small_frame(spark, keys, "goods string"),
+        "none": small_frame(spark, [], "goods string"),
     }
 
 
@@ -34,34 +36,34 @@ def violations(tables, *expectations):
 def test_each_kind_counts_its_violations(tables):
     assert violations(
         tables,
-        expect.positive("t", "val"),
-        expect.unique("t", ["id"]),
-        expect.unique("t", ["id", "cat"]),
-        expect.in_set("t", "cat", ["a", "b"]),
-        expect.not_null("t", "id"),
-        expect.not_null("t", "val"),
-        expect.in_range("t", "val", 5, 10),
-        expect.row_count_at_least("t", 4),
-        expect.row_count_at_least("t", 5),
-        expect.no_rows("big", lambda given: given["t"].where("val > 1")),
-        expect.counted_by_sql("stray", "SELECT count(*) FROM {t} ANTI JOIN {gaps} USING (cat)"),
+        expect.positive("parcels", "kilos"),
+        expect.unique("parcels", ["crate"]),
+        expect.unique("parcels", ["crate", "goods"]),
+        expect.in_set("parcels", "goods", ["tarp", "stove"]),
+        expect.not_null("parcels", "crate"),
+        expect.not_null("parcels", "kilos"),
+        expect.in_range("parcels", "kilos", 2.5, 40),
+        expect.row_count_at_least("parcels", 6),
+        expect.row_count_at_least("parcels", 7),
+        expect.no_rows("big", lambda given: given["parcels"].where("kilos > 1")),
+        expect.counted_by_sql("stray", "SELECT count(*) FROM {parcels} ANTI JOIN {gaps} USING (goods)"),
         expect.counted_by_sql("nothing", "SELECT 1 FROM {none}"),
-    ) == [2, 1, 0, 1, 0, 1, 1, 0, 1, 2, 2, 0]
+    ) == [2, 2, 1, 4, 0, 1, 2, 0, 1, 4, 2, 0]
 
 
 def test_how_each_kind_treats_null(tables):
     assert violations(
         tables,
-        expect.unique("gaps", ["cat"]),
-        expect.unique("gaps", ["cat"], skip_null=True),
-        expect.foreign_key("gaps", "cat", "t", "cat"),
-        expect.foreign_key("gaps", "cat", "t", "cat", skip_null=True),
-        expect.foreign_key("gaps", "cat", "gaps", "cat"),
-        expect.in_set("gaps", "cat", ["it's"]),
-        expect.in_set("gaps", "cat", []),
-        expect.in_table("gaps", "cat", "t", "cat"),
-        expect.accepted_values("gaps", "cat", ["a"]),
-        expect.accepted_values("gaps", "cat", "none"),
+        expect.unique("gaps", ["goods"]),
+        expect.unique("gaps", ["goods"], skip_null=True),
+        expect.foreign_key("gaps", "goods", "parcels", "goods"),
+        expect.foreign_key("gaps", "goods", "parcels", "goods", skip_null=True),
+        expect.foreign_key("gaps", "goods", "gaps", "goods"),
+        expect.in_set("gaps", "goods", ["it's"]),
+        expect.in_set("gaps", "goods", []),
+        expect.in_table("gaps", "goods", "parcels", "goods"),
+        expect.accepted_values("gaps", "goods", ["tent"]),
+        expect.accepted_values("gaps", "goods", "none"),
     ) == [2, 1, 4, 2, 2, 1, 3, 2, 1, 2]
 
 
@@ -69,15 +71,15 @@ def test_an_empty_table_fails_only_its_row_count(tables):
     assert violations(
         tables,
         expect.row_count_at_least("none", 1),
-        expect.not_null("none", "cat"),
-        expect.unique("none", ["cat"]),
-        expect.foreign_key("none", "cat", "t", "cat"),
+        expect.not_null("none", "goods"),
+        expect.unique("none", ["goods"]),
+        expect.foreign_key("none", "goods", "parcels", "goods"),
     ) == [1, 0, 0, 0]
 
 
 def test_an_unknown_severity_is_refused(spark):
     with pytest.raises(ValueError, match="severity"):
-        expect.not_null("t", "id", "fatal")
+        expect.not_null("parcels", "crate", "fatal")
 
 
 def test_row_level_expectations_share_one_scan(odd_star):
@@ -126,4 +128,12 @@ def test_reconciliation_notices_a_fact_that_is_newer_than_its_marts(spark, odd_s
     schema = "sku string, order_date date, channel string, quantity int, line_gross int"
     later = small_frame(spark, [("NEW", date(2030, 1, 1), "etsy", -3, -30)], schema)
     tables = ChainMap({"fct_orders": stacked([odd_star["fct_orders"], later])}, odd_star)
-    assert violations(tables, *suites.reconciliation_suite()) == [0, 0, 0, 0, 1, 1, 1, 3, 1]
+    assert violations(tables, *suites.reconciliation_suite()) == [0, 0, 0, 0, 1, 1, 1, 1, 0, 1]
+
+
+def test_reconciliation_notices_errors_that_cancel_out(odd_star):
+    mart = odd_star["mart_sku_velocity"]
+    gains, loses = (row.sku for row in mart.take(2))
+    moved = F.when(F.col("sku") == gains, 500).when(F.col("sku") == loses, -500).otherwise(0)
+    mart = mart.withColumns({name: F.col(name) + moved for name in ("units_lifetime", "net_margin_lifetime")})
+    assert violations(ChainMap({"mart_sku_velocity": mart}, odd_star), *suites.reconciliation_suite()[-3:]) == [2, 2, 0]

@@ -1,6 +1,7 @@
 """The daily refresh: what it stores, how it stops and resumes, and its command line."""
 
 import json
+from collections import Counter
 
 import pytest
 
@@ -11,6 +12,8 @@ from martwright.plans import queries, stages
 from martwright.plans.journal import Dataset, Journal
 from martwright.plans.refresh import STAGES, Input, Refresh, RefreshStopped, StageNotReady, summary
 from martwright.plans.serving import served_star
+from martwright.quality.gate import QualityReport
+from martwright.storage.lake import QUALITY, Lake
 from martwright.storage.warehouse import Warehouse
 from tests import support
 from tests.support import assert_rows, defined, line, order, product, snapshot, write_tables
@@ -108,6 +111,54 @@ def test_the_csv_source_gives_the_mart_of_its_records(spark, odd_dir, tmp_path):
     assert_rows(queries.csv_source_refresh(spark, odd_dir), defined(write_tables(tmp_path, **raw), "mart_sku_velocity"))
 
 
+def test_the_last_good_run_is_served_during_a_stopped_refresh_and_after_a_failed_one(spark, sound_dir, tmp_path):
+    warehouse = Warehouse(Lake.at(spark), "shop", "spark_catalog", "orc")
+    Refresh(warehouse, Input("extracts", sound_dir)).run()
+    opened_before = served_star(warehouse)["fct_orders"]
+    bad = write_tables(tmp_path, products=[product("A")], orders=[order("O")], order_items=[line("O", "A")])
+    with pytest.raises(RefreshStopped):
+        Refresh(warehouse, Input("extracts", bad), stop_before="mart_sku_velocity").run()
+    assert served_star(warehouse)["fct_orders"].count() == 1000
+    assert not Refresh(warehouse).resume().passed
+    readers = [opened_before, served_star(warehouse)["fct_orders"], spark.table("shop.fct_orders")]
+    assert [reader.count() for reader in readers] == [1000] * 3
+    assert served_star(warehouse, ignore_gate=True)["fct_orders"].count() == 1
+    assert all(file.endswith(".orc") for file in opened_before.inputFiles())
+
+
+def test_a_failed_run_says_what_failed_and_keeps_the_offenders(spark, tmp_path, capsys):
+    data = write_tables(
+        tmp_path,
+        products=[product("A"), product("B", cost="19", category="Kites"), product("C", cost=None, category="Kites")],
+        order_items=[line("O", "A"), line("O", "A"), line("O", "A", "0")],
+        inventory_snapshots=[snapshot("2026-01-01", "A", "-4")],
+    )
+    assert cli.main(["refresh", "--input", data, "--lake", str(tmp_path / "lake")], spark) == cli.GATE_CLOSED
+    printed = capsys.readouterr().out
+    assert "order_items: 3 rows in, 1 out, 2 rejected" in printed
+    assert "FAILED (error) catalog: dim_product.category in set, 2 violations" in printed
+    violations = spark.read.parquet(str(tmp_path / "lake" / "quality" / "violations")).drop("suite")
+    assert Counter(map(tuple, violations.collect())) == Counter(
+        [
+            ("dim_product row count >= 100", "error", None, None, 3),
+            ("fct_orders row count >= 1000", "error", None, None, 0),
+            ("dim_product.unit_cost > 0", "error", "C", None, None),
+            *(("dim_product.category in set", "error", sku, "Kites", None) for sku in "BC"),
+            ("dim_product.gross_margin in [0.2, 0.8]", "warn", "B", None, 0.05),
+            ("fct_inventory_snapshot.on_hand_units in [0, 100000]", "error", "2026-01-01|A", None, -4),
+            ("dim_product.category accepted_values", "error", None, "Kites", None),
+            ("dim_product.gross_margin not_null", "error", "C", None, None),
+        ]
+    )
+
+
+def test_every_counted_violation_is_listed(spark, odd_warehouse):
+    lake, counted = odd_warehouse.lake, Counter()
+    for result in [*QualityReport.read(lake).results, *QualityReport.read(lake, "model_tests").results]:
+        counted[result["suite"]] += result["violations"]
+    assert Counter(row.suite for row in spark.read.parquet(lake.path(QUALITY, stages.VIOLATIONS)).collect()) == counted
+
+
 class TestOrderOfStages:
     """With stages that only note their calls, and fail as often as ``failures`` says."""
 
@@ -117,6 +168,7 @@ class TestOrderOfStages:
         self.warehouse, self.input = Warehouse.at(spark), Input("extracts", empty_dir)
         for stage in STAGES:
             monkeypatch.setattr(stages, stage, lambda *_, stage=stage: self.note(stage))
+        monkeypatch.setattr(stages, "publish", lambda *_: None)
 
     def note(self, stage):
         self.calls.append(stage)
@@ -146,3 +198,10 @@ class TestOrderOfStages:
             job.run_stage("clean")
         with pytest.raises(StageNotReady, match="before clean has finished"):
             job.run_stage("gate")
+
+    def test_a_served_run_is_never_built_again(self):
+        job = Refresh(self.warehouse, self.input)
+        job.run()
+        remodelled = job.run_stage("model")
+        assert (remodelled.run, remodelled.served.run, self.calls[5:]) == (2, 1, ["load", "model"])
+        assert job.run_stage("gate").served.run == 2

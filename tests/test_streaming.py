@@ -6,16 +6,18 @@ from contextlib import nullcontext
 import pytest
 
 from martwright import cli
+from martwright.plans.journal import Journal
+from martwright.sources.queries import land_raw_layer
 from martwright.storage.lake import Lake
 from martwright.storage.versions import Versions
 from martwright.streaming import queries
-from martwright.streaming.exports import CsvLanding
+from martwright.streaming.exports import CsvLanding, ExportsToMarts
 from martwright.streaming.lines import ExtractQuality, LineCleaning
 from martwright.streaming.orders import DailyChannelOrders, OrderFactStream
 from martwright.streaming.stock import LatestInventory, ReorderAlerts
 from martwright.streaming.velocity import SkuVelocity
 from tests.odd_data import odd_tables
-from tests.support import assert_rows, day_of, defined, landed_exports, line, order, product, write_tables
+from tests.support import assert_rows, day_of, defined, landed_exports, line, order, product, run_at, write_tables
 
 BATCHES = 3
 
@@ -153,3 +155,30 @@ def test_a_stream_starts_from_the_command_line_and_leaves_the_session_as_it_was(
     assert cli.main(["stream", "latest_inventory", *arguments], spark) == cli.OK
     assert_rows(spark.read.parquet(str(tmp_path / "result")), defined(odd_dir, "latest_inventory"))
     assert spark.conf.getAll == before
+
+
+def test_landings_and_streamed_files_never_hide_each_other(spark, tmp_path):
+    lake, export = Lake.at(spark), (1, 1, "orders.csv", run_at(1), "order_id\nstreamed\n")
+    data_dir = write_tables(tmp_path / "monday", orders=[order("monday")], export_files=[export])
+    land_raw_layer(spark, data_dir, lake.root)
+    assert [row.records for row in CsvLanding(lake, data_dir).run().collect()] == [1]
+    assert sorted(row.order_id for row in lake.raw("orders").collect()) == ["monday", "streamed"]
+    land_raw_layer(spark, write_tables(tmp_path / "tuesday", orders=[order("tuesday")]), lake.root)
+    assert sorted(row.order_id for row in lake.raw("orders").collect()) == ["streamed", "tuesday"]
+
+
+def test_dropped_files_reach_the_marts_across_a_stop(spark, tmp_path, stop_before_commit):
+    def drop(folder, **contents):
+        named = enumerate(contents.items(), 10 * folder)
+        exports = [(number, folder, f"{entity}.csv", run_at(folder), text) for number, (entity, text) in named]
+        return ExportsToMarts(lake, write_tables(tmp_path, f"folder-{folder}", export_files=exports))
+
+    lake, lines = Lake.at(spark), "order_id,sku,quantity,unit_price\nO,A,3,20\n"
+    job = drop(1, products="sku,msrp,unit_cost\nA,20,8\n", order_items=lines)
+    assert job.run().select("sku", "units_lifetime").collect() == [("A", 0)]
+    job = drop(2, orders="order_id,order_ts,channel\nO,2026-01-01,amazon\n", order_items=lines)
+    with stop_before_commit("quality"):
+        job.run()
+    for _ in range(2):
+        assert job.run().select("units_lifetime", "net_margin_lifetime").collect() == [(3, 27)]
+    assert (Journal(lake).latest().run, Journal(lake).latest().stages[-1].name) == (2, "gate")
