@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import islice, pairwise
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.documents import identified
-from martwright.llm.suffix_index import MIN_LENGTH, SuffixIndex, sorted_depth
+from martwright.llm.suffix_index import MIN_LENGTH, SuffixIndex, elections, sorted_depth
 from martwright.llm.tasks import map_batches, map_groups, utf8
 from martwright.operators.joins import lookup
 from martwright.storage.scratch import materialize, temporary_folder
@@ -24,7 +24,7 @@ CROWD = 50_000
 
 _ROWS_AT_ONCE = 100_000
 
-# A context is the stretch of text in which a match through its seed can lie; ``lead`` of its bytes precede the seed.
+# A context is the text of all strings that elect its seed; ``lead`` of its bytes precede the seed.
 # A row without the bytes is already known to be a repeat.
 _CONTEXTS = "doc_id long, start int, end int, lead int, context binary, is_crowded boolean"
 _SPANS = "doc_id long, start int, end int"
@@ -106,23 +106,31 @@ def _cut_contexts(batch: pa.RecordBatch, min_length: int) -> Iterator[Iterator[t
 
 
 def _contexts(batch: pa.RecordBatch, min_length: int, seen: set[tuple[int, bytes]]) -> Iterator[tuple]:
-    def unless_seen(lead: int, context: bytes) -> bytes | None:
-        if (lead, context) in seen:
-            return None
-        seen.add((lead, context))
-        return context
-
-    reach = min_length - sorted_depth(min_length)
+    """In corpus order the contexts that are not among those ``seen``, and the maximal spans of those that are."""
     for doc_id, data, offsets, crowded in zip(*batch.sort_by("doc_id").to_pydict().values()):
-        for offset, is_crowded in dict(zip(offsets, crowded)).items():
-            start, end = max(offset - reach, 0), min(offset + min_length, len(data))
-            context = unless_seen(offset - start, data[start:end])
-            if context is None or not is_crowded or len(context) == min_length:
-                yield doc_id, start, end, offset - start, context, is_crowded
-                continue
-            for first in range(start, end - min_length + 1):
-                string = unless_seen(offset - first, data[first : first + min_length])
-                yield doc_id, first, first + min_length, offset - first, string, True
+        repeats = []
+        for offset, start, end, is_crowded in _stretches(data, dict(zip(offsets, crowded)), min_length):
+            context = offset - start, data[start:end]
+            if context in seen:
+                repeats.append((start, end))
+            else:
+                seen.add(context)
+                yield doc_id, start, end, *context, is_crowded
+        for start, end in _maximal(repeats):
+            yield doc_id, start, end, 0, None, False
+
+
+def _stretches(data: bytes, is_crowded: dict[int, bool], min_length: int) -> Iterator[tuple[int, int, int, bool]]:
+    """For each seed the bounds of its context or, if it is crowded, of every string in that."""
+    offsets, starts = elections(np.frombuffer(data, np.uint8), min_length)
+    ends = np.append(starts[1:] + min_length - 1, len(data))
+    for offset, start, end in zip(offsets.tolist(), starts.tolist(), ends.tolist()):
+        if offset not in is_crowded:
+            continue
+        if is_crowded[offset]:
+            yield from ((offset, first, first + min_length, True) for first in range(start, end - min_length + 1))
+        else:
+            yield offset, start, end, False
 
 
 def _extend_matches(batch: pa.RecordBatch, min_length: int) -> Iterator[list]:
@@ -159,12 +167,18 @@ def _prefix_classes(strings: np.ndarray) -> Callable[[int], np.ndarray]:
     return lambda length: (common < length).cumsum()[ranks]
 
 
-def _cut(doc_id: int, data: bytes, starts: list[int] | None, ends: list[int] | None) -> tuple:
-    bounds: list[int] = []
-    for start, end in sorted(zip(starts or (), ends or ())):
-        if bounds and start <= bounds[-1]:
-            bounds[-1] = max(bounds[-1], end)
+def _maximal(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The runs that some spans cover."""
+    runs: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if runs and start <= runs[-1][1]:
+            runs[-1] = runs[-1][0], max(runs[-1][1], end)
         else:
-            bounds += [start, end]
-    gaps = zip([0, *bounds[1::2]], [*bounds[::2], len(data)])
-    return doc_id, len(data), list(zip(bounds[::2], bounds[1::2])), b"".join(data[start:end] for start, end in gaps)
+            runs.append((start, end))
+    return runs
+
+
+def _cut(doc_id: int, data: bytes, starts: list[int] | None, ends: list[int] | None) -> tuple:
+    runs = _maximal(zip(starts or (), ends or ()))
+    gaps = pairwise([(0, 0), *runs, (len(data), len(data))])
+    return doc_id, len(data), runs, b"".join(data[start:end] for (_, start), (end, _) in gaps)

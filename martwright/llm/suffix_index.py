@@ -58,11 +58,14 @@ def sorted_depth(min_length: int) -> int:
     return max(_HEAD_BYTES, min(32, min_length // 3))
 
 
-def elected_positions(data: np.ndarray, min_length: int) -> np.ndarray:
-    """The minimizer of every stretch, chosen among the positions whose sorted prefix lies inside it."""
+def elections(data: np.ndarray, min_length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The elected positions in ascending order, and the start of the first stretch that elects each.
+
+    A stretch chooses among the positions whose sorted prefix lies inside it.
+    """
     depth = sorted_depth(min_length)
     candidates = min_length - depth + 1
-    elected = [np.empty(0, np.int64)]
+    elected = [np.empty((2, 0), np.int64)]
     for first in range(0, len(data) - min_length + 1, _WINDOWS_AT_ONCE):
         part = data[first : first + _WINDOWS_AT_ONCE + min_length - 1]
         heads = np.ndarray(len(part) - depth + 1, "<u8", part, strides=(1,))
@@ -72,10 +75,11 @@ def elected_positions(data: np.ndarray, min_length: int) -> np.ndarray:
         while covered < candidates:
             step = min(covered, candidates - covered)
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
-        winners = least[np.append(True, least[1:] != least[:-1])]
-        elected.append(first + winners.astype(np.int64) % 2**_POSITION_BITS)
-    positions = np.concatenate(elected)
-    return positions[np.diff(positions, prepend=-1) > 0]
+        changes = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
+        elected.append(first + np.array([least[changes] % 2**_POSITION_BITS, changes], np.int64))
+    positions, stretches = np.concatenate(elected, axis=1)
+    is_new = np.diff(positions, prepend=-1) > 0
+    return positions[is_new], stretches[is_new]
 
 
 def _sorted_suffixes(batch: pa.RecordBatch, min_length: int) -> Iterator[tuple]:
@@ -84,7 +88,7 @@ def _sorted_suffixes(batch: pa.RecordBatch, min_length: int) -> Iterator[tuple]:
     data = np.frombuffer(b"".join(texts), np.uint8)
     sizes = np.fromiter(map(len, texts), np.int64)
     ends = sizes.cumsum()
-    starts = elected_positions(data, min_length)
+    starts, _ = elections(data, min_length)
     owners = ends.searchsorted(starts, "right")
     inside = (starts + depth <= ends[owners]) & (sizes[owners] >= min_length)
     if not inside.any():

@@ -7,7 +7,7 @@ import pytest
 
 from martwright.llm import suffix_index
 from martwright.llm.suffix_dedup import cut_spans, remove_repeats, repeated_spans
-from martwright.llm.suffix_index import SuffixIndex, elected_positions, merge_scan, sorted_depth
+from martwright.llm.suffix_index import SuffixIndex, elections, merge_scan, sorted_depth
 from tests.llm.support import by_id, documents, plan_of, prose, with_clashing_columns
 
 
@@ -85,6 +85,8 @@ def test_index_grows_by_merging_equal_levels_and_survives_a_stop(spark, tmp_path
 @pytest.mark.parametrize("length", [8, 30, 100])
 def test_every_stretch_holds_an_indexed_prefix(length):
     data = np.frombuffer(prose(4, 20_000).encode(), np.uint8)
-    positions = elected_positions(data, length)
-    assert np.diff(positions, prepend=-1).max() <= length - sorted_depth(length) + 1
-    assert set(elected_positions(data[777:], length) + 777) <= set(positions)
+    positions, firsts = elections(data, length)
+    stretches = np.arange(len(data) - length + 1)
+    leads = positions[firsts.searchsorted(stretches, "right") - 1] - stretches
+    assert 0 <= leads.min() and leads.max() <= length - sorted_depth(length)
+    assert set(elections(data[777:], length)[0] + 777) <= set(positions)
