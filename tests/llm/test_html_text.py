@@ -10,12 +10,13 @@ PAGES = "page_id long, url string, html string, text string"
 FIRST = "The river rose overnight, flooding the lower fields, the mill and the road to the station."
 SECOND = "By noon the water had fallen, and the farmers, tired but relieved, began to count the cost."
 BODY, STORY = f"<p>{FIRST}</p><p>{SECOND}</p>", f"{FIRST} {SECOND}"
-LINKS = "".join(f'<p><a href="/{n}">Another story, with commas, that is long enough, number {n}</a></p>' for n in range(9))
+LINKS = '<p><a href="/other">Another story, with commas, that is long enough, number one</a></p>' * 9
 FURNITURE = """<header><h1>The Daily</h1><p>All the news</p></header><nav><a href="/">Home</a></nav>
 <div id="cookieNotice"><p>We use cookies, pixels, and more.</p></div><div class="ad">Buy now</div>
 <aside><p>About us, at length.</p></aside><form><label>Search</label><button>Go</button></form>
 <script>var t = "</p>";</script><style>p { margin: 0 }</style><footer>&copy; The Daily</footer>"""
-COMMENTS = f'<section class="comments"><h2>Replies</h2>{f"<article><p>{SECOND} Well, well.</p></article>" * 9}</section>'
+REPLY = f"<article><p>{SECOND} Well, well.</p></article>"
+COMMENTS = f'<section class="comments"><h2>Replies</h2>{REPLY * 9}</section>'
 
 
 @pytest.mark.parametrize(
@@ -38,7 +39,8 @@ def test_the_article_is_found(html):
 
 def test_blocks_keep_their_order_words_and_references():
     html = """<article><header><h1>Fish &amp; chips</h1></header><p>un<i>believ</i>able,\n\t <a href="/x">really</a>
-    &#8364;5 &lt;b&gt;<span class="ad">Sale</span></p><ul><li>one<li>two</ul><pre>a\n  b</pre><!-- note --><p>Hi</article>"""
+    &#8364;5 &lt;b&gt;<span class="ad">Sale</span></p>
+    <ul><li>one<li>two</ul><pre>a\n  b</pre><!-- note --><p>Hi</article>"""
     assert main_text(html) == "Fish & chips unbelievable, really €5 <b> one two a b Hi"
 
 
@@ -58,7 +60,8 @@ def test_pages_without_an_article(html):
 
 def test_odd_rows(spark):
     broken = f"<p>&#{'9' * 5000};"
-    rows = [(1, None, None, "old"), (2, "u", BODY, "old"), (2, "u", BODY, "old"), (None, "u", BODY * 5000 + broken, "old")]
+    rows = [(1, None, None, "old"), (2, "u", BODY, "old"), (2, "u", BODY, "old")]
+    rows += [(None, "u", BODY * 5000 + broken, "old")]
     extracted = extract_main_text(small_frame(spark, rows, PAGES), ["page_id", "url", "text"])
     assert extracted.columns == ["page_id", "url", "text"] and "Exchange" not in plan_of(extracted)
     long = " ".join([*[STORY] * 5000, "\N{REPLACEMENT CHARACTER}"])

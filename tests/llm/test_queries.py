@@ -28,7 +28,10 @@ def digest(text):
 
 @pytest.mark.parametrize(
     ("query", "sql"),
-    [(queries.repeated_passages, definitions.REPEATED_PASSAGES_SQL), (queries.exact_copies, definitions.EXACT_COPIES_SQL)],
+    [
+        (queries.repeated_passages, definitions.REPEATED_PASSAGES_SQL),
+        (queries.exact_copies, definitions.EXACT_COPIES_SQL),
+    ],
     ids=["repeated_passages", "exact_copies"],
 )
 def test_query_equals_its_sql(spark, small_dir, query, sql):

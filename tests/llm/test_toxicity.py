@@ -25,7 +25,8 @@ def edit_distance(word, term):
 @given(st.sets(st.text("ab", min_size=1, max_size=11), max_size=8), st.text("abc", max_size=12))
 def test_automaton_matches_brute_force(terms, word):
     distances = ((term, edit_distance(word, term)) for term in terms)
-    assert sorted(Lexicon(terms).matches(word)) == sorted(near for near in distances if near[1] <= allowed_edits(near[0]))
+    expected = [(term, edits) for term, edits in distances if edits <= allowed_edits(term)]
+    assert sorted(Lexicon(terms).matches(word)) == sorted(expected)
 
 
 def test_stems_match_exact_beginnings_only():
@@ -72,7 +73,8 @@ def test_aimed_and_repeated_abuse_scores_higher():
 
 
 def test_odd_rows(spark):
-    rows = [(1, None), (2, ""), (3, "moron"), (3, "moron"), (None, prose(1, 100_000) + " idoit morron"), (4, "a" * 99999)]
+    rows = [(1, None), (2, ""), (3, "moron"), (3, "moron")]
+    rows += [(None, prose(1, 100_000) + " idoit morron"), (4, "a" * 99999)]
     scored = score_toxicity(with_clashing_columns(documents(spark, rows)), keep=["doc_id", "score"])
     assert scored.columns == ["doc_id", "score", "hits"] and "Exchange" not in plan_of(scored)
     results = scored.collect()
