@@ -1,7 +1,8 @@
 -- The factor is the 95% quantile of the standard normal distribution.
 WITH launches AS (
     SELECT sku, min(day) AS launched
-    FROM (SELECT sku, order_date AS day FROM daily_units UNION ALL SELECT sku, snapshot_date FROM fct_inventory_snapshot)
+    FROM (SELECT sku, order_date AS day FROM daily_units
+        UNION ALL SELECT sku, snapshot_date FROM fct_inventory_snapshot)
     GROUP BY sku
 ), calendar AS (
     SELECT sku, age, (SELECT max(order_date) FROM daily_units) - age::INTEGER AS order_date

@@ -90,8 +90,8 @@ def test_null_and_empty_states_share_a_row(run):
 def test_an_outlier_is_strictly_beyond_three_times_the_median_of_five_lines(run):
     prices = {"A": ["2.99", "3", "8", "10", "27", "27.01"], "few": ["1", "9", "10", "99"]}
     lines = [line("O", sku, price=price) for sku in prices for price in prices[sku]]
-    found = run(reports.price_outlier_lines, "unit_price median_price", products=map(product, prices), order_items=lines)
-    assert found == {(2.99, 9), (27.01, 9)}
+    tables = {"products": map(product, prices), "order_items": lines}
+    assert run(reports.price_outlier_lines, "unit_price median_price", **tables) == {(2.99, 9), (27.01, 9)}
 
 
 def test_gaps_and_null_counts_do_not_end_a_stockout(run):

@@ -104,7 +104,8 @@ def test_the_bridge_shows_the_month_in_which_a_channel_sold_nothing(spark, tmp_p
         order_items=[line("jan", "A", "1", "1000"), line("mar", "A", "1", "100")],
     )
     months = sorted(revenue_bridge(spark, data).collect())
-    assert [(row.gained, row.lost, row.gross_revenue) for row in months] == [(1000, 0, 1000), (0, -1000, 0), (100, 0, 100)]
+    changes = [(row.gained, row.lost, row.gross_revenue) for row in months]
+    assert changes == [(1000, 0, 1000), (0, -1000, 0), (100, 0, 100)]
     assert sum(row.volume_effect + row.price_effect + row.gained + row.lost for row in months) == 100
 
 
