@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from importlib import resources
@@ -53,7 +54,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for name, source in _modules(resources.files(_PACKAGE), _PACKAGE):
             archive.writestr(name, source)
-    path = files.join(scratch.new_folder(spark, "code"), f"{_PACKAGE}-tasks.zip")
+    path = files.join(scratch.new_folder(spark, "code"), f"{_PACKAGE}-{uuid.uuid4().hex}.zip")
     files.write_bytes(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(files.qualified(spark, path))
     _equipped.add(spark.sparkContext)
