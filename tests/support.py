@@ -90,9 +90,9 @@ def read_table(data_dir, table):
 @cache
 def _database(data_dir):
     connection = duckdb.connect()
-    for table in _SCHEMAS:
-        path = Path(data_dir, f"{table}.parquet")
-        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        parts = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{parts}'")
     return connection
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions import amounts, dates, delimited, keys, parsing
 from martwright.operators.frames import small_frame
+from martwright.session import overridden
 from tests import support
 
 UNREADABLE_NUMBERS = dict.fromkeys([None, "", ".", "-", "$5", "NaN", "1e3", "1.2.3", "\t3", "3\n", "７", "1000000000"])
@@ -67,7 +68,7 @@ def applied(spark, function, texts):
     ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_text_is_read_or_null(spark, ansi, function, cases):
-    with support.settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with overridden(spark, {"spark.sql.ansi.enabled": ansi}):
         assert applied(spark, function, cases) == cases
 
 
