@@ -1,25 +1,19 @@
-"""Interleave sources so that every prefix of the stream keeps their target weights (Baruah et al., 1996).
+"""Interleave sources so that every prefix of the stream keeps their target weights to within one block.
 
-Each source's documents are shuffled and cut into blocks of equally many characters. For a weight w, its j-th block,
-counted from 0, is released at slot floor(j / w) and is due before slot ceil((j + 1) / w). Every slot takes the released
-block with the earliest deadline. No deadline is missed, so after any t slots a source has had less than one block more
-or fewer than w * t.
-
-With weights in whole parts, the schedule repeats after as many slots as there are parts. One period is worked out in
-advance, whatever the size of the corpus, and each block finds its slot from its number by arithmetic and a small join.
+Each source's documents are shuffled and cut into blocks of equally many characters, and ``pfair`` gives every block
+its slot. Only ids and lengths are moved, never a text.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
-from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.llm.pfair import Rates, schedule
 from martwright.operators.frames import small_frame
 from martwright.operators.ranking import with_running_total
 from martwright.storage.scratch import materialize
@@ -27,9 +21,8 @@ from martwright.storage.scratch import materialize
 BLOCK_CHARS = 2048
 BUDGET_SHARE = 0.8
 
-# These bound the two tables that are broadcast. Weights finer than one part in a period are rounded.
+# This bounds the one table that is broadcast.
 MAX_SOURCES = 10_000
-MAX_PERIOD = 2**17
 
 Source = str | None
 
@@ -67,18 +60,17 @@ def mix_sources(
     elif blocks and (absent := [source for source, weight in weights.items() if weight and source not in blocks]):
         raise ValueError(f"these sources have a weight but no documents: {absent}")
 
-    parts = whole_parts([weights.get(source, 0) for source in blocks])
-    period = earliest_deadline_first(parts)
-    if slots is None:
-        slots = _first_repeat(period, parts, list(blocks.values()))
-    full_periods, rest = divmod(slots, max(len(period), 1))
-    extra = Counter(number for number, _ in period[:rest])
+    spark, rates = docs.sparkSession, Rates(whole_parts([weights.get(source, 0) for source in blocks]))
+    horizon = _first_repeat_deadline(rates, list(blocks.values())) if slots is None else slots
     plan = [
-        (source, number, blocks[source], own, full_periods * own + extra[number])
-        for number, (source, own) in enumerate(zip(blocks, parts))
+        (source, number, count, rates.parts[number] / rates.total, rates.released_before(number, horizon))
+        for number, (source, count) in enumerate(blocks.items())
     ]
-    sources = small_frame(docs.sparkSession, plan, "name string, number int, blocks long, parts long, turns long")
-    return _with_slots(_pieces(sized, sources, block_chars, seed), sources, period)
+    sources = small_frame(spark, plan, "name string, number int, blocks long, weight double, released long")
+    timetable = materialize(schedule(spark, rates, horizon))
+    if slots is None:
+        timetable = _before_first_repeat(timetable, sources)
+    return _with_slots(_pieces(sized, sources, block_chars, seed), sources, timetable)
 
 
 def even_quotas(available: Mapping[Source, int], budget: int) -> dict[Source, int]:
@@ -91,39 +83,24 @@ def even_quotas(available: Mapping[Source, int], budget: int) -> dict[Source, in
 
 
 def whole_parts(weights: Sequence[float]) -> list[int]:
-    """The smallest whole numbers in the proportions of the weights, rounded if they exceed ``MAX_PERIOD`` together."""
+    """The smallest whole numbers in exactly the proportions of the weights, as those are written in decimal."""
     if weights and not (all(0 <= weight < math.inf for weight in weights) and any(weights)):
         raise ValueError("weights must be finite and not negative, and one must be positive")
     exact = [Fraction(str(weight)) for weight in weights]
     total = sum(exact)
     shares = [weight / total for weight in exact]
-    period = min(math.lcm(*(share.denominator for share in shares)), MAX_PERIOD - len(shares))
-    return [max(round(share * period), 1) if share else 0 for share in shares]
-
-
-def earliest_deadline_first(parts: Sequence[int]) -> list[tuple[int, int]]:
-    """For each slot of one period, the number of the source that fills it and how many turns that has had before."""
-    length = sum(parts)
-    released, ready, period = defaultdict(list), [], []
-    released[0] = [(number, 0) for number, own in enumerate(parts) if own]
-    for slot in range(length):
-        for number, turn in released.pop(slot, ()):
-            deadline = -(-(turn + 1) * length // parts[number])
-            heapq.heappush(ready, (deadline, number, turn))
-        _, number, turn = heapq.heappop(ready)
-        period.append((number, turn))
-        released[max((turn + 1) * length // parts[number], slot + 1)].append((number, turn + 1))
-    return period
-
-
-def _first_repeat(period: Sequence[tuple[int, int]], parts: Sequence[int], blocks: Sequence[int]) -> int:
-    """The first slot that asks a source for one block more than it has."""
-    wanting = (
-        blocks[number] // parts[number] * len(period) + slot
-        for slot, (number, turn) in enumerate(period)
-        if turn == blocks[number] % parts[number]
-    )
-    return min(wanting, default=0)
+    denominator = math.lcm(*(share.denominator for share in shares))
+    return [int(share * denominator) for share in shares]
+
+
+def _first_repeat_deadline(rates: Rates, blocks: Sequence[int]) -> int:
+    """A slot before which some source has been asked for one block more than it has."""
+    return min((rates.block(number, blocks[number]).deadline for number in rates.used), default=0)
+
+
+def _before_first_repeat(timetable: DataFrame, sources: DataFrame) -> DataFrame:
+    repeats = timetable.join(F.broadcast(sources), "number").where(F.col("turn") == F.col("blocks"))
+    return timetable.where(F.col("slot") < (repeats.agg(F.min("slot")).first()[0] or 0))
 
 
 def _quotient(dividend: Column, divisor: Column | int) -> Column:
@@ -156,26 +133,25 @@ def _pieces(sized: DataFrame, sources: DataFrame, block_chars: int, seed: int) -
     )
 
 
-def _with_slots(pieces: DataFrame, sources: DataFrame, period: Sequence[tuple[int, int]]) -> DataFrame:
-    length, block, turn, parts = max(len(period), 1), F.col("block"), F.col("turn"), F.nullif("parts", F.lit(0))
-    rows = [(number, phase, slot) for slot, (number, phase) in enumerate(period)]
-    timetable = small_frame(pieces.sparkSession, rows, "number int, phase long, slot long")
-    turns = F.when(block < F.col("turns"), F.sequence(block, F.col("turns") - 1, "blocks"))
+def _with_slots(pieces: DataFrame, sources: DataFrame, timetable: DataFrame) -> DataFrame:
+    """Offer a piece for every released turn of its block. A source's last one may still wait when the stream ends."""
+    block, is_placed = F.col("block"), F.col("slot").isNotNull()
+    turns = F.sequence(block, F.greatest(F.col("released") - 1, block), "blocks")
     return (
         pieces.join(F.broadcast(sources), "number")
-        .withColumn("turn", F.explode_outer(turns))
-        .withColumn("phase", turn % parts)
-        .join(F.broadcast(timetable), ["number", "phase"], "left")
+        .withColumn("turn", F.explode(turns))
+        .join(timetable.hint("merge"), ["number", "turn"], "left")
+        .where(is_placed | (F.col("turn") == block))
         .select(
             "doc_id",
             F.col("name").alias("source"),
-            (F.col("parts") / length).alias("weight"),
+            "weight",
             "start",
             "length",
-            _quotient(turn, F.col("blocks")).alias("epoch"),
-            (_quotient(turn, parts) * length + F.col("slot")).alias("slot"),
-            _quotient(turn * length, parts).alias("release"),
-            _quotient((turn + 1) * length + parts - 1, parts).alias("deadline"),
+            F.when(is_placed, _quotient(F.col("turn"), F.col("blocks"))).alias("epoch"),
+            "slot",
+            "release",
+            "deadline",
             "block_offset",
         )
     )

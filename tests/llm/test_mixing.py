@@ -2,13 +2,31 @@
 
 from collections import Counter, defaultdict
 from fractions import Fraction
+from math import ceil, floor
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from martwright.llm.mixing import MAX_PERIOD, earliest_deadline_first, even_quotas, mix_sources, whole_parts
-from tests.llm.support import documents, with_clashing_columns
+from martwright.llm.mixing import even_quotas, mix_sources, whole_parts
+from martwright.llm.pfair import Rates, earliest_deadline_first, rooms_after, schedule, still_waiting
+from tests.llm.support import documents, plan_of, with_clashing_columns
+
+PARTS = st.lists(st.integers(0, 40), min_size=1, max_size=8).filter(any)
+
+
+def one_period(parts):
+    return [number for _, _, number, _, _ in earliest_deadline_first(Rates(parts), range(sum(parts)))]
+
+
+def slot_by_slot(parts, slots):
+    """The schedule straight from its definition, as (slot, deadline, number, turn, release)."""
+    weights, turns = {number: Fraction(own, sum(parts)) for number, own in enumerate(parts) if own}, Counter()
+    for slot in range(slots):
+        offers = ((ceil((turns[n] + 1) / w), n, turns[n], floor(turns[n] / w)) for n, w in weights.items())
+        chosen = min(offer for offer in offers if offer[3] <= slot)
+        turns[chosen[1]] += 1
+        yield slot, *chosen
 
 
 def worst_deviation(order, weights):
@@ -32,16 +50,51 @@ def corpus(spark):
     return documents(spark, [(n, "x" * (5 + n % 23), None, "aaaaaabbbc"[n % 10]) for n in range(200)])
 
 
-@given(st.lists(st.integers(0, 40), min_size=1, max_size=8).filter(any))
+@given(PARTS)
 def test_every_prefix_is_within_one_block(parts):
-    order = [number for number, _ in earliest_deadline_first(parts)]
+    order = one_period(parts)
     assert worst_deviation(order * 2, {number: Fraction(own, sum(parts)) for number, own in enumerate(parts)}) < 1
 
 
+@settings(max_examples=300, deadline=None)
+@given(PARTS | st.lists(st.integers(1, 10**20), min_size=1, max_size=8), st.integers(1, 9))
+def test_a_stretch_needs_only_the_rooms_to_continue_the_schedule(parts, length):
+    rates, rooms, filled = Rates(parts), {}, []
+    for start in range(0, 12 * length, length):
+        latest = rooms_after(rates, range(start - length, start))
+        rooms = {(number, turn): min(room, rooms.get((number, turn), room)) for number, turn, room in latest}
+        waiting = still_waiting(rates, [(*block, room) for block, room in rooms.items()])
+        filled += earliest_deadline_first(rates, range(start, start + length), waiting)
+    assert filled == list(slot_by_slot(parts, 12 * length))
+
+
+@pytest.mark.parametrize("weights", [[700, 1, 0, 3, 290, 2, 2], [2**0.5, 1 / 3, 1e-12, 0.004], [1]])
+def test_parallel_stretches_equal_one_loop(spark, weights):
+    parts = whole_parts(weights)
+    assert sorted(schedule(spark, Rates(parts), 1500, stretch_slots=7).collect()) == list(slot_by_slot(parts, 1500))
+
+
+def test_fine_weights_do_not_drift_in_a_long_stream(spark):
+    parts = [1_000_003, 618_034, 7, 141_421]
+    last = schedule(spark, Rates(parts), sum(parts)).groupBy("number").agg({"turn": "max", "*": "count"})
+    assert sorted((row.number, row["count(1)"], row["max(turn)"] + 1) for row in last.collect()) == [
+        (number, own, own) for number, own in enumerate(parts)
+    ]
+
+
+def test_the_timetable_is_never_broadcast(corpus):
+    assert "SortMergeJoin [number" in plan_of(mix_sources(corpus, block_chars=10))
+
+
+def test_a_stream_without_slots_lists_every_piece_as_unused(corpus):
+    rows = mix_sources(corpus, {"a": 1}, slots=0).collect()
+    assert {row.doc_id for row in rows} == set(range(200)) and {(row.slot, row.epoch) for row in rows} == {(None, None)}
+
+
 def test_schedule_and_weights_worked_by_hand():
-    assert [number for number, _ in earliest_deadline_first([3, 2, 1])] == [0, 1, 0, 1, 0, 2]
+    assert one_period([3, 2, 1]) == [0, 1, 0, 1, 0, 2]
     assert whole_parts([0.5, 0.3, 0, 0.2]) == [5, 3, 0, 2]
-    assert sum(whole_parts([2**0.5, 1, 1e-12])) <= MAX_PERIOD
+    assert whole_parts([1.5, 1, 1e-12]) == [15 * 10**11, 10**12, 1]
     assert even_quotas({"large": 100, "tiny": 2, "middle": 30}, 80) == {"tiny": 2, "middle": 30, "large": 48}
     for weights in ([0, 0], [1, -1], [float("nan")]):
         with pytest.raises(ValueError, match="weights"):
