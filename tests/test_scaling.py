@@ -130,6 +130,41 @@ def test_a_lookup_scans_no_more_in_a_history_ten_times_as_long(spark, tmp_path):
         assert max(scanned_rows(30_000), scanned_rows(300_000)) <= 3000
 
 
+def deliveries(spark, orders, skus):
+    """Raw rows for a range of order numbers, each with one line of product 0 to 50, and for a range of products."""
+    lineage = ("timestamp'2026-01-02' AS _extracted_at", "'csv' AS _source")
+    labels = (f"'x' AS {name}" for name in ("category", "product_line", "title", "color", "size"))
+    product = ("string(id) AS sku", *labels, "'9' AS msrp", "'4' AS unit_cost")
+    header = ("'2026-01-01' AS order_ts", "'etsy' AS channel", "'CA' AS customer_state", "'US' AS ship_country")
+    line = ("string(if(id = 7, 50, id % 50)) AS sku", "'1' AS quantity", "'9.00' AS unit_price", "'0' AS discount_pct")
+    ids, order_id = spark.range(orders.start, orders.stop), "format_string('%09d-%s', id, md5(string(id))) AS order_id"
+    return {
+        "products": spark.range(skus.start, skus.stop).selectExpr(*product, *lineage),
+        "orders": ids.selectExpr(order_id, *header, *lineage),
+        "order_items": ids.selectExpr(order_id, *line, *lineage),
+    }
+
+
+def test_a_merge_that_launches_a_product_reads_as_much_in_a_history_ten_times_as_long(spark, tmp_path):
+    def bytes_read():
+        return spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file").getLong("bytesRead")
+
+    def cost_of_merge(history):
+        fact = OrderFact(spark, str(tmp_path / str(history)))
+        start = fact.apply(deliveries(spark, range(history), range(50)))
+        before = bytes_read()
+        fact.apply(deliveries(spark, range(history - 100, history + 400), range(50, 51)))
+        cost = bytes_read() - before
+        added = fact.table.upserted(start)
+        assert (added.count(), added.where("sku = '50'").count()) == (401, 1)
+        return cost
+
+    # Small pages make a small table prunable, and the file system does not count vectored reads.
+    with overridden(spark, {"parquet.page.row.count.limit": "2000", "parquet.hadoop.vectored.io.enabled": "false"}):
+        short, long = cost_of_merge(40_000), cost_of_merge(400_000)
+    assert long < 1.5 * short
+
+
 def test_a_new_cost_of_a_bestseller_is_restated_by_many_tasks(spark, tmp_path, lopsided_star):
     fact = OrderFact(spark, str(tmp_path))
     revised = lopsided_star.raw("products").where("sku = '0'").replace("4", "5", "unit_cost")
