@@ -1,7 +1,7 @@
 """Connected components and PageRank on an undirected graph, given as a stored table with each edge once.
 
 No step gathers the neighbours of a node, so a hub that is linked to everything is spread over tasks like any other
-hot key. Intermediate states are stored, which keeps plans short and survives the loss of executors.
+hot key. The latest state is stored, which keeps plans short and survives the loss of executors.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup
-from martwright.storage.scratch import materialize
+from martwright.storage.scratch import Iteration, materialize
 
 _STEPS_BETWEEN_CHECKS = 6
 
@@ -33,8 +33,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.where(F.col("source") != F.col("target")).select(
         F.greatest("source", "target").alias("source"), F.least("source", "target").alias("target")
     )
+    iteration = Iteration()
     while not _is_star_forest(downward):
-        downward = materialize(_small_star(_large_star(downward)))
+        downward = iteration.advance(_small_star(_large_star(downward)))
     centres = downward.select(F.col("target").alias("source"), "target").distinct()
     return downward.unionByName(centres).toDF("node", "component")
 
@@ -81,7 +82,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
     links = materialize(shares.unionByName(loops))
 
     state = nodes.select("source", F.lit(1 / size).alias("score"), F.lit(1 / size).alias("previous"))
-    is_loop, momentum = F.col("source") == F.col("target"), 1.0
+    is_loop, momentum, iteration = F.col("source") == F.col("target"), 1.0, Iteration()
     for step in range(1, max_steps + 1):
         gathered = lookup(links, state, "source").groupBy("target").agg(
             ((1 - damping) / size + damping * F.sum(F.col("score") * F.col("share"))).alias("walked"),
@@ -92,7 +93,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
         state = gathered.select("target", accelerated, "score").toDF("source", "score", "previous")
         momentum = 1 / (1 - damping**2 * (0.5 if step == 1 else momentum / 4))
         if step % _STEPS_BETWEEN_CHECKS == 0:
-            state = materialize(state)
+            state = iteration.advance(state)
             if state.where(F.abs(F.col("score") - F.col("previous")) > tolerance * F.col("score")).isEmpty():
                 return nodes.join(state, "source").select(F.col("source").alias("node"), "neighbours", "score")
     raise NotConverged(f"PageRank did not settle within {max_steps} steps")

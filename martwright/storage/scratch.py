@@ -40,9 +40,14 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        system, location = files.locate(spark, folder)
-        system.cancelDeleteOnExit(location)
-        system.delete(location, True)
+        _remove_own(spark, folder)
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    """Only for a folder that ``new_folder`` has made for this module."""
+    system, location = files.locate(spark, folder)
+    system.cancelDeleteOnExit(location)
+    system.delete(location, True)
 
 
 def _store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -65,3 +70,19 @@ def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFr
     """Like ``materialize``, but the copy goes when the block ends, so a long-lived stream leaves nothing behind."""
     with temporary_folder(rows.sparkSession, "batch") as folder:
         yield _store(rows, folder, partition_by)
+
+
+class Iteration:
+    """Stores the successive states of a loop, and holds the space of two at most however long that runs."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` the next state. The one before it goes, and must not be read any more."""
+        folder = new_folder(rows.sparkSession, "state")
+        stored = _store(rows, folder)
+        if self._folder:
+            _remove_own(rows.sparkSession, self._folder)
+        self._folder = folder
+        return stored

@@ -42,6 +42,14 @@ def test_a_staged_copy_ends_with_its_block(spark):
     assert not files.exists(spark, file)
 
 
+def test_an_iteration_keeps_only_its_latest_state(spark):
+    iteration = scratch.Iteration()
+    first = iteration.advance(spark.range(3))
+    file = first.inputFiles()[0]
+    second = iteration.advance(first.selectExpr("id + 1 AS id"))
+    assert not files.exists(spark, file) and sorted(second.collect()) == [(1,), (2,), (3,)]
+
+
 def test_a_published_document_is_never_replaced(spark, tmp_path):
     path = str(tmp_path / "[odd] name" / "1.json")
     files.publish_json(spark, path, {"label": "Crème"})
