@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -79,7 +79,7 @@ class Page(HTMLParser):
         self.root = self._current = Element("body", {}, None)
         self.elements = [self.root]
         self.runs: list[Run] = []
-        self._open: Counter[str] = Counter()
+        self._open: dict[str, list[Element]] = defaultdict(list)
         self._block_number = 0
 
     def totals(self, amounts: Iterable[tuple[Element, int]]) -> dict[Element, int]:
@@ -107,7 +107,7 @@ class Page(HTMLParser):
         if tag not in _VOID:
             self._current = Element(tag, {name: value or "" for name, value in attrs}, self._current)
             self.elements.append(self._current)
-            self._open[tag] += 1
+            self._open[tag].append(self._current)
         if tag in HEADINGS:
             for holder in self._current.lineage():
                 if holder.holds_heading:
@@ -126,12 +126,11 @@ class Page(HTMLParser):
 
     def _is_open_in_container(self, tag: str) -> bool:
         """A stray ``</b>`` must not end the container around it, though it may end an unclosed paragraph."""
-        stops = (element.tag for element in self._current.lineage() if element.tag == tag or element.tag in CONTAINERS)
-        return next(stops) == tag
+        return self._open[tag][-1].container is self._current.container
 
     def _close(self, tag: str) -> None:
         for element in self._current.lineage():
-            self._open[element.tag] -= 1
+            self._open[element.tag].pop()
             self._block_number += element.tag in _BLOCKS
             if element.tag == tag:
                 self._current = element.parent

@@ -58,6 +58,10 @@ def test_pages_without_an_article(html):
     assert main_text(html) == ""
 
 
+def test_stray_end_tags_below_deep_nesting_take_no_walk_up_the_tree():
+    assert main_text("<i><article>" + "<b>" * 100_000 + "x</i>" * 100_000) == "x" * 100_000
+
+
 def test_odd_rows(spark):
     broken = f"<p>&#{'9' * 5000};"
     rows = [(1, None, None, "old"), (2, "u", BODY, "old"), (2, "u", BODY, "old")]
