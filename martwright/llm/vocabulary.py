@@ -16,6 +16,8 @@ import regex
 from pyspark.sql import SparkSession
 from tokenizers import Regex, normalizers, pre_tokenizers
 
+from martwright.storage import files
+
 DEFAULT_FILE = "word_bpe_49k.json"
 
 # Stands between pieces in a list of tokens. It merges with nothing.
@@ -166,13 +168,15 @@ def _is_word_level(spec: dict) -> bool:
 class Shared(Generic[Tool]):
     """Gives tasks a ``tool`` built on a tokenizer file, by default on ``DEFAULT_FILE`` in ``TOKENIZER_DIR``.
 
-    The file is broadcast, so executors need no copy. A worker keeps its last tool, with what that has memoised.
+    It may be local, or a URI such as ``s3a://...``, and is broadcast, so executors need no copy. A worker keeps its
+    last tool, with what that has memoised.
     """
 
     def __init__(self, spark: SparkSession, path: str | None, build: Callable[[Vocabulary], Tool]) -> None:
         if path is None and "TOKENIZER_DIR" not in os.environ:
             raise ValueError("name a tokenizer file, or set TOKENIZER_DIR")
-        definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text(encoding="utf-8")
+        path = str(path or files.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
+        definition = (files.read_bytes(spark, path) if "://" in path else Path(path).read_bytes()).decode()
         _is_word_level(json.loads(definition))
         self._definition = spark.sparkContext.broadcast(definition)
         self._build = build

@@ -102,6 +102,10 @@ def test_budget_questions_are_answered_from_the_counts(spark, kit):
         assert fitting == max(end for end in range(len(text[:200]) + 1) if len(kit.encode(text[:end])) <= 2)
 
 
+def test_a_tokenizer_can_be_named_by_a_uri(spark, kit):
+    assert encode_documents(documents(spark, ["A tent"]), Path(kit.path).as_uri()).first().ids == kit.encode("A tent")
+
+
 def test_empty_tables(spark):
     encoded = encode_documents(documents(spark, []))
     assert decode_documents(encoded).collect() == prefix_token_counts(documents(spark, [])).collect() == []
