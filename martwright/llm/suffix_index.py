@@ -132,8 +132,8 @@ def merge_scan(new: DataFrame, level: DataFrame) -> DataFrame:
 class SuffixIndex:
     """The index in a folder, which has one writer. An existing index keeps the ``min_length`` it was built with.
 
-    Nothing stored ever changes, and a batch counts only once its manifest is published. A stopped ``add`` can
-    therefore be repeated, also by a later session.
+    Every ``add`` writes to a new subfolder, which counts only once its manifest is published. Nothing stored is ever
+    changed or removed, so a stopped ``add`` can be repeated, also by a later session.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_length: int = MIN_LENGTH) -> None:
@@ -142,10 +142,12 @@ class SuffixIndex:
         self._spark = spark
         self._folder = files.qualified(spark, folder)
         manifests = files.matching(spark, self._folder, "manifest-*.json")
-        fresh = {"min_length": min_length, "buckets": min(shuffle_partitions(spark), _MAX_BUCKETS), "levels": []}
+        buckets = min(shuffle_partitions(spark), _MAX_BUCKETS)
+        fresh = {"min_length": min_length, "buckets": buckets, "levels": [], "subfolders": []}
         manifest = files.read_json(spark, manifests[-1]) if manifests else fresh
         self.min_length: int = manifest["min_length"]
         self._buckets: int = manifest["buckets"]
+        self._subfolders: list[str] = manifest["subfolders"]
         self.levels = [range(*batches) for batches in manifest["levels"]]
 
     @property
@@ -156,6 +158,7 @@ class SuffixIndex:
     def add(self, docs: DataFrame) -> None:
         """Index a batch of documents, whose ids must be new, unique and not null, and record its seeds."""
         batch = range(self.batches, self.batches + 1)
+        self._subfolders[batch.start :] = [f"batch-{batch.start}-{uuid.uuid4().hex}"]
         with overridden(self._spark, _SETTINGS), ExitStack() as opened:
             levels = self._merge_equal_levels()
             self._store(batch, suffix_array(docs, self.min_length, self._buckets))
@@ -163,10 +166,11 @@ class SuffixIndex:
             inside = new.where("is_seed").select("prefix", "doc_id", "offset")
             seeds = stacked([inside, *(merge_scan(new, level) for level in older)])
             seeds = seeds.select(F.xxhash64("prefix").alias("prefix_hash"), "doc_id", "offset")
-            seeds.write.mode("overwrite").parquet(self._seed_folder(batch.start))
+            seeds.write.parquet(self._seed_folder(batch.start))
         levels.append(batch)
         bounds = [(level.start, level.stop) for level in levels]
-        manifest = {"min_length": self.min_length, "buckets": self._buckets, "levels": bounds}
+        stored = {"levels": bounds, "subfolders": self._subfolders}
+        manifest = {"min_length": self.min_length, "buckets": self._buckets, **stored}
         files.publish_json(self._spark, files.join(self._folder, f"manifest-{batch.start:09}.json"), manifest)
         self.levels = levels
 
@@ -190,7 +194,7 @@ class SuffixIndex:
     def _store(self, level: range, suffixes: DataFrame) -> None:
         # The second Parquet version stores only the bytes in which a prefix differs from the one before it.
         options = {"compression": "zstd", "parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
-        writer = suffixes.write.format("parquet").mode("overwrite").options(path=self._level_folder(level), **options)
+        writer = suffixes.write.format("parquet").options(path=self._level_folder(level), **options)
         with self._table_name() as name:
             writer.bucketBy(self._buckets, *_ORDER).sortBy(*_ORDER).saveAsTable(name)
 
@@ -219,7 +223,9 @@ class SuffixIndex:
         return self._spark.read.schema(_SEEDS).parquet(*folders) if folders else small_frame(self._spark, [], _SEEDS)
 
     def _level_folder(self, level: range) -> str:
-        return files.join(self._folder, "levels", f"{level.start}-{level.stop}")
+        """A merged level is written along with the batch that follows it."""
+        written_with = level.start if len(level) == 1 else level.stop
+        return files.join(self._folder, self._subfolders[written_with], f"level-{level.start}-{level.stop}")
 
     def _seed_folder(self, batch: int) -> str:
-        return files.join(self._folder, "seeds", str(batch))
+        return files.join(self._folder, self._subfolders[batch], "seeds")
