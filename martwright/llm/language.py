@@ -13,7 +13,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.tasks import map_batches, map_texts, strings
+from martwright.llm.tasks import filter_texts, map_batches, map_texts, strings
 from martwright.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
@@ -136,14 +136,16 @@ def keep_languages(
 ) -> DataFrame:
     """The rows, with all their columns unchanged, that are in one of ``languages`` (default: any that was learned).
 
-    Texts that are ``und`` go, and so do those below ``min_score``, which resemble no profile: another script, say.
+    Texts without a letter go, and so do those below ``min_score``, which resemble no profile: another script, say. If
+    no language was learned and none is asked for, there is nothing to judge by, and all texts with a letter stay.
     """
+    if not profiles.languages and languages is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
     wanted = set(profiles.languages if languages is None else languages) - {UNDETERMINED}
 
-    def accepted(batch: pa.RecordBatch) -> Iterator[list]:
-        verdicts = map(shared.value.nearest, strings(batch["row"].field("text")))
-        yield batch.filter([language in wanted and score >= min_score for language, score, _ in verdicts]).columns
+    def is_wanted(text: str) -> bool:
+        language, score, _ = shared.value.nearest(text)
+        return language in wanted and score >= min_score
 
-    packed = docs.select(F.struct("*").alias("row"))
-    return map_batches(packed, accepted, packed.schema).select("row.*")
+    return filter_texts(docs, "text", is_wanted)

@@ -113,6 +113,17 @@ def map_texts(
     return map_columns(rows, [text], lambda texts: zip(*map(derive, strings(texts))), schema, keep)
 
 
+def filter_texts(rows: DataFrame, text: str, accept: Callable[[str], bool]) -> DataFrame:
+    """The rows whose text is accepted. Only that goes to Python, and only the verdict comes back."""
+    ship_library(rows.sparkSession)
+
+    def verdicts(texts: pa.Array) -> pa.Array:
+        one_by_one = (strings(texts[row : row + 1])[0] for row in range(len(texts)))
+        return pa.array(map(accept, one_by_one), pa.bool_())
+
+    return rows.where(F.arrow_udf(verdicts, "boolean")(text))
+
+
 def _map(rows: DataFrame, recut: Callable, work: Work, schema: str | StructType) -> DataFrame:
     ship_library(rows.sparkSession)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

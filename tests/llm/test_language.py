@@ -65,3 +65,14 @@ def test_empty_tables(spark, profiles):
     assert profiles.languages == ["north", "south"]
     assert identify_languages(documents(spark, []), profiles).collect() == []
     assert learn_profiles(documents(spark, [])).nearest("word") == ("und", 0, 0)
+
+
+def test_without_any_label_all_texts_with_a_letter_stay(spark):
+    docs = documents(spark, ["some words", "中", "12 34", "", None])
+    assert sorted(row.doc_id for row in keep_languages(docs, learn_profiles(docs)).collect()) == [0, 1]
+    assert keep_languages(docs, learn_profiles(docs), ["en"]).isEmpty()
+
+
+def test_the_filter_carries_columns_that_arrow_cannot(spark):
+    docs = documents(spark, [(1, "some words", "en")]).selectExpr("*", "INTERVAL '1' YEAR AS `kept.for`")
+    assert keep_languages(docs, learn_profiles(docs)).selectExpr("int(`kept.for`)").collect() == [(1,)]
