@@ -23,6 +23,7 @@ from martwright.llm.vocabulary import BOUNDARY, BYTE_ALPHABET, SHORT_PIECE, Shar
 LEAF_BYTES = 2**15
 
 _MEMOISED_PIECES = 500_000
+_WINDOW_GROWTH = 4
 
 # A stream is the UTF-8 of a text's pieces. Bytes that UTF-8 never uses end each piece and mark a special token's id.
 _END, _SPECIAL = b"\xff", b"\xfe"
@@ -60,14 +61,18 @@ class Codec:
 
         Tokens are the encoding of their bytes exactly if each adjacent pair of them is. So once a re-encoded window
         begins and ends with the very tokens that it replaces, all pairs are right and nothing outside it can change.
+        The window grows only on a side that does not agree yet.
         """
-        reach = 1
+        back = ahead = 1
         while left and right:
-            before, after = left[-reach:], right[:reach]
+            before, after = left[-back:], right[:ahead]
             window = self._vocabulary.merge(self._vocabulary.unmerge(before + after))
-            if (reach >= len(left) or window[0] == before[0]) and (reach >= len(right) or window[-1] == after[-1]):
-                return left[:-reach] + array("i", window) + right[reach:]
-            reach *= 2
+            left_agrees = back >= len(left) or window[0] == before[0]
+            right_agrees = ahead >= len(right) or window[-1] == after[-1]
+            if left_agrees and right_agrees:
+                return left[:-back] + array("i", window) + right[ahead:]
+            back *= 1 if left_agrees else _WINDOW_GROWTH
+            ahead *= 1 if right_agrees else _WINDOW_GROWTH
         return left + right
 
     def join(self, runs: Sequence[array]) -> array:
