@@ -137,7 +137,7 @@ def keep_languages(
     """The rows, with all their columns unchanged, that are in one of ``languages`` (default: any that was learned).
 
     Texts without a letter go, and so do those below ``min_score``, which resemble no profile: another script, say. If
-    no language was learned and none is asked for, there is nothing to judge by, and all texts with a letter stay.
+    no language was learned and none is asked for, there is nothing to compare with, and all texts with a letter stay.
     """
     if not profiles.languages and languages is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))

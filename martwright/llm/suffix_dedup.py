@@ -52,6 +52,15 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, batches: int =
     return cut_spans(docs, repeated_spans(docs, seeds, min_length, crowd))
 
 
+def remove_new_repeats(index: SuffixIndex, batch: DataFrame, corpus: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """``remove_repeats`` for just the ``batch`` that was last added to an index of the ``corpus``, which includes it.
+
+    Only matches that involve the batch are extended. If ids grow from batch to batch, earlier results stay right.
+    """
+    seeds = materialize(index.seeds(since=max(index.batches - 1, 0)))
+    return cut_spans(batch, repeated_spans(corpus, seeds, index.min_length, crowd))
+
+
 def repeated_spans(docs: DataFrame, seeds: DataFrame, min_length: int = MIN_LENGTH, crowd: int = CROWD) -> DataFrame:
     """Extend the seeds of an index on the indexed ``docs``, to overlapping (``doc_id``, ``start``, ``end``) repeats.
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from martwright.llm import suffix_index
-from martwright.llm.suffix_dedup import cut_spans, remove_repeats, repeated_spans
+from martwright.llm.suffix_dedup import remove_new_repeats, remove_repeats
 from martwright.llm.suffix_index import SuffixIndex, elections, merge_scan, sorted_depth
 from tests.llm.support import by_id, documents, plan_of, prose, with_clashing_columns
 
@@ -77,9 +77,8 @@ def test_index_grows_by_merging_equal_levels_and_survives_a_stop(spark, tmp_path
     assert sizes == [[1], [1, 1], [2, 1], [2, 1, 1], [4, 1]]
     assert all("SortMergeJoin" in plan and "Exchange" not in plan and "Sort " not in plan for plan in plans)
 
-    spans = repeated_spans(documents(spark, rows), index.seeds(since=4), 50)
     expected = {doc_id: cut for doc_id, cut in brute_force(dict(rows), 50).items() if doc_id >= 20}
-    assert outcome(cut_spans(documents(spark, rows[20:]), spans)) == expected
+    assert outcome(remove_new_repeats(index, documents(spark, rows[20:]), documents(spark, rows))) == expected
 
 
 @pytest.mark.parametrize("length", [8, 30, 100])
