@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import io
+import json
+import re
 import uuid
 import zipfile
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
@@ -24,6 +26,9 @@ from martwright.storage import files, scratch
 # Work on a text takes many times its size in memory, so batches are cut down to this, or to one row.
 SLICE_BYTES = 2**21
 
+# In a schema's JSON, the intervals of years and months. Spark cannot send those to Python, so they travel as text.
+_MONTHS_TYPE = re.compile(r'(?<=[tT]ype":)"interval (?:year|month)[a-z ]*"')
+
 _PACKAGE = __name__.partition(".")[0]
 _equipped: WeakSet[SparkContext] = WeakSet()
 
@@ -114,14 +119,15 @@ def map_texts(
 
 
 def filter_texts(rows: DataFrame, text: str, accept: Callable[[str], bool]) -> DataFrame:
-    """The rows whose text is accepted. Only that goes to Python, and only the verdict comes back."""
-    ship_library(rows.sparkSession)
+    """The rows whose text is accepted. They stream through Python, whereas a UDF would queue them in the JVM."""
 
-    def verdicts(texts: pa.Array) -> pa.Array:
-        one_by_one = (strings(texts[row : row + 1])[0] for row in range(len(texts)))
-        return pa.array(map(accept, one_by_one), pa.bool_())
+    def accepted(batch: pa.RecordBatch) -> Iterator[list]:
+        yield batch.filter(list(map(accept, strings(batch["row"].field(text))))).columns
 
-    return rows.where(F.arrow_udf(verdicts, "boolean")(text))
+    own = rows.schema.toNullable()
+    carried = StructType.fromJson(json.loads(_MONTHS_TYPE.sub('"string"', own.json())))
+    packed = rows.select(F.struct("*").cast(carried).alias("row"))
+    return map_batches(packed, accepted, packed.schema).select(F.col("row").cast(own).alias("row")).select("row.*")
 
 
 def _map(rows: DataFrame, recut: Callable, work: Work, schema: str | StructType) -> DataFrame:
