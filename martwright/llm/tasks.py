@@ -139,6 +139,8 @@ def _map(rows: DataFrame, recut: Callable, work: Work, schema: str | StructType)
         for batch in recut(batch for batch in batches if batch.num_rows):
             for columns in work(batch):
                 yield pa.record_batch(list(columns), schema=layout)
+            # Workers are reused, and Arrow's allocator would keep the most that any earlier task needed.
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, struct)
 
