@@ -10,18 +10,16 @@ cannot do without moving the texts. That one step is therefore an RDD ``zip``.
 
 from __future__ import annotations
 
-import hashlib
 import math
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
-from itertools import repeat
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm import golomb
+from martwright.llm.exchange import Exchange
 from martwright.llm.tasks import ship_library, utf8
 from martwright.operators.frames import small_frame
 from martwright.operators.joins import lookup
@@ -35,58 +33,12 @@ _ANSWERS = f"{_MESSAGES}, bitmap binary"
 _SCREENED = "doc_id long, text_sha256 string, suspect binary"
 
 
-@dataclass(frozen=True)
-class Exchange:
-    """What each party does. Fingerprints lie below ``owners * span``, and each owner has one ``span`` of them."""
-
-    owners: int
-    span: int
-    normalise: Callable[[bytes], bytes]
-
-    def ask(self, sender: int, rows: Iterable[Row]) -> Iterator[tuple]:
-        """A partition's messages. It sends a fingerprint twice at most, however many copies it holds."""
-        digests = (hashlib.sha256(self.normalise(bytes(data))).digest() for _, data in rows)
-        fingerprints, copies = np.unique(np.fromiter(map(self._fingerprint, digests), np.int64), return_counts=True)
-        owners, values = np.divmod(np.repeat(fingerprints, np.minimum(copies, 2)), self.span)
-        addressed, firsts = np.unique(owners, return_index=True)
-        size = int(copies.sum())
-        for owner, own in zip(addressed.tolist(), np.split(values, firsts[1:])):
-            yield owner, sender, size, golomb.encode(own)
-
-    @staticmethod
-    def answer(messages: pa.Table) -> pa.Table:
-        """One owner's messages, each with its bitmap."""
-        received = [golomb.decode(code) for code in messages["code"].to_pylist()]
-        _, kinds, copies = np.unique(np.concatenate(received), return_inverse=True, return_counts=True)
-        marks = np.split(copies[kinds] > 1, np.cumsum([len(values) for values in received])[:-1])
-        return messages.append_column("bitmap", pa.array([np.packbits(own).tobytes() for own in marks], pa.binary()))
-
-    def deliver(self, answers: Iterable[Row]) -> Iterator[dict[int, bool] | None]:
-        """One element per row of the partition that asked, as ``zip`` needs. The first carries all the verdicts."""
-        verdicts, size = {}, 0
-        for answer in answers:
-            fingerprints = golomb.decode(answer.code) + answer.owner * self.span
-            marks = np.unpackbits(np.frombuffer(answer.bitmap, np.uint8)).astype(bool)
-            verdicts.update(zip(fingerprints.tolist(), marks.tolist()))
-            size = answer.rows
-        if size:
-            yield verdicts
-            yield from repeat(None, size - 1)
-
-    def screen(self, rows: Iterable[tuple[Row, dict[int, bool] | None]]) -> Iterator[tuple]:
-        """Each row's digest, with its normalised text only if it is a suspect."""
-        verdicts: dict[int, bool] = {}
-        for (doc_id, data), delivered in rows:
-            verdicts = delivered or verdicts
-            text = self.normalise(bytes(data))
-            digest = hashlib.sha256(text).digest()
-            is_suspect = verdicts.get(self._fingerprint(digest))
-            if is_suspect is None:
-                raise RuntimeError("a partition held other rows when it was read again; store the documents first")
-            yield doc_id, digest.hex(), text if is_suspect else None
-
-    def _fingerprint(self, digest: bytes) -> int:
-        return int.from_bytes(digest[:12], "big") % (self.owners * self.span)
+def answer(messages: pa.Table) -> pa.Table:
+    """One owner's messages, each with its bitmap."""
+    received = [golomb.decode(code) for code in messages["code"].to_pylist()]
+    _, kinds, copies = np.unique(np.concatenate(received), return_inverse=True, return_counts=True)
+    marks = np.split(copies[kinds] > 1, np.cumsum([len(values) for values in received])[:-1])
+    return messages.append_column("bitmap", pa.array([np.packbits(own).tobytes() for own in marks], pa.binary()))
 
 
 def screen_suspects(
@@ -106,7 +58,7 @@ def screen_suspects(
     exchange = Exchange(owners, math.ceil(size / false_rate / owners), normalise)
 
     messages = spark.createDataFrame(rows.mapPartitionsWithIndex(exchange.ask), _MESSAGES)
-    answers = messages.groupBy("owner").applyInArrow(exchange.answer, _ANSWERS)
+    answers = messages.groupBy("owner").applyInArrow(answer, _ANSWERS)
     verdicts = answers.repartitionById(senders, "sender").rdd.mapPartitions(exchange.deliver)
     return spark.createDataFrame(rows.zip(verdicts).mapPartitions(exchange.screen), _SCREENED, verifySchema=False)
 
