@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import json
 import re
@@ -32,6 +33,10 @@ _MONTHS_TYPE = re.compile(r'(?<=[tT]ype":)"interval (?:year|month)[a-z ]*"')
 _PACKAGE = __name__.partition(".")[0]
 _equipped: WeakSet[SparkContext] = WeakSet()
 
+# In a worker: what ``reused`` gave out for the previous batch, and what it has given out for the current one.
+_inherited: dict[tuple, Any] = {}
+_in_use: dict[tuple, Any] = {}
+
 # Takes a batch and yields any number of results, each a sequence of columns.
 Work = Callable[[pa.RecordBatch], Iterable[Iterable[Any]]]
 
@@ -51,6 +56,25 @@ class Memo(dict):
         return result
 
 
+def reused(build: Callable[..., Any], *arguments: Hashable) -> Any:
+    """``build(*arguments)``, which a worker keeps, even from task to task, for as long as every batch asks for it."""
+    key = build, arguments
+    if key not in _in_use:
+        _in_use[key] = _inherited.pop(key) if key in _inherited else build(*arguments)
+    return _in_use[key]
+
+
+def finish_batch() -> None:
+    """Free what this batch did not need. Workers are reused, and would else keep the most that any task ever took."""
+    if _inherited:
+        _inherited.clear()
+        # An object and the ``Memo`` of one of its methods refer to each other.
+        gc.collect()
+    _inherited.update(_in_use)
+    _in_use.clear()
+    pa.default_memory_pool().release_unused()
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable on every executor, including those that join later."""
     if spark.sparkContext in _equipped:
@@ -139,8 +163,7 @@ def _map(rows: DataFrame, recut: Callable, work: Work, schema: str | StructType)
         for batch in recut(batch for batch in batches if batch.num_rows):
             for columns in work(batch):
                 yield pa.record_batch(list(columns), schema=layout)
-            # Workers are reused, and Arrow's allocator would keep the most that any earlier task needed.
-            pa.default_memory_pool().release_unused()
+            finish_batch()
 
     return rows.mapInArrow(run, struct)
 

@@ -7,7 +7,6 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterable, Sequence
-from functools import cached_property, lru_cache
 from itertools import chain, pairwise, repeat
 from pathlib import Path
 from typing import Generic, TypeVar
@@ -16,6 +15,7 @@ import regex
 from pyspark.sql import SparkSession
 from tokenizers import Regex, normalizers, pre_tokenizers
 
+from martwright.llm.tasks import reused
 from martwright.storage import files
 
 DEFAULT_FILE = "word_bpe_49k.json"
@@ -168,8 +168,8 @@ def _is_word_level(spec: dict) -> bool:
 class Shared(Generic[Tool]):
     """Gives tasks a ``tool`` built on a tokenizer file, by default on ``DEFAULT_FILE`` in ``TOKENIZER_DIR``.
 
-    It may be local, or a URI such as ``s3a://...``, and is broadcast, so executors need no copy. A worker keeps its
-    last tool, with what that has memoised.
+    It may be local, or a URI such as ``s3a://...``, and is broadcast, so executors need no copy. A worker keeps the
+    tool, with what that has memoised, until it turns to other work.
     """
 
     def __init__(self, spark: SparkSession, path: str | None, build: Callable[[Vocabulary], Tool]) -> None:
@@ -181,12 +181,11 @@ class Shared(Generic[Tool]):
         self._definition = spark.sparkContext.broadcast(definition)
         self._build = build
 
-    @cached_property
+    @property
     def tool(self) -> Tool:
         """The tool; to be asked for inside a task."""
-        return _tool(self._build, self._definition.value)
+        return reused(_tool, self._build, self._definition.value)
 
 
-@lru_cache(maxsize=1)
 def _tool(build: Callable[[Vocabulary], Tool], definition: str) -> Tool:
     return build(Vocabulary(definition))
