@@ -1,7 +1,7 @@
 """Interleave sources so that every prefix of the stream keeps their target weights to within one block.
 
 Each source's documents are shuffled and cut into blocks of equally many characters, and ``pfair`` gives every block
-its slot. Only ids and lengths are moved, never a text.
+its slot. Planning moves only ids and lengths, never a text.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from martwright.llm.pfair import Rates, schedule
 from martwright.operators.frames import small_frame
 from martwright.operators.ranking import with_running_total
+from martwright.session import shuffle_partitions
 from martwright.storage.scratch import materialize
 
 BLOCK_CHARS = 2048
@@ -73,6 +74,23 @@ def mix_sources(
     return _with_slots(_pieces(sized, sources, block_chars, seed), sources, timetable)
 
 
+def in_stream_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """The documents that a ``plan`` of ``mix_sources`` reaches, whole and once each, in the order in which it does.
+
+    Blocks are equally long, so equal ranges of slots balance the partitions by their text. A global sort would join the
+    texts a second time only to sample its ranges, and would balance rows instead.
+
+    Ids must be unique, and rows without one go. All columns pass unchanged, and an empty plan gives no rows.
+    """
+    first_uses = plan.where((F.col("start") == 0) & (F.col("epoch") == 0))
+    places = materialize(first_uses.select("doc_id", "slot", "block_offset"))
+    partitions = shuffle_partitions(docs.sparkSession)
+    slots_each = (places.agg(F.max("slot")).first()[0] or 0) // partitions + 1
+    placed = docs.select("doc_id", F.struct("*").alias("row")).join(places.hint("shuffle_hash"), "doc_id")
+    spread = placed.repartitionById(partitions, _quotient(F.col("slot"), slots_each).cast("int"))
+    return spread.sortWithinPartitions("slot", "block_offset").select("row.*")
+
+
 def even_quotas(available: Mapping[Source, int], budget: int) -> dict[Source, int]:
     """Share a budget as evenly as possible without asking more of a source than it has (Chung et al., 2023)."""
     quotas: dict[Source, int] = {}
