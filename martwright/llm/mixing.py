@@ -20,7 +20,6 @@ from martwright.session import shuffle_partitions
 from martwright.storage.scratch import materialize
 
 BLOCK_CHARS = 2048
-BUDGET_SHARE = 0.8
 
 # This bounds the one table that is broadcast.
 MAX_SOURCES = 10_000
@@ -37,9 +36,9 @@ def mix_sources(
 ) -> DataFrame:
     """Plan a stream of ``slots`` blocks in which every ``source`` has its share of the ``weights``.
 
-    A source that runs out starts again in a new epoch, and one without a weight is not used. Without ``slots`` the
-    stream ends before the first repeat. Without ``weights`` it is ``BUDGET_SHARE`` of the corpus unless ``slots`` is
-    given, shared out by ``even_quotas``.
+    A source that runs out starts again in a new epoch, and one without a weight is not used. With only ``weights`` the
+    stream ends before the first repeat. With only ``slots``, those are shared out by ``even_quotas``. With neither, all
+    sources weigh the same and the stream lasts until every block is placed, so each fills as many slots as the largest.
 
     Returns one row per piece of a document and use of it: the ``start`` (from 0) and ``length`` of the piece in the
     text, its ``epoch``, its block's ``slot``, ``release`` and ``deadline``, its ``block_offset``, and the source's
@@ -55,8 +54,9 @@ def mix_sources(
     size = F.greatest(F.length("text"), F.lit(1)).cast("long")
     sized = materialize(docs.select("doc_id", F.col("source").cast("string"), size.alias("size")))
     blocks = _blocks_by_source(sized, block_chars)
-    if weights is None:
-        slots = math.ceil(BUDGET_SHARE * sum(blocks.values())) if slots is None else slots
+    if weights is None and slots is None:
+        weights, slots = dict.fromkeys(blocks, 1), len(blocks) * max(blocks.values(), default=0)
+    elif weights is None:
         weights = even_quotas(blocks, max(slots, 1))
     elif blocks and (absent := [source for source, weight in weights.items() if weight and source not in blocks]):
         raise ValueError(f"these sources have a weight but no documents: {absent}")

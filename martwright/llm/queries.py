@@ -51,7 +51,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The schedule of a stream that takes four fifths of the corpus, as evenly from its sources as they allow."""
+    """The schedule of a stream that places the whole corpus at equal weights, for which smaller sources repeat."""
     return mix_sources(read_table(spark, data_dir))
 
 

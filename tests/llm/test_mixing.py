@@ -117,6 +117,15 @@ def test_stream_ends_when_a_source_is_used_up(corpus):
     assert Counter(rows) == Counter(mix_sources(corpus.repartition(7), weights, block_chars=10).collect())
 
 
+def test_by_default_every_block_is_placed_at_equal_weights(corpus):
+    rows = mix_sources(corpus, block_chars=10).collect()
+    assert all(row.slot is not None and row.weight == 1 / 3 for row in rows)
+    assert worst_deviation(stream_of(rows), dict.fromkeys("abc", Fraction(1, 3))) < 1
+    assert {row.epoch for row in rows if row.source == "a"} == {0}
+    placed = Counter(row.doc_id for row in rows if row.epoch == 0 for _ in range(row.length))
+    assert placed == {n: 5 + n % 23 for n in range(200)}
+
+
 def test_a_long_stream_repeats_small_sources(corpus):
     rows = mix_sources(corpus, {"a": 1, "c": 3}, slots=101, block_chars=10).collect()
     assert len(stream_of(rows)) == 101 and worst_deviation(stream_of(rows), {"a": 0.25, "b": 0, "c": 0.75}) < 1
@@ -128,6 +137,8 @@ def test_a_long_stream_repeats_small_sources(corpus):
 def test_odd_rows(spark):
     odd = [(1, None), (2, ""), (3, "ab", None, "few"), (3, "ab", None, "few"), (None, "x" * 500_000, None, "long")]
     rows = mix_sources(with_clashing_columns(documents(spark, odd))).collect()
-    assert Counter(stream_of(rows)) == {None: 1, "few": 1, "long": 196}
-    assert sorted((row.doc_id, row.length) for row in rows if row.source != "long") == [(1, 1), (2, 1), (3, 2), (3, 2)]
+    assert Counter(stream_of(rows)) == {None: 245, "few": 245, "long": 245}
+    assert sorted((row.epoch, row.doc_id, row.length) for row in rows if row.source != "long") == [
+        (epoch, *piece) for epoch in range(245) for piece in [(1, 1), (2, 1), (3, 2), (3, 2)]
+    ]
     assert mix_sources(documents(spark, [])).collect() == []
