@@ -71,7 +71,10 @@ def distinct_words(text: str) -> set[str]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Each term's ``weights`` as evidence, the ``trust`` in its misspellings, and a calibration of the log-odds."""
+    """Each term's ``weights`` as evidence, the ``trust`` that a word is a misspelt term, and a log-odds calibration.
+
+    ``trust`` lists the near misses that have innocent uses. Every other one has ``MISSPELT_TRUST``.
+    """
 
     weights: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(COMMON_INSULTS, INSULT_WEIGHT))
     trust: Mapping[str, float] = field(default_factory=dict)
@@ -105,17 +108,16 @@ class ToxicityModel:
         lexicon = Lexicon(self.weights)
 
         def best(word: str) -> tuple[float, str, int] | None:
-            matches = lexicon.matches(word if word.isalpha() or word.isdigit() else word.translate(_LOOKALIKES))
+            spelling = word if word.isalpha() or word.isdigit() else word.translate(_LOOKALIKES)
+            matches = lexicon.matches(spelling)
             if not matches:
                 return None
-            strongest = max((self._weight(term, edits), term, edits) for term, edits in matches)
+            trust = self.trust.get(spelling, MISSPELT_TRUST)
+            strongest = max((self.weights[term] * trust**edits, term, edits) for term, edits in matches)
             return strongest if strongest[0] >= _NEGLIGIBLE else None
 
         return Memo(best, _MEMOISED_WORDS)
 
-    def _weight(self, term: str, edits: int) -> float:
-        return self.weights[term] * self.trust.get(term, MISSPELT_TRUST) ** edits
-
 
 def in_context(weight: float, before: str, after: str) -> tuple[bool, float]:
     """Whether a word between two windows of text is used rather than mentioned, and its strength there."""

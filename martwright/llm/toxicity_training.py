@@ -60,9 +60,10 @@ def learn_toxicity(
             toxic_words, clean_words = words.agg(F.sum("toxic"), F.sum("clean")).first()
             if not toxic_words or not clean_words:
                 return ToxicityModel(dict.fromkeys(known_terms, INSULT_WEIGHT))
-            weights = _fit_weights(sample, _candidates(words, toxic_words / (toxic_words + clean_words)))
+            base_rate = toxic_words / (toxic_words + clean_words)
+            weights = _fit_weights(sample, _candidates(words, base_rate))
             weights |= _reweighed(words, known_terms)
-            return _calibrated(sample, ToxicityModel(weights, _trust_in_misspellings(words, list(weights))))
+            return _calibrated(sample, ToxicityModel(weights, _trust_in_misspellings(words, list(weights), base_rate)))
 
 
 def _count_words(batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -124,18 +125,21 @@ def _reweighed(words: DataFrame, known_terms: Sequence[str]) -> dict[str, float]
     return {term: (toxic + 2 * INSULT_WEIGHT) / (toxic + clean + 2) for term, (toxic, clean) in counts.items()}
 
 
-def _trust_in_misspellings(words: DataFrame, terms: Sequence[str]) -> dict[str, float]:
-    """The more often clean documents hold a near miss of a term, such as ``closer``, the less one means."""
+def _trust_in_misspellings(words: DataFrame, terms: Sequence[str], base_rate: float) -> dict[str, float]:
+    """Discount each near miss that clean documents hold, such as ``closer``, by its own share of innocent uses.
 
-    def near_misses(batch: pa.RecordBatch) -> Iterator[tuple]:
-        lexicon, uses = Lexicon(terms), Counter()
-        for word, clean in zip(batch["word"].to_pylist(), batch["clean"].to_pylist()):
-            for term, edits in lexicon.matches(word):
-                uses[term] += clean if edits else 0
-        yield list(uses), list(uses.values())
+    Toxic documents speak against a word only as far as they outnumber what chance gives an innocent one.
+    """
+
+    def near_misses(batch: pa.RecordBatch) -> Iterator[list]:
+        lexicon = Lexicon(terms)
+        is_near = [any(edits for _, edits in lexicon.matches(word)) for word in batch["word"].to_pylist()]
+        yield batch.filter(is_near).columns
 
-    innocent = map_batches(words.where("clean > 0"), near_misses, "term string, uses long").groupBy("term").sum()
-    return {term: MISSPELT_TRUST / (1 + uses) ** 2 for term, uses in innocent.collect()}
+    toxic, clean = F.col("toxic"), F.col("clean")
+    beyond_chance = F.greatest(toxic - clean * base_rate / (1 - base_rate), F.lit(0))
+    trust = MISSPELT_TRUST * ((1 + beyond_chance) / (1 + toxic + clean)) ** 2
+    return dict(map_batches(words.where(clean > 0), near_misses, words.schema).select("word", trust).collect())
 
 
 def _calibrated(sample: DataFrame, model: ToxicityModel) -> ToxicityModel:

@@ -5,7 +5,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from martwright.llm.lexicon import Lexicon, allowed_edits
-from martwright.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity
+from martwright.llm.toxicity import MISSPELT_TRUST, THRESHOLD, ToxicityModel, score_toxicity
 from martwright.llm.toxicity_training import learn_toxicity
 from martwright.operators.frames import small_frame
 from tests.llm.support import documents, plan_of, prose, with_clashing_columns
@@ -92,6 +92,16 @@ def test_terms_stems_and_innocent_neighbours_are_learned(spark):
     assert {word: model.assess(f"{prose(999, 200)} {word}")[0] >= THRESHOLD for word in verdicts} == verdicts
 
 
+@pytest.mark.parametrize("uses", [1, 120])
+def test_an_innocent_neighbour_excuses_no_other_misspelling(spark, uses):
+    endings = ["moron"] * 30 + ["morn"] * uses + [""] * (150 - uses)
+    docs = documents(spark, [f"{prose(n, 30)} {ending}" for n, ending in enumerate(endings)])
+    model = learn_toxicity(docs, small_frame(spark, [(n, int(n < 30)) for n in range(180)], LABELS))
+    verdicts = {"you morron": True, "m0rron": True, "morn": False, "m0rn": False}
+    assert {text: model.assess(text)[0] >= THRESHOLD for text in verdicts} == verdicts
+    assert model.assess("morron")[1][0].strength == model.weights["moron"] * MISSPELT_TRUST
+
+
 def test_without_telling_labels_only_the_known_terms_remain(spark):
     assert learn_toxicity(documents(spark, []), small_frame(spark, [], LABELS)) == ToxicityModel()
     model = learn_toxicity(documents(spark, ["one", "two"]), small_frame(spark, [(0, 0), (1, 1)], LABELS))
