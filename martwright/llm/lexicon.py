@@ -7,7 +7,7 @@ so words that begin alike share the work, and most words leave the trie after tw
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from martwright.llm.tasks import Memo
 
@@ -22,6 +22,11 @@ def allowed_edits(term: str) -> int:
     return 0 if term.endswith(WILDCARD) or len(term) < 5 else 1 if len(term) < 9 else 2
 
 
+def edits_under_stem(word: str, stem: str) -> int:
+    """Innocent words share a stem's endings, so only the stem's own length can earn a word a second edit."""
+    return min(allowed_edits(word), max(allowed_edits(stem.removesuffix(WILDCARD)), 1))
+
+
 class _Node:
     """A prefix of some terms; ``budget`` is the most edits that one of them allows."""
 
@@ -36,16 +41,17 @@ _State = frozenset[tuple[_Node, int]]
 
 
 class Lexicon:
-    """Lower-case words and stems."""
+    """Lower-case words and stems. A word's budget is its ``allowed_edits`` unless ``budgets`` names another."""
 
-    def __init__(self, terms: Iterable[str]) -> None:
+    def __init__(self, terms: Iterable[str], budgets: Mapping[str, int] | None = None) -> None:
         root = _Node()
-        for term in terms:
+        self._budgets = {term: (budgets or {}).get(term, allowed_edits(term)) for term in terms}
+        for term, budget in self._budgets.items():
             path = [root]
             for letter in term.removesuffix(WILDCARD):
                 path.append(path[-1].children.setdefault(letter, _Node()))
             for node in path:
-                node.budget = max(node.budget, allowed_edits(term))
+                node.budget = max(node.budget, budget)
             if term.endswith(WILDCARD):
                 path[-1].stem = term
             else:
@@ -54,14 +60,14 @@ class Lexicon:
         self._steps = Memo(_step, _MEMOISED_STEPS)
 
     def matches(self, word: str) -> list[tuple[str, int]]:
-        """Every term within its ``allowed_edits`` of a word, with that edit distance."""
+        """Every term within its budget of a word, with that edit distance."""
         state, found = self._start, []
         for letter in word:
             state, stems = self._steps[state, letter]
             if not state:
                 return found
             found += stems
-        return found + [(node.word, edits) for node, edits in state if node.word and edits <= allowed_edits(node.word)]
+        return found + [(node.word, edits) for node, edits in state if node.word and edits <= self._budgets[node.word]]
 
 
 def _step(move: tuple[_State, str]) -> tuple[_State, list[tuple[str, int]]]:

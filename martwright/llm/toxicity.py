@@ -73,13 +73,15 @@ def distinct_words(text: str) -> set[str]:
 class ToxicityModel:
     """Each term's ``weights`` as evidence, the ``trust`` that a word is a misspelt term, and a log-odds calibration.
 
-    ``trust`` lists the near misses that have innocent uses. Every other one has ``MISSPELT_TRUST``.
+    ``trust`` lists the near misses that have innocent uses. Every other one has ``MISSPELT_TRUST``. ``budgets`` are
+    the edits allowed in the words that came with a stem.
     """
 
     weights: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(COMMON_INSULTS, INSULT_WEIGHT))
     trust: Mapping[str, float] = field(default_factory=dict)
     slope: float = 1.0
     intercept: float = 0.0
+    budgets: Mapping[str, int] = field(default_factory=dict)
 
     def assess(self, text: str) -> tuple[float, list[Hit]]:
         """The score of a text, from 0 to 1, and the hits behind it."""
@@ -105,7 +107,7 @@ class ToxicityModel:
 
     @cached_property
     def _best_matches(self) -> Memo:
-        lexicon = Lexicon(self.weights)
+        lexicon = Lexicon(self.weights, self.budgets)
 
         def best(word: str) -> tuple[float, str, int] | None:
             spelling = word if word.isalpha() or word.isdigit() else word.translate(_LOOKALIKES)

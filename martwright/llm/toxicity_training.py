@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.lexicon import WILDCARD, Lexicon
+from martwright.llm.lexicon import WILDCARD, Lexicon, edits_under_stem
 from martwright.llm.tasks import map_batches, map_texts, strings
 from martwright.llm.toxicity import (
     COMMON_INSULTS,
@@ -49,6 +49,8 @@ def learn_toxicity(
     At most ``max_rows`` labels are used, drawn by a hash of the id, and at most ``MAX_TERMS`` terms are learned beside
     the ``known_terms``. Null ids and labels teach nothing, copies of a text count once, and toxic outweighs a clean
     label for the same text. Unless both labels occur, the model has just the known terms.
+
+    A stem must be spelt exactly, so it brings along the whole words that it was learned from, which may be misspelt.
     """
     marked = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
     marked = marked.groupBy("doc_id").agg(F.max(F.col("toxic") > 0).alias("toxic"))
@@ -63,7 +65,10 @@ def learn_toxicity(
             base_rate = toxic_words / (toxic_words + clean_words)
             weights = _fit_weights(sample, _candidates(words, base_rate))
             weights |= _reweighed(words, known_terms)
-            return _calibrated(sample, ToxicityModel(weights, _trust_in_misspellings(words, list(weights), base_rate)))
+            forms = _words_under_stems(words, weights, base_rate)
+            weights |= {word: weights[stem] for word, stem in forms.items()}
+            model = ToxicityModel(weights, budgets={word: edits_under_stem(word, stem) for word, stem in forms.items()})
+            return _calibrated(sample, replace(model, trust=_trust_in_misspellings(words, model, base_rate)))
 
 
 def _count_words(batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -118,6 +123,15 @@ def _fit_weights(sample: DataFrame, candidates: Sequence[_Candidate]) -> dict[st
     return {candidates[number].term: round(float(weights[number]), 6) for number in np.flatnonzero(is_kept)}
 
 
+def _words_under_stems(words: DataFrame, weights: Mapping[str, float], base_rate: float) -> dict[str, str]:
+    """The weightiest stem of each word that has one, leans to toxic documents and is not yet a term."""
+    stems = sorted((term for term in weights if term.endswith(WILDCARD)), key=weights.__getitem__, reverse=True)
+    word, toxic, clean = F.col("word"), F.col("toxic"), F.col("clean")
+    own = F.filter(F.lit(stems).cast("array<string>"), lambda stem: word.startswith(F.rtrim(stem, F.lit(WILDCARD))))
+    leaning = words.where(toxic > base_rate * (toxic + clean)).select(word, F.get(own, 0).alias("stem")).dropna()
+    return {form: stem for form, stem in sorted(leaning.collect()) if form not in weights}
+
+
 def _reweighed(words: DataFrame, known_terms: Sequence[str]) -> dict[str, float]:
     """Each known term's share of toxic documents, with its usual weight counting as two documents."""
     seen = {word: (toxic, clean) for word, toxic, clean in words.where(F.col("word").isin(*known_terms)).collect()}
@@ -125,14 +139,14 @@ def _reweighed(words: DataFrame, known_terms: Sequence[str]) -> dict[str, float]
     return {term: (toxic + 2 * INSULT_WEIGHT) / (toxic + clean + 2) for term, (toxic, clean) in counts.items()}
 
 
-def _trust_in_misspellings(words: DataFrame, terms: Sequence[str], base_rate: float) -> dict[str, float]:
+def _trust_in_misspellings(words: DataFrame, model: ToxicityModel, base_rate: float) -> dict[str, float]:
     """Discount each near miss that clean documents hold, such as ``closer``, by its own share of innocent uses.
 
     Toxic documents speak against a word only as far as they outnumber what chance gives an innocent one.
     """
 
     def near_misses(batch: pa.RecordBatch) -> Iterator[list]:
-        lexicon = Lexicon(terms)
+        lexicon = Lexicon(model.weights, model.budgets)
         is_near = [any(edits for _, edits in lexicon.matches(word)) for word in batch["word"].to_pylist()]
         yield batch.filter(is_near).columns
 

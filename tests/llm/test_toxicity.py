@@ -102,6 +102,15 @@ def test_an_innocent_neighbour_excuses_no_other_misspelling(spark, uses):
     assert model.assess("morron")[1][0].strength == model.weights["moron"] * MISSPELT_TRUST
 
 
+def test_a_typo_inside_a_learned_stem_is_caught(spark):
+    endings = ["gronkles", "gronkish", "gronkery"] * 10 + ["grankish"] * 10 + [""] * 80
+    docs = documents(spark, [f"{prose(n, 30)} {ending}" for n, ending in enumerate(endings)])
+    model = learn_toxicity(docs, small_frame(spark, [(n, int(n < 30)) for n in range(120)], LABELS))
+    verdicts = {"gronkful": True, "grnkles": True, "gromkish": True, "groonkery": True, "grankish": False}
+    assert {word: model.assess(word)[0] >= THRESHOLD for word in verdicts} == verdicts
+    assert model.weights["gronkles"] == model.weights["gronk*"]
+
+
 def test_without_telling_labels_only_the_known_terms_remain(spark):
     assert learn_toxicity(documents(spark, []), small_frame(spark, [], LABELS)) == ToxicityModel()
     model = learn_toxicity(documents(spark, ["one", "two"]), small_frame(spark, [(0, 0), (1, 1)], LABELS))
