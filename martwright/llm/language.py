@@ -27,6 +27,16 @@ MAX_LANGUAGES = 1000
 _CODE_BITS = 21
 _GAP = ord(" ")
 
+# A score may fall short of the median by this share of it, or by so many interquartile ranges if that is more. Names,
+# addresses and foreign lines lower the score of a real text a long way.
+_LEAST_ROOM = 0.5
+_FENCE = 3.5
+_MIN_TEXTS = 5
+# No string in Spark has 2**31 characters.
+_LENGTH_CLASSES = range(32)
+
+Thresholds = Mapping[tuple[str, int], float]
+
 
 @cache
 def _folding() -> tuple[np.ndarray, np.ndarray]:
@@ -131,21 +141,60 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles, keep: Sequen
     return map_texts(docs, "text", lambda text: shared.value.nearest(text), schema, keep)
 
 
+def learn_thresholds(docs: DataFrame, profiles: LanguageProfiles) -> Thresholds:
+    """By language and ``length_class``, the least score at which a text still resembles those with that ``lang``.
+
+    It lies well below their median, and further the more they scatter; quartiles are not moved by a little labelled
+    junk. A length with too few texts borrows from the next shorter one, or else from the shortest, with more room.
+    Only texts that are identified as their own ``lang`` count, and a language with too few has no thresholds.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(profiles)
+    labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), "text")
+    schema = "length int, lang_pred string, score double, margin double"
+    rows = map_texts(labelled, "text", lambda text: (length_class(text), *shared.value.nearest(text)), schema, ["lang"])
+    # Rounding leaves 101 different scores, so exact quartiles take little memory however many texts there are.
+    quartiles = F.percentile(F.round("score", 2), [0.25, 0.5, 0.75])
+    groups = rows.where("lang = lang_pred").groupBy("lang", "length").agg(F.count("*"), quartiles)
+    typical = defaultdict(dict)
+    for language, length, texts, (lower, median, upper) in groups.collect():
+        if texts >= _MIN_TEXTS:
+            typical[language][length] = median, max(_LEAST_ROOM * median, _FENCE * (upper - lower))
+
+    def threshold(known: Mapping[int, tuple[float, float]], length: int) -> float:
+        lender = max((own for own in known if own <= length), default=min(known))
+        median, room = known[lender]
+        # A score is a mean over n-grams, so halving a text doubles its variance.
+        return median - room * 2 ** (max(lender - length, 0) / 2)
+
+    return {(name, length): threshold(known, length) for name, known in typical.items() for length in _LENGTH_CLASSES}
+
+
+def length_class(text: str) -> int:
+    """Rises by one as a text doubles in length. A repeated word brings no new n-grams, and counts once."""
+    return sum(map(len, set(text.split()))).bit_length()
+
+
 def keep_languages(
-    docs: DataFrame, profiles: LanguageProfiles, languages: Collection[str] | None = None, min_score: float = 0.1
+    docs: DataFrame,
+    profiles: LanguageProfiles,
+    languages: Collection[str] | None = None,
+    min_score: float = 0.1,
+    thresholds: Thresholds | None = None,
 ) -> DataFrame:
     """The rows, with all their columns unchanged, that are in one of ``languages`` (default: any that was learned).
 
-    Texts without a letter go, and so do those below ``min_score``, which resemble no profile: another script, say. If
-    no language was learned and none is asked for, there is nothing to compare with, and all texts with a letter stay.
+    Texts without a letter go, and so do those below ``min_score``, which resemble no profile: another script, say. To
+    drop junk and other languages in a known script too, pass the ``thresholds`` of ``learn_thresholds``. If no language
+    was learned and none is asked for, there is nothing to compare with, and all texts with a letter stay.
     """
     if not profiles.languages and languages is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
+    least = docs.sparkSession.sparkContext.broadcast(thresholds or {})
     wanted = set(profiles.languages if languages is None else languages) - {UNDETERMINED}
 
     def is_wanted(text: str) -> bool:
         language, score, _ = shared.value.nearest(text)
-        return language in wanted and score >= min_score
+        return language in wanted and score >= max(min_score, least.value.get((language, length_class(text)), 0))
 
     return filter_texts(docs, "text", is_wanted)
