@@ -77,17 +77,20 @@ def mix_sources(
 def in_stream_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The documents that a ``plan`` of ``mix_sources`` reaches, whole and once each, in the order in which it does.
 
-    Blocks are equally long, so equal ranges of slots balance the partitions by their text. A global sort would join the
-    texts a second time only to sample its ranges, and would balance rows instead.
+    Slots that repeat a block bring no text, so partitions are cut by the characters placed so far. A global sort would
+    join the texts a second time only to sample its ranges, and would balance rows instead.
 
     Ids must be unique, and rows without one go. All columns pass unchanged, and an empty plan gives no rows.
     """
-    first_uses = plan.where((F.col("start") == 0) & (F.col("epoch") == 0))
-    places = materialize(first_uses.select("doc_id", "slot", "block_offset"))
+    pieces = plan.where(F.col("epoch") == 0).select("doc_id", "epoch", "slot", "block_offset", "start", "length")
+    pieces = materialize(pieces)
+    laid = with_running_total(pieces, ["epoch"], ["slot", "block_offset"], "length").where(F.col("start") == 0)
+    begins = (F.col("running_total") - F.col("length")).alias("begins")
+    places = materialize(laid.select("doc_id", "slot", "block_offset", begins))
     partitions = shuffle_partitions(docs.sparkSession)
-    slots_each = (places.agg(F.max("slot")).first()[0] or 0) // partitions + 1
+    chars_each = (pieces.agg(F.sum("length")).first()[0] or 0) // partitions + 1
     placed = docs.select("doc_id", F.struct("*").alias("row")).join(places.hint("shuffle_hash"), "doc_id")
-    spread = placed.repartitionById(partitions, _quotient(F.col("slot"), slots_each).cast("int"))
+    spread = placed.repartitionById(partitions, _quotient(F.col("begins"), chars_each).cast("int"))
     return spread.sortWithinPartitions("slot", "block_offset").select("row.*")
 
 

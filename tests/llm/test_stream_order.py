@@ -22,6 +22,12 @@ def test_documents_follow_the_plan_once_each_in_even_partitions(spark):
     assert "rangepartitioning" not in plan_of(ordered) and "SortMergeJoin" not in plan_of(ordered)
 
 
+def test_partitions_stay_even_when_small_sources_repeat(spark):
+    docs = documents(spark, [(n, "x" * 10, None, "hot" if n < 120 else f"small{n % 4}") for n in range(160)])
+    sizes = in_stream_order(docs, mix_sources(docs, block_chars=10)).rdd.glom().map(len).collect()
+    assert sum(sizes) == 160 and max(sizes) < 1.5 * min(sizes)
+
+
 @pytest.mark.parametrize("texts", [[], ["some text"]], ids=["no documents", "no slots"])
 def test_an_empty_plan_gives_no_rows(spark, texts):
     docs = documents(spark, texts)
