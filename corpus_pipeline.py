@@ -16,7 +16,7 @@ from martwright.llm.bpe import encode_documents
 from martwright.llm.documents import identified, read_table
 from martwright.llm.exact_dedup import exact_duplicates
 from martwright.llm.language import keep_languages, learn_profiles, learn_thresholds
-from martwright.llm.mixing import in_stream_order, mix_sources
+from martwright.llm.mixing import PLACEMENT, in_stream_order, mix_sources
 from martwright.llm.simhash import simhash_groups
 from martwright.session import get_session
 from martwright.storage.scratch import materialize
@@ -41,19 +41,28 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put all documents, whole and once each, into the order in which a mixture at equal weights reaches them.
+    """Give every document its ``mix_position`` and ``mix_uses`` in a mixture at equal weights, in that order.
 
-    Every prefix is as even as the sizes of the sources allow: one that runs out leaves the rest to the others.
+    Every prefix is as even as the sizes of the sources allow: one that runs out leaves the rest to the others. Taken
+    ``mix_uses`` times each, the texts of every source fill equally many blocks, without any being stored twice.
     A null source is mixed like any other, and so is a null or empty text.
     """
     docs = identified(docs)
-    return in_stream_order(docs, mix_sources(docs))
+    return in_stream_order(docs, mix_sources(docs), with_placement=True)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's token ``ids``, their number, and a digest of their decoding. Null and empty texts have no tokens."""
-    return encode_documents(docs, with_decoded=True).select(
-        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256")
+    """Every row's token ``ids``, their number, and a digest of their decoding. Null and empty texts have no tokens.
+
+    Rows that have been mixed keep their position and their number of uses.
+    """
+    placement = [name for name in PLACEMENT if name in docs.columns]
+    return encode_documents(docs, with_decoded=True, carried=placement).select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        *placement,
     )
 
 
@@ -67,11 +76,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the ``STAGES`` to the ``documents`` of a data folder."""
+    """Apply the ``STAGES`` to the ``documents`` of a data folder, and return the corpus in the mixture's order."""
     docs = read_table(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return docs.orderBy("mix_position")
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:

@@ -29,8 +29,6 @@ _WINDOW_GROWTH = 4
 _END, _SPECIAL = b"\xff", b"\xfe"
 _END_TEXT, _SPECIAL_TEXT = (mark.decode(errors="surrogateescape") for mark in (_END, _SPECIAL))
 
-_LONG_TEXT = "doc_id long, digest string"
-
 
 class Codec:
     """The work of one task. Runs of tokens are ``array``s that still hold a ``BOUNDARY`` after each piece."""
@@ -128,7 +126,11 @@ def _spellings(vocabulary: Vocabulary) -> tuple[bytes, pa.Array]:
 
 
 def encode_documents(
-    docs: DataFrame, tokenizer: str | None = None, with_decoded: bool = False, leaf_bytes: int = LEAF_BYTES
+    docs: DataFrame,
+    tokenizer: str | None = None,
+    with_decoded: bool = False,
+    leaf_bytes: int = LEAF_BYTES,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """For every row its ``doc_id`` and the ``ids`` of its whole text, with no begin or end token added.
 
@@ -137,29 +139,34 @@ def encode_documents(
 
     Texts of up to ``leaf_bytes`` are encoded where they are read. Longer ones are spread over tasks, and come after the
     others; the ids are the same. Null and empty texts have no ids. Repeated rows are repeated, a missing id stays null,
-    an empty table gives no rows, and other columns are ignored.
+    an empty table gives no rows, and of the other columns only the ``carried`` ones, which cannot be maps, are kept.
     """
     if leaf_bytes < 1:
         raise ValueError(f"leaf_bytes must be positive, not {leaf_bytes}")
     shared = Shared(docs.sparkSession, tokenizer, Codec)
 
-    def finish(doc_ids: pa.Array, runs: Sequence[array]) -> list:
+    def finish(labels: pa.Array, runs: Sequence[array]) -> list:
         tokens = (np.frombuffer(run, np.int32) for run in runs)
         ids = pa.array([own[own != BOUNDARY] for own in tokens], pa.list_(pa.int32()))
-        return [doc_ids, ids, shared.tool.decode(ids)] if with_decoded else [doc_ids, ids]
+        return [labels, ids, shared.tool.decode(ids)] if with_decoded else [labels, ids]
 
     def encode_whole(batch: pa.RecordBatch) -> Iterator[list]:
-        yield finish(batch["doc_id"], [shared.tool.encode(shared.tool.stream(text)) for text in strings(batch["text"])])
+        yield finish(batch["label"], [shared.tool.encode(shared.tool.stream(text)) for text in strings(batch["text"])])
 
     def join_leaves(batch: pa.RecordBatch) -> Iterator[list]:
         trees = ([array("i", leaf) for leaf in own] for own in batch["leaves"].to_pylist())
-        yield finish(batch["doc_id"], [shared.tool.join(runs) for runs in trees])
+        yield finish(batch["label"], [shared.tool.join(runs) for runs in trees])
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"), *carried).alias("label"), "text")
     is_long = F.coalesce(F.octet_length("text"), F.lit(0)) > leaf_bytes
-    schema = "doc_id long, ids array<int>" + (", decoded string" if with_decoded else "")
+    schema = f"{_label_field(texts)}, ids array<int>" + (", decoded string" if with_decoded else "")
     trees = _encoded_leaves(texts.where(is_long), shared, leaf_bytes)
-    return map_batches(texts.where(~is_long), encode_whole, schema).union(map_batches(trees, join_leaves, schema))
+    encoded = map_batches(texts.where(~is_long), encode_whole, schema).union(map_batches(trees, join_leaves, schema))
+    return encoded.select("label.*", *encoded.columns[1:])
+
+
+def _label_field(texts: DataFrame) -> str:
+    return texts.select("label").schema.toNullable().toDDL()
 
 
 def _encoded_leaves(texts: DataFrame, shared: Shared[Codec], leaf_bytes: int) -> DataFrame:
@@ -167,9 +174,9 @@ def _encoded_leaves(texts: DataFrame, shared: Shared[Codec], leaf_bytes: int) ->
 
     def split(batch: pa.RecordBatch) -> Iterator[Iterator[tuple]]:
         rows = []
-        for doc_id, digest, text in zip(batch["doc_id"].to_pylist(), strings(batch["digest"]), strings(batch["text"])):
+        for label, digest, text in zip(batch["label"].to_pylist(), strings(batch["digest"]), strings(batch["text"])):
             parts = leaves(shared.tool.stream(text), leaf_bytes)
-            rows += [(doc_id, digest, number, part) for number, part in enumerate(parts)]
+            rows += [(label, digest, number, part) for number, part in enumerate(parts)]
         yield zip(*rows)
 
     def encode(batch: pa.RecordBatch) -> Iterator[list]:
@@ -177,13 +184,14 @@ def _encoded_leaves(texts: DataFrame, shared: Shared[Codec], leaf_bytes: int) ->
         yield [*labels, [shared.tool.encode(part).tobytes() for part in parts.to_pylist()]]
 
     # The digest keeps apart texts that share an id. Repeats of a whole row are encoded once, and counted.
-    labelled = texts.select("doc_id", F.sha2("text", 256).alias("digest"), "text")
-    parts = map_batches(labelled, split, f"{_LONG_TEXT}, number int, leaf binary")
-    spread = parts.groupBy(*parts.columns).count().select("doc_id", "digest", "count", "number", "leaf")
-    encoded = map_batches(spread, encode, f"{_LONG_TEXT}, copies long, number int, leaf binary")
+    labelled = texts.select("label", F.sha2("text", 256).alias("digest"), "text")
+    long_text = f"{_label_field(texts)}, digest string"
+    parts = map_batches(labelled, split, f"{long_text}, number int, leaf binary")
+    spread = parts.groupBy(*parts.columns).count().select("label", "digest", "count", "number", "leaf")
+    encoded = map_batches(spread, encode, f"{long_text}, copies long, number int, leaf binary")
     in_order = F.sort_array(F.collect_list(F.struct("number", "leaf")))["leaf"]
-    trees = encoded.groupBy("doc_id", "digest", "copies").agg(in_order.alias("leaves"))
-    return trees.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("doc_id", "leaves")
+    trees = encoded.groupBy("label", "digest", "copies").agg(in_order.alias("leaves"))
+    return trees.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("label", "leaves")
 
 
 def decode_documents(rows: DataFrame, tokenizer: str | None = None, keep: Sequence[str] = ("doc_id",)) -> DataFrame:

@@ -24,6 +24,9 @@ BLOCK_CHARS = 2048
 # This bounds the one table that is broadcast.
 MAX_SOURCES = 10_000
 
+# What ``in_stream_order`` can record of a plan on each document.
+PLACEMENT = ("mix_position", "mix_uses")
+
 Source = str | None
 
 
@@ -51,8 +54,7 @@ def mix_sources(
     """
     if block_chars < 1 or slots is not None and slots < 0:
         raise ValueError("block_chars must be positive, and slots must not be negative")
-    size = F.greatest(F.length("text"), F.lit(1)).cast("long")
-    sized = materialize(docs.select("doc_id", F.col("source").cast("string"), size.alias("size")))
+    sized = materialize(docs.select("doc_id", F.col("source").cast("string"), _size("text").alias("size")))
     blocks = _blocks_by_source(sized, block_chars)
     if weights is None and slots is None:
         weights, slots = dict.fromkeys(blocks, 1), len(blocks) * max(blocks.values(), default=0)
@@ -74,24 +76,38 @@ def mix_sources(
     return _with_slots(_pieces(sized, sources, block_chars, seed), sources, timetable)
 
 
-def in_stream_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
+def in_stream_order(docs: DataFrame, plan: DataFrame, with_placement: bool = False) -> DataFrame:
     """The documents that a ``plan`` of ``mix_sources`` reaches, whole and once each, in the order in which it does.
 
     Slots that repeat a block bring no text, so partitions are cut by the characters placed so far. A global sort would
     join the texts a second time only to sample its ranges, and would balance rows instead.
 
+    The order of rows does not survive storage, so ``with_placement`` adds two columns, in place of any of their names:
+    ``mix_position``, by which the documents sort into this order, and ``mix_uses``, how many times the stream holds
+    the text. That has a fraction if the stream ends inside the text.
+
     Ids must be unique, and rows without one go. All columns pass unchanged, and an empty plan gives no rows.
     """
-    pieces = plan.where(F.col("epoch") == 0).select("doc_id", "epoch", "slot", "block_offset", "start", "length")
-    pieces = materialize(pieces)
+    is_first = F.col("epoch") == 0
+    needed = plan.where(F.col("slot").isNotNull() if with_placement else is_first)
+    used = materialize(needed.select("doc_id", "epoch", "slot", "block_offset", "start", "length"))
+    pieces = used.where(is_first)
     laid = with_running_total(pieces, ["epoch"], ["slot", "block_offset"], "length").where(F.col("start") == 0)
     begins = (F.col("running_total") - F.col("length")).alias("begins")
-    places = materialize(laid.select("doc_id", "slot", "block_offset", begins))
+    places = laid.select("doc_id", begins)
+    if with_placement:
+        places = places.join(used.groupBy("doc_id").agg(F.sum("length").alias("chars_used")).hint("merge"), "doc_id")
+    places = materialize(places)
     partitions = shuffle_partitions(docs.sparkSession)
     chars_each = (pieces.agg(F.sum("length")).first()[0] or 0) // partitions + 1
     placed = docs.select("doc_id", F.struct("*").alias("row")).join(places.hint("shuffle_hash"), "doc_id")
     spread = placed.repartitionById(partitions, _quotient(F.col("begins"), chars_each).cast("int"))
-    return spread.sortWithinPartitions("slot", "block_offset").select("row.*")
+    ordered = spread.sortWithinPartitions("begins")
+    if with_placement:
+        position, uses = PLACEMENT
+        row = F.col("row").withField(position, F.col("begins")).withField(uses, F.col("chars_used") / _size("row.text"))
+        ordered = ordered.withColumn("row", row)
+    return ordered.select("row.*")
 
 
 def even_quotas(available: Mapping[Source, int], budget: int) -> dict[Source, int]:
@@ -124,6 +140,10 @@ def _before_first_repeat(timetable: DataFrame, sources: DataFrame) -> DataFrame:
     return timetable.where(F.col("slot") < (repeats.agg(F.min("slot")).first()[0] or 0))
 
 
+def _size(text: str) -> Column:
+    return F.greatest(F.length(text), F.lit(1)).cast("long")
+
+
 def _quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 

@@ -42,7 +42,9 @@ def test_stage_on_odd_rows(spark, stage, kept):
     result = STAGES[stage](spark, docs, "unused")
     rows = result.collect()
     assert Counter(row.doc_id for row in rows) == Counter(kept)
-    assert stage == "bpe_encode" or (result.columns == docs.columns and set(rows) <= set(docs.collect()))
+    added = ["mix_position", "mix_uses"] if stage == "mix_sources" else []
+    given = [row[: len(docs.columns)] for row in rows]
+    assert stage == "bpe_encode" or (result.columns == docs.columns + added and set(given) <= set(docs.collect()))
 
 
 def test_unlearned_languages_and_letter_junk_go_and_every_real_text_stays(spark, medium_dir):
@@ -81,3 +83,19 @@ def test_every_decision_takes_effect(spark, tmp_path):
     ids = {row.doc_id for row in result}
     assert ids == set(range(1, 21))
     assert all(row.n_tokens == len(row.ids) > 3000 for row in result) and len(result) == len(ids)
+
+
+def test_the_mixture_decides_the_order_and_the_uses_of_the_tokenized_documents(spark, tmp_path):
+    rows = [(n, prose(n, 1000)[:BLOCK_CHARS], None, "a" if n < 2 else "b") for n in range(8)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    result = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert "".join(rows[row.doc_id][3] for row in result) == "ababbbbb"
+    assert [row.mix_position for row in result] == [place * BLOCK_CHARS for place in range(8)]
+    assert [row.mix_uses for row in result] == [3, 1, 3, 1, 1, 1, 1, 1]
+
+
+def test_long_and_short_texts_keep_their_placement_when_they_are_tokenized(spark):
+    docs = documents(spark, [LONG, "kalo miten", None])
+    mixed = docs.selectExpr("*", "doc_id * 10 AS mix_position", "doc_id + 1.5D AS mix_uses")
+    encoded = STAGES["bpe_encode"](spark, mixed, "unused").select("doc_id", "mix_position", "mix_uses")
+    assert sorted(encoded.collect()) == [(0, 0, 1.5), (1, 10, 2.5), (2, 20, 3.5)]
