@@ -1,11 +1,18 @@
 """How much is shuffled and stored. All rows here are made up for the tests."""
 
+from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pytest
+
+from martwright.operators.frames import small_frame
+from martwright.operators.sieve import sieve
+from martwright.session import overridden
 from martwright.storage.keyed import KeyedTable
 from martwright.storage.scratch import materialize
 from martwright.storage.warehouse import Warehouse
+from tests.test_scaling import AS_IF_HUGE, shuffled_rows
 
 
 def test_hexadecimal_keys_take_little_more_than_half_their_length_in_every_kind_of_table(spark, tmp_path):
@@ -16,3 +23,25 @@ def test_hexadecimal_keys_take_little_more_than_half_their_length_in_every_kind_
     tables = warehouse.save("keys", rows), warehouse.lake.write("raw", "keys", rows), keyed.read(), materialize(rows)
     for table in tables:
         assert 0 < sum(Path(urlparse(file).path).stat().st_size for file in table.inputFiles()) < 20 * 20_000
+
+
+@pytest.mark.parametrize("words", [1, 1000])
+def test_a_sieve_loses_no_row_and_passes_every_match(spark, words):
+    values = [None, None, 7, *range(300)]
+    keys = small_frame(spark, zip([None, 7, 7, *range(0, 600, 10)]), "id int")
+    parts = sieve(small_frame(spark, zip(values), "id long"), keys, words)
+    likely, cleared = ([row.id for row in part.collect()] for part in parts)
+    assert Counter(likely + cleared) == Counter(values)
+    assert cleared and not {None, 7, *range(0, 300, 10)} & set(cleared)
+
+
+def test_keys_from_all_over_a_keyed_table_do_not_shuffle_all_of_it(spark, tmp_path):
+    rows = spark.range(100_000).selectExpr("id", "sha2(string(id), 256) AS value")
+    table = KeyedTable(spark, str(tmp_path), ["id"], rows.schema)
+    table.upsert(0, rows)
+    table.upsert(1, spark.range(0, 100_000, 100).selectExpr("id", "'new' AS value"))
+    with overridden(spark, AS_IF_HUGE):
+        changes = table.compared_with(0).groupBy("change_type").count()
+        assert dict(changes.collect()) == {"unchanged": 99_000, "updated": 1000}
+    assert max(shuffled_rows(changes)) < 1100
+    assert table.read().selectExpr("count(*)", "count_if(value = 'new')").first() == (100_000, 1000)
