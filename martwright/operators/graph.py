@@ -70,18 +70,21 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
     if not 0 <= damping < 1:
         raise ValueError(f"damping must lie in [0, 1), not {damping}")
     arcs = _both_ways(edges, "weight")
-    nodes = materialize(arcs.groupBy("source").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength")))
+    degrees = arcs.groupBy("source").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
+    # Every step shuffles the ends of the links, so they go by number. The numbers are stored, and so survive a retry.
+    nodes = materialize(degrees.withColumn("number", F.monotonically_increasing_id()))
     size = nodes.count()
     if size == 0:
         return nodes.select(F.col("source").alias("node"), "neighbours", F.lit(0.0).alias("score"))
 
     # A loop without weight carries each node's own state through the aggregation, so a step reads the state once.
     share = F.col("weight") / F.col("strength")
-    shares = lookup(arcs, nodes, "source").select("source", "target", share.alias("share"))
-    loops = nodes.select("source", F.col("source").alias("target"), F.lit(0.0).alias("share"))
-    links = materialize(shares.unionByName(loops))
+    shares = lookup(arcs, nodes, "source").select(F.col("number").alias("source"), "target", share.alias("share"))
+    shares = lookup(shares, nodes.select(F.col("source").alias("target"), "number"), "target")
+    loops = nodes.select("number", "number", F.lit(0.0))
+    links = materialize(shares.select("source", "number", "share").union(loops).toDF("source", "target", "share"))
 
-    state = nodes.select("source", F.lit(1 / size).alias("score"), F.lit(1 / size).alias("previous"))
+    state = nodes.select("number", F.lit(1 / size), F.lit(1 / size)).toDF("source", "score", "previous")
     is_loop, momentum, iteration = F.col("source") == F.col("target"), 1.0, Iteration()
     for step in range(1, max_steps + 1):
         gathered = lookup(links, state, "source").groupBy("target").agg(
@@ -95,5 +98,6 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
         if step % _STEPS_BETWEEN_CHECKS == 0:
             state = iteration.advance(state)
             if state.where(F.abs(F.col("score") - F.col("previous")) > tolerance * F.col("score")).isEmpty():
-                return nodes.join(state, "source").select(F.col("source").alias("node"), "neighbours", "score")
+                scores = state.withColumnRenamed("source", "number")
+                return nodes.join(scores, "number").select(F.col("source").alias("node"), "neighbours", "score")
     raise NotConverged(f"PageRank did not settle within {max_steps} steps")

@@ -7,10 +7,11 @@ from urllib.parse import urlparse
 import pytest
 
 from martwright.operators.frames import small_frame
+from martwright.operators.graph import page_rank
 from martwright.operators.sieve import sieve
 from martwright.session import overridden
 from martwright.storage.keyed import KeyedTable
-from martwright.storage.scratch import materialize
+from martwright.storage.scratch import Iteration, materialize
 from martwright.storage.warehouse import Warehouse
 from tests.test_scaling import AS_IF_HUGE, shuffled_rows
 
@@ -45,3 +46,11 @@ def test_keys_from_all_over_a_keyed_table_do_not_shuffle_all_of_it(spark, tmp_pa
         assert dict(changes.collect()) == {"unchanged": 99_000, "updated": 1000}
     assert max(shuffled_rows(changes)) < 1100
     assert table.read().selectExpr("count(*)", "count_if(value = 'new')").first() == (100_000, 1000)
+
+
+def test_the_steps_of_page_rank_carry_no_names(spark, monkeypatch):
+    states, advance = [], Iteration.advance
+    monkeypatch.setattr(Iteration, "advance", lambda self, rows: states.append(rows) or advance(self, rows))
+    scores = page_rank(small_frame(spark, [("tent", "tarp", 3)], "source string, target string, weight int"))
+    assert {row.node: row.score for row in scores.collect()} == pytest.approx({"tent": 0.5, "tarp": 0.5})
+    assert {kind for state in states for _, kind in state.dtypes} == {"bigint", "double"}
