@@ -14,6 +14,7 @@ from martwright.models.facts import sold_lines
 from martwright.models.star import Star
 from martwright.operators.frames import small_frame
 from martwright.operators.joins import lookup
+from martwright.storage.scratch import materialize
 
 _GAPS = ("no_order", "no_product", "no_channel")
 FATES = ("invalid", "duplicate", *_GAPS, "in_fact")
@@ -99,7 +100,8 @@ def _plain_form(sku: str) -> Column:
 def orphan_sku_matches(star: Star) -> DataFrame:
     """Each unknown SKU in the lines, its revenue, and the one product, if any, that differs only in case and marks."""
     products = star["products"]
-    sold = (
+    # Stored, or else Spark moves the anti join below the cleaning and gathers all lines of a bestseller in one task.
+    sold = materialize(
         star["order_items"]
         .groupBy("sku")
         .agg(F.count("*").alias("lines"), F.sum("line_gross").alias("gross_revenue"))

@@ -1,11 +1,13 @@
 """How much is shuffled and stored. All rows here are made up for the tests."""
 
+import re
 from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 
+from martwright.audits.queries import orphan_sku_matches
 from martwright.operators.frames import small_frame
 from martwright.operators.graph import page_rank
 from martwright.operators.sieve import sieve
@@ -13,7 +15,7 @@ from martwright.session import overridden
 from martwright.storage.keyed import KeyedTable
 from martwright.storage.scratch import Iteration, materialize
 from martwright.storage.warehouse import Warehouse
-from tests.test_scaling import AS_IF_HUGE, shuffled_rows
+from tests.test_scaling import AS_IF_HUGE, final_plan, shuffled_rows
 
 
 def test_hexadecimal_keys_take_little_more_than_half_their_length_in_every_kind_of_table(spark, tmp_path):
@@ -48,6 +50,12 @@ def test_keys_from_all_over_a_keyed_table_do_not_shuffle_all_of_it(spark, tmp_pa
     assert table.read().selectExpr("count(*)", "count_if(value = 'new')").first() == (100_000, 1000)
 
 
+def test_unknown_skus_are_found_among_sums_and_not_among_lines(spark, odd_dir):
+    with overridden(spark, AS_IF_HUGE):
+        plan = final_plan(orphan_sku_matches(spark, odd_dir))
+    assert "LeftAnti" in plan and not re.search(r"LeftAnti.*unit_price", plan, re.DOTALL)
+
+
 def test_the_steps_of_page_rank_carry_no_names(spark, monkeypatch):
     states, advance = [], Iteration.advance
     monkeypatch.setattr(Iteration, "advance", lambda self, rows: states.append(rows) or advance(self, rows))
