@@ -8,14 +8,16 @@ from urllib.parse import urlparse
 import pytest
 
 from martwright.audits.queries import orphan_sku_matches
+from martwright.incremental.order_fact import OrderFact
 from martwright.operators.frames import small_frame
 from martwright.operators.graph import page_rank
 from martwright.operators.sieve import sieve
 from martwright.session import overridden
 from martwright.storage.keyed import KeyedTable
 from martwright.storage.scratch import Iteration, materialize
+from martwright.storage.versions import Versions
 from martwright.storage.warehouse import Warehouse
-from tests.test_scaling import AS_IF_HUGE, final_plan, shuffled_rows
+from tests.test_scaling import AS_IF_HUGE, deliveries, final_plan, shuffled_rows
 
 
 def test_hexadecimal_keys_take_little_more_than_half_their_length_in_every_kind_of_table(spark, tmp_path):
@@ -50,6 +52,16 @@ def test_keys_from_all_over_a_keyed_table_do_not_shuffle_all_of_it(spark, tmp_pa
     assert table.read().selectExpr("count(*)", "count_if(value = 'new')").first() == (100_000, 1000)
 
 
+def test_a_merged_fact_is_sorted_before_it_gets_its_key_and_amounts(spark, tmp_path, monkeypatch):
+    written, write = [], Versions.write
+    monkeypatch.setattr(Versions, "write", lambda *arguments: (written.append(arguments[-1]), write(*arguments)))
+    OrderFact(spark, str(tmp_path)).apply(deliveries(spark, range(100), range(51)))
+    plan = final_plan(written[-1])
+    assert plan.index("md5(") < plan.index("rangepartitioning")
+    orders = [row.order_id for row in written[-1].collect()]
+    assert len(orders) == 100 and orders == sorted(orders)
+
+
 def test_unknown_skus_are_found_among_sums_and_not_among_lines(spark, odd_dir):
     with overridden(spark, AS_IF_HUGE):
         plan = final_plan(orphan_sku_matches(spark, odd_dir))
