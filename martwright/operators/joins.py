@@ -44,6 +44,7 @@ def join_version_at(
     ``versions`` is a stored table with one row per key and start; the first version also serves rows older than it.
     Each version is listed under the periods that it overlaps and the join is on key and period, so a row is compared
     with the few versions of its period rather than all of its key, and the rows of a hot key are never sorted together.
+    That list is never broadcast: Spark would judge it by the size of ``versions``, of which it is a large multiple.
     """
 
     def period(instant: str) -> Column:
@@ -55,7 +56,7 @@ def join_version_at(
         {"_from": F.when(F.row_number().over(timeline) > 1, F.col(starts)), "_until": F.lead(starts).over(timeline)}
     )
     periods = F.sequence(F.coalesce(period("_from"), first), F.coalesce(period("_until"), last))
-    listed = spans.withColumn("_period", F.explode(periods))
+    listed = spans.withColumn("_period", F.explode(periods)).hint("merge")
     placed = rows.withColumn("_period", F.least(F.greatest(period(at), first), last))
     has_begun = F.col("_from").isNull() | (F.col("_from") <= F.col(at))
     still_holds = F.col("_until").isNull() | (F.col(at) < F.col("_until"))

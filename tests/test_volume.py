@@ -12,6 +12,7 @@ from martwright.incremental.order_fact import OrderFact
 from martwright.operators.frames import small_frame
 from martwright.operators.graph import page_rank
 from martwright.operators.sieve import sieve
+from martwright.reports.queries import margin_at_historical_cost
 from martwright.session import overridden
 from martwright.storage.keyed import KeyedTable
 from martwright.storage.scratch import Iteration, materialize
@@ -68,6 +69,11 @@ def test_unknown_skus_are_found_among_sums_and_not_among_lines(spark, odd_dir):
     assert "LeftAnti" in plan and not re.search(r"LeftAnti.*unit_price", plan, re.DOTALL)
 
 
+def test_versions_listed_by_period_are_never_broadcast(spark, odd_dir):
+    plan = final_plan(margin_at_historical_cost(spark, odd_dir))
+    assert re.search(r"SortMergeJoin \[[^]]*_period", plan) and not re.search(r"BroadcastHashJoin \[[^]]*_period", plan)
+
+
 def test_the_steps_of_page_rank_carry_no_names(spark, monkeypatch):
     states, advance = [], Iteration.advance
     monkeypatch.setattr(Iteration, "advance", lambda self, rows: states.append(rows) or advance(self, rows))
