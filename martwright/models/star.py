@@ -27,7 +27,7 @@ class Model:
     """How a model is made from the tables before it, and how it is stored.
 
     ``finish`` adds what each of the ``rows`` can work out by itself. It is a step of its own so that those columns
-    stay out of the shuffle that groups the rows by the month of ``by_month_of``.
+    stay out of the sort that groups the rows by the month of ``by_month_of``.
     """
 
     rows: Callable[[Star], DataFrame]

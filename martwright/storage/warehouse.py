@@ -18,9 +18,8 @@ _DEFINITION = ".table.json"
 
 
 def grouped_by_month(rows: DataFrame, day: str) -> DataFrame:
-    """Lay rows out for monthly files of even size: a busy month is split over tasks and quiet months share one."""
-    rebalanced = rows.withColumn(MONTH_PARTITION, month_start(day)).hint("rebalance", MONTH_PARTITION)
-    return rebalanced.drop(MONTH_PARTITION).sortWithinPartitions(month_start(day))
+    """Lay rows out for monthly files without a shuffle: each task writes one file for every month that it holds."""
+    return rows.sortWithinPartitions(month_start(day))
 
 
 class Warehouse:

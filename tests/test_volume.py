@@ -17,7 +17,7 @@ from martwright.session import overridden
 from martwright.storage.keyed import KeyedTable
 from martwright.storage.scratch import Iteration, materialize
 from martwright.storage.versions import Versions
-from martwright.storage.warehouse import Warehouse
+from martwright.storage.warehouse import Warehouse, grouped_by_month
 from tests.test_scaling import AS_IF_HUGE, deliveries, final_plan, shuffled_rows
 
 
@@ -53,6 +53,14 @@ def test_keys_from_all_over_a_keyed_table_do_not_shuffle_all_of_it(spark, tmp_pa
     assert table.read().selectExpr("count(*)", "count_if(value = 'new')").first() == (100_000, 1000)
 
 
+def test_monthly_files_are_laid_out_without_a_shuffle(spark, tmp_path):
+    days = spark.range(0, 900, 1, 2).selectExpr("date_add(date'2026-01-01', int(id % 90)) AS day")
+    grouped = grouped_by_month(days, "day")
+    assert "Exchange" not in final_plan(grouped)
+    stored = Warehouse.at(spark, str(tmp_path)).save("days", grouped, "day")
+    assert (stored.count(), len(stored.inputFiles())) == (900, 6)
+
+
 def test_a_merged_fact_is_sorted_before_it_gets_its_key_and_amounts(spark, tmp_path, monkeypatch):
     written, write = [], Versions.write
     monkeypatch.setattr(Versions, "write", lambda *arguments: (written.append(arguments[-1]), write(*arguments)))
