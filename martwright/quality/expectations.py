@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from martwright.functions.amounts import total
 from martwright.operators.frames import Tables, query_tables, stacked
 from martwright.operators.joins import with_keys
+from martwright.storage.scratch import materialize
 
 ERROR = "error"
 WARN = "warn"
@@ -47,6 +48,23 @@ class Frequencies:
         return tables[self.table].groupBy(*self.columns).agg(F.count("*").alias(_OCCURRENCES))
 
 
+@dataclass(frozen=True)
+class LikelyRepeats:
+    """The view of ``Frequencies`` for just those combinations whose hash occurs more than once.
+
+    The hashes are counted as soon as the view is taken. Values are shuffled only if theirs is repeated, and are then
+    counted exactly, so a collision is never taken for a repeat.
+    """
+
+    table: str
+    columns: tuple[str, ...]
+
+    def __call__(self, tables: Tables) -> DataFrame:
+        rows = tables[self.table].select(*self.columns, F.xxhash64(*self.columns).alias("_hash"))
+        repeated = materialize(rows.groupBy("_hash").count().where(F.col("count") > 1).select("_hash"))
+        return Frequencies(self.table, self.columns)({self.table: rows.join(repeated, "_hash", "left_semi")})
+
+
 @dataclass(frozen=True)
 class Orphans:
     """The view of the frequencies of those values, null included, that a parent column lacks."""
@@ -146,13 +164,19 @@ def in_table(table: str, column: str, listing: str, listed_column: str, severity
     return _on_orphans(f"{table}.{column} in set", view, True, severity, "rows with an unlisted value")
 
 
-def unique(table: str, columns: Sequence[str], severity: str = ERROR, skip_null: bool = False) -> Expectation:
-    """Counts the combinations that occur more than once. Nulls equal each other, unless they are skipped."""
+def unique(
+    table: str, columns: Sequence[str], severity: str = ERROR, skip_null: bool = False, long_keys: bool = False
+) -> Expectation:
+    """Counts the combinations that occur more than once. Nulls equal each other, unless they are skipped.
+
+    With ``long_keys`` the count is the same, but takes a second scan in exchange for shuffling only hashes.
+    """
     repeated = F.col(_OCCURRENCES) > 1
     if skip_null:
         for column in columns:
             repeated &= F.col(column).isNotNull()
-    name, view = f"{table} unique on ({', '.join(columns)})", Frequencies(table, tuple(columns))
+    name = f"{table} unique on ({', '.join(columns)})"
+    view = (LikelyRepeats if long_keys else Frequencies)(table, tuple(columns))
     reads = [(table, column) for column in columns]
     offenders = Offenders(_where(view, repeated), columns[0] if len(columns) == 1 else None)
     return Expectation(name, view, F.count_if(repeated), severity, "keys that occur more than once", reads, offenders)

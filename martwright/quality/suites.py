@@ -47,7 +47,7 @@ def sales_suite() -> list[Expectation]:
     return [
         expect.row_count_at_least(sales, 1000),
         expect.not_null(sales, "order_line_key"),
-        expect.unique(sales, ["order_line_key"]),
+        expect.unique(sales, ["order_line_key"], long_keys=True),
         expect.positive(sales, "quantity"),
         expect.positive(sales, "unit_price"),
         expect.in_set(sales, "channel", CHANNELS),

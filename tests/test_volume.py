@@ -12,6 +12,8 @@ from martwright.incremental.order_fact import OrderFact
 from martwright.operators.frames import small_frame
 from martwright.operators.graph import page_rank
 from martwright.operators.sieve import sieve
+from martwright.quality import suites
+from martwright.quality.expectations import evaluate, unique
 from martwright.reports.queries import margin_at_historical_cost
 from martwright.session import overridden
 from martwright.storage.keyed import KeyedTable
@@ -88,3 +90,22 @@ def test_the_steps_of_page_rank_carry_no_names(spark, monkeypatch):
     scores = page_rank(small_frame(spark, [("tent", "tarp", 3)], "source string, target string, weight int"))
     assert {row.node: row.score for row in scores.collect()} == pytest.approx({"tent": 0.5, "tarp": 0.5})
     assert {kind for state in states for _, kind in state.dtypes} == {"bigint", "double"}
+
+
+def assert_only_repeated_keys_are_shuffled(spark, rules):
+    (rule,) = (rule for rule in rules if "unique" in rule.name and "order_line_key" in rule.name)
+    lines = spark.range(5003).selectExpr("md5(string(id % 5000)) AS order_line_key")
+    result = evaluate({"keys": [rule]}, {"fct_orders": lines})
+    assert [row.violations for row in result.collect()] == [3]
+    assert max(shuffled_rows(result)) < 100
+
+
+def test_the_sales_suite_shuffles_only_repeated_line_keys(spark):
+    assert_only_repeated_keys_are_shuffled(spark, suites.sales_suite())
+
+
+def test_keys_with_the_same_hash_are_not_taken_for_repeats(spark):
+    # Hashing skips nulls, so the first two rows collide.
+    rows = small_frame(spark, [("a", None), (None, "a"), (None, None), (None, None)], "x string, y string")
+    rules = {"keys": [unique("rows", ["x", "y"], skip_null=skip, long_keys=True) for skip in (False, True)]}
+    assert [row.violations for row in evaluate(rules, {"rows": rows}).collect()] == [1, 0]
