@@ -176,7 +176,7 @@ def model_tests() -> list[Expectation]:
     """The structural tests of the models, named ``model.column.test``. Only ``not_null`` objects to nulls."""
     tests = {}
     for model, key in _PRIMARY_KEYS.items():
-        tests[model, key, "unique"] = expect.unique(model, [key], skip_null=True)
+        tests[model, key, "unique"] = expect.unique(model, [key], skip_null=True, long_keys=key == "order_line_key")
         tests[model, key, "not_null"] = expect.not_null(model, key)
     for model, columns in _OTHER_REQUIRED_COLUMNS.items():
         for column in columns:

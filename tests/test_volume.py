@@ -109,3 +109,7 @@ def test_keys_with_the_same_hash_are_not_taken_for_repeats(spark):
     rows = small_frame(spark, [("a", None), (None, "a"), (None, None), (None, None)], "x string, y string")
     rules = {"keys": [unique("rows", ["x", "y"], skip_null=skip, long_keys=True) for skip in (False, True)]}
     assert [row.violations for row in evaluate(rules, {"rows": rows}).collect()] == [1, 0]
+
+
+def test_the_model_tests_shuffle_only_repeated_line_keys(spark):
+    assert_only_repeated_keys_are_shuffled(spark, suites.model_tests())
