@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martwright import business
 from martwright.business import LEAD_TIME_DAYS, LONG_WINDOW_DAYS, SHORT_WINDOW_DAYS
 from martwright.functions.amounts import or_zero, rounded_ratio, total
-from martwright.operators.frames import overall
+from martwright.operators.frames import overall, stacked
 
 VELOCITY_INPUTS = ("sku", "order_date", "quantity", "line_net_margin")
 
@@ -94,8 +94,14 @@ def mart_sku_velocity(
     )
 
 
-def mart_channel_performance(sales: DataFrame) -> DataFrame:
-    """One row per marketplace: orders, units, revenue, fees, cost of goods and net margin."""
+def mart_channel_performance(sales: DataFrame, is_stored: bool = False) -> DataFrame:
+    """One row per marketplace: orders, units, revenue, fees, cost of goods and net margin.
+
+    Counting orders shuffles a row for each. If the sales are stored, their ids and their amounts are scanned apart, so
+    that those rows carry no sums.
+    """
+    if is_stored:
+        sales = stacked([sales.select("channel", "order_id"), sales.select("channel", *PROFIT_AND_LOSS.values())])
     sums = (F.sum(column).alias(figure) for figure, column in PROFIT_AND_LOSS.items())
     return (
         sales.groupBy("channel")

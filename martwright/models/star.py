@@ -55,6 +55,10 @@ def _sku_velocity(star: Star) -> DataFrame:
     return marts.mart_sku_velocity(star["dim_product"], sales, star["fct_inventory_snapshot"], star.lead_time_days)
 
 
+def _channel_performance(star: Star) -> DataFrame:
+    return marts.mart_channel_performance(star["fct_orders"], star.is_stored("fct_orders"))
+
+
 MODELS = {
     "dim_product": Model(lambda star: dimensions.dim_product(star["stg_products"])),
     "dim_channel": Model(lambda star: dimensions.dim_channel(star.spark)),
@@ -65,7 +69,7 @@ MODELS = {
         by_month_of="snapshot_date",
     ),
     "mart_sku_velocity": Model(_sku_velocity),
-    "mart_channel_performance": Model(lambda star: marts.mart_channel_performance(star["fct_orders"])),
+    "mart_channel_performance": Model(_channel_performance),
 }
 
 # The models of a layer read only earlier layers, so they can be built at the same time.
@@ -162,6 +166,10 @@ class Star:
             self._plans[name] = RULES[name].clean(self.raw(name)) if name in RULES else MODELS[name].plan(self)
         return self._plans[name]
 
+    def is_stored(self, name: str) -> bool:
+        """Whether a table is read rather than computed."""
+        return name in self._stored
+
     def reusable(self, name: str, *columns: str) -> DataFrame:
         """Some columns of a table, for a plan that reads them several times; if need be they are computed now, once."""
         if name in self._stored:

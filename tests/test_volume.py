@@ -9,6 +9,7 @@ import pytest
 
 from martwright.audits.queries import orphan_sku_matches
 from martwright.incremental.order_fact import OrderFact
+from martwright.models.star import MODELS
 from martwright.operators.frames import small_frame
 from martwright.operators.graph import page_rank
 from martwright.operators.sieve import sieve
@@ -113,3 +114,8 @@ def test_keys_with_the_same_hash_are_not_taken_for_repeats(spark):
 
 def test_the_model_tests_shuffle_only_repeated_line_keys(spark):
     assert_only_repeated_keys_are_shuffled(spark, suites.model_tests())
+
+
+def test_orders_of_a_stored_fact_are_counted_apart_from_their_amounts(odd_star):
+    scans = re.findall(r"ReadSchema: (\S+)", final_plan(MODELS["mart_channel_performance"].plan(odd_star)))
+    assert [scan for scan in scans if "order_id" in scan] == ["struct<order_id:string,channel:string>"]
