@@ -52,7 +52,7 @@ def _sold_lines(star: Star) -> DataFrame:
 
 def _sku_velocity(star: Star) -> DataFrame:
     sales = star.daily_sales("quantity", "line_net_margin")
-    return marts.mart_sku_velocity(star["dim_product"], sales, star["fct_inventory_snapshot"], star.lead_time_days)
+    return marts.mart_sku_velocity(star["dim_product"], sales, star.current_stock(), star.lead_time_days)
 
 
 def _channel_performance(star: Star) -> DataFrame:
@@ -188,6 +188,15 @@ class Star:
             return self.reusable("fct_orders", *group, *sums)
         return materialize(self["fct_orders"].groupBy(*group).agg(*(F.sum(name).alias(name) for name in sums)))
 
+    def current_stock(self) -> DataFrame:
+        """The stock fact, for a plan that needs only each product's latest row.
+
+        Counts from which the fact has to be computed are reduced to that row before they meet the products.
+        """
+        if self.is_stored("fct_inventory_snapshot"):
+            return self["fct_inventory_snapshot"]
+        return facts.fct_inventory_snapshot(marts.latest_stock(self["stg_inventory"]), self["dim_product"])
+
     def _is_copied(self, name: str, columns: Sequence[str]) -> bool:
         return name in self._copies and set(columns) <= set(self._copies[name].columns)
 

@@ -9,7 +9,8 @@ import pytest
 
 from martwright.audits.queries import orphan_sku_matches
 from martwright.incremental.order_fact import OrderFact
-from martwright.models.star import MODELS
+from martwright.models.marts import latest_stock
+from martwright.models.star import MODELS, Star
 from martwright.operators.frames import small_frame
 from martwright.operators.graph import page_rank
 from martwright.operators.sieve import sieve
@@ -119,3 +120,9 @@ def test_the_model_tests_shuffle_only_repeated_line_keys(spark):
 def test_orders_of_a_stored_fact_are_counted_apart_from_their_amounts(odd_star):
     scans = re.findall(r"ReadSchema: (\S+)", final_plan(MODELS["mart_channel_performance"].plan(odd_star)))
     assert [scan for scan in scans if "order_id" in scan] == ["struct<order_id:string,channel:string>"]
+
+
+def test_only_the_latest_counts_meet_the_products(spark, odd_dir, odd_star):
+    latest = latest_stock(odd_star["fct_inventory_snapshot"])
+    current = Star.over_extracts(spark, odd_dir).current_stock().select(*latest.columns)
+    assert Counter(current.collect()) == Counter(latest.collect())
