@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martwright.operators.frames import overall, stacked
 from martwright.operators.joins import lookup
 from martwright.operators.ranking import top_per_group
+from martwright.operators.sieve import sieve
 from martwright.storage.scratch import materialize
 
 BLOCK_SIZE = 32
@@ -101,7 +102,8 @@ class Cooccurrence:
             .withColumn("basket", F.explode(F.array_union("withheld_a", "withheld_b")))
             .select("basket", *_PAIR, in_doubt.alias("item"))
         )
-        return lookup(probes, self._large, ["basket", "item"], "left_semi").drop("item")
+        likely, _ = sieve(probes, self._large)
+        return lookup(likely, self._large, ["basket", "item"], "left_semi").drop("item")
 
 
 def _cut_into_blocks(members: DataFrame, blocks_needed: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """How much is shuffled and stored. All rows here are made up for the tests."""
 
+import io
 import re
 from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -11,6 +13,7 @@ from martwright.audits.queries import orphan_sku_matches
 from martwright.incremental.order_fact import OrderFact
 from martwright.models.marts import latest_stock
 from martwright.models.star import MODELS, Star
+from martwright.operators import itemsets
 from martwright.operators.frames import small_frame
 from martwright.operators.graph import page_rank
 from martwright.operators.sieve import sieve
@@ -126,3 +129,24 @@ def test_only_the_latest_counts_meet_the_products(spark, odd_dir, odd_star):
     latest = latest_stock(odd_star["fct_inventory_snapshot"])
     current = Star.over_extracts(spark, odd_dir).current_stock().select(*latest.columns)
     assert Counter(current.collect()) == Counter(latest.collect())
+
+
+def shuffles_of_the_final_count(spark, monkeypatch):
+    """Each of 1000 pairs is seen once, and its items lie in different large baskets. Only one more pair qualifies."""
+    small = spark.range(2000).selectExpr("id div 2 AS basket", "id AS item")
+    large = spark.range(4000).selectExpr("-1 - id % 4 AS basket", "id div 4 * 2 + id % 2 AS item")
+    members = small.union(large).union(small_frame(spark, [(5000, 0), (5000, 2)], small.schema))
+    together, stored = itemsets.Cooccurrence(members, min_baskets=3), []
+    monkeypatch.setattr(itemsets, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert together.pairs().collect() == stored[-1].collect() == [(0, 2, 3)]
+    with redirect_stdout(io.StringIO()) as plan:
+        stored[-1].explain("formatted")
+    counts = re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)\)\n.*- Exchange \((\d+)\)", plan.getvalue())
+    columns = dict(re.findall(r"\((\d+)\) Exchange\nInput \[\d+\]: \[(.*)\]", plan.getvalue()))
+    return [(set(re.findall(r"(\w+)#", columns[step])), float(count)) for count, step in counts]
+
+
+def test_probes_that_cannot_hit_a_large_basket_are_not_shuffled(spark, monkeypatch):
+    shuffles = shuffles_of_the_final_count(spark, monkeypatch)
+    assert max(count for columns, count in shuffles if {"basket", "item_a"} <= columns) < 50
