@@ -52,16 +52,18 @@ class Cooccurrence:
     def pairs(self) -> DataFrame:
         """The qualifying pairs with the number of ``baskets`` that they share, as a stored table."""
         counts = self._listed().groupBy(*_PAIR).agg(F.count("*").alias("baskets"))
+        qualifies = F.col("baskets") >= self._min_baskets
         if self._large_count:
             counts = materialize(counts)
-            probed = self._probed(counts).select(*_PAIR, F.lit(1).alias("baskets"))
-            counts = counts.unionByName(probed).groupBy(*_PAIR).agg(F.sum("baskets").alias("baskets"))
-        return materialize(counts.where(F.col("baskets") >= self._min_baskets))
+            # A probe carries its pair's listed count, so the many rare pairs that gain nothing are not shuffled again.
+            raised = self._probed(counts).groupBy(*_PAIR).agg((F.max("baskets") + F.count("*")).alias("baskets"))
+            counts = stacked([counts, raised]).where(qualifies).groupBy(*_PAIR).agg(F.max("baskets").alias("baskets"))
+        return materialize(counts.where(qualifies))
 
     def occurrences(self, pairs: DataFrame) -> DataFrame:
         """Each ``basket`` that holds both items, for every row of ``pairs()``."""
         listed = lookup(self._listed(), pairs, _PAIR, "left_semi")
-        return listed.unionByName(self._probed(pairs)) if self._large_count else listed
+        return listed.unionByName(self._probed(pairs).drop("baskets")) if self._large_count else listed
 
     def _blocks_needed(self, members: DataFrame) -> DataFrame:
         return members.groupBy("basket").agg(F.ceil(F.count("*") / self._block_size).alias("blocks"))
@@ -91,7 +93,7 @@ class Cooccurrence:
         return left.join(right.hint("merge"), ["basket", "row", "column"]).select("basket", "left", "right")
 
     def _probed(self, pairs: DataFrame) -> DataFrame:
-        """The occurrences of the given pairs in baskets that one of their items withholds."""
+        """The occurrences of the given pairs in baskets that one of their items withholds, with their ``baskets``."""
         withheld = self._withheld.groupBy("item").agg(F.collect_list("basket"))
         candidates = lookup(pairs, withheld.toDF("item_a", "withheld_a"), "item_a")
         candidates = lookup(candidates, withheld.toDF("item_b", "withheld_b"), "item_b")
@@ -100,7 +102,7 @@ class Cooccurrence:
         probes = (
             candidates.where(within_reach)
             .withColumn("basket", F.explode(F.array_union("withheld_a", "withheld_b")))
-            .select("basket", *_PAIR, in_doubt.alias("item"))
+            .select("basket", *_PAIR, "baskets", in_doubt.alias("item"))
         )
         likely, _ = sieve(probes, self._large)
         return lookup(likely, self._large, ["basket", "item"], "left_semi").drop("item")

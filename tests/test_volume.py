@@ -150,3 +150,8 @@ def shuffles_of_the_final_count(spark, monkeypatch):
 def test_probes_that_cannot_hit_a_large_basket_are_not_shuffled(spark, monkeypatch):
     shuffles = shuffles_of_the_final_count(spark, monkeypatch)
     assert max(count for columns, count in shuffles if {"basket", "item_a"} <= columns) < 50
+
+
+def test_pairs_that_gain_nothing_from_large_baskets_are_not_counted_again(spark, monkeypatch):
+    shuffles = shuffles_of_the_final_count(spark, monkeypatch)
+    assert max(count for columns, count in shuffles if "item_a" in columns and columns & {"sum", "max"}) < 50
