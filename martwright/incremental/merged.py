@@ -44,7 +44,7 @@ class MergedTables:
 
         def sku_velocity() -> DataFrame:
             sales = self._daily_sales.table.read()
-            return mart_sku_velocity(star["dim_product"], sales, star["fct_inventory_snapshot"], lead_time_days)
+            return mart_sku_velocity(star["dim_product"], sales, star.current_stock(), lead_time_days)
 
         stored = {
             "products": self._fact.products.read,

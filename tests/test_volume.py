@@ -10,6 +10,7 @@ from urllib.parse import urlparse
 import pytest
 
 from martwright.audits.queries import orphan_sku_matches
+from martwright.incremental.merged import MergedTables
 from martwright.incremental.order_fact import OrderFact
 from martwright.models.marts import latest_stock
 from martwright.models.star import MODELS, Star
@@ -22,6 +23,7 @@ from martwright.quality.expectations import evaluate, unique
 from martwright.reports.queries import margin_at_historical_cost
 from martwright.session import overridden
 from martwright.storage.keyed import KeyedTable
+from martwright.storage.lake import Lake
 from martwright.storage.scratch import Iteration, materialize
 from martwright.storage.versions import Versions
 from martwright.storage.warehouse import Warehouse, grouped_by_month
@@ -131,6 +133,13 @@ def test_only_the_latest_counts_meet_the_products(spark, odd_dir, odd_star):
     assert Counter(current.collect()) == Counter(latest.collect())
 
 
+def test_the_merged_mart_joins_only_the_latest_counts_to_the_products(spark, tmp_path):
+    with redirect_stdout(io.StringIO()) as plans:
+        MergedTables(Lake.at(spark, str(tmp_path))).star()["mart_sku_velocity"].explain("extended")
+    plan = plans.getvalue().split("== Analyzed Logical Plan ==")[1].split("== Optimized")[0]
+    assert "max_by(" in plan[plan.index("Join Inner") :]
+
+
 def shuffles_of_the_final_count(spark, monkeypatch):
     """Each of 1000 pairs is seen once, and its items lie in different large baskets. Only one more pair qualifies."""
     small = spark.range(2000).selectExpr("id div 2 AS basket", "id AS item")
