@@ -76,7 +76,10 @@ class Orphans:
 
     def __call__(self, tables: Tables) -> DataFrame:
         parents = tables[self.parent].select(F.col(self.parent_column).alias(self.column)).distinct()
-        return Frequencies(self.table, (self.column,))(tables).join(parents, self.column, "left_anti")
+        counts = Frequencies(self.table, (self.column,))(tables)
+        # Spark may move an anti join below the count, and then shuffles every row by a value that can be hot.
+        matched = counts.join(parents.withColumn("_has_parent", F.lit(True)), self.column, "left")
+        return matched.where(F.col("_has_parent").isNull()).drop("_has_parent")
 
 
 @dataclass(frozen=True)

@@ -19,7 +19,7 @@ from martwright.operators.frames import small_frame
 from martwright.operators.graph import page_rank
 from martwright.operators.sieve import sieve
 from martwright.quality import suites
-from martwright.quality.expectations import evaluate, unique
+from martwright.quality.expectations import evaluate, foreign_key, unique
 from martwright.reports.queries import margin_at_historical_cost
 from martwright.session import overridden
 from martwright.storage.keyed import KeyedTable
@@ -164,3 +164,11 @@ def test_probes_that_cannot_hit_a_large_basket_are_not_shuffled(spark, monkeypat
 def test_pairs_that_gain_nothing_from_large_baskets_are_not_counted_again(spark, monkeypatch):
     shuffles = shuffles_of_the_final_count(spark, monkeypatch)
     assert max(count for columns, count in shuffles if "item_a" in columns and columns & {"sum", "max"}) < 50
+
+
+def test_values_are_counted_before_their_parents_are_looked_up(spark):
+    tables = {"lines": spark.range(5000).selectExpr("id % 5 AS sku"), "products": spark.range(4).toDF("sku")}
+    result = evaluate({"parents": [foreign_key("lines", "sku", "products", "sku")]}, tables)
+    plan = final_plan(result)
+    assert [row.violations for row in result.collect()] == [1000]
+    assert plan.index("Join") < plan.index("partial_count")
