@@ -7,9 +7,13 @@ from contextlib import redirect_stdout
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from martwright.audits.queries import orphan_sku_matches
+from martwright.cleaning.layer import clean_entity
+from martwright.cleaning.rules import RULES
+from martwright.entities import ENTITIES
 from martwright.incremental.merged import MergedTables
 from martwright.incremental.order_fact import OrderFact
 from martwright.models.marts import latest_stock
@@ -23,10 +27,11 @@ from martwright.quality.expectations import evaluate, foreign_key, unique
 from martwright.reports.queries import margin_at_historical_cost
 from martwright.session import overridden
 from martwright.storage.keyed import KeyedTable
-from martwright.storage.lake import Lake
+from martwright.storage.lake import CLEAN, Lake
 from martwright.storage.scratch import Iteration, materialize
 from martwright.storage.versions import Versions
 from martwright.storage.warehouse import Warehouse, grouped_by_month
+from tests.support import line, write_tables
 from tests.test_scaling import AS_IF_HUGE, deliveries, final_plan, shuffled_rows
 
 
@@ -172,3 +177,37 @@ def test_values_are_counted_before_their_parents_are_looked_up(spark):
     plan = final_plan(result)
     assert [row.violations for row in result.collect()] == [1000]
     assert plan.index("Join") < plan.index("partial_count")
+
+
+def shuffled_with(column, collected):
+    """How many rows went through each shuffle that carried a column, in a frame that has been collected."""
+    with redirect_stdout(io.StringIO()) as plan:
+        collected.explain("formatted")
+    counts = re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)\)\n.*- Exchange \((\d+)\)", plan.getvalue())
+    columns = dict(re.findall(r"\((\d+)\) Exchange\nInput \[\d+\]: \[(.*)\]", plan.getvalue()))
+    return [float(count) for count, step in counts if column in re.findall(r"(\w+)#", columns[step])]
+
+
+@pytest.mark.parametrize("entity", ENTITIES)
+def test_cleaning_in_bulk_keeps_the_same_winners(spark, odd_dir, entity):
+    raw = Star.over_extracts(spark, odd_dir).raw(entity)
+    in_bulk, plain = RULES[entity].clean_in_bulk(raw), RULES[entity].clean(raw)
+    assert in_bulk.dtypes == plain.dtypes
+    assert Counter(in_bulk.toJSON().collect()) == Counter(plain.toJSON().collect())
+
+
+def test_the_clean_layer_shuffles_only_the_lines_that_have_a_rival(spark, tmp_path, monkeypatch):
+    rivals = [line("0", "A", discount="0.5", run=2), line(None, "A"), line(None, "A", discount="0.5", run=2)]
+    data = write_tables(tmp_path, order_items=[*(line(str(number), "A") for number in range(2000)), *rivals])
+    monkeypatch.setattr(Lake, "write", lambda self, layer, name, rows: rows)
+    clean = clean_entity(Lake.at(spark), "order_items", Star.over_extracts(spark, data).raw("order_items"))[CLEAN]
+    assert Counter(row.discount_pct for row in clean.collect()) == {0: 1999, 0.5: 2}
+    assert max(shuffled_with("sku", clean)) < 10
+
+
+def test_the_stored_fact_keeps_the_ids_of_its_orders_sorted_and_as_differences(odd_star):
+    for file in odd_star["fct_orders"].inputFiles():
+        stored = pq.ParquetFile(urlparse(file).path)
+        ids = stored.read(["order_id"])["order_id"].to_pylist()
+        assert ids == sorted(ids)
+        assert "DELTA_BYTE_ARRAY" in stored.metadata.row_group(0).column(1).encodings
