@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.storage.scratch import materialize
+
 # This bounds the table that is broadcast, at two numbers a row, however many keys there are.
 MAX_WORDS = 2**21
 
@@ -29,16 +31,19 @@ def sieve(rows: DataFrame, keys: DataFrame, words: int = MAX_WORDS) -> tuple[Dat
     return probed.where(may_match).drop(*marked.columns), probed.where(~may_match).drop(*marked.columns)
 
 
-def sieve_repeats(rows: DataFrame, key: Sequence[str], more_than: int = 1) -> tuple[DataFrame, DataFrame]:
+def sieve_repeats(
+    rows: DataFrame, key: Sequence[str], more_than: int = 1, count_now: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Split rows, where they lie, into those whose key may occur ``more_than`` so often and those whose key does not.
 
     Only short hashes of the keys are shuffled, one per task and key. All rows of a key are in the same part, and as
     with ``sieve`` the first part still needs the exact count. The rows are read once for the hashes and once for each
-    part that is used, so they must be the same each time.
+    part that is used, so they must be the same each time. With ``count_now`` the repeated hashes are stored at once,
+    and not counted again by every action on the parts.
     """
     hashed = rows.withColumn("_hash", F.shiftrightunsigned(F.xxhash64(*key), 64 - _HASH_BITS))
     repeated = hashed.groupBy("_hash").count().where(F.col("count") > more_than).select("_hash")
-    likely, rare = sieve(hashed, repeated, MAX_WORDS // 2)
+    likely, rare = sieve(hashed, materialize(repeated) if count_now else repeated, MAX_WORDS // 2)
     return likely.drop("_hash"), rare.drop("_hash")
 
 

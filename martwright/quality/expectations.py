@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from martwright.functions.amounts import total
 from martwright.operators.frames import Tables, query_tables, stacked
 from martwright.operators.joins import with_keys
-from martwright.storage.scratch import materialize
+from martwright.operators.sieve import sieve_repeats
 
 ERROR = "error"
 WARN = "warn"
@@ -50,19 +50,18 @@ class Frequencies:
 
 @dataclass(frozen=True)
 class LikelyRepeats:
-    """The view of ``Frequencies`` for just those combinations whose hash occurs more than once.
+    """The view of ``Frequencies`` for the combinations that occur more than once, and for a few others.
 
-    The hashes are counted as soon as the view is taken. Values are shuffled only if theirs is repeated, and are then
-    counted exactly, so a collision is never taken for a repeat.
+    The hashes are counted as soon as the view is taken. Values are shuffled only if theirs may be repeated, and are
+    then counted exactly, so a collision is never taken for a repeat.
     """
 
     table: str
     columns: tuple[str, ...]
 
     def __call__(self, tables: Tables) -> DataFrame:
-        rows = tables[self.table].select(*self.columns, F.xxhash64(*self.columns).alias("_hash"))
-        repeated = materialize(rows.groupBy("_hash").count().where(F.col("count") > 1).select("_hash"))
-        return Frequencies(self.table, self.columns)({self.table: rows.join(repeated, "_hash", "left_semi")})
+        likely, _ = sieve_repeats(tables[self.table].select(*self.columns), self.columns, count_now=True)
+        return Frequencies(self.table, self.columns)({self.table: likely})
 
 
 @dataclass(frozen=True)

@@ -211,3 +211,11 @@ def test_the_stored_fact_keeps_the_ids_of_its_orders_sorted_and_as_differences(o
         ids = stored.read(["order_id"])["order_id"].to_pylist()
         assert ids == sorted(ids)
         assert "DELTA_BYTE_ARRAY" in stored.metadata.row_group(0).column(1).encodings
+
+
+def test_repeated_keys_are_listed_without_shuffling_the_others_however_many_they_are(spark):
+    lines = spark.range(5003).selectExpr("md5(string(id % 5000)) AS key")
+    with overridden(spark, AS_IF_HUGE):
+        offenders = unique("lines", ["key"], long_keys=True).offenders.view({"lines": lines})
+        assert {row.key for row in offenders.collect()} == {row.key for row in lines.head(3)}
+    assert max(shuffled_with("key", offenders)) < 10
