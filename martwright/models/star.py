@@ -173,6 +173,12 @@ class Star:
         stored |= {name: partial(restricted, name) for name, model in MODELS.items() if model.by_month_of}
         return Star(self.spark, self.raw, self._stored[CATEGORIES], self.lead_time_days, stored)
 
+    def in_bulk(self, *entities: str) -> Star:
+        """The same tables, with ``clean_in_bulk`` for those of the given entities that have to be computed."""
+        star = Star(self.spark, self.raw, self._stored[CATEGORIES], self.lead_time_days, self._stored)
+        star._plans = {name: RULES[name].clean_in_bulk(self.raw(name)) for name in entities if not self.is_stored(name)}
+        return star
+
     def __getitem__(self, name: str) -> DataFrame:
         """A table, for a plan that reads it once."""
         if name not in TABLE_NAMES:

@@ -80,7 +80,7 @@ def warehouse_build(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, lead_time_days: int = LEAD_TIME_DAYS
 ) -> DataFrame:
     """Fill the four warehouse tables and build the star schema on them; one row per model with its size and tests."""
-    extracts, warehouse = Star.over_extracts(spark, data_dir), Warehouse.at(spark, lake_dir)
+    extracts, warehouse = Star.over_extracts(spark, data_dir).in_bulk(*ENTITIES), Warehouse.at(spark, lake_dir)
     for_each(spark, ENTITIES, lambda entity: warehouse.save(entity, extracts[entity]))
     warehouse.lake.write(LISTS, CATEGORIES, extracts[CATEGORIES])
     sizes = [(table.name, "table", table.row_count) for table in stages.model(warehouse, lead_time_days)]

@@ -22,6 +22,7 @@ from martwright.operators import itemsets
 from martwright.operators.frames import small_frame
 from martwright.operators.graph import page_rank
 from martwright.operators.sieve import sieve
+from martwright.plans.queries import warehouse_build
 from martwright.quality import suites
 from martwright.quality.expectations import evaluate, foreign_key, unique
 from martwright.reports.queries import margin_at_historical_cost
@@ -219,3 +220,17 @@ def test_repeated_keys_are_listed_without_shuffling_the_others_however_many_they
         offenders = unique("lines", ["key"], long_keys=True).offenders.view({"lines": lines})
         assert {row.key for row in offenders.collect()} == {row.key for row in lines.head(3)}
     assert max(shuffled_with("key", offenders)) < 10
+
+
+def test_a_warehouse_is_filled_without_shuffling_the_lines_that_have_no_rival(spark, tmp_path, monkeypatch):
+    data = write_tables(tmp_path, order_items=[line(str(number % 2000), "A") for number in range(2002)])
+    saved, save = {}, Warehouse.save
+
+    def note_and_save(self, name, rows, *args):
+        saved[name] = rows
+        return save(self, name, rows, *args)
+
+    monkeypatch.setattr(Warehouse, "save", note_and_save)
+    warehouse_build(spark, data)
+    assert len(saved["order_items"].collect()) == 2000
+    assert max(shuffled_with("sku", saved["order_items"])) < 10
