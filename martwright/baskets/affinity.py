@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from martwright.functions.amounts import ratio
 from martwright.models.star import Star
-from martwright.operators.frames import overall
 from martwright.operators.graph import connected_components, page_rank
 from martwright.operators.itemsets import Cooccurrence, frequent_itemsets
 from martwright.operators.joins import lookup
@@ -21,7 +20,7 @@ MIN_SHARED_ORDERS = 3
 
 
 def _members(star: Star) -> DataFrame:
-    return star.reusable("fct_orders", "order_id", "sku").toDF("basket", "item")
+    return star.order_contents().toDF("basket", "item")
 
 
 def _with_popularity(pairs: DataFrame, together: Cooccurrence) -> DataFrame:
@@ -74,10 +73,9 @@ def anchor_product_rank(star: Star, min_shared_orders: int = MIN_SHARED_ORDERS)
 
 def frequent_bundles(star: Star, min_orders: int = 10, max_size: int = 4) -> DataFrame:
     """Every set of two or more products that enough orders contain, with its members in ascending order."""
-    members = _members(star)
-    return frequent_itemsets(members, min_orders, max_size).select(
+    return frequent_itemsets(_members(star), min_orders, max_size, total="all_baskets").select(
         *(F.get("items", position).alias(f"sku_{position + 1}") for position in range(max_size)),
         F.size("items").alias("bundle_size"),
         F.col("baskets").alias("orders"),
-        ratio("baskets", overall(members, F.count_distinct("basket"))).alias("support"),
+        ratio("baskets", "all_baskets").alias("support"),
     )

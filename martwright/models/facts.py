@@ -15,6 +15,7 @@ def sold_lines(
     products: DataFrame,
     channels: DataFrame,
     sorted_ids: bool = False,
+    orders_last: bool = False,
 ) -> DataFrame:
     """The lines that count as sales, with the columns of their order, product and channel: all three must be known.
 
@@ -22,8 +23,11 @@ def sold_lines(
     small its compressed files look. A bestseller or a huge order is split over tasks by ``lookup``.
 
     ``sorted_ids`` pays off in a plan that keeps the order ids, which then compress better after their join.
+    ``orders_last`` leaves the lines of an order together, in place of those of a product.
     """
     chargeable_orders = orders.join(F.broadcast(channels), "channel").hint("merge")
+    if orders_last:
+        return lookup(lookup(lines, products, "sku"), chargeable_orders, "order_id", in_key_order=sorted_ids)
     return lookup(lookup(lines, chargeable_orders, "order_id", in_key_order=sorted_ids), products, "sku")
 
 

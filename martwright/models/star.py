@@ -213,6 +213,17 @@ class Star:
             return self.reusable("fct_orders", *group, *sums)
         return materialize(self["fct_orders"].groupBy(*group).agg(*(F.sum(name).alias(name) for name in sums)))
 
+    def order_contents(self) -> DataFrame:
+        """Like ``reusable``, for a plan that groups the ``order_id`` and ``sku`` of the sales by order.
+
+        Sales that have to be computed are stored with the lines of an order side by side.
+        """
+        columns = ("order_id", "sku")
+        if not (self.is_stored("fct_orders") or self._is_copied("fct_orders", columns)):
+            sold = _sold_lines(self.in_bulk("orders", "order_items"), sorted_ids=True, orders_last=True)
+            self._copies["fct_orders"] = materialize(sold.select(*columns))
+        return self.reusable("fct_orders", *columns)
+
     def current_stock(self) -> DataFrame:
         """The stock fact, for a plan that needs only each product's latest row.
 

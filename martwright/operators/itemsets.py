@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martwright.operators.frames import overall, stacked
 from martwright.operators.joins import lookup
 from martwright.operators.ranking import top_per_group
-from martwright.operators.sieve import sieve
+from martwright.operators.sieve import sieve, sieve_repeats
 from martwright.storage.scratch import materialize
 
 BLOCK_SIZE = 32
@@ -33,7 +33,8 @@ class Cooccurrence:
             raise ValueError(f"a pair must share at least one basket, not {min_baskets}")
         self._min_baskets = min_baskets
         self._block_size = block_size
-        large_baskets = materialize(self._blocks_needed(members).where(F.col("blocks") > 1))
+        likely_large, _ = sieve_repeats(members, ["basket"], more_than=block_size)
+        large_baskets = materialize(self._blocks_needed(likely_large).where(F.col("blocks") > 1))
         self._large_count = large_baskets.count()
         blocks = _cut_into_blocks(members, large_baskets).withColumn("is_large", F.col("blocks") > 1)
         self._blocks = materialize(blocks.select("basket", "items", "is_large"), partition_by=["is_large"])
@@ -118,17 +119,22 @@ def _cut_into_blocks(members: DataFrame, blocks_needed: DataFrame) -> DataFrame:
     )
 
 
-def frequent_itemsets(members: DataFrame, min_baskets: int, max_size: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+def frequent_itemsets(
+    members: DataFrame, min_baskets: int, max_size: int, block_size: int = BLOCK_SIZE, total: str | None = None
+) -> DataFrame:
     """Every set of 2 to ``max_size`` ``items``, sorted, with the number of ``baskets`` that hold it, if enough do.
 
     A set is frequent exactly if its last two items are a frequent pair among the baskets that hold the others. So
-    each size is one ``Cooccurrence`` over the occurrences of the frequent sets of the size before.
+    each size is one ``Cooccurrence`` over the occurrences of the frequent sets of the size before. ``total`` names
+    a further column, for the number of all baskets.
     """
     if max_size < 2:
         raise ValueError(f"a set has at least two items, not {max_size}")
-    found = []
+    found, totals = [], {}
     for size in range(2, max_size + 1):
         cooccurrence = Cooccurrence(members, min_baskets, block_size)
+        if total and size == 2:
+            totals[total] = cooccurrence.basket_count()
         pairs = cooccurrence.pairs()
         joined = F.array(*_PAIR) if size == 2 else F.array_append("item_a", F.element_at("item_b", -1))
         found.append(pairs.select(joined.alias("items"), "baskets"))
@@ -136,4 +142,7 @@ def frequent_itemsets(members: DataFrame, min_baskets: int, max_size: int, block
             break
         occurrences = cooccurrence.occurrences(pairs)
         members = materialize(occurrences.select(F.struct("basket", "item_a").alias("basket"), joined.alias("item")))
-    return stacked(found)
+        # A set that is alone in its basket has nothing to be paired with.
+        accompanied, _ = sieve_repeats(members, ["basket"])
+        members = materialize(accompanied)
+    return stacked(found).withColumns(totals) if totals else stacked(found)

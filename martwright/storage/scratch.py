@@ -52,7 +52,7 @@ def _remove_own(spark: SparkSession, folder: str) -> None:
 
 def _store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     path = files.join(folder, "rows")
-    rows.write.partitionBy(*partition_by).parquet(path, compression=files.CODEC)
+    rows.write.partitionBy(*partition_by).options(**files.PARQUET_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

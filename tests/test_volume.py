@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from martwright.audits.queries import orphan_sku_matches
+from martwright.baskets.queries import frequent_bundles
 from martwright.cleaning.layer import clean_entity
 from martwright.cleaning.rules import RULES
 from martwright.entities import ENTITIES
@@ -32,7 +33,7 @@ from martwright.storage.lake import CLEAN, Lake
 from martwright.storage.scratch import Iteration, materialize
 from martwright.storage.versions import Versions
 from martwright.storage.warehouse import Warehouse, grouped_by_month
-from tests.support import line, write_tables
+from tests.support import line, order, product, write_tables
 from tests.test_scaling import AS_IF_HUGE, deliveries, final_plan, shuffled_rows
 
 
@@ -234,3 +235,20 @@ def test_a_warehouse_is_filled_without_shuffling_the_lines_that_have_no_rival(sp
     warehouse_build(spark, data)
     assert len(saved["order_items"].collect()) == 2000
     assert max(shuffled_with("sku", saved["order_items"])) < 10
+
+
+def test_bundles_count_all_orders_once_and_drop_sets_that_cannot_grow(spark, tmp_path, monkeypatch):
+    baskets = ["ABC"] * 10 + ["AB"] * 60 + ["C"] * 30
+    data = write_tables(
+        tmp_path,
+        products=[product(sku) for sku in "ABC"],
+        orders=[order(str(number)) for number in range(100)],
+        order_items=[line(str(number), sku) for number, skus in enumerate(baskets) for sku in skus],
+    )
+    sizes, level = [], itemsets.Cooccurrence
+    monkeypatch.setattr(itemsets, "Cooccurrence", lambda rows, *args: sizes.append(rows.count()) or level(rows, *args))
+    bundles = frequent_bundles(spark, data)
+    support = {"".join(filter(None, row[:4])): row.support for row in bundles.collect()}
+    assert support == {"AB": 0.7, "AC": 0.1, "BC": 0.1, "ABC": 0.1}
+    assert sizes == [180, 20, 0]
+    assert not shuffled_with("basket", bundles)
